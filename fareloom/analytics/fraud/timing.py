@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.money import MONEY
 from fareloom.functions.times import DAY, HOUR, SECOND, elapsed_sql
 from fareloom.operators.joins import look_up
 from fareloom.operators.rows import explode_range
@@ -64,7 +63,6 @@ def rider_request_velocity(spark: SparkSession, source: Source) -> DataFrame:
     leaves them an hour and a day later, and reads them after all changes at its own instant. The
     work is linear even for an account that books around the clock.
     """
-    nothing = f"CAST(0 AS {MONEY})"
     steps = (
         relations(spark, source)["fct_trips"]
         .where(has("rider_id", "requested_at"))
@@ -81,9 +79,9 @@ def rider_request_velocity(spark: SparkSession, source: Source) -> DataFrame:
             f"""stack(
                 4,
                 now,          false,  1,  1,  failed,  paid,
-                now + {HOUR}, false, -1,  0,  0L,      {nothing},
+                now + {HOUR}, false, -1,  0,  NULL,    NULL,
                 now + {DAY},  false,  0, -1, -failed, -paid,
-                now,          true,   0,  0,  0L,      {nothing}
+                now,          true,   0,  0,  NULL,    NULL
             ) AS (time, reads, hourly, daily, failures, amount)""",
         )
     )

@@ -3,8 +3,9 @@
 Each ``<name>.sql`` file in the package states in DuckDB SQL what the job or relation of that name
 returns, as directly as possible and with no regard for scale. Spark never runs these files.
 
-A definition may select from the raw tables, from other definitions, and from
-``<name>_before_<YYYYMMDD>``, which is ``<name>`` over the rows extracted before that UTC day.
+A definition may select from the raw tables and from other definitions. A suffix on a name stands
+for the same definition over other raw rows: ``_before_<YYYYMMDD>`` for those extracted before that
+UTC day, and ``_with_feed`` for all of them together with the landed feed.
 """
 
 import re
@@ -17,6 +18,7 @@ from fareloom.plans.marts import FACT_COLUMNS
 from fareloom.sources.schemas import RAW_TABLES, STAMP
 
 _INPUT = re.compile(r"(?<=FROM |JOIN )\w+")
+_SUFFIXED = re.compile(r"(?P<base>\w+?)(?P<suffix>_with_feed|_before_(?P<day>\d{8}))")
 _DECLARED_COLUMNS = ", ".join(
     f"('{table.name}', '{column}', '{data_type}', {column == table.key})"
     for table in RAW_TABLES.values()
@@ -44,13 +46,14 @@ def defined_names() -> list[str]:
 
 def _text(name: str) -> str | None:
     """The query behind a name, or None if it is a raw table or local to one definition."""
-    base, suffix, day = name.partition("_before_")
-    if not suffix:
+    suffixed = _SUFFIXED.fullmatch(name)
+    if name in _files() or not suffixed:
         return _files().get(name)
+    base, suffix, day = suffixed.groups()
     if base in RAW_TABLES:
-        return f"SELECT * FROM {base} WHERE strftime({STAMP} AT TIME ZONE 'UTC', '%Y%m%d') < '{day}'\n"
+        return f"FROM {base} WHERE strftime({STAMP} AT TIME ZONE 'UTC', '%Y%m%d') < '{day}'\n"
     known = {*_files(), *RAW_TABLES}
-    return _INPUT.sub(lambda m: m[0] + suffix + day if m[0] in known else m[0], _files()[base])
+    return _INPUT.sub(lambda word: word[0] + suffix * (word[0] in known), _files()[base])
 
 
 def _with_inputs(name: str) -> list[str]:

@@ -81,6 +81,11 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def shifted(timestamp: ColumnOrName, length: int) -> Column:
+    """The timestamp ``length`` microseconds later."""
+    return F.timestamp_micros(F.unix_micros(timestamp) + length)
+
+
 def elapsed_sql(start: str, end: str, unit: int) -> str:
     """Whole units from ``start`` to ``end``; null if one is missing or they are reversed."""
     return f"if({start} <= {end}, (unix_micros({end}) - unix_micros({start})) DIV {unit}, NULL)"

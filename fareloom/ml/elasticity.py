@@ -15,14 +15,14 @@ from fareloom.functions.times import HOUR, period_number, utc_hour
 from fareloom.plans.intermediate import EXTREME_SURGE
 from fareloom.plans.relations import Relations, Source, relations
 from fareloom.plans.terms import has, is_cancelled, is_completed
-from fareloom.storage import materialize
+from fareloom.storage import join_path, store_table
 
 # How far a city's slope is believed to lie from the common one, as a standard deviation.
 _CITY_SPREAD = 0.05
 
 
 def surge_price_elasticity(
-    spark: SparkSession, source: Source, price_change: float = 0.10
+    spark: SparkSession, source: Source, output: str | None = None, price_change: float = 0.10
 ) -> DataFrame:
     """Estimate for each city what a ``price_change`` in surge would do to rides and revenue.
 
@@ -30,8 +30,11 @@ def surge_price_elasticity(
     Revenue per ride follows the price, so ``revenue_elasticity`` is 1 more. A city with little
     variation in surge leans on the slope of all cities, and ``standard_error`` shows by how much.
     Extreme multipliers are fraud indicators rather than prices and do not enter the estimate.
+    The sums that it rests on are stored as ``city_moments``.
     """
-    cities = materialize(_city_moments(relations(spark, source)))
+    tables = relations(spark, source)
+    moments = join_path(tables.output_folder(output), "surge_elasticity", "city_moments")
+    cities = store_table(_city_moments(tables), moments)
     common_slope = or_zero(cities.select(ratio(F.sum("covariation"), F.sum("variation"))).scalar())
 
     # The posterior of a normal prior around the common slope; completion is a yes-or-no outcome.

@@ -84,14 +84,16 @@ def _centres(riders: DataFrame, point: list[Column], segments: int) -> list[list
     def fit(seed: int) -> tuple[float, list[list[float]]]:
         model = KMeans(k=segments, seed=seed, weightCol="riders", tol=0.01).fit(cells)
         centres = [[round(float(value), 6) for value in centre] for centre in model.clusterCenters()]
-        return float(f"{model.summary.trainingCost:.6g}"), sorted(centres, key=lambda c: c[::-1])
+        return float(f"{model.summary.trainingCost:.6g}"), centres
 
     try:
-        if cells.count() == 0:
-            return [[0.0] * len(point)]
-        return min(for_each(riders.sparkSession, range(_STARTS), fit).values())[1]
+        if cells.count() <= segments:
+            centres = [row.features.toArray().tolist() for row in cells.collect()]
+        else:
+            _, centres = min(for_each(riders.sparkSession, range(_STARTS), fit).values())
     finally:
         cells.unpersist()
+    return sorted(centres, key=lambda centre: centre[::-1]) or [[0.0] * len(point)]
 
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:

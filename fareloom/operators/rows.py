@@ -18,6 +18,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle has in the session of ``rows``."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, place: str
 ) -> DataFrame:
@@ -49,7 +54,7 @@ def explode_range(
         "_chunk", F.explode(F.sequence(first, last, F.lit(chunk)))
     )
     # An explicit count keeps Spark from merging partitions that are small only until expanded.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     start = F.col("_chunk")
     return (
         chunks.repartition(partitions, *chunks.columns)

@@ -29,7 +29,7 @@ _FIELD_TYPES = {
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
     """Each message once. A message that was delivered twice is an exact copy."""
-    return feed.select(*FEED.columns).distinct()
+    return feed.select(*FEED.columns).dropDuplicates([FEED.key])
 
 
 def _typed_sql(name: str, data_type: str) -> str:

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fareloom.functions.times import HOUR, SECOND, micros_between
+from fareloom.functions import ColumnOrName
+from fareloom.functions.times import DAY, HOUR, SECOND, micros_between, shifted
 from fareloom.operators.rows import union_all
 from fareloom.plans.relations import Source, relations
 from fareloom.sources.raw import read_source_stream
@@ -22,6 +23,11 @@ from fareloom.storage import (
 # A row is on time if it is extracted no later than this after the moment it describes.
 ALLOWED_LATENESS = 24 * HOUR
 
+# A watermark starts at 1970 and would drop anything up to that instant, which is just where broken
+# clocks stand. Streams therefore keep time exactly 2,000 years ahead, also in progress reports.
+STREAM_TIME = "stream_time"
+STREAM_TIME_LEAD = 5 * 146_097 * DAY
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -44,14 +50,15 @@ def is_on_time(event_time: str, extracted_at: str = "ingested_at") -> Column:
     return micros_between(event_time, extracted_at).between(0, ALLOWED_LATENESS)
 
 
-def with_watermark(rows: DataFrame, event_time: str, slack: int = 0) -> DataFrame:
-    """Let Spark forget what no on-time row can change any more.
+def with_watermark(rows: DataFrame, event_time: ColumnOrName, slack: int = 0) -> DataFrame:
+    """Add the column ``STREAM_TIME``, and let Spark forget what no on-time row can still change.
 
-    On-time rows lie between the allowed lateness before their extraction and the extraction
-    itself. So in extraction order none is later than that behind the newest event time seen.
-    ``slack`` covers event times that the job has shifted.
+    An on-time row's event time is at most the allowed lateness before its extraction and never
+    after it. In extraction order, no row is therefore further than that behind the newest one.
+    ``slack`` covers event times that the job itself has moved.
     """
-    return rows.withWatermark(event_time, f"{(ALLOWED_LATENESS + slack) // SECOND + 1} seconds")
+    timed = rows.withColumn(STREAM_TIME, shifted(event_time, STREAM_TIME_LEAD))
+    return timed.withWatermark(STREAM_TIME, f"{(ALLOWED_LATENESS + slack) // SECOND + 1} seconds")
 
 
 class StreamJob:

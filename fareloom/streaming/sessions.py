@@ -10,7 +10,7 @@ from fareloom.plans.staging import stg_trips
 from fareloom.plans.terms import has, is_cancelled, is_completed
 from fareloom.session import temporary_settings
 from fareloom.sources.schemas import TRIPS
-from fareloom.streaming.runner import Pace, StreamJob, is_on_time, with_watermark
+from fareloom.streaming.runner import STREAM_TIME, Pace, StreamJob, is_on_time, with_watermark
 
 # A longer pause between two requests starts a new session.
 SESSION_GAP = 30 * MINUTE
@@ -33,7 +33,7 @@ def stream_rider_sessions(
     job = StreamJob(spark, source, output, "rider_sessions", pace)
     sessions = (
         with_watermark(_requests(job.read(TRIPS)), "requested_at")
-        .groupBy("rider_id", F.session_window("requested_at", f"{SESSION_GAP // SECOND} seconds"))
+        .groupBy("rider_id", F.session_window(STREAM_TIME, f"{SESSION_GAP // SECOND} seconds"))
         .agg(F.min("requested_at").alias("session_start"), F.max("requested_at").alias("session_end"))
     )
 

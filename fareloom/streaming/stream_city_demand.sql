@@ -1,4 +1,4 @@
-SELECT city_id, to_timestamp(epoch_us(requested_at) // 900000000 * 900) AS window_start,
+SELECT city_id, time_bucket(INTERVAL 15 MINUTE, requested_at, 'UTC') AS window_start,
        count(DISTINCT trip_id) AS requests, count(DISTINCT rider_id) AS riders,
        max(surge_multiplier) AS max_surge
 FROM trips_raw

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.times import HOUR, SECOND
+from fareloom.functions.times import HOUR, SECOND, shifted
 from fareloom.operators.rows import union_all
 from fareloom.plans.relations import Source
 from fareloom.plans.staging import stg_payments, stg_trips
 from fareloom.plans.terms import has, is_completed, is_success
 from fareloom.sources.schemas import PAYMENTS, TRIPS
-from fareloom.streaming.runner import Pace, StreamJob, is_on_time, with_watermark
+from fareloom.streaming.runner import STREAM_TIME, Pace, StreamJob, is_on_time, with_watermark
 
 # A successful payment settles the drop-offs within this time before or after it.
 GRACE = HOUR
@@ -33,23 +33,25 @@ def stream_unpaid_trips(
         stg_trips.clean(job.read(TRIPS))
         .where(is_on_time("dropped_off_at") & is_completed())
         .where("payment_method IN ('card', 'wallet')")
-        .selectExpr("trip_id", "dropped_off_at", "dropped_off_at AS time")
+        .select("trip_id", "dropped_off_at")
     )
     span_ends = (
         stg_payments.clean(job.read(PAYMENTS))
         .where(is_on_time("created_at") & is_success() & has("trip_id"))
-        .selectExpr(
-            "trip_id",
-            f"stack(2, {_shifted_sql('created_at', -GRACE)}, NULL,"
-            f" NULL, {_shifted_sql('created_at', GRACE)}) AS (paid_from, paid_until)",
-        )
-        .selectExpr("*", "coalesce(paid_from, paid_until) AS time")
+        .withColumns({"early": shifted("created_at", -GRACE), "late": shifted("created_at", GRACE)})
+        .selectExpr("trip_id", "stack(2, early, NULL, NULL, late) AS (paid_from, paid_until)")
     )
     # Each stream has its own watermark, so a window waits for whichever of the two is behind.
-    events = union_all(with_watermark(side, "time", 2 * GRACE) for side in (drop_offs, span_ends))
-    groups = events.groupBy(
-        F.window("time", f"{2 * GRACE // SECOND} seconds"), "trip_id", "dropped_off_at"
-    ).agg(F.min("paid_from").alias("paid_from"), F.max("paid_until").alias("paid_until"))
+    events = [
+        with_watermark(drop_offs, "dropped_off_at"),
+        with_watermark(span_ends, F.coalesce("paid_from", "paid_until"), slack=2 * GRACE),
+    ]
+    two_hours = F.window(STREAM_TIME, f"{2 * GRACE // SECOND} seconds")
+    groups = (
+        union_all(events)
+        .groupBy(two_hours, "trip_id", "dropped_off_at")
+        .agg(F.min("paid_from").alias("paid_from"), F.max("paid_until").alias("paid_until"))
+    )
 
     return job.run_until_final(
         "alerts",
@@ -59,10 +61,6 @@ def stream_unpaid_trips(
     )
 
 
-def _shifted_sql(timestamp: str, shift: int) -> str:
-    return f"timestamp_micros(unix_micros({timestamp}) + {shift})"
-
-
 def _unpaid(groups: DataFrame) -> DataFrame:
     """The drop-offs that their window's payments do not cover. A window closes as a whole."""
     drop_offs = groups.where(has("dropped_off_at")).drop("paid_from", "paid_until")
@@ -70,5 +68,5 @@ def _unpaid(groups: DataFrame) -> DataFrame:
     return (
         drop_offs.join(cover, ["trip_id", "window"], "left")
         .where("(dropped_off_at >= paid_from OR dropped_off_at <= paid_until) IS NOT TRUE")
-        .selectExpr("trip_id", "dropped_off_at", f"{_shifted_sql('dropped_off_at', GRACE)} AS due_at")
+        .select("trip_id", "dropped_off_at", shifted("dropped_off_at", GRACE).alias("due_at"))
     )

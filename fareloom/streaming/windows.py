@@ -10,44 +10,59 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.functions.times import shifted
 from fareloom.incremental.merges import MergedTable
 from fareloom.plans.relations import Source
 from fareloom.plans.staging import stg_payments
 from fareloom.plans.terms import has, is_failure, is_success
 from fareloom.sources.schemas import PAYMENTS, STAMP, TRIPS
-from fareloom.streaming.runner import Pace, StreamJob, is_on_time, with_watermark
+from fareloom.streaming.runner import (
+    STREAM_TIME,
+    STREAM_TIME_LEAD,
+    Pace,
+    StreamJob,
+    is_on_time,
+    with_watermark,
+)
+
+_QUARTER_HOUR = "15 minutes"
 
 
 def _count_in_windows(
     job: StreamJob,
     rows: DataFrame,
     key: str,
-    window: tuple[str, ...],
+    event_time: str,
+    length: str,
     counted: Sequence[str],
     maxima: Sequence[str] = (),
 ) -> DataFrame:
-    """Keep, per key and window, the distinct count of each ``counted`` column and some maxima.
+    """Keep each ``counted`` column's distinct ids, and some maxima, in windows every quarter hour.
 
-    Grouping by the id removes repeats like ``dropDuplicates`` would, but ahead of the shuffle as
-    well. An id is new to its window if every row of it came with the same batch, and the new ids
+    Grouping by the id removes repeats as ``dropDuplicates`` would, but ahead of the shuffle too.
+    An id is new to its window if all its rows so far came with the same batch, and the new ids
     are added to the stored counts.
     """
-    event_time = window[0]
-    ids = rows.unpivot([key, event_time, *maxima], list(counted), "counter", "id").where(has("id"))
-    # Within a stream this is the batch's own time, which stays the same if the batch is redone.
-    batch_time = F.current_timestamp()
+    ids = (
+        rows.unpivot([key, event_time, *maxima], list(counted), "counter", "id")
+        .where(has("id"))
+        # In a stream this is the batch's own time, which stays the same if the batch is redone.
+        .withColumn("batch_time", F.current_timestamp())
+    )
     members = (
-        with_watermark(ids.withColumn("batch_time", batch_time), event_time)
-        .groupBy(F.window(*window), key, "counter", "id")
+        with_watermark(ids, event_time)
+        .groupBy(F.window(STREAM_TIME, length, _QUARTER_HOUR), key, "counter", "id")
         .agg(
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
             *(F.max(name).alias(name) for name in maxima),
         )
+        .withColumn("window_start", shifted("window.start", -STREAM_TIME_LEAD))
+        .drop("window", "id")
     )
     totals = MergedTable(job.spark, job.path("windows"), [key, "window_start"])
 
     def add(touched: DataFrame, batch: int) -> None:
-        deltas = touched.groupBy(key, F.col("window.start").alias("window_start")).agg(
+        deltas = touched.groupBy(key, "window_start").agg(
             *(F.expr(f"count_if(is_new AND counter = '{name}') AS {name}") for name in counted),
             *(F.max(name).alias(name) for name in maxima),
         )
@@ -82,7 +97,8 @@ def stream_city_demand(
         job,
         requests,
         key="city_id",
-        window=("requested_at", "15 minutes"),
+        event_time="requested_at",
+        length=_QUARTER_HOUR,
         counted=["requests", "riders"],
         maxima=["max_surge"],
     )
@@ -114,7 +130,9 @@ def stream_provider_alerts(
         job,
         attempts,
         key="payment_provider",
-        window=("created_at", "1 hour", "15 minutes"),
+        event_time="created_at",
+        length="1 hour",
         counted=["attempts", "failures"],
     )
-    return windows.selectExpr("*", f"failures >= {min_failures} AND 2 * failures >= attempts AS alert")
+    alert = F.expr(f"failures >= {min_failures} AND 2 * failures >= attempts")
+    return windows.withColumn("alert", alert)

@@ -60,3 +60,26 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for found, wanted in zip(records(actual, *exact), records(expected, *exact)):
         assert all(_same(found[name], wanted[name]) for name in found), f"{found}\n!=\n{wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
+
+
+class Interrupted(Exception):
+    """Stands in for a crash."""
+
+
+def interrupt_at(monkeypatch, module, function: str, when) -> None:
+    """Make a module's function raise :class:`Interrupted` the first time ``when`` its arguments."""
+    original, raised = getattr(module, function), []
+
+    def interruptible(*arguments, **options):
+        if not raised and when(*arguments, **options):
+            raised.append(True)
+            raise Interrupted
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(module, function, interruptible)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
