@@ -11,6 +11,7 @@ from fareloom.incremental.merges import SIGN, MergedTable
 from fareloom.incremental.tables import TripFact, fact_deltas
 from fareloom.operators.rows import union_all
 from fareloom.plans.relations import Relations, Source, relations
+from fareloom.plans.staging import stg_payments, stg_trips
 from fareloom.plans.terms import is_completed, per_account
 from fareloom.storage import join_path
 
@@ -20,10 +21,10 @@ _ACCOUNT = ("account_type", "account_id")
 def _loads(
     tables: Relations, boundaries: Sequence[datetime]
 ) -> Iterator[tuple[int, DataFrame, DataFrame]]:
-    """Each load's number, counted from 1, with its raw trips and payments."""
+    """Each load's number, counted from 1, with its versions of trips and payments."""
     for number, (since, before) in enumerate(zip([None, *boundaries], [*boundaries, None]), 1):
         load = tables.extracted(since, before)
-        yield number, load["trips_raw"], load["payments_raw"]
+        yield number, stg_trips.clean(load["trips_raw"]), stg_payments.clean(load["payments_raw"])
 
 
 def fct_trips_incremental(
@@ -38,10 +39,10 @@ def fct_trips_incremental(
     again with one more boundary, no later than the first extraction that the last run missed.
     """
     tables = relations(spark, source)
-    fact = TripFact(spark, tables.output_folder(output))
+    fact = TripFact(spark, join_path(tables.output_folder(output), "incremental_fact"))
     for load in _loads(tables, boundaries):
         fact.apply(*load)
-    return fact.read(batch_as="last_changed_load")
+    return fact.read().drop("ingested_at")
 
 
 def lifetime_metrics_incremental(
@@ -56,12 +57,12 @@ def lifetime_metrics_incremental(
     so an account's earlier trips are never read again, and a correction can lower a total.
     """
     tables = relations(spark, source)
-    folder = tables.output_folder(output)
-    fact = TripFact(spark, folder)
-    totals = MergedTable(spark, join_path(folder, "lifetime_metrics"), _ACCOUNT)
+    folder = join_path(tables.output_folder(output), "lifetime_metrics")
+    fact = TripFact(spark, folder, ["rider_id", "driver_id", "trip_status", "net_revenue"])
+    totals = MergedTable(spark, join_path(folder, "totals"), _ACCOUNT)
 
-    for number, trips_raw, payments_raw in _loads(tables, boundaries):
-        fact.apply(number, trips_raw, payments_raw)
+    for number, trips, payments in _loads(tables, boundaries):
+        fact.apply(number, trips, payments)
         completed = per_account(fact.changes(number).where(is_completed()))
         totals.accumulate(number, fact_deltas(completed, _ACCOUNT).drop("trips"))
 

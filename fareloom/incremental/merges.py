@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.money import add
 from fareloom.operators.joins import KeyFilter, look_up
-from fareloom.operators.rows import latest_per_key
+from fareloom.operators.rows import latest_per_key, union_all
 from fareloom.storage import committed_numbers, numbered_folder, store_table
 
 SIGN = "_sign"
@@ -34,7 +34,7 @@ class MergedTable:
     ):
         self._spark = spark
         self._path = path
-        self._keys = list(keys)
+        self.keys = list(keys)
         self._snapshot_every = snapshot_every
         self._schema = None
 
@@ -42,39 +42,50 @@ class MergedTable:
         """The numbers of the batches that have been applied."""
         return committed_numbers(self._spark, self._path, _CHANGES)
 
-    def changes(self, *batches: int) -> DataFrame:
-        """The rows that the batches withdrew and added, told apart by the column ``SIGN``."""
-        return self._read([self._folder(_CHANGES, batch) for batch in batches]).drop(_BATCH)
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that a batch withdrew and added, told apart by the column ``SIGN``."""
+        return self._read([self._folder(_CHANGES, batch)]).drop(_BATCH)
 
-    def read(self, only: KeyFilter | None = None, batch_as: str | None = None) -> DataFrame:
-        """The current rows, or ``only`` those of some keys.
-
-        ``batch_as`` names an extra column for the batch that last changed each row.
-        """
+    def read(self, only: KeyFilter | None = None) -> DataFrame:
+        """The current rows, or ``only`` those of some keys."""
         base, *later = self._live_folders()
         if only:
             rows = self._current(only(self._read([base, *later])))
         elif later:
             changed = self._read(later)
-            changed_keys = changed.select(*self._keys)
-            untouched = look_up(self._read([base]), changed_keys, self._keys, "left_anti")
+            untouched = look_up(self._read([base]), changed.select(*self.keys), self.keys, "anti")
             rows = untouched.unionByName(self._current(changed))
         else:
             rows = self._read([base])
-        rows = rows.drop(SIGN)
-        return rows.withColumnRenamed(_BATCH, batch_as) if batch_as else rows.drop(_BATCH)
+        return rows.drop(SIGN, _BATCH)
 
-    def upsert(self, batch: int, rows: DataFrame, scope: KeyFilter | None = None) -> None:
-        """Insert or replace ``rows``, and remove the keys in ``scope`` that have no new row."""
-        self._merge(batch, rows, scope, F.col("new"))
-
-    def upsert_if_newer(
-        self, batch: int, rows: DataFrame, order: Sequence[str], scope: KeyFilter | None = None
+    def merge(
+        self,
+        batch: int,
+        rows: DataFrame,
+        scope: KeyFilter | None = None,
+        merged: Column | None = None,
     ) -> None:
-        """Take each row that is greater in ``order`` than the stored one. Null ranks lowest."""
-        new, old = (F.struct(*(f"{side}.{name}" for name in order)) for side in ("new", "old"))
-        newer = F.when(F.isnull("old") | (new > old), F.col("new")).otherwise(F.col("old"))
-        self._merge(batch, rows, scope, newer)
+        """Insert or replace ``rows``, one per key, and remove the keys in ``scope`` without one.
+
+        ``merged`` decides otherwise: it makes a key's row from the structs ``old`` and ``new``,
+        which hold the other columns and are null where there is no row.
+        """
+        applied = self.batches()
+        if batch in applied:
+            return
+        if not applied:
+            self._write(_CHANGES, batch, rows.withColumn(SIGN, F.lit(1)))
+            return
+        if batch < applied[-1]:
+            raise ValueError(f"Batch {batch} cannot follow batch {applied[-1]} in {self._path}.")
+
+        folders = self._live_folders()
+        scope = scope or KeyFilter(rows.select(*self.keys))
+        merged = F.col("new") if merged is None else merged
+        self._write(_CHANGES, batch, self._differences(scope(self._read(folders)), rows, merged))
+        if len(folders) >= self._snapshot_every:
+            self._write(_SNAPSHOT, batch, self.read().withColumn(SIGN, F.lit(1)))
 
     def accumulate(
         self,
@@ -94,50 +105,31 @@ class MergedTable:
                 return F.greatest(old, new).alias(field.name)
             return add(old, new, field.dataType).alias(field.name)
 
-        totals = F.struct(*(combined(f) for f in deltas.schema if f.name not in self._keys))
+        totals = F.struct(*(combined(f) for f in deltas.schema if f.name not in self.keys))
         if remove_at_zero:
             totals = F.when(totals[remove_at_zero] != 0, totals)
-        self._merge(batch, deltas, None, totals)
-
-    def _merge(self, batch: int, rows: DataFrame, scope: KeyFilter | None, merged: Column) -> None:
-        """Apply a batch. ``merged`` makes a key's row from the structs ``old`` and ``new``."""
-        applied = self.batches()
-        if batch in applied:
-            return
-        if applied and batch < applied[-1]:
-            raise ValueError(f"Batch {batch} cannot follow batch {applied[-1]} in {self._path}.")
-
-        folders = self._live_folders() if applied else []
-        if folders:
-            scope = scope or KeyFilter(rows.select(*self._keys))
-            changes = self._differences(scope(self._read(folders)), rows, merged)
-        else:
-            changes = rows.withColumn(SIGN, F.lit(1))
-        numbered = changes.select(*rows.columns, SIGN, F.lit(batch).alias(_BATCH))
-        self._schema = store_table(numbered, self._folder(_CHANGES, batch)).schema
-
-        if len(folders) >= self._snapshot_every:
-            current = self.read(batch_as=_BATCH).withColumn(SIGN, F.lit(1))
-            store_table(current, self._folder(_SNAPSHOT, batch))
+        self.merge(batch, deltas, merged=totals)
 
     def _differences(self, stored: DataFrame, rows: DataFrame, merged: Column) -> DataFrame:
-        values = f"struct({', '.join(name for name in rows.columns if name not in self._keys)})"
+        """The signed rows that turn the stored history of some keys into their merged rows."""
+        values = f"struct({', '.join(name for name in rows.columns if name not in self.keys)})"
         history = stored.selectExpr(
-            *self._keys, f"if({SIGN} > 0, {values}, NULL) AS old", f"struct({_BATCH}, {SIGN}) AS age"
+            *self.keys, f"if({SIGN} > 0, {values}, NULL) AS old", f"struct({_BATCH}, {SIGN}) AS age"
         )
         return (
-            history.unionByName(rows.selectExpr(*self._keys, f"{values} AS new"), True)
-            .groupBy(*self._keys)
-            .agg(F.max_by("old", "age").alias("old"), F.any_value("new", True).alias("new"))
+            union_all([history, rows.selectExpr(*self.keys, f"{values} AS new")])
+            .groupBy(*self.keys)
+            .agg(F.max_by("old", "age").alias("old"), F.first("new", ignorenulls=True).alias("new"))
             .withColumn("new", merged)
             .where("old IS DISTINCT FROM new")
-            .selectExpr(*self._keys, f"explode(map(-1, old, 1, new)) AS ({SIGN}, changed)")
+            .selectExpr(*self.keys, f"explode(map(-1, old, 1, new)) AS ({SIGN}, changed)")
             .where("changed IS NOT NULL")
-            .select(*self._keys, "changed.*", SIGN)
+            .select(*self.keys, "changed.*", SIGN)
+            .select(*rows.columns, SIGN)
         )
 
     def _current(self, history: DataFrame) -> DataFrame:
-        return latest_per_key(history, self._keys, [_BATCH, SIGN]).where(F.col(SIGN) > 0)
+        return latest_per_key(history, self.keys, [_BATCH, SIGN]).where(F.col(SIGN) > 0)
 
     def _live_folders(self) -> list[str]:
         """The last complete copy of the table, then the changes made since."""
@@ -152,6 +144,10 @@ class MergedTable:
     def _folder(self, kind: str, batch: int) -> str:
         return numbered_folder(self._path, kind, batch)
 
+    def _write(self, kind: str, batch: int, signed: DataFrame) -> None:
+        numbered = signed.withColumn(_BATCH, F.lit(batch))
+        self._schema = store_table(numbered, self._folder(kind, batch)).schema
+
     def _read(self, folders: list[str]) -> DataFrame:
         self._schema = self._schema or self._spark.read.parquet(folders[0]).schema
         return self._spark.read.schema(self._schema).parquet(*folders)

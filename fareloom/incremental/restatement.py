@@ -59,14 +59,14 @@ def fct_trips_backfill(
     tables = relations(spark, source)
     fact = MergedTable(spark, join_path(tables.output_folder(output), "closed_trips"), ["trip_id"])
     closed = tables.extracted(before=close)["fct_trips"]
-    fact.upsert(_AS_CLOSED, closed.withColumn("restated", F.lit(False)))
+    fact.merge(_AS_CLOSED, closed.withColumn("restated", F.lit(False)))
 
     requested_at = F.col("requested_at")
     in_range = (requested_at >= instant(first_day)) & (
         requested_at < instant(last_day + timedelta(days=1))
     )
     restated = materialize(_current_rows(tables, fact.read(), in_range))
-    fact.upsert(fact.batches()[-1] + 1, restated.withColumn("restated", F.lit(True)))
+    fact.merge(fact.batches()[-1] + 1, restated.withColumn("restated", F.lit(True)))
     return fact.read()
 
 

@@ -1,6 +1,7 @@
 """The staged records, payment totals and trip fact as tables that take one load at a time.
 
-Affected rows are recomputed with the plans of the full build, so both always agree.
+A load is given as cleaned versions (see :meth:`Staging.clean`), and loads may come in any order.
+Affected rows are recomputed with the plans of the full build, so the two always agree.
 """
 
 from collections.abc import Sequence
@@ -8,29 +9,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.concurrency import for_each
 from fareloom.functions.money import total
 from fareloom.incremental.merges import SIGN, MergedTable
 from fareloom.operators.joins import KeyFilter
-from fareloom.operators.rows import union_all
+from fareloom.operators.rows import latest_per_key, union_all
 from fareloom.plans.intermediate import int_payments, int_trips
-from fareloom.plans.marts import fct_trips
-from fareloom.plans.staging import STAGING
+from fareloom.plans.marts import FACT_COLUMNS, with_date_key
+from fareloom.plans.staging import STAGING, stg_trips
 from fareloom.plans.terms import is_completed
 from fareloom.storage import join_path
 
+LAST_CHANGED = "last_changed_load"
+
 
 class StagedRecords(MergedTable):
     """A staging relation, stored under its name in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
-        self._staging = STAGING[name]
-        super().__init__(spark, join_path(folder, name), [self._staging.raw.key])
+        super().__init__(spark, join_path(folder, name), [STAGING[name].raw.key])
+        self._order = STAGING[name].version_order
 
-    def apply(self, load: int, raw: DataFrame) -> None:
-        """Take the versions in ``raw`` that beat the stored ones, in whatever order loads come."""
-        scope = KeyFilter(raw.select(self._staging.raw.key))
-        self.upsert_if_newer(load, self._staging(raw), self._staging.version_order, scope)
+    def apply(self, load: int, versions: DataFrame) -> None:
+        """Take the versions that beat the stored ones. Null ranks lowest."""
+        new, old = (F.struct(*(f"{side}.{c}" for c in self._order)) for side in ("new", "old"))
+        self.merge(
+            load,
+            latest_per_key(versions, self.keys, self._order),
+            KeyFilter(versions.select(*self.keys)),
+            F.when(F.isnull("old") | (new > old), F.col("new")).otherwise(F.col("old")),
+        )
 
 
 class PaymentTotals(MergedTable):
@@ -40,25 +47,30 @@ class PaymentTotals(MergedTable):
         super().__init__(spark, join_path(folder, "int_payments"), ["trip_id"])
         self._payments = StagedRecords(spark, folder, "stg_payments")
 
-    def apply(self, load: int, payments_raw: DataFrame) -> None:
+    def apply(self, load: int, payments: DataFrame) -> None:
         """Sum again every trip that a payment of this load joins, leaves or changes."""
-        self._payments.apply(load, payments_raw)
-        if not self.batches():
-            self.upsert(load, int_payments(self._payments.read()))
-            return
-        affected = KeyFilter(self._payments.changes(load).select("trip_id"))
-        self.upsert(load, int_payments(affected(self._payments.read())), affected)
+        self._payments.apply(load, payments)
+        current, affected = self._payments.read(), None
+        if self.batches():
+            affected = KeyFilter(self._payments.changes(load).select("trip_id"))
+            current = affected(current)
+        self.merge(load, int_payments(current), affected)
 
 
 class TripFact(MergedTable):
-    """``fct_trips``, stored in ``folder`` beside the trips and payments it is built from."""
+    """``fct_trips``, stored in ``folder`` beside the payments it is built from.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Each row also has its trip's ``ingested_at``, which makes the fact its own record of current
+    trip versions, and ``LAST_CHANGED``. A job that needs only some ``columns`` may keep just those,
+    provided that they include the trip columns from which they are derived.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = FACT_COLUMNS):
         super().__init__(spark, join_path(folder, "fct_trips"), ["trip_id"])
-        self._trips = StagedRecords(spark, folder, "stg_trips")
         self._payments = StagedRecords(spark, folder, "stg_payments")
+        self._columns = list(dict.fromkeys([*self.keys, *columns, *stg_trips.version_order]))
 
-    def apply(self, load: int, trips_raw: DataFrame, payments_raw: DataFrame) -> None:
+    def apply(self, load: int, trips: DataFrame, payments: DataFrame) -> None:
         """Rebuild the trips that this load touches, directly or through a payment.
 
         A payment that moves touches both its trips, and one that comes before its trip waits in
@@ -67,18 +79,32 @@ class TripFact(MergedTable):
         done = self.batches()
         if load in done:
             return
-        arrivals = {self._trips: trips_raw, self._payments: payments_raw}
-        for_each(self._spark, arrivals, lambda table: table.apply(load, arrivals[table]))
-        if not done:
-            self.upsert(load, _fact(self._trips.read(), self._payments.read()))
-            return
-        affected = KeyFilter(union_all(table.changes(load).select("trip_id") for table in arrivals))
-        rebuilt = _fact(self._trips.read(only=affected), affected(self._payments.read()))
-        self.upsert(load, rebuilt, affected)
-
-
-def _fact(trips: DataFrame, payments: DataFrame) -> DataFrame:
-    return fct_trips(int_trips(trips, int_payments(payments)))
+        self._payments.apply(load, payments)
+        versions, current_payments, affected = _as_staged(trips), self._payments.read(), None
+        if done:
+            touched = (trips, self._payments.changes(load))
+            affected = KeyFilter(union_all(rows.select("trip_id") for rows in touched))
+            versions = versions.union(_as_staged(self.read(only=affected)))
+            current_payments = affected(current_payments)
+
+        current_trips = latest_per_key(versions, self.keys, stg_trips.version_order)
+        rebuilt = with_date_key(int_trips(current_trips, int_payments(current_payments)))
+
+        old, new = (F.col(side).dropFields("ingested_at", LAST_CHANGED) for side in ("old", "new"))
+        last_changed = F.when(old.eqNullSafe(new), F.col(f"old.{LAST_CHANGED}")).otherwise(load)
+        self.merge(
+            load,
+            rebuilt.select(*self._columns, F.lit(load).alias(LAST_CHANGED)),
+            affected,
+            F.col("new").withField(LAST_CHANGED, last_changed),
+        )
+
+
+def _as_staged(trips: DataFrame) -> DataFrame:
+    """Trip versions or fact rows with the columns of ``stg_trips``; those not kept are null."""
+    named = trips.withColumnRenamed("corporate_trip_flag", "is_corporate_trip")
+    kept = (c if c in named.columns else f"NULL AS {c}" for c in stg_trips.columns)
+    return named.selectExpr(*kept, "ingested_at")
 
 
 def fact_deltas(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -89,12 +89,15 @@ class LinearModel:
             array_to_vector(F.expr(f"array({', '.join(inputs.values())})")).alias("features"),
         )
         if self.logistic:
-            fitted = LogisticRegression(regParam=_RIDGE).fit(vectors)
+            estimator = LogisticRegression(regParam=_RIDGE)
         else:
-            fitted = LinearRegression(regParam=_RIDGE, solver="normal").fit(vectors)
-        intercept, *weights = (
-            round(float(value), _WEIGHT_DECIMALS) for value in (fitted.intercept, *fitted.coefficients)
-        )
+            estimator = LinearRegression(regParam=_RIDGE, solver="normal")
+        try:
+            fitted = estimator.fit(vectors.persist())
+        finally:
+            vectors.unpersist()
+        exact = (fitted.intercept, *fitted.coefficients)
+        intercept, *weights = (round(float(value), _WEIGHT_DECIMALS) for value in exact)
         return intercept, dict(zip(inputs, weights))
 
     def _category_totals(self, labelled: DataFrame) -> DataFrame:

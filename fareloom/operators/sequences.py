@@ -112,9 +112,11 @@ class Next(Scan):
 class Sequences:
     """Rows arranged in one ordered sequence per key. Build it with :func:`in_sequence`."""
 
-    def __init__(self, blocks: DataFrame, keys: Sequence[str]):
+    def __init__(self, blocks: DataFrame, keys: Sequence[str], placed: DataFrame):
         self._blocks = blocks
         self._keys = list(keys)
+        # The same rows with each block whole in one partition, which only the windows need.
+        self._placed = placed
 
     @property
     def rows(self) -> DataFrame:
@@ -123,7 +125,8 @@ class Sequences:
 
     def with_column(self, name: str, value: Column) -> "Sequences":
         """Add a column that depends only on its own row."""
-        return Sequences(self._blocks.withColumn(name, value), self._keys)
+        blocks, placed = (rows.withColumn(name, value) for rows in (self._blocks, self._placed))
+        return Sequences(blocks, self._keys, placed)
 
     def scan(self, **scans: Scan) -> "Sequences":
         """Add one column for each :class:`Scan`, named by its keyword."""
@@ -136,8 +139,9 @@ class Sequences:
         }
         # Only a block's first and last key can go on in another block, so there are at most two
         # carries for each shuffle partition, however many rows and keys there are.
-        carried = look_up(self._blocks, F.broadcast(self._carries(scans)), parts)
-        return Sequences(carried.withColumns(results), self._keys)
+        carries = F.broadcast(self._carries(scans))
+        scanned = look_up(self._placed, carries, parts).withColumns(results)
+        return Sequences(scanned, self._keys, scanned)
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
         blocks = Window.partitionBy(*self._keys).orderBy(_BLOCK)
@@ -159,10 +163,10 @@ def in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     Rows that tie stay in one block, so ``order`` should end with an id. The cuts come from a
     sample, so the blocks are written out once and every later step sees the same ones.
     """
-    blocks = rows.sort(*keys, *order).withColumns(
-        {_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-    )
-    return Sequences(materialize(blocks), keys)
+    numbering = {_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    blocks = materialize(rows.sort(*keys, *order).withColumns(numbering))
+    placed = blocks.repartitionById(max(len(blocks.inputFiles()), 1), _BLOCK)
+    return Sequences(blocks, keys, placed)
 
 
 def collapse_runs(rows: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFrame:
@@ -175,9 +179,9 @@ def collapse_runs(rows: DataFrame, key: str, time: str, values: Sequence[str]) -
     states = rows.select(key, time, F.struct(*values).alias("state"))
     numbered = (
         in_sequence(states, [key], [time])
-        .scan(previous_state=Previous("state"), next_time=Next(time))
+        .scan(previous_state=Previous("state"))
         .with_column("starts_run", F.expr("bigint(state IS DISTINCT FROM previous_state)"))
-        .scan(run=RunningTotal("starts_run"))
+        .scan(run=RunningTotal("starts_run"), next_time=Next(time))
     )
     return (
         numbered.rows.select(key, "run", "state.*", time, "next_time")

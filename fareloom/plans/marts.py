@@ -50,12 +50,17 @@ FACT_DIMENSIONS = {
 }
 
 
+def with_date_key(trips: DataFrame) -> DataFrame:
+    """Add the key of the UTC date on which each trip was requested."""
+    return trips.withColumn("date_key", date_key(utc_date("requested_at")))
+
+
 def fct_trips(trips: DataFrame) -> DataFrame:
     """One row per trip of any status, keyed to the UTC date of its request.
 
     No dimension is joined, so a trip with a null or unknown key stays in the fact.
     """
-    return trips.withColumn("date_key", date_key(utc_date("requested_at"))).select(*FACT_COLUMNS)
+    return with_date_key(trips).select(*FACT_COLUMNS)
 
 
 def dim_city(cities: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SETTINGS_LOCK = RLock()
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -30,16 +33,14 @@ def get_session(
 
 
 @contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings for the length of a ``with`` block, then restore the caller's."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a short ``with`` block, fill in the settings that the session lacks."""
+    with _SETTINGS_LOCK:
+        missing = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in missing:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in missing:
                 spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -22,10 +22,11 @@ def catalog_namespace(location: str) -> str | None:
 
 def table_path(spark: SparkSession, folder: str, table: SourceTable) -> str:
     """The file or folder that holds a table: ``<name>.parquet`` or ``<name>``."""
-    for name in (f"{table.name}.parquet", table.name):
-        if exists(spark, join_path(folder, name)):
-            return join_path(folder, name)
-    raise SourceError(f"{folder} holds no table {table.name}.")
+    paths = (join_path(folder, name) for name in (f"{table.name}.parquet", table.name))
+    found = [path for path in paths if exists(spark, path)]
+    if len(found) != 1:
+        raise SourceError(f"{folder} holds {'more than one' if found else 'no'} table {table.name}.")
+    return found[0]
 
 
 def read_as_stored(spark: SparkSession, location: str, table: SourceTable) -> DataFrame:

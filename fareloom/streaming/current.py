@@ -11,7 +11,7 @@ from fareloom.incremental.merges import MergedTable
 from fareloom.incremental.tables import PaymentTotals, StagedRecords, TripFact, fact_deltas
 from fareloom.operators.rows import union_all
 from fareloom.plans.relations import Source
-from fareloom.plans.staging import stg_driver_status_events
+from fareloom.plans.staging import stg_driver_status_events, stg_payments, stg_trips
 from fareloom.plans.terms import has
 from fareloom.sources.schemas import PAYMENTS, STATUS_EVENTS, TRIPS
 from fareloom.streaming.runner import Pace, StreamJob
@@ -23,7 +23,7 @@ def stream_stg_trips(
     """Upsert arriving trip versions into a stored table of current, cleaned trips."""
     job = StreamJob(spark, source, output, "current_trips", pace)
     trips = StagedRecords(spark, job.folder, "stg_trips")
-    job.run(job.read(TRIPS), lambda rows, batch: trips.apply(batch, rows))
+    job.run(stg_trips.clean(job.read(TRIPS)), lambda rows, batch: trips.apply(batch, rows))
     return trips.read()
 
 
@@ -37,7 +37,7 @@ def stream_trip_payments(
     """
     job = StreamJob(spark, source, output, "trip_payments", pace)
     totals = PaymentTotals(spark, job.folder)
-    job.run(job.read(PAYMENTS), lambda rows, batch: totals.apply(batch, rows))
+    job.run(stg_payments.clean(job.read(PAYMENTS)), lambda rows, batch: totals.apply(batch, rows))
     return totals.read()
 
 
@@ -51,17 +51,19 @@ def stream_city_revenue(
     """
     job = StreamJob(spark, source, output, "city_revenue", pace)
     city_day = ["city_id", "date_key"]
-    fact = TripFact(spark, job.folder)
+    trip_columns = ["trip_id", "city_id", "requested_at", "trip_status", *stg_trips.version_order]
     totals = MergedTable(spark, job.path("daily_totals"), city_day)
 
     def update(rows: DataFrame, batch: int) -> None:
-        trips, payments = (rows.where(has(kind)).select(f"{kind}.*") for kind in ("trip", "payment"))
+        # A batch has a session of its own, and one SQL plan cannot take frames from two.
+        fact = TripFact(rows.sparkSession, job.folder, [*trip_columns, "date_key", "net_revenue"])
+        trips, payments = (rows.where(has(k)).select(f"{k}.*") for k in ("trip", "payment"))
         fact.apply(batch, trips, payments)
         totals.accumulate(batch, fact_deltas(fact.changes(batch), city_day), remove_at_zero="trips")
 
     arrivals = [
-        job.read(TRIPS).selectExpr("struct(*) AS trip"),
-        job.read(PAYMENTS).selectExpr("struct(*) AS payment"),
+        stg_trips.clean(job.read(TRIPS)).select(F.struct(*trip_columns).alias("trip")),
+        stg_payments.clean(job.read(PAYMENTS)).select(F.struct("*").alias("payment")),
     ]
     job.run(union_all(arrivals), update)
     return totals.read()
@@ -93,5 +95,5 @@ def stream_driver_presence(
             "last_online_at",
         )
     )
-    job.run_stateful(latest, lambda rows, batch: presence.upsert(batch, rows), "update")
+    job.run_stateful(latest, lambda rows, batch: presence.merge(batch, rows), "update")
     return presence.read()

@@ -10,6 +10,7 @@ from fareloom.functions import ColumnOrName
 from fareloom.functions.times import DAY, HOUR, SECOND, micros_between, shifted
 from fareloom.operators.rows import union_all
 from fareloom.plans.relations import Source, relations
+from fareloom.session import default_settings
 from fareloom.sources.raw import read_source_stream
 from fareloom.sources.schemas import SourceTable
 from fareloom.storage import (
@@ -28,6 +29,18 @@ ALLOWED_LATENESS = 24 * HOUR
 STREAM_TIME = "stream_time"
 STREAM_TIME_LEAD = 5 * 146_097 * DAY
 
+# What the queries run with, unless the session says otherwise.
+_DEFAULT_SETTINGS = {
+    # Keeps state on local disk instead of the heap, so a large backlog cannot exhaust memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting state rows would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Merges a busy key's rows into sessions in each task, before they are shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -99,9 +112,10 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         queries = []
         try:
-            for name, writer in writers.items():
-                located = writer.option("checkpointLocation", self._checkpoint(name))
-                queries.append(located.trigger(**trigger).start())
+            with default_settings(self.spark, _DEFAULT_SETTINGS):
+                for name, writer in writers.items():
+                    located = writer.option("checkpointLocation", self._checkpoint(name))
+                    queries.append(located.trigger(**trigger).start())
             _watch(queries)
         finally:
             for query in queries:

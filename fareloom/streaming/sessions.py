@@ -8,16 +8,12 @@ from fareloom.operators.joins import look_up
 from fareloom.plans.relations import Relations, Source
 from fareloom.plans.staging import stg_trips
 from fareloom.plans.terms import has, is_cancelled, is_completed
-from fareloom.session import temporary_settings
 from fareloom.sources.schemas import TRIPS
 from fareloom.streaming.runner import STREAM_TIME, Pace, StreamJob, is_on_time, with_watermark
 
 # A longer pause between two requests starts a new session.
 SESSION_GAP = 30 * MINUTE
 
-# Merges a busy rider's requests into sessions in each task, before they are shuffled.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
 
 def stream_rider_sessions(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
@@ -41,13 +37,12 @@ def stream_rider_sessions(
         arrived_so_far = Relations(spark, *job.tables.locations)[TRIPS.name]
         return _with_trip_counts(bounds.drop("session_window"), _requests(arrived_so_far))
 
-    with temporary_settings(spark, _MERGE_BEFORE_SHUFFLE):
-        return job.run_until_final(
-            "sessions",
-            sessions,
-            finish=count_trips,
-            from_state=lambda state: state.select("value.*").toDF(*sessions.columns),
-        )
+    return job.run_until_final(
+        "sessions",
+        sessions,
+        finish=count_trips,
+        from_state=lambda state: state.select("value.*").toDF(*sessions.columns),
+    )
 
 
 def _requests(trips_raw: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from fareloom.plans.relations import LAYERS
 from tests.support import assert_same_rows, defined
 
 DEFINED_JOBS = [name for name in JOBS if name in defined_names()]
-PUBLISHING_JOBS = ("build_warehouse", "publish_view", "publish_table")
+PUBLISHING_JOBS = ("warehouse_run", "build_warehouse", "publish_view", "publish_table")
 
 
 @pytest.fixture(scope="module")

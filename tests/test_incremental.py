@@ -1,6 +1,7 @@
 """Merging loads: repeats, stops, late rows and corrections."""
 
 import random
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -25,14 +26,16 @@ def test_a_merged_table_behaves_like_a_dictionary_across_snapshots(spark, output
         rows = {key: dice.choice([None, 7]) for key in scope[:3]}
         table = MergedTable(spark, output, ["key"], snapshot_every=2)
         keys = KeyFilter(spark.createDataFrame([(key,) for key in scope], "key long"))
-        table.upsert(batch, spark.createDataFrame(list(rows.items()), PAIRS), keys)
+        table.merge(batch, spark.createDataFrame(list(rows.items()), PAIRS), keys)
 
+        before = set(expected.items())
         expected.pop(scope[3], None)
-        for key, value in rows.items():
-            if key not in expected or expected[key][0] != value:
-                expected[key] = (value, batch)
-        found = values(table.read(batch_as="changed"), "key", "value", "changed")
-        assert sorted(found, key=str) == sorted(((k, *v) for k, v in expected.items()), key=str)
+        expected.update(rows)
+        after = set(expected.items())
+        assert Counter(values(table.read(), "key", "value")) == Counter(after)
+        assert Counter(values(table.changes(batch), "key", "value", SIGN)) == Counter(
+            (*row, 1 if row in after else -1) for row in before ^ after
+        )
     assert len(list(Path(output).glob("snapshot-*"))) == 2
 
 
@@ -92,7 +95,7 @@ def test_late_and_moved_payments_reach_the_fact_after_a_stop(spark, corrections,
 
 
 def test_corrections_take_lifetime_totals_back(spark, corrections, output, monkeypatch):
-    interrupt_at(monkeypatch, merges, "store_table", lambda _, p: "metrics/changes-00000002" in p)
+    interrupt_at(monkeypatch, merges, "store_table", lambda _, p: "totals/changes-00000002" in p)
     with pytest.raises(Interrupted):
         lifetime_metrics_incremental(spark, corrections, output)
     totals = lifetime_metrics_incremental(spark, corrections, output).where("load_number > 1")

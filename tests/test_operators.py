@@ -24,7 +24,7 @@ from fareloom.operators.sequences import (
     in_sequence,
     join_as_of,
 )
-from fareloom.session import temporary_settings
+from fareloom.session import default_settings
 from tests.support import final_plan, values
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -136,7 +136,7 @@ def test_lookup_of_a_hot_key_is_split(awkward_spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with temporary_settings(awkward_spark, scaled_down):
+    with default_settings(awkward_spark, scaled_down):
         assert "skew=true" in final_plan(look_up(rows, counts, ["key"]))
 
 
