@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.money import ratio, total
 from fareloom.functions.times import month_number, utc_date, utc_month
+from fareloom.operators.rows import fill_gaps
 from fareloom.plans.relations import Source, relations
 from fareloom.plans.terms import has, in_calendar, is_completed
 
@@ -29,29 +30,19 @@ def daily_city_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
     Days without trips show zeros. Trips outside the calendar are left out.
     """
-    trips = relations(spark, source)["fct_trips"].withColumn("active_day", utc_date("requested_at"))
-    active = _daily_totals(
-        trips.where(has("city_id") & in_calendar("active_day")), "city_id", "active_day"
+    trip_date = utc_date("requested_at")
+    trips = (
+        relations(spark, source)["fct_trips"]
+        .where(has("city_id") & in_calendar(trip_date))
+        .withColumn("day", F.unix_date(trip_date))
     )
-
-    by_city = Window.partitionBy("city_id")
-    gap = F.datediff(F.lead("active_day").over(by_city.orderBy("active_day")), "active_day")
-    every_day = (
-        active.withColumn("quiet_days", F.coalesce(gap - 1, F.lit(0)))
-        .selectExpr("*", "explode(sequence(0, quiet_days)) AS days_on")
-        .selectExpr(
-            "city_id",
-            "date_add(active_day, days_on) AS trip_date",
-            *(f"if(days_on = 0, {measure}, 0) AS {measure}" for measure in _DAILY_MEASURES),
-        )
-    )
-
-    days = by_city.orderBy("trip_date")
-    return every_day.withColumns(
-        {
-            "net_revenue_7d": F.sum("net_revenue").over(days.rowsBetween(-6, 0)),
-            "net_revenue_to_date": F.sum("net_revenue").over(days),
-        }
+    days = Window.partitionBy("city_id").orderBy("day")
+    return fill_gaps(_daily_totals(trips, "city_id", "day"), "city_id", "day").select(
+        "city_id",
+        F.date_from_unix_date("day").alias("trip_date"),
+        *_DAILY_MEASURES,
+        F.sum("net_revenue").over(days.rowsBetween(-6, 0)).alias("net_revenue_7d"),
+        F.sum("net_revenue").over(days).alias("net_revenue_to_date"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.money import ratio, total
 from fareloom.functions.times import month_number, month_start, utc_date
-from fareloom.operators.rows import union_all
+from fareloom.operators.rows import fill_gaps, union_all
 from fareloom.plans.relations import Source, relations
 from fareloom.plans.terms import has, in_calendar, is_completed
 
@@ -33,44 +33,29 @@ def rider_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
         .join(members, "rider_id")
         .select(
             "cohort_month",
-            (F.col("month") - month_number("cohort_month")).alias("active_offset"),
+            (F.col("month") - month_number("cohort_month")).alias("month_offset"),
             F.lit(1).alias("active_riders"),
             "net_revenue",
         )
-        .where("active_offset >= 0")
+        .where("month_offset >= 0")
     )
-    signups = members.selectExpr("cohort_month", "0 AS active_offset", "1 AS signups")
+    signups = members.selectExpr("cohort_month", "0 AS month_offset", "1 AS signups")
     months = (
         union_all([activity, signups])
-        .groupBy("cohort_month", "active_offset")
+        .groupBy("cohort_month", "month_offset")
         .agg(*(total(name).alias(name) for name in ("signups", "active_riders", "net_revenue")))
     )
 
-    cohort = Window.partitionBy("cohort_month").orderBy("active_offset")
-    return (
-        months.withColumns(
-            {
-                "cohort_size": F.sum("signups").over(cohort),
-                "cumulative_net_revenue": F.sum("net_revenue").over(cohort),
-                "quiet_until": F.coalesce(F.lead("active_offset").over(cohort) - 1, "active_offset"),
-            }
-        )
-        .selectExpr("*", "explode(sequence(active_offset, quiet_until)) AS month_offset")
-        .withColumns(
-            {
-                name: F.expr(f"if(month_offset = active_offset, {name}, 0)")
-                for name in ("active_riders", "net_revenue")
-            }
-        )
-        .select(
-            "cohort_month",
-            "month_offset",
-            "cohort_size",
-            "active_riders",
-            ratio("active_riders", "cohort_size").alias("retention"),
-            "net_revenue",
-            "cumulative_net_revenue",
-        )
+    so_far = Window.partitionBy("cohort_month").orderBy("month_offset")
+    cohort_size = F.sum("signups").over(so_far)
+    return fill_gaps(months, "cohort_month", "month_offset").select(
+        "cohort_month",
+        "month_offset",
+        cohort_size.alias("cohort_size"),
+        "active_riders",
+        ratio("active_riders", cohort_size).alias("retention"),
+        "net_revenue",
+        F.sum("net_revenue").over(so_far).alias("cumulative_net_revenue"),
     )
 
 

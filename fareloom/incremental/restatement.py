@@ -10,6 +10,7 @@ from fareloom.functions.money import or_zero, subtract
 from fareloom.functions.times import instant
 from fareloom.incremental.merges import MergedTable
 from fareloom.operators.joins import KeyFilter
+from fareloom.operators.rows import changed_columns
 from fareloom.plans.marts import FACT_COLUMNS
 from fareloom.plans.relations import Relations, Source, relations
 from fareloom.storage import join_path, materialize
@@ -27,13 +28,13 @@ def fct_trips_changes(
     tables = relations(spark, source)
     new = tables["fct_trips"].alias("new")
     old = tables.extracted(before=close)["fct_trips"].alias("old")
-    differing = ", ".join(f"if(old.{c} <=> new.{c}, NULL, '{c}')" for c in sorted(FACT_COLUMNS))
+    is_update, differing = F.isnotnull("old.trip_id"), changed_columns("old", "new", FACT_COLUMNS)
     return (
         new.join(old, F.expr("new.trip_id = old.trip_id"), "left")
         .select(
             "new.trip_id",
-            F.expr("nvl2(old.trip_id, 'updated', 'inserted') AS change_type"),
-            F.expr(f"nvl2(old.trip_id, concat_ws(',', {differing}), NULL) AS changed_columns"),
+            F.when(is_update, "updated").otherwise("inserted").alias("change_type"),
+            F.when(is_update, differing).alias("changed_columns"),
             F.col("old.date_key").alias("old_date_key"),
             F.col("new.date_key").alias("new_date_key"),
             subtract("new.net_revenue", or_zero("old.net_revenue")).alias("net_revenue_change"),

@@ -1,4 +1,4 @@
-"""Choosing, stacking and multiplying rows."""
+"""Choosing, comparing, stacking and multiplying rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -37,6 +37,34 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return top_per_key(rows, keys, newest_first, 1, "_age").drop("_age")
 
 
+def changed_columns(old: str, new: str, columns: Iterable[str]) -> Column:
+    """The sorted, comma-separated names of the columns in which two rows differ.
+
+    ``old`` and ``new`` name structs or aliased tables. Null equals null.
+    """
+    names = (f"if({old}.{name} <=> {new}.{name}, NULL, '{name}')" for name in sorted(columns))
+    return F.expr(f"concat_ws(',', {', '.join(names)})")
+
+
+def fill_gaps(totals: DataFrame, key: str, period: str) -> DataFrame:
+    """Add a row of zeros for each number missing between a key's first and last ``period``.
+
+    ``totals`` has one row per key and period, such as a day or month, so the calendar bounds what
+    a key brings to the window.
+    """
+    following = F.lead(period).over(Window.partitionBy(key).orderBy(period))
+    measures = [name for name in totals.columns if name not in (key, period)]
+    return (
+        totals.withColumn("_missing", F.coalesce(following - F.col(period) - 1, F.lit(0)))
+        .selectExpr("*", "explode(sequence(0, _missing)) AS _step")
+        .selectExpr(
+            key,
+            f"{period} + _step AS {period}",
+            *(f"if(_step = 0, {name}, 0) AS {name}" for name in measures),
+        )
+    )
+
+
 def explode_range(
     rows: DataFrame, first: Column, last: Column, name: str, chunk: int = RANGE_CHUNK
 ) -> DataFrame:

@@ -44,6 +44,11 @@ def is_failure() -> Column:
     return F.expr("payment_status = 'failed'")
 
 
+def is_outage(min_failures: int) -> Column:
+    """Of a provider's ``attempts`` in some period, enough and at least half were ``failures``."""
+    return F.expr(f"failures >= {min_failures} AND 2 * failures >= attempts")
+
+
 def in_calendar(day: ColumnOrName) -> Column:
     """The date dimension has this date."""
     return as_column(day).between(CALENDAR_START, CALENDAR_END)

@@ -14,7 +14,7 @@ from fareloom.functions.times import shifted
 from fareloom.incremental.merges import MergedTable
 from fareloom.plans.relations import Source
 from fareloom.plans.staging import stg_payments
-from fareloom.plans.terms import has, is_failure, is_success
+from fareloom.plans.terms import has, is_failure, is_outage, is_success
 from fareloom.sources.schemas import PAYMENTS, STAMP, TRIPS
 from fareloom.streaming.runner import (
     STREAM_TIME,
@@ -134,5 +134,4 @@ def stream_provider_alerts(
         length="1 hour",
         counted=["attempts", "failures"],
     )
-    alert = F.expr(f"failures >= {min_failures} AND 2 * failures >= attempts")
-    return windows.withColumn("alert", alert)
+    return windows.withColumn("alert", is_outage(min_failures))
