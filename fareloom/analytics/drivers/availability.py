@@ -86,7 +86,9 @@ def driver_daily_utilization(spark: SparkSession, source: Source) -> DataFrame:
     timeline = in_sequence(
         union_all([_reports(tables), ride_ends]), ["driver_id"], ["start", "record_id"]
     ).scan(
-        rides=RunningTotal("ride_change"), timeout=LastKnown("online_until"), next_start=Next("start")
+        rides=RunningTotal("ride_change"),
+        timeout=LastKnown("online_until"),
+        next_start=Next("start"),
     )
     online = timeline.rows.where(has("timeout")).withColumn("end", F.least("next_start", "timeout"))
 

@@ -73,7 +73,9 @@ def approx_heavy_hitters(spark: SparkSession, source: Source) -> DataFrame:
     shards = (
         ids.where(has("id"))
         .groupBy(
-            "table_name", utc_date(STAMP).alias("load_date"), F.pmod(F.xxhash64("id"), F.lit(_SHARDS))
+            "table_name",
+            utc_date(STAMP).alias("load_date"),
+            F.pmod(F.xxhash64("id"), F.lit(_SHARDS)),
         )
         .agg(
             F.count("*").alias("shard_rows"),
@@ -84,7 +86,10 @@ def approx_heavy_hitters(spark: SparkSession, source: Source) -> DataFrame:
     return (
         shards.withColumn("total_rows", F.sum("shard_rows").over(day))
         .selectExpr(
-            "table_name", "load_date", "inline(frequent) AS (id_value, estimated_rows)", "total_rows"
+            "table_name",
+            "load_date",
+            "inline(frequent) AS (id_value, estimated_rows)",
+            "total_rows",
         )
         .where(f"estimated_rows >= 1.5 * {_TOLERANCE_SQL}")
     )

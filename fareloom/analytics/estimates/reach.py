@@ -59,7 +59,8 @@ def approx_active_riders(
     city_days = Window.partitionBy("city_id").orderBy("day")
 
     def riders(days: int) -> Column:
-        merged = F.theta_union_agg("riders", DAILY_PRECISION).over(city_days.rangeBetween(1 - days, 0))
+        period = city_days.rangeBetween(1 - days, 0)
+        merged = F.theta_union_agg("riders", DAILY_PRECISION).over(period)
         return F.theta_sketch_estimate(merged).alias(f"riders_{days}d")
 
     return sketches.withColumn("day", F.unix_date("trip_date")).select(
@@ -86,9 +87,11 @@ def approx_city_rider_overlap(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("city_id")
         .agg(F.theta_union_agg("riders", OVERLAP_PRECISION).alias("riders"), F.lit(1).alias("one"))
     )
-    numbered = materialize(in_sequence(cities, [], ["city_id"]).scan(number=RunningTotal("one")).rows)
+    in_order = in_sequence(cities, keys=[], order=["city_id"])
+    numbered = materialize(in_order.scan(number=RunningTotal("one")).rows)
 
-    pairs = explode_range(numbered.selectExpr("number AS second"), F.lit(1), F.col("second") - 1, "first")
+    later_cities = numbered.selectExpr("number AS second")
+    pairs = explode_range(later_cities, F.lit(1), F.col("second") - 1, "first")
     for side in ("first", "second"):
         city = numbered.selectExpr(
             f"number AS {side}", f"city_id AS {side}_city_id", f"riders AS {side}_riders"

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareloom.functions.money import ratio, total
+from fareloom.functions.money import or_zero, ratio, total
 from fareloom.operators.joins import look_up
 from fareloom.plans.relations import Source, relations
 from fareloom.plans.terms import has, is_completed, is_flagged, per_account
@@ -37,11 +37,8 @@ def fraud_watchlist(spark: SparkSession, source: Source) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     levels = ["account_type", "flagged_trips"]
-    ranks = (
-        accounts.groupBy(*levels)
-        .count()
-        .select(*levels, F.coalesce(F.sum("count").over(higher_counts) + 1, F.lit(1)).alias("watch_rank"))
-    )
+    rank = 1 + or_zero(F.sum("count").over(higher_counts))
+    ranks = accounts.groupBy(*levels).count().select(*levels, rank.alias("watch_rank"))
     return look_up(accounts, ranks, levels)
 
 

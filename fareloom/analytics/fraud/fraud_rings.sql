@@ -10,7 +10,8 @@ WITH RECURSIVE links AS (
 ), reachable AS (
     SELECT 'driver' AS account_type, driver_id AS account_id, driver_id AS origin FROM links
     UNION
-    SELECT other_type, other_id, origin FROM reachable JOIN neighbours USING (account_type, account_id)
+    SELECT other_type, other_id, origin
+    FROM reachable JOIN neighbours USING (account_type, account_id)
 ), members AS (
     SELECT account_type, account_id, min(origin) AS ring_id FROM reachable GROUP BY ALL
 )

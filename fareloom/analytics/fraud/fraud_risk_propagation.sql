@@ -12,8 +12,8 @@ WITH RECURSIVE pairs AS (
         UNION ALL SELECT 'driver', driver_id, 'rider', rider_id, weight FROM pairs
     ) edges(account_type, account_id, other_type, other_id, weight)
 ), scores AS (
-    SELECT DISTINCT account_type, account_id, is_suspended, is_suspended::INTEGER::DOUBLE risk_score,
-           0 AS iteration
+    SELECT DISTINCT account_type, account_id, is_suspended,
+           is_suspended::INTEGER::DOUBLE AS risk_score, 0 AS iteration
     FROM neighbours
     UNION ALL
     SELECT n.account_type, n.account_id, n.is_suspended,

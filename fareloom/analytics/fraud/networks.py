@@ -86,7 +86,8 @@ def fraud_risk_propagation(
         .selectExpr("node", "driver_id IS NOT NULL AS is_suspended")
     )
     seeds = accounts.where("is_suspended").selectExpr("node", "1D AS base")
-    return accounts.join(spread_scores(edges, seeds, iterations, damping), "node", "left").selectExpr(
+    scores = spread_scores(edges, seeds, iterations, damping)
+    return accounts.join(scores, "node", "left").selectExpr(
         *_ACCOUNT_OF_NODE, "is_suspended", "nvl(score, 0D) AS risk_score"
     )
 

@@ -38,7 +38,8 @@ def city_hourly_supply_demand(spark: SparkSession, source: Source) -> DataFrame:
     demand = (
         tables["stg_trips"]
         .where(has("requested_at"))
-        .select("city_id", period_number("requested_at", HOUR).alias("slot"), "trip_id", "trip_status")
+        .withColumn("slot", period_number("requested_at", HOUR))
+        .select("city_id", "slot", "trip_id", "trip_status")
     )
     return (
         union_all([supply, demand])

@@ -10,7 +10,7 @@ from fareloom.plans.terms import has, is_failure, is_outage, is_success
 
 
 def provider_outages(spark: SparkSession, source: Source, min_failures: int = 3) -> DataFrame:
-    """One row per unbroken run of UTC hours in which a provider was failing, with the money at stake.
+    """Each unbroken run of UTC hours in which a provider was failing, with the money at stake.
 
     A provider is failing in an hour if ``min_failures`` attempts, and at least half of all, failed.
     """

@@ -47,7 +47,7 @@ def daily_city_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def calendar_activity(spark: SparkSession, source: Source) -> DataFrame:
-    """The whole date dimension with each day's trips and revenue, for weekday and season studies."""
+    """The whole date dimension with each day's trips and revenue, to study weekdays and seasons."""
     tables = relations(spark, source)
     calendar = tables["dim_date"]
     return calendar.join(

@@ -70,14 +70,14 @@ def trip_anomaly_scores(
     profiles = store_table(_city_profiles(trips), join_path(folder, "city_profiles"))
 
     # One small row per city, so that each trip needs a single lookup for all its signals.
-    by_city = profiles.where("surprise > 0").groupBy("city_id").agg(
-        *(
-            F.expr(
-                f"map_from_entries(collect_list(struct(bin, surprise)) FILTER (WHERE signal = '{name}'))"
-            ).alias(f"{name}_surprises")
-            for name in _SIGNALS
+    entries = F.struct("bin", "surprise")
+    surprises = (
+        F.map_from_entries(F.collect_list(F.when(F.col("signal") == name, entries))).alias(
+            f"{name}_surprises"
         )
+        for name in _SIGNALS
     )
+    by_city = profiles.where("surprise > 0").groupBy("city_id").agg(*surprises)
     parts = look_up(trips, by_city, ["city_id"]).selectExpr(
         "trip_id", "city_id", "flagged", *(f"nvl({s}_surprises[{s}], 0) AS {s}" for s in _SIGNALS)
     )

@@ -77,8 +77,8 @@ def _typical_week(cities: DataFrame, history: DataFrame) -> DataFrame:
     week = Window.partitionBy("city_id")
     common = or_zero("requests_everywhere") + 1
     common_share = common / F.sum(common).over(week)
-    requests = or_zero("requests")
-    share = (requests + _PRIOR_REQUESTS * common_share) / (F.sum(requests).over(week) + _PRIOR_REQUESTS)
+    weight = or_zero("requests") + _PRIOR_REQUESTS * common_share
+    share = weight / (or_zero(F.sum("requests").over(week)) + _PRIOR_REQUESTS)
     return (
         cities.selectExpr("city_id", "explode(sequence(0, 6)) AS weekday")
         .join(everywhere, "weekday", "left")

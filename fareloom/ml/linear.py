@@ -74,7 +74,8 @@ class LinearModel:
 
     def _inputs(self) -> dict[str, str]:
         effects = {f"{name}_effect": f"{name}_effect" for name in self.categories}
-        return {name: f"nvl(double({sql}), 0D)" for name, sql in {**self.features, **effects}.items()}
+        inputs = {**self.features, **effects}
+        return {name: f"nvl(double({sql}), 0D)" for name, sql in inputs.items()}
 
     def _link(self, mean: float) -> float:
         if not self.logistic:
@@ -102,8 +103,9 @@ class LinearModel:
 
     def _category_totals(self, labelled: DataFrame) -> DataFrame:
         pairs = ", ".join(f"'{name}', string({name})" for name in self.categories)
+        stacked = f"stack({len(self.categories)}, {pairs}) AS (category, value)"
         return (
-            labelled.selectExpr(f"stack({len(self.categories)}, {pairs}) AS (category, value)", "_label")
+            labelled.selectExpr(stacked, "_label")
             .where("value IS NOT NULL")
             .groupBy("category", "value")
             .agg(F.sum("_label").alias("label_sum"), F.count("*").alias("label_count"))
@@ -120,5 +122,6 @@ class LinearModel:
         for name in self.categories:
             table = totals.where(F.col("category") == name).drop("category")
             keyed = rows.withColumn("value", F.col(name).cast("string"))
-            rows = look_up(keyed, table, ["value"]).select(*rows.columns, effect.alias(f"{name}_effect"))
+            matched = look_up(keyed, table, ["value"])
+            rows = matched.select(*rows.columns, effect.alias(f"{name}_effect"))
         return rows

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom import periods
-from fareloom.functions.money import total
+from fareloom.functions.money import ratio, total
 from fareloom.functions.times import DAY, floor_div, instant, micros_between
 from fareloom.ml.evaluation import store_classification, store_regression
 from fareloom.ml.linear import LinearModel
@@ -33,8 +33,10 @@ _HABITS = {
 
 CHURN = LinearModel(label="future_trips = 0", features=_HABITS, logistic=True)
 
-# The trips that the rider's recent pace alone suggests for one horizon.
-_PACE = f"((trips_90d + trips_180d + 1) * {HORIZON_DAYS} / (least(tenure_days, 90) + least(tenure_days, 180) + 60))"
+# The trips that the rider's recent pace alone suggests for one horizon. The last 90 days count
+# twice, and one trip in 60 days is added to steady the pace of a new rider.
+_DAYS_OBSERVED = "least(tenure_days, 90) + least(tenure_days, 180) + 60"
+_PACE = f"({HORIZON_DAYS} * (trips_90d + trips_180d + 1) / ({_DAYS_OBSERVED}))"
 
 # Predicting a multiple of the rider's own pace gives a booking desk no more weight than anyone.
 FUTURE_PACE = LinearModel(label=f"least(future_trips / {_PACE}, 10)", features=_HABITS)
@@ -83,7 +85,7 @@ def rider_churn_model(
     output: str | None = None,
     cutoff: datetime = periods.TRAINING_CUTOFF,
 ) -> DataFrame:
-    """The chance that a rider active in the 90 days before ``cutoff`` takes no trip in the next 90."""
+    """The chance that a rider active in the 90 days before ``cutoff`` stays away for 90 days."""
     tables = relations(spark, source)
     folder = join_path(tables.output_folder(output), "rider_churn")
     # Churn needs no money, so payments are not read.
@@ -110,9 +112,10 @@ def rider_value_forecast(
     folder = join_path(tables.output_folder(output), "rider_value")
     snapshots = _snapshots(tables["fct_trips"], tables["stg_riders"], cutoff)
 
-    usual_value = snapshots.where("horizons_ago = 0").selectExpr("double(sum(past_value)) / sum(trips)")
-    value_per_trip = (F.col("past_value").cast("double") + _PRIOR_TRIPS * usual_value.scalar()) / (
-        F.col("trips") + _PRIOR_TRIPS
+    at_cutoff = snapshots.where("horizons_ago = 0")
+    usual_value = at_cutoff.select(ratio(F.sum("past_value"), F.sum("trips"))).scalar()
+    value_per_trip = ratio(
+        F.col("past_value") + _PRIOR_TRIPS * usual_value, F.col("trips") + _PRIOR_TRIPS
     )
     # A softplus keeps the multiple positive without making all lapsed riders look alike.
     expected_trips = F.expr(f"{_PACE} * ln(1 + exp(8 * least(prediction, 10))) / 8")

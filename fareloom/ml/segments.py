@@ -83,7 +83,7 @@ def _centres(riders: DataFrame, point: list[Column], segments: int) -> list[list
 
     def fit(seed: int) -> tuple[float, list[list[float]]]:
         model = KMeans(k=segments, seed=seed, weightCol="riders", tol=0.01).fit(cells)
-        centres = [[round(float(value), 6) for value in centre] for centre in model.clusterCenters()]
+        centres = [centre.round(6).tolist() for centre in model.clusterCenters()]
         return float(f"{model.summary.trainingCost:.6g}"), centres
 
     try:

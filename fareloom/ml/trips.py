@@ -36,7 +36,7 @@ DURATION = LinearModel(
     features={
         "log_base_fare": _LOG_BASE_FARE,
         # The fixed part of a fare bends the curve for short trips.
-        **{f"bend_{knot}": f"greatest({_LOG_BASE_FARE} - {knot}, 0)" for knot in (1, 1.5, 2, 2.5, 3)},
+        **{f"bend_{at}": f"greatest({_LOG_BASE_FARE} - {at}, 0)" for at in (1, 1.5, 2, 2.5, 3)},
         "no_quote": f"{_LOG_BASE_FARE} IS NULL",
         "log_surge": "ln(greatest(surge_multiplier, 1))",
         "extreme_surge": f"surge_multiplier > {EXTREME_SURGE}",
@@ -102,6 +102,8 @@ def trip_duration_model(
         .withColumn(actual, elapsed("picked_up_at", "dropped_off_at", MINUTE))
     )
     scored = _learn_and_score(DURATION, rides, actual, cutoff, folder).selectExpr(
-        "trip_id", actual, f"least(greatest(expm1(prediction), 0), {_MAX_MINUTES}) AS predicted_minutes"
+        "trip_id",
+        actual,
+        f"least(greatest(expm1(prediction), 0), {_MAX_MINUTES}) AS predicted_minutes",
     )
     return store_regression(scored, actual, "predicted_minutes", folder)

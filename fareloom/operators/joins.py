@@ -39,8 +39,9 @@ class KeyFilter:
     def is_small(self) -> bool:
         """Whether the keys may be broadcast. They are measured once, on first use."""
         texts = (name for name, data_type in self._keys.dtypes if data_type == "string")
-        key_bytes = " + ".join([str(_BYTES_PER_KEY), *(f"nvl(octet_length({t}), 0)" for t in texts)])
-        return (self._keys.selectExpr(f"sum({key_bytes})").first()[0] or 0) <= self._broadcast_bytes
+        text_bytes = "".join(f" + nvl(octet_length({name}), 0)" for name in texts)
+        (size,) = self._keys.selectExpr(f"nvl(sum({_BYTES_PER_KEY}{text_bytes}), 0)").first()
+        return size <= self._broadcast_bytes
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         keys = F.broadcast(self._keys) if self.is_small else self._keys.distinct()

@@ -204,7 +204,9 @@ def join_as_of(
     entry is early enough. Rows and entries are merged into one sequence, so no pairs are formed.
     """
     entries = [
-        timeline.selectExpr(key, "since AS _time", "false AS _asks", "rank AS _rank", f"value {name}")
+        timeline.selectExpr(
+            key, "since AS _time", "false AS _asks", "rank AS _rank", f"value AS {name}"
+        )
         for name, timeline in timelines.items()
     ]
     questions = rows.selectExpr("*", f"{time} AS _time", "true AS _asks", f"{row_id} AS _rank")

@@ -94,7 +94,8 @@ def check_relationships(spark: SparkSession, source: Source) -> DataFrame:
     def orphans(name: str, parents: Mapping[str, str]) -> DataFrame:
         faults = {key: f"({key} IS NOT NULL AND known_{key} IS NULL)" for key in parents}
         value = " ".join(f"WHEN '{key}' THEN {key}" for key in parents)
-        return _offending_cells(_mark_known(tables[name], tables, parents), name, faults).selectExpr(
+        marked = _mark_known(tables[name], tables, parents)
+        return _offending_cells(marked, name, faults).selectExpr(
             "relation", "column_name", "record_id", f"CASE column_name {value} END AS missing_value"
         )
 

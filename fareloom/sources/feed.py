@@ -39,7 +39,8 @@ def _typed_sql(name: str, data_type: str) -> str:
     well_formed = f"{text} RLIKE " + literal_sql(rf"\A(?:{_VALUE_PATTERNS[data_type]})\z")
     if data_type == "timestamp":
         # Spark takes a zone only after the seconds, which ISO 8601 allows to be left out.
-        text = f"if(substr({text}, 17, 1) = ':', {text}, overlay({text} PLACING ':00' FROM 17 FOR 0))"
+        with_seconds = f"overlay({text} PLACING ':00' FROM 17 FOR 0)"
+        text = f"if(substr({text}, 17, 1) = ':', {text}, {with_seconds})"
     return f"if({well_formed}, try_cast({text} AS {data_type}), NULL) AS {name}"
 
 

@@ -9,7 +9,8 @@ WITH typed AS (
                                      AND try_cast(text AS TIMESTAMPTZ) IS NOT NULL
                ELSE text ~ '[\d.eE+-]+' AND try_cast(text AS DECIMAL(38, 9)) IS NOT NULL
            END AS fits
-    FROM feed_fields JOIN $declared_columns ON table_name = source_table AND column_name = field_name
+    FROM feed_fields
+    JOIN $declared_columns ON table_name = source_table AND column_name = field_name
     WHERE text IS NOT NULL AND column_name <> '_airbyte_extracted_at'
 ), judged AS (
     SELECT message_id, source_table, emitted_at,

@@ -62,7 +62,8 @@ def _receipts(spark: SparkSession, target: str, loads: list[int]) -> DataFrame:
 
 def _rows_for(decoded: DataFrame, table: str) -> DataFrame:
     if table == QUARANTINE:
-        return decoded.where(f"outcome != '{LANDED}'").selectExpr(*FEED.columns, "outcome AS reason")
+        rejected = decoded.where(f"outcome != '{LANDED}'")
+        return rejected.selectExpr(*FEED.columns, "outcome AS reason")
     return decoded.where(f"outcome = '{LANDED}' AND source_table = '{table}'").selectExpr(
         *RAW_TABLES[table].record_columns, f"emitted_at AS {STAMP}", f"message_id AS {MESSAGE_ID}"
     )

@@ -25,7 +25,8 @@ def table_path(spark: SparkSession, folder: str, table: SourceTable) -> str:
     paths = (join_path(folder, name) for name in (f"{table.name}.parquet", table.name))
     found = [path for path in paths if exists(spark, path)]
     if len(found) != 1:
-        raise SourceError(f"{folder} holds {'more than one' if found else 'no'} table {table.name}.")
+        number = "more than one" if found else "no"
+        raise SourceError(f"{folder} holds {number} table {table.name}.")
     return found[0]
 
 

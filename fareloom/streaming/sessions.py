@@ -30,7 +30,9 @@ def stream_rider_sessions(
     sessions = (
         with_watermark(_requests(job.read(TRIPS)), "requested_at")
         .groupBy("rider_id", F.session_window(STREAM_TIME, f"{SESSION_GAP // SECOND} seconds"))
-        .agg(F.min("requested_at").alias("session_start"), F.max("requested_at").alias("session_end"))
+        .agg(
+            F.min("requested_at").alias("session_start"), F.max("requested_at").alias("session_end")
+        )
     )
 
     def count_trips(bounds: DataFrame) -> DataFrame:
@@ -59,11 +61,10 @@ def _with_trip_counts(sessions: DataFrame, requests: DataFrame) -> DataFrame:
     Only the span of time that the sessions cover is read. Requests meet sessions by rider and
     day; a day has room for fewer than fifty of a rider's sessions, which bounds the comparisons.
     """
-    first, last = sessions.selectExpr(
-        "min(unix_micros(session_start))", "max(unix_micros(session_end))"
-    ).first()
+    span = sessions.selectExpr("min(unix_micros(session_start))", "max(unix_micros(session_end))")
+    first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in span.first())
     requested_at = F.col("requested_at")
-    covered = requests.where(requested_at.between(*(F.timestamp_micros(F.lit(t)) for t in (first, last))))
+    covered = requests.where(requested_at.between(first, last))
     days = F.sequence(period_number("session_start", DAY), period_number("session_end", DAY))
 
     session = ["rider_id", "session_start", "session_end"]
@@ -76,7 +77,10 @@ def _with_trip_counts(sessions: DataFrame, requests: DataFrame) -> DataFrame:
         )
         .where("requested_at BETWEEN session_start AND session_end")
         .groupBy(*session, "trip_id")
-        .agg(F.bool_or(is_cancelled()).alias("cancelled"), F.bool_or(is_completed()).alias("completed"))
+        .agg(
+            F.bool_or(is_cancelled()).alias("cancelled"),
+            F.bool_or(is_completed()).alias("completed"),
+        )
         .groupBy(*session)
         .agg(
             F.count("*").alias("requests"),

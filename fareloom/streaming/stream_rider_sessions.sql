@@ -1,7 +1,7 @@
 WITH requests AS (
     SELECT rider_id, trip_id, requested_at, lower(trim(status, $white_space)) AS status,
-           epoch_us(requested_at)
-               - lag(epoch_us(requested_at)) OVER (PARTITION BY rider_id ORDER BY requested_at) pause
+           epoch_us(requested_at) AS moment,
+           moment - lag(moment) OVER (PARTITION BY rider_id ORDER BY requested_at) AS pause
     FROM trips_raw
     WHERE epoch_us(_airbyte_extracted_at) - epoch_us(requested_at) BETWEEN 0 AND 86400000000
       AND trip_id IS NOT NULL AND rider_id IS NOT NULL

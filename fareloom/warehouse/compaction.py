@@ -33,7 +33,7 @@ def _compact(raw: DataFrame, staging: Staging, folder: str) -> DataFrame:
     kept = store_table(winners, join_path(folder, "compact", name))
     archive = store_table(_remainder(raw, kept, key), join_path(folder, "archive", name))
 
-    fates = union_all([kept.selectExpr("'kept' AS fate"), archive.selectExpr("archive_reason fate")])
+    fates = kept.selectExpr("'kept' AS fate").union(archive.select("archive_reason"))
     return fates.selectExpr(
         f"'{name}' AS table_name",
         "count(1) AS input_rows",

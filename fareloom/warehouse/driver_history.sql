@@ -7,7 +7,10 @@ WITH versions AS (
     ORDER BY _airbyte_extracted_at DESC
 ), changes AS (
     SELECT *
-    FROM (SELECT *, json_array(city_id, vehicle_id, driver_status, rating::TEXT) state FROM versions)
+    FROM (
+        SELECT *, json_array(city_id, vehicle_id, driver_status, rating::TEXT) AS state
+        FROM versions
+    )
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY driver_id ORDER BY valid_from)
 )
 SELECT driver_id, row_number() OVER history AS version_number,

@@ -25,8 +25,8 @@ def driver_history(spark: SparkSession, source: Source, output: str | None = Non
     place by its change time.
     """
     tables = relations(spark, source)
-    runs = collapse_runs(driver_versions(tables["drivers_raw"]), "driver_id", "updated_at", _TRACKED)
-    history = runs.selectExpr(
+    versions = driver_versions(tables["drivers_raw"])
+    history = collapse_runs(versions, "driver_id", "updated_at", _TRACKED).selectExpr(
         "driver_id",
         "run AS version_number",
         *_TRACKED,

@@ -77,7 +77,7 @@ def publish_table(
 
 
 def _compare(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    both = union_all([before.withColumn("_new", F.lit(False)), after.withColumn("_new", F.lit(True))])
+    both = before.selectExpr("*", "false AS _new").union(after.selectExpr("*", "true AS _new"))
     occurrences = both.groupBy(*after.columns).agg(
         F.expr("count_if(NOT _new) AS _before"), F.expr("count_if(_new) AS _after")
     )

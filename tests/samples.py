@@ -133,7 +133,7 @@ def city(city_id, stamp="2024-06-01T12:00", **fields) -> dict:
 def message(message_id, table, payload, emitted_at="2025-04-02T00:00") -> dict:
     """A feed message. A payload that is no text is written as JSON."""
     text = payload if payload is None or isinstance(payload, str) else _json(payload)
-    return {"message_id": message_id, "source_table": table, "emitted_at": emitted_at, "payload": text}
+    return dict(message_id=message_id, source_table=table, emitted_at=emitted_at, payload=text)
 
 
 def _json(record: dict) -> str:
@@ -218,8 +218,11 @@ def hostile_tables(seed: int, trips: int = 1200) -> dict[str, list[dict]]:
     drop_offs = {}
 
     def make_city(_):
-        fields = {"country": dice.code("Norland", "Süden"), "city_name": dice.code("Ashby", "Brill")}
-        return {**fields, "launch_date": dice.day()}, dice.moment()
+        return {
+            "country": dice.code("Norland", "Süden"),
+            "city_name": dice.code("Ashby", "Brill"),
+            "launch_date": dice.day(),
+        }, dice.moment()
 
     def make_rider(_):
         time = dice.moment()

@@ -25,8 +25,15 @@ def tables(awkward_spark):
             dropoff_at="2024-06-01T10:20:10",
         ),
         trip(1, "2024-06-03T00:00", status="cancelled", updated_at=None),
-        trip(2, surge_multiplier="10", requested_at="2024-02-29T23:59:59", dropoff_at="2024-06-01T10:05"),
-        trip(3, rider_id=2, driver_id=2, status="cancelled", surge_multiplier="10.01", pickup_at=None),
+        trip(
+            2,
+            surge_multiplier="10",
+            requested_at="2024-02-29T23:59:59",
+            dropoff_at="2024-06-01T10:05",
+        ),
+        trip(
+            3, rider_id=2, driver_id=2, status="cancelled", surge_multiplier="10.01", pickup_at=None
+        ),
         trip(4, rider_id=2, surge_multiplier=None, dropoff_at="2024-06-01T10:04:30"),
         trip(5, rider_id=99, driver_id=2, requested_at=None),
         trip(5, LATER, rider_id=99, driver_id=2, requested_at=None, status=None),
@@ -78,7 +85,8 @@ def test_older_versions_never_fill_a_null(fact):
 
 
 def test_revenue_is_exact_and_comes_only_from_successful_payments(fact):
-    assert column(fact, "net_revenue") == [Decimal(n) for n in "19.000000001 58.5 -0.25 0 0".split()]
+    expected = ["19.000000001", "58.5", "-0.25", "0", "0"]
+    assert column(fact, "net_revenue") == [Decimal(amount) for amount in expected]
 
 
 def test_duration_is_whole_elapsed_minutes_and_null_when_reversed(fact):
@@ -114,7 +122,8 @@ def test_payments_of_unknown_or_missing_trips_are_still_summed(tables):
 
 
 def test_lifetime_totals_count_completed_trips_only(tables):
-    assert values(tables["dim_driver"], "driver_id", "driver_lifetime_trips") == [(1, 3), (2, 0), (3, 0)]
+    trips_driven = values(tables["dim_driver"], "driver_id", "driver_lifetime_trips")
+    assert trips_driven == [(1, 3), (2, 0), (3, 0)]
     assert values(tables["dim_rider"], "rider_id", "rider_lifetime_value") == [
         (1, Decimal("77.500000001")),
         (2, 0),

@@ -38,11 +38,13 @@ def test_active_riders_are_exact_while_they_are_few(awkward_spark, hostile, comp
             riders[row["city_id"], row["trip_date"]].append(row["rider_id"])
 
     def active(city, day, days):
-        return len({r for back in range(days) for r in riders.get((city, day - timedelta(back)), [])})
+        period = (day - timedelta(back) for back in range(days))
+        return len({rider for earlier in period for rider in riders.get((city, earlier), [])})
 
     found = approx_active_riders(awkward_spark, hostile)
     assert values(found, *found.columns) == [
-        (*key, len(riders[key]), *(active(*key, days) for days in (1, 7, 28))) for key in sorted(riders)
+        (*key, len(riders[key]), *(active(*key, days) for days in (1, 7, 28)))
+        for key in sorted(riders)
     ]
 
 
@@ -57,7 +59,8 @@ def test_many_active_riders_are_estimated_closely_and_reproducibly(spark, output
     for day, row in enumerate(records(found, "trip_date"), 1):
         for days in (1, 7, 28):
             assert row[f"riders_{days}d"] == pytest.approx(10_000 * (min(day, days) + 1), rel=0.05)
-    assert_same_rows(found, approx_active_riders(spark, generated_trips(spark, 600_000, 11, **columns)))
+    divided_otherwise = generated_trips(spark, 600_000, 11, **columns)
+    assert_same_rows(found, approx_active_riders(spark, divided_otherwise))
 
     sketches = spark.read.parquet(f"{output}/daily_rider_sketches")
     ten_days = riders_between(sketches, date(1970, 1, 3), date(1970, 1, 12))
@@ -77,7 +80,8 @@ def test_every_two_cities_are_compared(awkward_spark, hostile, completed):
 
 
 def test_the_overlap_of_large_cities_is_within_a_hundredth_of_their_union(spark):
-    trips = generated_trips(spark, 800_000, 8, city_id="id % 2", rider_id="id DIV 2 + id % 2 * 300000")
+    columns = {"city_id": "id % 2", "rider_id": "id DIV 2 + id % 2 * 300000"}
+    trips = generated_trips(spark, 800_000, 8, **columns)
     (row,) = records(approx_city_rider_overlap(spark, trips))
     assert row["either_riders"] == pytest.approx(700_000, rel=0.05)
     assert row["shared_riders"] == pytest.approx(100_000, abs=7_000)
@@ -104,8 +108,13 @@ def test_heavy_hitters_stand_out_from_more_ids_than_a_sketch_holds(spark):
         )
 
     # Of 600,000 rows, a third are one rider's, 1,200 are another's and 599 a third one's.
-    rider = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 1500 IN (1, 2, 4) THEN -2"
-    rider += " WHEN id % 3 = 2 AND id % 1500 = 5 OR id % 1500 = 7 AND id < 298500 THEN -3 ELSE id END"
+    rider = """
+        CASE WHEN id % 3 = 0 THEN -1
+             WHEN id % 1500 IN (1, 2, 4) THEN -2
+             WHEN id % 900 = 5 AND id < 599 * 900 THEN -3
+             ELSE id
+        END
+    """
     tables = Relations(
         spark,
         trips_raw=raw(600_000, "rider_id", rider),

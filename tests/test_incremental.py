@@ -75,7 +75,7 @@ def corrections(spark):
     return in_memory(spark, trips_raw=trips, payments_raw=payments)
 
 
-def test_late_and_moved_payments_reach_the_fact_after_a_stop(spark, corrections, output, monkeypatch):
+def test_late_and_moved_payments_count_after_a_stop(spark, corrections, output, monkeypatch):
     interrupt_at(monkeypatch, merges, "store_table", lambda _, p: "fct_trips/changes-00000002" in p)
     with pytest.raises(Interrupted):
         fct_trips_incremental(spark, corrections, output)

@@ -33,7 +33,7 @@ PREDICTIONS = {
 
 
 def run_all(spark, sources, output=None):
-    """Start models on their sources, a few at a time because each is too small to fill the machine."""
+    """Run models on their sources, a few at a time since none of them fills the machine."""
 
     def run(name):
         result = MODELS[name](spark, sources[name], output).toArrow().to_pandas()
@@ -61,24 +61,31 @@ def roc_area(outcome, probability):
 
 @pytest.mark.parametrize(
     ("name", "outcome", "least_area"),
-    [("cancellation", "cancelled", 0.65), ("payment_failure", "failed", 0.72), ("rider_churn", "churned", 0.7)],
+    [
+        ("cancellation", "cancelled", 0.65),
+        ("payment_failure", "failed", 0.72),
+        ("rider_churn", "churned", 0.7),
+    ],
 )
 def test_classifiers_rank_well_and_are_calibrated(spark, scored, saved, name, outcome, least_area):
     rows = scored[f"{name}_model"]
     area = roc_area(rows[outcome], rows.probability)
     assert area >= least_area
     assert rows.probability.mean() == pytest.approx(rows[outcome].mean(), abs=0.04)
-    assert spark.read.parquet(f"{saved}/{name}/quality").first().roc_auc == pytest.approx(area, abs=0.002)
+    reported = spark.read.parquet(f"{saved}/{name}/quality").first()
+    assert reported.roc_auc == pytest.approx(area, abs=0.002)
 
 
 def test_durations_beat_the_usual_duration(scored):
     rows = scored["trip_duration_model"]
     actual = rows.trip_duration_minutes
-    assert (rows.predicted_minutes - actual).abs().median() <= 0.5 * (actual.median() - actual).abs().median()
+    baseline_error = (actual.median() - actual).abs().median()
+    assert (rows.predicted_minutes - actual).abs().median() <= 0.5 * baseline_error
 
 
 def test_rider_values_are_in_the_right_order_and_of_the_right_size(scored):
-    predicted, actual = (scored["rider_value_forecast"][c].astype(float) for c in ("predicted_value", "future_value"))
+    rows = scored["rider_value_forecast"]
+    predicted, actual = rows.predicted_value, rows.future_value.astype(float)
     assert predicted.rank().corr(actual.rank()) >= 0.5
     assert predicted.sum() == pytest.approx(actual.sum(), rel=0.2)
 
@@ -88,7 +95,8 @@ def test_the_demand_forecast_beats_repeating_last_week(spark, scored, saved, rea
     demand = trips.groupby(["city_id", "trip_date"]).size()
     rows = scored["city_demand_forecast"]
     assert len(rows) == 28 * defined("stg_cities", realistic).num_rows
-    assert list(rows.actual_requests) == [demand.get(key, 0) for key in zip(rows.city_id, rows.forecast_date)]
+    city_days = zip(rows.city_id, rows.forecast_date)
+    assert list(rows.actual_requests) == [demand.get(key, 0) for key in city_days]
     assert spark.read.parquet(f"{saved}/city_demand_forecast/quality").first().error_ratio <= 0.7
 
 
@@ -117,26 +125,31 @@ def test_predictions_depend_neither_on_later_outcomes_nor_on_the_layout(spark, r
     swap_status = "decode(trip_status, 'completed', 'cancelled', 'cancelled', 'completed')"
     swap_result = "decode(payment_status, 'success', 'failed', 'failed', 'success')"
     prolong = "if(dropped_off_at >= picked_up_at, dropped_off_at + INTERVAL 1 HOUR, NULL)"
+    swapped = altered(trips, "trip_status", swap_status, after("requested_at"))
+    prolonged = altered(trips, "dropped_off_at", prolong, after("requested_at"))
+    before_cutoff = trips.where(~after("requested_at"))
+    before_origin = trips.where(~after("requested_at", periods.FORECAST_ORIGIN))
+
     # The attempts from one scored attempt on get the opposite outcome, that one included.
-    (pivot,) = records(payments.where(after("created_at", at("2025-02-15"))).sort("created_at").limit(1))
-    changed = after("created_at", pivot["created_at"])
+    pivot = values(payments.where(after("created_at", at("2025-02-15"))), "created_at")[0][0]
+    reversed_later = altered(payments, "payment_status", swap_result, after("created_at", pivot))
+    unaffected = payments.where(F.col("created_at") <= instant(pivot)).toArrow()["payment_id"]
+
     inputs = {
-        "cancellation_model": {"stg_trips": altered(trips, "trip_status", swap_status, after("requested_at"))},
-        "trip_duration_model": {"stg_trips": altered(trips, "dropped_off_at", prolong, after("requested_at"))},
-        "payment_failure_model": {"stg_payments": altered(payments, "payment_status", swap_result, changed)},
-        "rider_churn_model": {"stg_trips": trips.where(~after("requested_at"))},
-        "rider_value_forecast": {"stg_trips": trips.where(~after("requested_at"))},
-        "city_demand_forecast": {"stg_trips": trips.where(~after("requested_at", periods.FORECAST_ORIGIN))},
+        "cancellation_model": {"stg_trips": swapped},
+        "trip_duration_model": {"stg_trips": prolonged},
+        "payment_failure_model": {"stg_payments": reversed_later},
+        "rider_churn_model": {"stg_trips": before_cutoff},
+        "rider_value_forecast": {"stg_trips": before_cutoff},
+        "city_demand_forecast": {"stg_trips": before_origin},
         "rider_segments": {"stg_trips": trips},
     }
     again = run_all(spark, {name: Relations(spark, realistic, **inputs[name]) for name in inputs})
-
-    unaffected = payments.where(F.col("created_at") <= instant(pivot["created_at"])).toArrow()["payment_id"]
     for name, rows in again.items():
-        compared = rows.payment_id.isin(unaffected.to_pylist()) if "payment_id" in rows else rows.index
+        kept = rows.payment_id.isin(unaffected.to_pylist()) if "payment_id" in rows else rows.index
         columns = PREDICTIONS[name]
         assert len(rows) == len(scored[name])
-        assert rows.loc[compared, columns].equals(scored[name].loc[compared, columns]), name
+        assert rows.loc[kept, columns].equals(scored[name].loc[kept, columns]), name
 
 
 def test_odd_rows_get_finite_predictions(awkward_spark, hostile):
@@ -149,7 +162,8 @@ def test_odd_rows_get_finite_predictions(awkward_spark, hostile):
 def test_models_cope_with_nothing_to_learn_from(spark, empty):
     assert all(rows.empty for rows in run_all(spark, dict.fromkeys(MODELS, empty)).values())
 
-    lone = in_memory(spark, trips_raw=[trip(1, requested_at="2025-02-01T00:00", estimated_fare=None)])
+    only_trip = trip(1, requested_at="2025-02-01T00:00", estimated_fare=None)
+    lone = in_memory(spark, trips_raw=[only_trip])
     names = ["cancellation_model", "trip_duration_model", "rider_segments"]
     for name, rows in run_all(spark, dict.fromkeys(names, lone)).items():
         assert list(np.isfinite(rows[PREDICTIONS[name][-1]])) == [True], name
@@ -186,7 +200,8 @@ def test_elasticity_separates_price_from_time_of_day(spark):
                 status="completed" if dice.random() < chance else "cancelled",
             )
         )
-    steady, sensitive = records(surge_price_elasticity(spark, in_memory(spark, trips_raw=trips)), "city_id")
+    estimates = surge_price_elasticity(spark, in_memory(spark, trips_raw=trips))
+    steady, sensitive = records(estimates, "city_id")
     assert steady["ride_elasticity"] == pytest.approx(0, abs=0.05)
     assert sensitive["ride_elasticity"] == pytest.approx(-0.2 / 0.69, abs=0.05)
     assert sensitive["completed_trips_change"] < 0

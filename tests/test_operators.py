@@ -36,7 +36,8 @@ def history():
     dice = random.Random(1)
 
     def amount(time):
-        return None if 100 < time < 300 else dice.choice([None, Decimal("0.000000001"), Decimal(-2)])
+        amounts = [None, Decimal("0.000000001"), Decimal(-2)]
+        return None if 100 < time < 300 else dice.choice(amounts)
 
     return [(dice.choice([1, 1, 1, 1, 0, 2, None]), time, amount(time)) for time in range(400)]
 
@@ -117,7 +118,7 @@ def test_latest_row_does_not_depend_on_order_or_repeats(spark, rows):
 @given(st.lists(st.tuples(st.integers(-25, 25), st.integers(-25, 25)), min_size=5))
 def test_period_pieces_cover_each_instant_once(spark, periods):
     pieces = split_periods(spark.createDataFrame(periods, "start long, end long"), 10)
-    covered = [(t, slot) for a, b, slot in values(pieces, "start", "end", "slot") for t in range(a, b)]
+    covered = [(t, row.slot) for row in pieces.collect() for t in range(row.start, row.end)]
     assert sorted(covered) == sorted((t, t // 10) for a, b in periods for t in range(a, b))
 
 
@@ -129,7 +130,8 @@ def test_a_long_range_is_expanded_by_several_tasks(spark):
 
 
 def test_lookup_of_a_hot_key_is_split(awkward_spark):
-    rows = awkward_spark.range(0, 60_000, numPartitions=16).selectExpr("id", "if(id % 3 = 0, 0, id) key")
+    rows = awkward_spark.range(0, 60_000, numPartitions=16)
+    rows = rows.withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     counts = rows.groupBy("key").count()
     scaled_down = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -183,7 +185,7 @@ def test_components_match_a_search_from_every_node(spark, edges):
 
 def test_nearest_sources_match_breadth_first_search(spark, edges):
     sources = [3, 9, 120, 601, 630, 999]
-    offers = [(n, d, source) for source in sources for n, d in distances_from(source, edges).items()]
+    offers = [(*way, source) for source in sources for way in distances_from(source, edges).items()]
     expected = [next(group) for _, group in groupby(sorted(offers), key=lambda offer: offer[0])]
     found = nearest_sources(
         spark.createDataFrame(edges, "a long, b long"),

@@ -37,7 +37,8 @@ def test_counted_failures_equal_listed_violations(spark, data_type):
         rows = spark.createDataFrame([(number,) for number in numbers], "code long")
         return rows.selectExpr(f"CAST(code AS {data_type}) AS code")
 
-    tables = Relations(spark, child=codes(1, 2, 2, 3, 3, 3, None, None), parent=codes(1, 1, 4, None))
+    child, parent = codes(1, 2, 2, 3, 3, 3, None, None), codes(1, 1, 4, None)
+    tables = Relations(spark, child=child, parent=parent)
     expected = {
         AcceptedValues("child", "code", ("1", "2")): 1,
         NotNull("child", "code"): 2,
@@ -75,13 +76,15 @@ def test_an_age_exactly_at_a_threshold_does_not_cross_it(awkward_spark):
         return [status for _, status in values(report, "table_name", "status")]
 
     assert statuses() == ["pass", "error", "warn", "warn", "error", "pass"]
-    assert statuses(error_after=timedelta(days=1)) == ["pass", "error", "warn", "warn", "warn", "pass"]
+    lenient = statuses(error_after=timedelta(days=1))
+    assert lenient == ["pass", "error", "warn", "warn", "warn", "pass"]
 
 
 def test_a_repeated_feed_field_counts_once(spark):
-    feed = [message(1, "trips_raw", '{"tip": 1, "tip": null}'), message(2, "trips_raw", '{"tip": 2}')]
+    feed = [message(1, "trips_raw", '{"tip": 1, "tip": null}'), message(2, "trips_raw", {"tip": 2})]
     drift = feed_schema_drift(spark, in_memory(spark, extract_feed=feed * 2))
-    assert values(drift, "field_name", "declared", "messages", "null_messages") == [("tip", False, 2, 1)]
+    found = values(drift, "field_name", "declared", "messages", "null_messages")
+    assert found == [("tip", False, 2, 1)]
 
 
 def test_a_repaired_trip_leaves_the_quarantine(spark, output):
@@ -98,4 +101,5 @@ def test_reconciliation_ties_out_to_the_fact_and_to_lifetime_value(spark, hostil
     net = dict(revenue_reconciliation(spark, tables).groupBy("bucket").sum("net").collect())
     in_fact = net["not_completed"] + net["unknown_rider"] + net["lifetime_value"]
     assert in_fact == tables["fct_trips"].selectExpr("sum(net_revenue)").first()[0]
-    assert net["lifetime_value"] == tables["dim_rider"].selectExpr("sum(rider_lifetime_value)").first()[0]
+    (lifetime_value,) = tables["dim_rider"].selectExpr("sum(rider_lifetime_value)").first()
+    assert net["lifetime_value"] == lifetime_value

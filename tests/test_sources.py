@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fareloom import Relations
 from fareloom.sources import database as database_module
@@ -76,7 +77,11 @@ ACCEPTED = [
     ('{"trip_id": 1, "trip_id": 2}', "record_id", 2),
     ('{"Trip_Id": "x", "amount": "x", "extra": {"trip_id": "x"}}', "record_id", None),
     ('{"trip_id": null, "_airbyte_extracted_at": "x"}', "record_id", None),
-    ('{"actual_fare" : 12345678901234567.123456789}', "actual_fare", Decimal("12345678901234567.123456789")),
+    (
+        '{"actual_fare" : 12345678901234567.123456789}',
+        "actual_fare",
+        Decimal("12345678901234567.123456789"),
+    ),
     ('{"actual_fare": "0.0000000005"}', "actual_fare", Decimal("0.000000001")),
     ('{"extra": [1.5, {"a": 2.5}], "actual_fare": -1.5e2}', "actual_fare", Decimal(-150)),
     (r'{"status": " a\": 1.50 \\", "actual_fare": 1.5}', "status", ' a": 1.50 \\'),
@@ -103,7 +108,8 @@ BAD_VALUES = [
 
 def decode(spark, payloads, table="trips_raw"):
     feed = [message(number, table, payload) for number, payload in enumerate(payloads)]
-    return records(decode_messages(in_memory(spark, extract_feed=feed)["extract_feed"]), "message_id")
+    messages = in_memory(spark, extract_feed=feed)["extract_feed"]
+    return records(decode_messages(messages), "message_id")
 
 
 def test_valid_values_arrive_unchanged(awkward_spark):
@@ -137,7 +143,8 @@ def test_each_message_lands_once_across_stops_and_reruns(spark, output, monkeypa
     for _ in range(2):
         receipts = land_raw(spark, in_memory(spark, extract_feed=second), output)
 
-    assert values(receipts, "message_id", "outcome") == [(1, "landed"), (2, "malformed"), (3, "landed")]
+    outcomes = values(receipts, "message_id", "outcome")
+    assert outcomes == [(1, "landed"), (2, "malformed"), (3, "landed")]
     assert values(Relations(spark, output)["cities_raw"], "city_id", "city_name", STAMP) == [
         (1, None, at("2025-04-02")),
         (None, " B ", at("2025-04-03")),
@@ -154,7 +161,8 @@ def database(spark, tmp_path_factory):
     """A database in the memory of Spark's own process, with ids in far-apart clusters."""
     log = tmp_path_factory.mktemp("database") / "derby.log"
     spark._jvm.System.setProperty("derby.stream.error.file", str(log))
-    source = Database("jdbc:derby:memory:rides;create=true", rows_per_task=20, connections_per_table=2)
+    url = "jdbc:derby:memory:rides;create=true"
+    source = Database(url, rows_per_task=20, connections_per_table=2)
     spark.createDataFrame(
         [(city_id, " Süden ", None, date(2024, 2, 29)) for city_id in CITY_IDS],
         "CITY_ID long, COUNTRY string, CITY_NAME string, LAUNCH_DATE date",
@@ -163,9 +171,10 @@ def database(spark, tmp_path_factory):
 
 
 def test_database_ranges_are_even_despite_clustered_ids(spark, database):
-    parts = database.read(spark, "cities", plan_ranges(spark, database, CITIES)).rdd.glom().collect()
-    assert sum(map(len, parts)) == len(CITY_IDS)
-    assert max(map(len, parts)) <= database.rows_per_task
+    rows = database.read(spark, "cities", plan_ranges(spark, database, CITIES))
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(CITY_IDS)
+    assert max(sizes) <= database.rows_per_task
 
 
 def test_an_interrupted_extraction_resumes_where_it_stopped(spark, database, output, monkeypatch):

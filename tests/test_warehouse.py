@@ -75,7 +75,7 @@ def waiting(tmp_path):
     )
 
 
-def test_a_run_that_stops_at_every_stage_still_gives_the_right_fact(spark, waiting, output, monkeypatch):
+def test_a_run_can_stop_and_resume_at_every_stage(spark, waiting, output, monkeypatch):
     inputs = {path: path.read_bytes() for path in Path(waiting).rglob("*.parquet")}
 
     def outcomes():
@@ -97,7 +97,8 @@ def test_a_run_that_stops_at_every_stage_still_gives_the_right_fact(spark, waiti
     assert set(Path(output, "marts").rglob("*.parquet")) == built
     assert spark.read.parquet(f"{output}/reports/quality_report").count() == 85
     freshness = spark.read.parquet(f"{output}/reports/source_freshness")
-    assert values(freshness.where("status = 'pass'"), "table_name") == [("payments_raw",), ("trips_raw",)]
+    fresh = values(freshness.where("status = 'pass'"), "table_name")
+    assert fresh == [("payments_raw",), ("trips_raw",)]
 
     again = warehouse_run(spark, waiting, output, namespaces=namespaces("resumed"))
     assert values(again, "trip_id", "city_id", "net_revenue") == expected
@@ -110,13 +111,15 @@ def test_an_export_has_one_folder_per_month_and_no_stale_ones(spark, output):
         export_trips_wide(spark, in_memory(spark, trips_raw=trips), output)
         return sorted(path.name for path in Path(output, "trips_wide").glob("trip_month=*"))
 
-    assert months(trip(1), trip(2, requested_at=None)) == ["trip_month=2024-06", "trip_month=unknown"]
+    undated = trip(2, requested_at=None)
+    assert months(trip(1), undated) == ["trip_month=2024-06", "trip_month=unknown"]
     assert months(trip(1, requested_at="2024-07-01T00:00")) == ["trip_month=2024-07"]
 
 
 def test_compaction_loses_no_row_and_changes_no_staged_one(spark, hostile, output):
     compact_raw(spark, hostile, output)
-    whole, split = Relations(spark, hostile), Relations(spark, f"{output}/compact", f"{output}/archive")
+    whole = Relations(spark, hostile)
+    split = Relations(spark, f"{output}/compact", f"{output}/archive")
     for name, staging in STAGING.items():
         assert_same_rows(split[staging.raw.name], whole[staging.raw.name])
         assert_same_rows(Relations(spark, f"{output}/compact")[name], defined(name, hostile))
