@@ -1,7 +1,6 @@
 """Choosing, comparing, stacking and multiplying rows."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +13,15 @@ RANGE_CHUNK = 65_536
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name; a column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    """Stack frames by column name; a column that a frame lacks is null.
+
+    Each union analyses all that is below it, so frames are combined by halves, not one by one.
+    """
+    frames = list(frames)
+    if len(frames) <= 1:
+        return frames[0]
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
 def top_per_key(

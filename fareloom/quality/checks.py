@@ -5,13 +5,13 @@ and does so for any number of assertions with one scan of each relation and one
 """
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
 from fareloom.functions.text import literal_sql
 from fareloom.operators.joins import look_up
@@ -35,8 +35,8 @@ class Check(ABC):
     def failures_sql(self, rows_in: Mapping[str, str]) -> str:
         """The failures that one value of the column causes.
 
-        The expression sees ``is_null``, the value as ``text`` unless it is a number, and, under
-        the names in ``rows_in``, how many rows of each relation hold it.
+        The expression sees the value as either ``number`` or ``text``, whether it ``is_null``,
+        and, under the names in ``rows_in``, how many rows of each relation hold it.
         """
 
     @property
@@ -109,6 +109,57 @@ class Relationship(Check):
         return f"if(NOT is_null AND {rows_in[self.parent]} = 0, {rows_in[self.relation]}, 0)"
 
 
+class _Tally:
+    """Counts, for each tested column name and value, the rows of each relation that hold it.
+
+    Column names and the relations that share one travel as small numbers, ``tested`` and ``slot``.
+    """
+
+    def __init__(self, checks: Sequence[Check]):
+        self._holders: dict[str, list[str]] = {}
+        self._valued: set[tuple[str, str]] = set()
+        for check in checks:
+            holders = self._holders.setdefault(check.column, [])
+            holders += [relation for relation in check.relations_read if relation not in holders]
+            if not isinstance(check, NotNull):
+                self._valued |= {(relation, check.column) for relation in check.relations_read}
+        self._tested = {column: number for number, column in enumerate(self._holders)}
+
+    def count(self, tables: Relations) -> DataFrame:
+        relations = dict.fromkeys(name for names in self._holders.values() for name in names)
+        slots = range(max(map(len, self._holders.values())))
+        return (
+            union_all(self._cells(name, tables[name]) for name in relations)
+            .groupBy("tested", "number", "text")
+            .agg(*(F.expr(f"count_if(slot = {slot}) AS rows_{slot}") for slot in slots))
+            .selectExpr("*", "number IS NULL AND text IS NULL AS is_null")
+        )
+
+    def failures_sql(self, check: Check) -> str:
+        """Aggregate over :meth:`count`: the failures of one assertion."""
+        rows_in = {name: f"rows_{slot}" for slot, name in enumerate(self._holders[check.column])}
+        concerned = f"tested = {self._tested[check.column]}"
+        return f"nvl(sum(if({concerned}, {check.failures_sql(rows_in)}, 0)), 0)"
+
+    def _cells(self, relation: str, rows: DataFrame) -> DataFrame:
+        columns = [column for column, holders in self._holders.items() if relation in holders]
+        cells = ", ".join(self._cell_sql(relation, rows.schema[column]) for column in columns)
+        stacked = f"stack({len(columns)}, {cells}) AS (tested, slot, number, text)"
+        return rows.selectExpr(stacked).where("tested IS NOT NULL")
+
+    def _cell_sql(self, relation: str, field: StructField) -> str:
+        column, number, text = field.name, "bigint(NULL)", "string(NULL)"
+        tested = self._tested[column]
+        if (relation, column) not in self._valued:
+            # Only nulls matter here, and a column that cannot hold one need not be computed.
+            tested = f"if({column} IS NULL, {tested}, NULL)" if field.nullable else "int(NULL)"
+        elif field.dataType == LongType():
+            number = column
+        else:
+            text = f"string({column})"
+        return f"{tested}, {self._holders[column].index(relation)}, {number}, {text}"
+
+
 def evaluate(tables: Relations, checks: Sequence[Check]) -> DataFrame:
     """One row per assertion with its number of ``failures`` and a ``status`` of pass or fail.
 
@@ -116,49 +167,14 @@ def evaluate(tables: Relations, checks: Sequence[Check]) -> DataFrame:
     and a parent's rows together without a join, and a value held by a large share of the rows is
     reduced to one count in each task before the shuffle.
     """
-    holders = defaultdict(list)
-    for check in checks:
-        holders[check.column] += [r for r in check.relations_read if r not in holders[check.column]]
-    numbers = {column: number for number, column in enumerate(holders)}
-    valued = {
-        (relation, check.column)
+    tally = _Tally(checks)
+    results = ", ".join(
+        f"'{check.relation}', '{check.column}', '{check.name}', {tally.failures_sql(check)}"
         for check in checks
-        for relation in check.relations_read
-        if not isinstance(check, NotNull)
-    }
-
-    def cells(relation: str) -> DataFrame:
-        types = dict(tables[relation].dtypes)
-        entries = []
-        for column in (column for column in holders if relation in holders[column]):
-            slot = holders[column].index(relation)
-            if (relation, column) not in valued:
-                entries.append(f"if({column} IS NULL, {numbers[column]}, NULL), {slot}, NULL, NULL")
-            elif types[column] == "bigint":
-                entries.append(f"{numbers[column]}, {slot}, {column}, NULL")
-            else:
-                entries.append(f"{numbers[column]}, {slot}, NULL, string({column})")
-        stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (tested, slot, number, text)"
-        return (
-            tables[relation]
-            .selectExpr(stacked)
-            .where("tested IS NOT NULL")
-            .selectExpr("tested", "slot", "bigint(number) AS number", "string(text) AS text")
-        )
-
-    def result_sql(check: Check) -> str:
-        rows_in = {name: f"rows_{slot}" for slot, name in enumerate(holders[check.column])}
-        failures = f"sum(if(tested = {numbers[check.column]}, {check.failures_sql(rows_in)}, 0))"
-        return f"'{check.relation}', '{check.column}', '{check.name}', nvl({failures}, 0)"
-
-    slots = range(max(map(len, holders.values())))
-    counts = (
-        union_all(map(cells, dict.fromkeys(r for check in checks for r in check.relations_read)))
-        .groupBy("tested", "number", "text")
-        .agg(*(F.expr(f"count_if(slot = {slot}) AS rows_{slot}") for slot in slots))
-        .selectExpr("*", "number IS NULL AND text IS NULL AS is_null")
     )
-    results = ", ".join(map(result_sql, checks))
-    return counts.selectExpr(
-        f"stack({len(checks)}, {results}) AS (relation, column_name, check_name, failures)"
-    ).selectExpr("*", "if(failures = 0, 'pass', 'fail') AS status")
+    names = "relation, column_name, check_name, failures"
+    return (
+        tally.count(tables)
+        .selectExpr(f"stack({len(checks)}, {results}) AS ({names})")
+        .selectExpr("*", "if(failures = 0, 'pass', 'fail') AS status")
+    )

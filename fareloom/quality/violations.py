@@ -12,7 +12,7 @@ from fareloom.plans.relations import LAYER_OF, Relations, Source, relations
 from fareloom.plans.staging import STAGING
 from fareloom.quality.checks import AcceptedValues, Check, NotNull, Unique
 from fareloom.quality.suite import PAYMENT_METHODS, STAGING_CHECKS, TRIP_STATUSES
-from fareloom.storage import join_path, store_table
+from fareloom.storage import exists, join_path, store_table
 
 # Each link between records, at the last layer that has it.
 _LINKS = {
@@ -106,7 +106,8 @@ def quarantine_trips(spark: SparkSession, source: Source, output: str | None = N
     """Split the fact into trips that meet every trip assertion and trips set aside with reasons.
 
     One write replaces both tables, ``destination=clean`` and ``destination=quarantine`` under
-    ``screened_trips``, so that together they always hold each trip exactly once.
+    ``screened_trips``, so that together they always hold each trip exactly once. A table without
+    rows still exists.
     """
     tables = relations(spark, source)
     status, method = F.col("trip_status"), F.col("payment_method")
@@ -128,4 +129,7 @@ def quarantine_trips(spark: SparkSession, source: Source, output: str | None = N
     )
     path = join_path(tables.output_folder(output), "screened_trips")
     stored = store_table(screened, path, partition_by=["destination"])
+    for table in (join_path(path, f"destination={name}") for name in ("clean", "quarantine")):
+        if not exists(spark, table):
+            store_table(stored.drop("destination").limit(0), table)
     return stored.select("trip_id", "destination", "reasons", "net_revenue")

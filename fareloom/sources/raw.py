@@ -1,10 +1,10 @@
 """Read source tables under their declared schemas, from a folder or a catalog namespace."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareloom.operators.rows import union_all
 from fareloom.sources.schemas import MESSAGE_ID, SourceTable
 from fareloom.storage import exists, join_path
 
@@ -82,8 +82,7 @@ def read_source(spark: SparkSession, locations: Sequence[str], table: SourceTabl
     """All rows of a table across ``locations``, typed but otherwise untouched."""
     if not locations:
         raise SourceError(f"No location was given for {table.name}.")
-    parts = (conform(read_as_stored(spark, location, table), table) for location in locations)
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    return union_all(conform(read_as_stored(spark, place, table), table) for place in locations)
 
 
 def read_source_stream(

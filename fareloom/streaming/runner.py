@@ -40,6 +40,7 @@ _DEFAULT_SETTINGS = {
     # Merges a busy key's rows into sessions in each task, before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_MIN_STATE_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -110,9 +111,13 @@ class StreamJob:
         writers = {**self._writers, "main": rows.writeStream.outputMode(mode).foreachBatch(handle)}
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        # Each state partition is a store that every batch must commit, so the usual 200 suit few
+        # clusters. The number is fixed when a checkpoint is created.
+        cores = max(self.spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+        settings = {**_DEFAULT_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
         queries = []
         try:
-            with default_settings(self.spark, _DEFAULT_SETTINGS):
+            with default_settings(self.spark, settings):
                 for name, writer in writers.items():
                     located = writer.option("checkpointLocation", self._checkpoint(name))
                     queries.append(located.trigger(**trigger).start())

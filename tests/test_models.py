@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareloom import Relations, periods
+from fareloom.definitions import sql_definition
 from fareloom.functions.times import instant
 from fareloom.jobs import JOBS_BY_AREA
 from fareloom.ml.anomalies import trip_anomaly_scores
 from fareloom.ml.elasticity import surge_price_elasticity
 from tests.samples import at, in_memory, payment, trip
-from tests.support import defined, records
+from tests.support import defined, records, run_sql, values
 
 MODELS = JOBS_BY_AREA["Models"]
 
@@ -152,11 +153,55 @@ def test_predictions_depend_neither_on_later_outcomes_nor_on_the_layout(spark, r
         assert rows.loc[kept, columns].equals(scored[name].loc[kept, columns]), name
 
 
-def test_odd_rows_get_finite_predictions(awkward_spark, hostile):
-    for name, rows in run_all(awkward_spark, dict.fromkeys(MODELS, hostile)).items():
-        *key, prediction = PREDICTIONS[name]
-        assert len(rows) and not rows.duplicated(key).any(), name
-        assert np.isfinite(rows[prediction]).all(), name
+@pytest.fixture(scope="module")
+def scored_odd_rows(awkward_spark, hostile):
+    return run_all(awkward_spark, dict.fromkeys(MODELS, hostile))
+
+
+@pytest.mark.parametrize("name", MODELS)
+def test_odd_rows_get_finite_predictions(scored_odd_rows, name):
+    rows, (*key, prediction) = scored_odd_rows[name], PREDICTIONS[name]
+    assert len(rows) and not rows.duplicated(key).any()
+    assert np.isfinite(rows[prediction]).all()
+
+
+# The rows that each model must score, with what really happened to them.
+OUTCOMES = {
+    "cancellation_model": """
+        SELECT trip_id, NOT completed AS cancelled FROM ({dated_trips})
+        WHERE trip_status IN ('completed', 'cancelled') AND trip_date >= '2025-01-01'
+    """,
+    "trip_duration_model": """
+        SELECT trip_id, trip_duration_minutes FROM ({dated_trips})
+        WHERE completed AND trip_duration_minutes IS NOT NULL AND trip_date >= '2025-01-01'
+    """,
+    "payment_failure_model": """
+        SELECT payment_id, payment_status = 'failed' AS failed FROM ({stg_payments})
+        WHERE payment_status IN ('success', 'failed') AND created_at >= '2025-01-01 00:00:00+00'
+    """,
+    "rider_churn_model": """
+        SELECT rider_id, max(trip_date) < '2025-01-01' AS churned
+        FROM ({dated_trips}) SEMI JOIN ({stg_riders}) USING (rider_id)
+        WHERE completed AND trip_date - DATE '2025-01-01' BETWEEN -90 AND 89
+        GROUP BY rider_id HAVING min(trip_date) < '2025-01-01'
+    """,
+    "rider_value_forecast": """
+        SELECT rider_id,
+               sum(if(trip_date - DATE '2025-01-01' BETWEEN 0 AND 89, net_revenue, 0)) future_value
+        FROM ({dated_trips}) SEMI JOIN ({stg_riders}) USING (rider_id)
+        WHERE completed
+        GROUP BY rider_id HAVING min(trip_date) < '2025-01-01'
+    """,
+    "rider_segments": "SELECT rider_id, recency_days, trips, net_revenue FROM ({rider_rfm_scores})",
+}
+
+
+@pytest.mark.parametrize("name", OUTCOMES)
+def test_the_right_rows_are_scored_against_the_right_outcomes(scored_odd_rows, hostile, name):
+    inputs = ("dated_trips", "stg_payments", "stg_riders", "rider_rfm_scores")
+    query = OUTCOMES[name].format(**{relation: sql_definition(relation) for relation in inputs})
+    expected = run_sql(f"{query} ORDER BY 1", hostile).to_pandas()
+    assert scored_odd_rows[name][expected.columns].equals(expected)
 
 
 def test_models_cope_with_nothing_to_learn_from(spark, empty):

@@ -94,6 +94,7 @@ def test_a_repaired_trip_leaves_the_quarantine(spark, output):
 
     screened = quarantine_trips(spark, in_memory(spark, **SOUND), output)
     assert values(screened, "destination", "reasons") == [("clean", "")]
+    assert spark.read.parquet(f"{output}/screened_trips/destination=quarantine").isEmpty()
 
 
 def test_reconciliation_ties_out_to_the_fact_and_to_lifetime_value(spark, hostile):
