@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fareloom.functions import ColumnOrName
 from fareloom.functions.times import floor_div
 
-# The most rows that one row turns into without being spread over the cluster first.
+# Ranges up to the first length are expanded where they are; longer ones in chunks of the second.
+_SHORT_RANGE = 16
 RANGE_CHUNK = 65_536
 
 
@@ -76,18 +77,20 @@ def explode_range(
 ) -> DataFrame:
     """Each row once for every whole number from ``first`` to ``last``, held in ``name``.
 
-    Ranges are cut into chunks that are shuffled before they are expanded, so one very long range
-    neither builds a huge array nor keeps a single task busy.
+    Long ranges are cut into chunks that are shuffled before they are expanded, so they neither
+    build a huge array nor keep a single task busy. ``rows`` is read twice.
     """
-    chunks = rows.where(first <= last).withColumn(
+    is_short = last - first < _SHORT_RANGE
+    short = rows.where((first <= last) & is_short).withColumn("_chunk", first)
+    long = rows.where(~is_short).withColumn(
         "_chunk", F.explode(F.sequence(first, last, F.lit(chunk)))
     )
     # An explicit count keeps Spark from merging partitions that are small only until expanded.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    start = F.col("_chunk")
+    chunk_end = F.when(is_short, last).otherwise(F.least(F.col("_chunk") + (chunk - 1), last))
     return (
-        chunks.repartition(partitions, *chunks.columns)
-        .withColumn(name, F.explode(F.sequence(start, F.least(start + (chunk - 1), last))))
+        short.union(long.repartition(partitions, *long.columns))
+        .withColumn(name, F.explode(F.sequence("_chunk", chunk_end)))
         .drop("_chunk")
     )
 
