@@ -11,7 +11,7 @@ from fareloom.incremental.merges import SIGN, MergedTable
 from fareloom.incremental.tables import TripFact, fact_deltas
 from fareloom.operators.rows import union_all
 from fareloom.plans.relations import Relations, Source, relations
-from fareloom.plans.staging import stg_payments, stg_trips
+from fareloom.plans.staging import ARRIVAL, stg_payments, stg_trips
 from fareloom.plans.terms import is_completed, per_account
 from fareloom.storage import join_path
 
@@ -42,7 +42,7 @@ def fct_trips_incremental(
     fact = TripFact(spark, join_path(tables.output_folder(output), "incremental_fact"))
     for load in _loads(tables, boundaries):
         fact.apply(*load)
-    return fact.read().drop("ingested_at")
+    return fact.read().drop(*ARRIVAL)
 
 
 def lifetime_metrics_incremental(

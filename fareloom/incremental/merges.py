@@ -47,13 +47,18 @@ class MergedTable:
         return self._read([self._folder(_CHANGES, batch)]).drop(_BATCH)
 
     def read(self, only: KeyFilter | None = None) -> DataFrame:
-        """The current rows, or ``only`` those of some keys."""
+        """The current rows, or ``only`` those that pass a filter.
+
+        The filter may be on any column. It is applied before versions are resolved, which is safe
+        because a row that stops passing it is withdrawn by a row that still does.
+        """
         base, *later = self._live_folders()
         if only:
             rows = self._current(only(self._read([base, *later])))
         elif later:
             changed = self._read(later)
-            untouched = look_up(self._read([base]), changed.select(*self.keys), self.keys, "anti")
+            withdrawn = changed.where(F.col(SIGN) < 0).select(*self.keys)
+            untouched = look_up(self._read([base]), withdrawn, self.keys, "left_anti")
             rows = untouched.unionByName(self._current(changed))
         else:
             rows = self._read([base])

@@ -15,7 +15,7 @@ from fareloom.operators.joins import KeyFilter
 from fareloom.operators.rows import latest_per_key, union_all
 from fareloom.plans.intermediate import int_payments, int_trips
 from fareloom.plans.marts import FACT_COLUMNS, with_date_key
-from fareloom.plans.staging import STAGING, stg_trips
+from fareloom.plans.staging import ARRIVAL, STAGING, stg_trips
 from fareloom.plans.terms import is_completed
 from fareloom.storage import join_path
 
@@ -50,17 +50,15 @@ class PaymentTotals(MergedTable):
     def apply(self, load: int, payments: DataFrame) -> None:
         """Sum again every trip that a payment of this load joins, leaves or changes."""
         self._payments.apply(load, payments)
-        current, affected = self._payments.read(), None
-        if self.batches():
-            affected = KeyFilter(self._payments.changes(load).select("trip_id"))
-            current = affected(current)
-        self.merge(load, int_payments(current), affected)
+        touched = self._payments.changes(load).select("trip_id")
+        affected = KeyFilter(touched) if self.batches() else None
+        self.merge(load, int_payments(self._payments.read(only=affected)), affected)
 
 
 class TripFact(MergedTable):
     """``fct_trips``, stored in ``folder`` beside the payments it is built from.
 
-    Each row also has its trip's ``ingested_at``, which makes the fact its own record of current
+    Each row also has the ``ARRIVAL`` columns, which make the fact its own record of current
     trip versions, and ``LAST_CHANGED``. A job that needs only some ``columns`` may keep just those,
     provided that they include the trip columns from which they are derived.
     """
@@ -80,17 +78,17 @@ class TripFact(MergedTable):
         if load in done:
             return
         self._payments.apply(load, payments)
-        versions, current_payments, affected = _as_staged(trips), self._payments.read(), None
+        versions, affected = _as_staged(trips), None
         if done:
             touched = (trips, self._payments.changes(load))
             affected = KeyFilter(union_all(rows.select("trip_id") for rows in touched))
             versions = versions.union(_as_staged(self.read(only=affected)))
-            current_payments = affected(current_payments)
 
-        current_trips = latest_per_key(versions, self.keys, stg_trips.version_order)
-        rebuilt = with_date_key(int_trips(current_trips, int_payments(current_payments)))
+        current = latest_per_key(versions, self.keys, stg_trips.version_order)
+        paid = int_payments(self._payments.read(only=affected))
+        rebuilt = with_date_key(int_trips(current, paid))
 
-        old, new = (F.col(side).dropFields("ingested_at", LAST_CHANGED) for side in ("old", "new"))
+        old, new = (F.col(side).dropFields(*ARRIVAL, LAST_CHANGED) for side in ("old", "new"))
         last_changed = F.when(old.eqNullSafe(new), F.col(f"old.{LAST_CHANGED}")).otherwise(load)
         self.merge(
             load,
@@ -104,7 +102,7 @@ def _as_staged(trips: DataFrame) -> DataFrame:
     """Trip versions or fact rows with the columns of ``stg_trips``; those not kept are null."""
     named = trips.withColumnRenamed("corporate_trip_flag", "is_corporate_trip")
     kept = (c if c in named.columns else f"NULL AS {c}" for c in stg_trips.columns)
-    return named.selectExpr(*kept, "ingested_at")
+    return named.selectExpr(*kept, *ARRIVAL)
 
 
 def fact_deltas(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,12 +11,6 @@ BROADCAST_BYTES = 128 * 1024 * 1024
 _BYTES_PER_KEY = 64
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    names = {key: f"_other_{key}" for key in keys}
-    matching = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in names.items()))
-    return left.join(right.withColumnsRenamed(names), matching, how).drop(*names.values())
-
-
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. A null key matches a null key.
 
@@ -25,24 +19,57 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     own on both sides, which a plain join to a table just grouped by the same key has not. The
     null-safe comparison is hashed differently from the bare key, so it always gets one.
     """
-    return _null_safe_join(rows, table, keys, how)
+    names = {key: f"_other_{key}" for key in keys}
+    matching = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in names.items()))
+    return rows.join(table.withColumnsRenamed(names), matching, how).drop(*names.values())
 
 
 class KeyFilter:
-    """Narrows tables to a set of keys, without shuffling them if the set is measured as small."""
+    """Narrows tables to a set of keys, without shuffling them if the set is measured as small.
+
+    Ids that are too many to broadcast one by one are packed into 64-bit masks and measured again.
+    Most ids of a load are new and consecutive, so this holds up to 64 times as many, still exactly.
+    """
 
     def __init__(self, keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
         self._keys = keys
         self._broadcast_bytes = broadcast_bytes
 
-    @cached_property
+    @property
     def is_small(self) -> bool:
-        """Whether the keys may be broadcast. They are measured once, on first use."""
-        texts = (name for name, data_type in self._keys.dtypes if data_type == "string")
+        """Whether the keys can be broadcast in either form."""
+        return self._keys_fit or self._masks is not None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        columns = self._keys.columns
+        if not self.is_small:
+            return look_up(rows, self._keys.distinct(), columns, "left_semi")
+        if self._keys_fit:
+            return look_up(rows, F.broadcast(self._keys), columns, "left_semi")
+        word, bit = _place_in_masks_sql(*columns)
+        is_marked = F.expr(f"{word} <=> _word AND (_mask & {bit}) != 0")
+        return rows.join(F.broadcast(self._masks), is_marked, "left_semi")
+
+    @cached_property
+    def _keys_fit(self) -> bool:
+        return self._fits(self._keys)
+
+    @cached_property
+    def _masks(self) -> DataFrame | None:
+        """The keys as masks, if they are ids and are small enough that way."""
+        if [data_type for _, data_type in self._keys.dtypes] != ["bigint"]:
+            return None
+        word, bit = _place_in_masks_sql(*self._keys.columns)
+        masks = self._keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) _mask"))
+        return masks if self._fits(masks) else None
+
+    def _fits(self, table: DataFrame) -> bool:
+        texts = (name for name, data_type in table.dtypes if data_type == "string")
         text_bytes = "".join(f" + nvl(octet_length({name}), 0)" for name in texts)
-        (size,) = self._keys.selectExpr(f"nvl(sum({_BYTES_PER_KEY}{text_bytes}), 0)").first()
+        (size,) = table.selectExpr(f"nvl(sum({_BYTES_PER_KEY}{text_bytes}), 0)").first()
         return size <= self._broadcast_bytes
 
-    def __call__(self, rows: DataFrame) -> DataFrame:
-        keys = F.broadcast(self._keys) if self.is_small else self._keys.distinct()
-        return _null_safe_join(rows, keys, keys.columns, "left_semi")
+
+def _place_in_masks_sql(key: str) -> tuple[str, str]:
+    """The number of an id's mask and its bit there. A null id has a null mask to itself."""
+    return f"shiftright({key}, 6)", f"shiftleft(1L, int(nvl({key}, 0) & 63))"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from fareloom.functions.money import net_revenue_sql
 from fareloom.functions.times import MINUTE, elapsed_sql
+from fareloom.plans.staging import stg_trips
 
 # A surge multiplier strictly above this is a fraud indicator.
 EXTREME_SURGE = 10
@@ -29,11 +30,13 @@ PAYMENTS_SQL = """
     )
 """
 
+# The staged columns ahead of the corporate flag. Those after it are passed on, whatever they are.
+_LEADING_COLUMNS = ", ".join(stg_trips.columns[: stg_trips.columns.index("is_corporate_trip")])
+
 TRIPS_SQL = f"""
-    SELECT trip_id, rider_id, driver_id, city_id, vehicle_id, trip_status, payment_method,
-           actual_fare_amount, estimated_fare_amount, surge_multiplier,
+    SELECT {_LEADING_COLUMNS},
            is_corporate_trip AS corporate_trip_flag,
-           requested_at, picked_up_at, dropped_off_at, created_at, updated_at, ingested_at,
+           trip.* EXCEPT ({_LEADING_COLUMNS}, is_corporate_trip),
            {elapsed_sql("picked_up_at", "dropped_off_at", MINUTE)} AS trip_duration_minutes,
            nvl(paid.successful_payment_amount, 0) AS successful_payment_amount,
            nvl(paid.successful_payment_fee, 0) AS successful_payment_fee,
@@ -45,7 +48,7 @@ TRIPS_SQL = f"""
            (paid.failed_payment_count > 0) IS TRUE AND trip_status = 'completed'
                AS failed_payment_on_completed_trip,
            surge_multiplier > {EXTREME_SURGE} AS extreme_surge_flag
-    FROM {{stg_trips}} LEFT JOIN {{int_payments}} AS paid USING (trip_id)
+    FROM {{stg_trips}} AS trip LEFT JOIN {{int_payments}} AS paid USING (trip_id)
 """
 
 

@@ -4,6 +4,8 @@ Staging and intermediate relations store nothing. A mart is stored in a folder o
 ``output``, replacing what was there, and is returned as read from that folder.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.plans.relations import Source, relations
@@ -60,9 +62,11 @@ def int_riders(spark: SparkSession, source: Source) -> DataFrame:
     return relations(spark, source)["int_riders"]
 
 
-def fct_trips(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def fct_trips(
+    spark: SparkSession, source: Source, output: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Store the trip fact: what each trip earned and whether it looks suspicious."""
-    return _build_mart(spark, source, "fct_trips", output)
+    return _build_mart(spark, source, "fct_trips", output, partition_by)
 
 
 def dim_city(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -80,16 +84,25 @@ def dim_rider(spark: SparkSession, source: Source, output: str | None = None) ->
     return _build_mart(spark, source, "dim_rider", output)
 
 
-def store_mart(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace the mart ``name`` under ``folder`` in full.
+def store_mart(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the mart at ``path`` in full.
 
-    Files with a date key are sorted by it, which lets date filters skip most of their pages and
-    costs no shuffle.
+    Files are sorted by the date key, which lets date filters skip most of their pages and costs no
+    shuffle. Partitioning costs one, and pays once a day's trips fill files of their own.
     """
-    ordered = rows.sortWithinPartitions("date_key") if "date_key" in rows.columns else rows
-    return store_table(ordered, join_path(folder, name))
-
-
-def _build_mart(spark: SparkSession, source: Source, name: str, output: str | None) -> DataFrame:
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    elif "date_key" in rows.columns:
+        rows = rows.sortWithinPartitions("date_key")
+    return store_table(rows, path, partition_by)
+
+
+def _build_mart(
+    spark: SparkSession,
+    source: Source,
+    name: str,
+    output: str | None,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
     tables = relations(spark, source)
-    return store_mart(tables[name], tables.output_folder(output), name)
+    return store_mart(tables[name], join_path(tables.output_folder(output), name), partition_by)

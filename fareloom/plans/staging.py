@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame
 
 from fareloom.functions.text import lower_code_sql, trimmed_sql, upper_code_sql
 from fareloom.sources import schemas
-from fareloom.sources.schemas import MESSAGE_ID, STAMP, SourceTable
+from fareloom.sources.schemas import MESSAGE_ID, STAMP, SourceTable, message_id_sql
+
+# How a cleaned version arrived. It decides between versions that have the same change time.
+ARRIVAL = ("ingested_at", MESSAGE_ID)
 
 
 @dataclass(frozen=True)
@@ -29,8 +32,8 @@ class Staging:
 
     @property
     def version_order(self) -> list[str]:
-        """The staged columns that rank a record's versions; the greatest wins."""
-        return [*filter(None, [self.change_time]), "ingested_at"]
+        """The columns of :meth:`clean` that rank a record's versions; the greatest wins."""
+        return [*filter(None, [self.change_time]), *ARRIVAL]
 
     def raw_order(self, raw_columns: Sequence[str]) -> list[str]:
         """The raw columns that rank versions. Among landed rows, the later message breaks a tie."""
@@ -41,8 +44,12 @@ class Staging:
         return [*expressions, f"{STAMP} AS ingested_at"]
 
     def clean(self, raw: DataFrame) -> DataFrame:
-        """Every version that has an id, renamed and cleaned. Also works on a stream."""
-        return raw.where(f"{self.raw.key} IS NOT NULL").selectExpr(*self._select_list())
+        """Every version that has an id, renamed and cleaned, with its message id if it has one.
+
+        This also works on a stream.
+        """
+        identified = raw.where(f"{self.raw.key} IS NOT NULL")
+        return identified.selectExpr(*self._select_list(), message_id_sql(raw.columns))
 
     def sql(self, raw_columns: Sequence[str]) -> str:
         """The relation's query, with the raw table's name as a ``{placeholder}``."""

@@ -8,7 +8,7 @@ from fareloom.functions.times import utc_date
 from fareloom.operators.rows import changed_columns, fill_gaps, latest_per_key, union_all
 from fareloom.operators.sequences import Previous, in_sequence
 from fareloom.plans.relations import Source, relations
-from fareloom.plans.staging import stg_trips
+from fareloom.plans.staging import ARRIVAL, stg_trips
 from fareloom.quality.suite import TRIP_STATUSES
 from fareloom.sources.schemas import RAW_TABLES, STAMP
 
@@ -58,7 +58,7 @@ def closed_trip_corrections(spark: SparkSession, source: Source) -> DataFrame:
     """
     order = stg_trips.version_order
     cleaned = stg_trips.clean(relations(spark, source)["trips_raw"])
-    versions = latest_per_key(cleaned, ["trip_id", "ingested_at"], order).select(
+    versions = latest_per_key(cleaned, ["trip_id", *ARRIVAL], order).select(
         "trip_id", *order, F.struct(*_AUDITED).alias("new")
     )
     fare_change = subtract(or_zero("new.actual_fare_amount"), or_zero("old.actual_fare_amount"))

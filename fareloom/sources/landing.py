@@ -42,7 +42,10 @@ def land_feed(feed: DataFrame, target: str) -> DataFrame:
     loads = committed_numbers(spark, join_path(target, RECEIPTS), _LOAD)
     waiting = distinct_messages(feed)
     if loads:
-        waiting = waiting.join(_receipts(spark, target, loads), "message_id", "left_anti")
+        # Receipts pile up for ever, but those from before the oldest waiting message are skipped.
+        (oldest,) = feed.selectExpr("nvl(min(message_id), 0)").first()
+        recent = _receipts(spark, target, loads).where(F.col("message_id") >= oldest)
+        waiting = waiting.join(recent, "message_id", "left_anti")
 
     payload_if_rejected = F.when(F.col("outcome") != LANDED, F.col("payload"))
     decoded = materialize(decode_messages(waiting).withColumn("payload", payload_if_rejected))

@@ -97,5 +97,5 @@ def read_source_stream(
     # A pattern lets the table be a single file, which a stream cannot be pointed at directly.
     pattern = join_path(location, f"{{{table.name},{table.name}.parquet}}")
     # By default Spark skips a new file whose modification time is a week behind the newest one.
-    reader = reader.schema(table.ddl).option("maxFileAge", "36500d")
+    reader = reader.schema(f"{table.ddl}, {MESSAGE_ID} bigint").option("maxFileAge", "36500d")
     return reader.parquet(pattern, recursiveFileLookup=True)

@@ -1,6 +1,6 @@
 """The declared shape of the six raw tables and of the feed that fills them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from fareloom.functions.money import MONEY
@@ -12,6 +12,11 @@ STAMP = "_airbyte_extracted_at"
 MESSAGE_ID = "_message_id"
 
 
+def message_id_sql(columns: Sequence[str]) -> str:
+    """The message id for a select list over ``columns``: null if the rows were not landed."""
+    return MESSAGE_ID if MESSAGE_ID in columns else f"bigint(NULL) AS {MESSAGE_ID}"
+
+
 @dataclass(frozen=True)
 class SourceTable:
     """A table that the warehouse reads but does not derive."""

@@ -11,9 +11,9 @@ from fareloom.incremental.merges import MergedTable
 from fareloom.incremental.tables import PaymentTotals, StagedRecords, TripFact, fact_deltas
 from fareloom.operators.rows import union_all
 from fareloom.plans.relations import Source
-from fareloom.plans.staging import stg_driver_status_events, stg_payments, stg_trips
+from fareloom.plans.staging import ARRIVAL, stg_driver_status_events, stg_payments, stg_trips
 from fareloom.plans.terms import has
-from fareloom.sources.schemas import PAYMENTS, STATUS_EVENTS, TRIPS
+from fareloom.sources.schemas import MESSAGE_ID, PAYMENTS, STATUS_EVENTS, TRIPS
 from fareloom.streaming.runner import Pace, StreamJob
 
 
@@ -24,7 +24,7 @@ def stream_stg_trips(
     job = StreamJob(spark, source, output, "current_trips", pace)
     trips = StagedRecords(spark, job.folder, "stg_trips")
     job.run(stg_trips.clean(job.read(TRIPS)), lambda rows, batch: trips.apply(batch, rows))
-    return trips.read()
+    return trips.read().drop(MESSAGE_ID)
 
 
 def stream_trip_payments(
@@ -78,7 +78,7 @@ def stream_driver_presence(
     """
     job = StreamJob(spark, source, output, "driver_presence", pace)
     presence = MergedTable(spark, job.path("presence"), ["driver_id"])
-    report = F.struct("event_timestamp", "event_id", "ingested_at", "driver_status")
+    report = F.struct("event_timestamp", "event_id", *ARRIVAL, "driver_status")
     latest = (
         stg_driver_status_events.clean(job.read(STATUS_EVENTS))
         .where(has("driver_id", "driver_status", "event_timestamp"))

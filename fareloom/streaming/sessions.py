@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.times import DAY, MINUTE, SECOND, period_number
+from fareloom.functions.times import DAY, MINUTE, SECOND, period_number, shifted
 from fareloom.operators.joins import look_up
 from fareloom.plans.relations import Relations, Source
 from fareloom.plans.staging import stg_trips
 from fareloom.plans.terms import has, is_cancelled, is_completed
 from fareloom.sources.schemas import TRIPS
-from fareloom.streaming.runner import STREAM_TIME, Pace, StreamJob, is_on_time, with_watermark
+from fareloom.streaming.runner import (
+    ALLOWED_LATENESS,
+    STREAM_TIME,
+    Pace,
+    StreamJob,
+    is_on_time,
+    with_watermark,
+)
 
 # A longer pause between two requests starts a new session.
 SESSION_GAP = 30 * MINUTE
@@ -51,7 +58,7 @@ def _requests(trips_raw: DataFrame) -> DataFrame:
     return (
         stg_trips.clean(trips_raw)
         .where(is_on_time("requested_at") & has("rider_id"))
-        .select("rider_id", "trip_id", "trip_status", "requested_at")
+        .select("rider_id", "trip_id", "trip_status", "requested_at", "ingested_at")
     )
 
 
@@ -64,7 +71,9 @@ def _with_trip_counts(sessions: DataFrame, requests: DataFrame) -> DataFrame:
     span = sessions.selectExpr("min(unix_micros(session_start))", "max(unix_micros(session_end))")
     first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in span.first())
     requested_at = F.col("requested_at")
-    covered = requests.where(requested_at.between(first, last))
+    # The second condition follows from the first, but it is the one by which files are skipped.
+    extracted_then = F.col("ingested_at").between(first, shifted(last, ALLOWED_LATENESS))
+    covered = requests.where(requested_at.between(first, last) & extracted_then)
     days = F.sequence(period_number("session_start", DAY), period_number("session_end", DAY))
 
     session = ["rider_id", "session_start", "session_end"]

@@ -1,5 +1,7 @@
 """The full refresh: from six raw tables to ten views and the stored star schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.functions.money import MONEY
@@ -24,20 +26,22 @@ def build_warehouse(
     source: Source,
     output: str | None = None,
     namespaces: Namespaces | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Publish all fifteen relations and return their row counts and control totals.
 
     Everything is derived from the raw layer alone, so building again, also after a stop, is safe.
+    A large fact should be given ``partition_by=["date_key"]``.
     """
     tables = relations(spark, source)
     folder = tables.output_folder(output)
     warehouse = define_views(spark, tables.locations, folder, namespaces)
-    warehouse.publish_marts(folder)
+    warehouse.publish_marts(folder, partition_by=partition_by)
     return inventory(warehouse)
 
 
 def define_views(
-    spark: SparkSession, locations: tuple[str, ...], folder: str, namespaces: Namespaces | None
+    spark: SparkSession, locations: Sequence[str], folder: str, namespaces: Namespaces | None
 ) -> Warehouse:
     """Publish the raw layer at ``locations`` and the ten views over it. No rows are read."""
     if not locations:

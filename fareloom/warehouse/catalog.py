@@ -1,6 +1,7 @@
 """Publish the warehouse's relations under catalog names, one namespace for each layer."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,7 +13,7 @@ from fareloom.plans.jobs import store_mart
 from fareloom.plans.relations import LAYER_OF, LAYERS, Relations
 from fareloom.plans.staging import STAGING
 from fareloom.sources.raw import catalog_namespace, read_as_stored, table_path, typed_columns_sql
-from fareloom.sources.schemas import MESSAGE_ID, RAW_TABLES, SourceTable
+from fareloom.sources.schemas import MESSAGE_ID, RAW_TABLES, SourceTable, message_id_sql
 from fareloom.storage import absolute, join_path
 
 Namespaces = Mapping[str, str | None]
@@ -49,7 +50,7 @@ class Warehouse(Relations):
     def create_namespaces(self, folder: str) -> None:
         """Create the namespaces that do not exist yet, with their home under ``folder``."""
         for layer in LAYERS:
-            home = literal_sql(join_path(folder, layer))
+            home = literal_sql(join_path(folder, "namespaces", layer))
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._quoted(layer)} LOCATION {home}")
 
     def publish_raw(self, locations: Sequence[str]) -> None:
@@ -74,31 +75,35 @@ class Warehouse(Relations):
         for name, query in {**staged, **INTERMEDIATE_SQL}.items():
             self._create_view(name, query.format(**names))
 
-    def publish_marts(self, folder: str, tables: Relations | None = None) -> None:
+    def publish_marts(
+        self, folder: str, tables: Relations | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
         """Store the five marts under ``folder``, replacing each in full.
 
-        They are built from ``tables``, or else from the published views. Lifetime totals are
-        summed from the stored fact, so trips and payments are deduplicated and joined only once.
+        They are built from ``tables``, or else from the published views, and the fact is
+        partitioned by ``partition_by``. Lifetime totals are summed from the stored fact, so trips
+        and payments are deduplicated and joined only once.
         """
         tables = tables or Relations(self.spark, **{name: self[name] for name in _MART_INPUTS})
-        marts = join_path(folder, "marts")
+        layouts = {name: partition_by if name == "fct_trips" else () for name in LAYERS["marts"]}
 
-        def store(origin: Relations, names: list[str]) -> dict[str, DataFrame]:
-            plans = {name: origin[name] for name in names}
-            return for_each(self.spark, names, lambda name: store_mart(plans[name], marts, name))
+        def publish(origin: Relations, name: str) -> None:
+            path = join_path(folder, "marts", name)
+            stored = store_mart(origin[name], path, layouts[name])
+            self._register(self.name_of(name), path, stored.schema, layouts[name])
 
-        stored = store(tables, ["fct_trips", "dim_city", "dim_date"])
+        for_each(self.spark, ["fct_trips", "dim_city", "dim_date"], partial(publish, tables))
         accounts = {name: tables[name] for name in ("stg_drivers", "stg_riders")}
-        from_fact = Relations(self.spark, int_trips=stored["fct_trips"], **accounts)
-        stored |= store(from_fact, ["dim_driver", "dim_rider"])
-        for name, rows in stored.items():
-            self._register(self.name_of(name), join_path(marts, name), rows.schema)
+        from_fact = Relations(self.spark, int_trips=self["fct_trips"], **accounts)
+        for_each(self.spark, ["dim_driver", "dim_rider"], partial(publish, from_fact))
 
-    def attach_marts(self, folder: str) -> None:
+    def attach_marts(self, folder: str, partition_by: Sequence[str] = ()) -> None:
         """Publish the marts that an earlier :meth:`publish_marts` stored under ``folder``."""
+        plans = Relations(self.spark, **{name: self[name] for name in _MART_INPUTS})
         for name in LAYERS["marts"]:
+            layout = partition_by if name == "fct_trips" else ()
             path = join_path(folder, "marts", name)
-            self._register(self.name_of(name), path, self.spark.read.parquet(path).schema)
+            self._register(self.name_of(name), path, plans[name].schema, layout)
 
     def _quoted(self, layer: str) -> str:
         parts = self.namespaces[layer].replace("`", "``").split(".")
@@ -115,15 +120,24 @@ class Warehouse(Relations):
         else:
             name = f"{self.name_of(table.name)}_files_{number}"
             self._register(name, table_path(self.spark, location, table), stored.schema)
-        origin = MESSAGE_ID if MESSAGE_ID in stored.columns else f"bigint(NULL) AS {MESSAGE_ID}"
-        return f"SELECT {', '.join([*typed_columns_sql(stored, table), origin])} FROM {name}"
+        columns = [*typed_columns_sql(stored, table), message_id_sql(stored.columns)]
+        return f"SELECT {', '.join(columns)} FROM {name}"
 
-    def _register(self, name: str, path: str, schema: StructType) -> None:
+    def _register(
+        self, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> None:
         """Point an external table at ``path``. Only the catalog entry is ever dropped."""
         catalog = self.spark.catalog
         if catalog.tableExists(name):
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and is no external table; it is left as it is.")
             self.spark.sql(f"DROP TABLE {name}")
-        location = absolute(self.spark, path)
-        catalog.createTable(name, location, "parquet", schema, recursiveFileLookup="true")
+
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+        layout = "OPTIONS (recursiveFileLookup true)"
+        if partition_by:
+            layout = f"PARTITIONED BY ({', '.join(partition_by)})"
+        home = literal_sql(absolute(self.spark, path))
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {home}")
+        if partition_by:
+            catalog.recoverPartitions(name)

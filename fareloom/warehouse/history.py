@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fareloom.operators.rows import latest_per_key
 from fareloom.operators.sequences import collapse_runs
 from fareloom.plans.relations import Source, relations
-from fareloom.plans.staging import stg_drivers
+from fareloom.plans.staging import ARRIVAL, stg_drivers
 from fareloom.plans.terms import has
 from fareloom.storage import join_path, store_table
 
@@ -15,7 +15,7 @@ _TRACKED = ("city_id", "vehicle_id", "driver_status", "rating")
 def driver_versions(drivers_raw: DataFrame) -> DataFrame:
     """One cleaned row per driver and change time: the last extraction of that change."""
     dated = stg_drivers.clean(drivers_raw).where(has("updated_at"))
-    return latest_per_key(dated, ["driver_id", "updated_at"], ["ingested_at"])
+    return latest_per_key(dated, ["driver_id", "updated_at"], ARRIVAL)
 
 
 def driver_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """The scheduled run: land the feed, check freshness, rebuild the warehouse and test it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from itertools import count
 
@@ -64,6 +64,7 @@ def warehouse_run(
     output: str | None = None,
     as_of: datetime = periods.RUN_TIME,
     namespaces: Namespaces | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Land waiting records, check freshness, rebuild and test; return the stored trip fact.
 
@@ -80,10 +81,10 @@ def warehouse_run(
     # A resumed run may have a new catalog, and definitions are cheap, so they are always made.
     warehouse = define_views(spark, (*tables.locations, landed), folder, namespaces)
     if log.succeeded("build"):
-        warehouse.attach_marts(folder)
+        warehouse.attach_marts(folder, partition_by)
 
     log.perform("freshness", lambda: _check_freshness(warehouse, reports, as_of))
-    log.perform("build", lambda: _build(warehouse, folder))
+    log.perform("build", lambda: _build(warehouse, folder, partition_by))
     log.perform("test", lambda: _test(warehouse, reports))
     return warehouse["fct_trips"]
 
@@ -98,8 +99,8 @@ def _check_freshness(warehouse: Warehouse, reports: str, as_of: datetime) -> dic
     return _tally(store_table(freshness, join_path(reports, "source_freshness")), "status")
 
 
-def _build(warehouse: Warehouse, folder: str) -> dict:
-    warehouse.publish_marts(folder)
+def _build(warehouse: Warehouse, folder: str, partition_by: Sequence[str]) -> dict:
+    warehouse.publish_marts(folder, partition_by=partition_by)
     return {"trips": warehouse["fct_trips"].count()}
 
 

@@ -6,12 +6,16 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fareloom.incremental import merges
 from fareloom.incremental.loads import fct_trips_incremental, lifetime_metrics_incremental
 from fareloom.incremental.merges import SIGN, MergedTable
 from fareloom.incremental.restatement import fct_trips_backfill
+from fareloom.incremental.tables import TripFact
 from fareloom.operators.joins import KeyFilter
+from fareloom.plans.staging import stg_payments, stg_trips
+from fareloom.sources.schemas import MESSAGE_ID
 from tests.samples import in_memory, payment, trip
 from tests.support import Interrupted, interrupt_at, values
 
@@ -108,6 +112,21 @@ def test_corrections_take_lifetime_totals_back(spark, corrections, output, monke
     ]
 
 
+def test_the_later_message_wins_a_tie_whichever_load_brings_it(spark, output):
+    def landed(row, table, message_id):
+        raw = in_memory(spark, **{table.raw.name: [row]})[table.raw.name]
+        return table.clean(raw.withColumn(MESSAGE_ID, F.lit(message_id).cast("bigint")))
+
+    fact = TripFact(spark, output)
+    for load, message_id in enumerate([None, 9, 4]):
+        fact.apply(
+            load,
+            landed(trip(1, city_id=message_id), stg_trips, message_id),
+            landed(payment(1, 1, fee=str(message_id or 0)), stg_payments, message_id),
+        )
+    assert values(fact.read(), "city_id", "net_revenue", "last_changed_load") == [(9, 11, 1)]
+
+
 @pytest.mark.parametrize("range_is_small", [True, False])
 def test_a_backfill_follows_trips_across_the_bounds(spark, output, monkeypatch, range_is_small):
     monkeypatch.setattr(KeyFilter, "is_small", range_is_small)

@@ -151,6 +151,18 @@ def test_key_filter_broadcasts_only_what_it_has_measured_as_small(awkward_spark,
     assert values(narrowed, "key") == [("a",), (None,)]
 
 
+def test_consecutive_ids_are_packed_to_fit_and_still_filter_exactly(awkward_spark):
+    wanted = [-(2**63), -65, -1, 63, *range(1000, 1500), 2**63 - 1, None]
+    others = [1 - 2**63, -64, -2, 0, 62, 999, 1500, 2**63 - 2]
+    keys, rows = (
+        awkward_spark.createDataFrame([(key,) for key in ids], "key long")
+        for ids in (wanted * 2, wanted + others)
+    )
+    narrowed = KeyFilter(keys, broadcast_bytes=2_000)(rows)
+    assert "BroadcastHashJoin" in final_plan(narrowed)
+    assert values(narrowed, "key") == [(key,) for key in wanted]
+
+
 @pytest.fixture(scope="module")
 def edges():
     """A long chain with a loop and a hub on it, a ring on its own, and a sparse random part."""

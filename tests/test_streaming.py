@@ -1,6 +1,7 @@
 """Streams over many files, with a crash and restarts, end where their batch definitions do."""
 
 import os
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from fareloom.streaming.runner import OutOfOrderError, Pace, StreamJob
 from fareloom.streaming.sessions import stream_rider_sessions
 from fareloom.streaming.unpaid import stream_unpaid_trips
 from fareloom.streaming.windows import stream_city_demand
-from tests.samples import add_file, at, hostile_tables, payment, trip
+from tests.samples import add_file, at, hostile_tables, in_memory, payment, trip
 from tests.support import Interrupted, assert_same_rows, defined, values
 
 STREAMED = ("trips_raw", "payments_raw", "driver_status_events_raw")
@@ -78,6 +79,38 @@ def test_batches_and_restarts_do_not_change_the_result(interrupted_runs, name):
     assert_same_rows(result, defined(name, raw))
 
 
+def test_a_catalog_table_can_be_streamed(spark):
+    spark.sql("CREATE NAMESPACE arriving")
+    in_memory(spark, trips_raw=[trip(1)])["trips_raw"].write.saveAsTable("arriving.trips_raw")
+    assert values(JOBS["stream_stg_trips"](spark, "catalog:arriving"), "trip_id") == [(1,)]
+
+
+def test_a_continuous_job_takes_files_as_they_come_until_it_is_stopped(spark, tmp_path, output):
+    def wait_for(batch):
+        committed = Path(output, "current_trips", "checkpoints", "main", "commits", str(batch))
+        deadline = time.monotonic() + 120
+        while not committed.exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    def arrive(trip_id):
+        rows = in_memory(spark, trips_raw=[trip(trip_id)])["trips_raw"]
+        rows.coalesce(1).write.parquet(str(tmp_path / "raw" / "trips_raw"), mode="append")
+
+    arrive(1)
+    with ThreadPoolExecutor(1) as pool:
+        job, pace = JOBS["stream_stg_trips"], Pace(interval="1 second")
+        running = pool.submit(job, spark, tmp_path / "raw", output, pace)
+        try:
+            wait_for(0)
+            arrive(2)
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert values(running.result(), "trip_id") == [(1,), (2,)]
+
+
 def request(trip_id, time, stamp=None, **fields):
     return trip(trip_id, stamp or time, requested_at=time, **fields)
 

@@ -1,6 +1,7 @@
 """Publishing, the scheduled run and the upkeep of stored tables."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from fareloom.warehouse.compaction import compact_raw
 from fareloom.warehouse.export import export_trips_wide
 from fareloom.warehouse.run import STAGES, warehouse_run
 from tests.samples import add_file, in_memory, message, payment, trip, write_tables
-from tests.support import Interrupted, assert_same_rows, defined, interrupt_at, values
+from tests.support import Interrupted, assert_same_rows, defined, final_plan, interrupt_at, values
 
 EMITTED = "2025-04-11T00:30"
 
@@ -47,6 +48,17 @@ def test_views_follow_the_raw_layer_while_marts_wait_for_a_build(spark, tmp_path
     assert values(spark.sql("SELECT * FROM live_marts.fct_trips"), "net_revenue") == [(19,)]
 
 
+def test_a_partitioned_fact_is_pruned_by_date(spark, tmp_path, output):
+    trips = [trip(1), trip(2, requested_at="2024-06-02T00:00"), trip(3, requested_at=None)]
+    raw = write_tables(tmp_path / "raw", trips_raw=trips)
+    build_warehouse(spark, raw, output, namespaces("daily"), partition_by=["date_key"])
+
+    fact = spark.table("daily_marts.fct_trips")
+    assert values(fact, "trip_id", "date_key") == [(1, 20240601), (2, 20240602), (3, None)]
+    one_day = final_plan(fact.where("date_key = 20240602"))
+    assert re.search(r"PartitionFilters: \[[^\]]*20240602", one_day)
+
+
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, empty, output):
     spark.sql("CREATE NAMESPACE taken_marts")
     spark.range(3).write.saveAsTable("taken_marts.dim_city")
