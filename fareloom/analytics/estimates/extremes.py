@@ -63,7 +63,7 @@ def approx_heavy_hitters(spark: SparkSession, source: Source) -> DataFrame:
     """The riders, trips and drivers that fill an unusual share of a day's raw rows.
 
     With m the greater of 5 rows and 0.1% of the day's, every id with 2m rows is reported and none
-    with fewer than m. Counts come from frequent-items sketches, so ids are never shuffled.
+    with fewer than m. Counts come from frequent-items sketches, and only those are shuffled.
     """
     tables = relations(spark, source)
     ids = union_all(

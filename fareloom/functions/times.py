@@ -17,6 +17,8 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
 
 def micros(length: timedelta) -> int:
     """A length of time in microseconds."""
@@ -68,7 +70,7 @@ def month_number(day: ColumnOrName) -> Column:
 
 def month_start(number: ColumnOrName) -> Column:
     """The first day of the month with that :func:`month_number`."""
-    return F.add_months(F.lit(date(1970, 1, 1)), as_column(number))
+    return F.add_months(F.lit(EPOCH.date()), as_column(number))
 
 
 def date_key(day: ColumnOrName) -> Column:

@@ -1,30 +1,72 @@
-"""Work through the raw layer in numbered loads, cut at given extraction times."""
+"""Work through the raw layer in numbered loads.
+
+The history is cut into loads at given extraction times. Every later run that finds new raw rows
+adds one load for them, so running a job again on the same output brings it up to date.
+"""
 
 from collections.abc import Iterator, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom import periods
+from fareloom.functions.times import EPOCH, as_utc, micros
 from fareloom.incremental.merges import SIGN, MergedTable
 from fareloom.incremental.tables import TripFact, fact_deltas
 from fareloom.operators.rows import union_all
 from fareloom.plans.relations import Relations, Source, relations
 from fareloom.plans.staging import ARRIVAL, stg_payments, stg_trips
 from fareloom.plans.terms import is_completed, per_account
-from fareloom.storage import join_path
+from fareloom.sources.schemas import STAMP
+from fareloom.storage import join_path, numbered_folder, read_json, write_json
 
 _ACCOUNT = ("account_type", "account_id")
 
 
+def _extent(tables: Relations) -> dict:
+    """How many raw rows there are, and the extraction time that both tables have reached."""
+    sizes = union_all(
+        tables[name].selectExpr("count(1) AS rows", f"max(unix_micros({STAMP})) AS newest")
+        for name in ("trips_raw", "payments_raw")
+    ).collect()
+    newest = [size.newest for size in sizes]
+    return {
+        "rows": sum(size.rows for size in sizes),
+        "reached": None if None in newest else min(newest),
+    }
+
+
 def _loads(
-    tables: Relations, boundaries: Sequence[datetime]
+    tables: Relations, folder: str, boundaries: Sequence[datetime]
 ) -> Iterator[tuple[int, DataFrame, DataFrame]]:
-    """Each load's number, counted from 1, with its versions of trips and payments."""
-    for number, (since, before) in enumerate(zip([None, *boundaries], [*boundaries, None]), 1):
-        load = tables.extracted(since, before)
-        yield number, stg_trips.clean(load["trips_raw"]), stg_payments.clean(load["payments_raw"])
+    """Each load's number, counted from 1, with its versions of trips and payments.
+
+    A load's range of extraction times is recorded before it is applied. A catch-up load starts at
+    the last extraction seen, which may have been incomplete; merging a row again changes nothing.
+    """
+    spark, extent, previous = tables.spark, _extent(tables), None
+    cuts = [None, *(micros(as_utc(boundary) - EPOCH) for boundary in boundaries), None]
+    for number in count(1):
+        record = f"{numbered_folder(join_path(folder, 'loads'), 'load', number)}.json"
+        load = read_json(spark, record)
+        if load is None:
+            if previous is None or previous["before"] is not None:
+                load = {"since": cuts[number - 1], "before": cuts[number], **extent}
+            elif any(previous[name] != value for name, value in extent.items()):
+                load = {"since": previous["reached"], "before": None, **extent}
+            else:
+                return
+            write_json(spark, record, load)
+
+        rows = tables.extracted(_moment(load["since"]), _moment(load["before"]))
+        yield number, stg_trips.clean(rows["trips_raw"]), stg_payments.clean(rows["payments_raw"])
+        previous = load
+
+
+def _moment(epoch_micros: int | None) -> datetime | None:
+    return None if epoch_micros is None else EPOCH + timedelta(microseconds=epoch_micros)
 
 
 def fct_trips_incremental(
@@ -35,12 +77,12 @@ def fct_trips_incremental(
 ) -> DataFrame:
     """Merge each load into the stored trip fact; return it with each row's ``last_changed_load``.
 
-    Loads that ``output`` already has are skipped. To take in what has been extracted since, run
-    again with one more boundary, no later than the first extraction that the last run missed.
+    Loads that ``output`` already has are skipped, and one that was interrupted is finished.
     """
     tables = relations(spark, source)
-    fact = TripFact(spark, join_path(tables.output_folder(output), "incremental_fact"))
-    for load in _loads(tables, boundaries):
+    folder = join_path(tables.output_folder(output), "incremental_fact")
+    fact = TripFact(spark, folder)
+    for load in _loads(tables, folder, boundaries):
         fact.apply(*load)
     return fact.read().drop(*ARRIVAL)
 
@@ -61,7 +103,7 @@ def lifetime_metrics_incremental(
     fact = TripFact(spark, folder, ["rider_id", "driver_id", "trip_status", "net_revenue"])
     totals = MergedTable(spark, join_path(folder, "totals"), _ACCOUNT)
 
-    for number, trips, payments in _loads(tables, boundaries):
+    for number, trips, payments in _loads(tables, folder, boundaries):
         fact.apply(number, trips, payments)
         completed = per_account(fact.changes(number).where(is_completed()))
         totals.accumulate(number, fact_deltas(completed, _ACCOUNT).drop("trips"))

@@ -1,9 +1,9 @@
 """Measure predictions against what happened, and store both."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.money import ratio
+from fareloom.functions.money import or_zero, ratio
 from fareloom.storage import join_path, store_table
 
 # Probabilities are compared in this many steps, which keeps the ranking a small table.
@@ -19,15 +19,25 @@ def store_classification(scored: DataFrame, outcome: str, folder: str) -> DataFr
         F.sum("probability").alias("expected"),
         F.expr(f"sum(pow(probability - int({outcome}), 2)) AS squared_error"),
     )
-    outranked = F.sum("negatives").over(Window.orderBy("step")) - F.col("negatives") / 2
+    # Each positive outranks the negatives of all lower steps, and half of those of its own.
+    outranked_pairs = """
+        aggregate(
+            array_sort(collect_list(struct(step, positives, negatives))),
+            named_struct('pairs', 0D, 'below', 0L),
+            (so_far, next) -> named_struct(
+                'pairs', so_far.pairs + next.positives * (so_far.below + next.negatives / 2),
+                'below', so_far.below + next.negatives
+            )
+        ).pairs
+    """
     positives, negatives = F.sum("positives"), F.sum("negatives")
     rows = positives + negatives
-    measures = steps.withColumn("outranked", outranked).select(
-        F.coalesce(rows, F.lit(0)).alias("scored_rows"),
+    measures = steps.select(
+        or_zero(rows).alias("scored_rows"),
         ratio(positives, rows).alias("observed_share"),
         ratio(F.sum("expected"), rows).alias("mean_probability"),
         ratio(F.sum("squared_error"), rows).alias("brier_score"),
-        ratio(ratio(F.expr("sum(positives * outranked)"), positives), negatives).alias("roc_auc"),
+        ratio(ratio(F.expr(outranked_pairs), positives), negatives).alias("roc_auc"),
     )
     store_table(measures, join_path(folder, "quality"))
     return stored

@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.concurrency import for_each
 from fareloom.operators.joins import look_up
 from fareloom.storage import join_path, read_json, store_table, write_json
 
@@ -25,7 +26,7 @@ _RIDGE = 0.003
 
 # Floating-point sums depend on the order in which tasks finish. Labels are therefore added up as
 # decimals, and weights are rounded far above that noise.
-_EXACT = "decimal(28,6)"
+_EXACT = "decimal(18,6)"
 _WEIGHT_DECIMALS = 4
 
 
@@ -47,9 +48,12 @@ class LinearModel:
         mean, varies = labelled.selectExpr(
             "nvl(double(avg(_label)), 0D)", "min(_label) < max(_label)"
         ).first()
-        if self.categories:
-            totals = store_table(self._category_totals(labelled), join_path(path, "categories"))
-            labelled = self._with_effects(labelled, totals, mean, own_label=F.col("_label"))
+        totals = for_each(
+            examples.sparkSession,
+            self.categories,
+            lambda name: store_table(_label_totals(labelled, name), join_path(path, name)),
+        )
+        labelled = _with_effects(labelled, totals, mean, own_label=F.col("_label"))
 
         intercept, weights = self._fit(labelled) if varies else (self._link(mean), {})
         saved = {"mean": mean, "intercept": intercept, "weights": weights}
@@ -61,10 +65,8 @@ class LinearModel:
         saved = read_json(spark, join_path(path, "weights.json"))
         if saved is None:
             raise FileNotFoundError(f"No model is saved at {path}.")
-        encoded = rows
-        if self.categories:
-            totals = spark.read.parquet(join_path(path, "categories"))
-            encoded = self._with_effects(rows, totals, saved["mean"])
+        totals = {name: spark.read.parquet(join_path(path, name)) for name in self.categories}
+        encoded = _with_effects(rows, totals, saved["mean"])
 
         inputs = self._inputs()
         terms = (f"{weight!r}D * {inputs[name]}" for name, weight in saved["weights"].items())
@@ -101,27 +103,23 @@ class LinearModel:
         intercept, *weights = (round(float(value), _WEIGHT_DECIMALS) for value in exact)
         return intercept, dict(zip(inputs, weights))
 
-    def _category_totals(self, labelled: DataFrame) -> DataFrame:
-        pairs = ", ".join(f"'{name}', string({name})" for name in self.categories)
-        stacked = f"stack({len(self.categories)}, {pairs}) AS (category, value)"
-        return (
-            labelled.selectExpr(stacked, "_label")
-            .where("value IS NOT NULL")
-            .groupBy("category", "value")
-            .agg(F.sum("_label").alias("label_sum"), F.count("*").alias("label_count"))
-        )
 
-    def _with_effects(
-        self, rows: DataFrame, totals: DataFrame, mean: float, own_label: Column | None = None
-    ) -> DataFrame:
-        """Add each category's effect. A training row's ``own_label`` is left out of its effects."""
-        label_sum, label_count = F.col("label_sum"), F.col("label_count")
-        if own_label is not None:
-            label_sum, label_count = label_sum - own_label, label_count - 1
-        effect = (label_sum.cast("double") - label_count * mean) / (label_count + _PRIOR_ROWS)
-        for name in self.categories:
-            table = totals.where(F.col("category") == name).drop("category")
-            keyed = rows.withColumn("value", F.col(name).cast("string"))
-            matched = look_up(keyed, table, ["value"])
-            rows = matched.select(*rows.columns, effect.alias(f"{name}_effect"))
-        return rows
+def _label_totals(labelled: DataFrame, category: str) -> DataFrame:
+    return (
+        labelled.where(F.isnotnull(category))
+        .groupBy(category)
+        .agg(F.sum("_label").cast("double").alias("label_sum"), F.count("*").alias("label_count"))
+    )
+
+
+def _with_effects(
+    rows: DataFrame, totals: Mapping[str, DataFrame], mean: float, own_label: Column | None = None
+) -> DataFrame:
+    """Add each category's effect. A training row's ``own_label`` is left out of its effects."""
+    label_sum, label_count = F.col("label_sum"), F.col("label_count")
+    if own_label is not None:
+        label_sum, label_count = label_sum - own_label, label_count - 1
+    effect = (label_sum - label_count * mean) / (label_count + _PRIOR_ROWS)
+    for name, table in totals.items():
+        rows = look_up(rows, table, [name]).select(*rows.columns, effect.alias(f"{name}_effect"))
+    return rows

@@ -44,12 +44,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's choice among itself and its neighbours, followed on to that node's own choice."""
     lower = F.expr(f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)")
-    return (
-        both_directions(edges.withColumn("leader", lower))
+    choices = (
+        both_directions(edges.withColumn("choice", lower))
         .groupBy("node")
-        .agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
+        .agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS choice"))
     )
+    return look_up(choices, choices.toDF("choice", "leader"), ["choice"]).drop("choice")
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

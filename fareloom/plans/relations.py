@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.times import instant
 from fareloom.plans import intermediate, marts
 from fareloom.plans.staging import STAGING
-from fareloom.sources.raw import catalog_namespace, read_source
+from fareloom.sources.raw import folders_of, read_source
 from fareloom.sources.schemas import RAW_TABLES, SOURCE_TABLES, STAMP
 from fareloom.storage import output_folder
 
@@ -72,7 +72,7 @@ class Relations:
 
     def output_folder(self, output: str | None) -> str:
         """A folder for a job's results that is certain not to hold these raw tables."""
-        folders = [location for location in self.locations if not catalog_namespace(location)]
+        folders = [folder for place in self.locations for folder in folders_of(self.spark, place)]
         return output_folder(self.spark, output, folders)
 
 

@@ -1,6 +1,8 @@
 """Read source tables under their declared schemas, from a folder or a catalog namespace."""
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,7 @@ from fareloom.sources.schemas import MESSAGE_ID, SourceTable
 from fareloom.storage import exists, join_path
 
 CATALOG_PREFIX = "catalog:"
+_LOCATION = re.compile(r"^Location: (.+)$", re.MULTILINE)
 
 
 class SourceError(ValueError):
@@ -20,6 +23,15 @@ def catalog_namespace(location: str) -> str | None:
     return location.removeprefix(CATALOG_PREFIX) if location.startswith(CATALOG_PREFIX) else None
 
 
+def folders_of(spark: SparkSession, location: str) -> list[str]:
+    """The folders that hold a location's data: itself, or those of a namespace's tables."""
+    namespace = catalog_namespace(location)
+    if not namespace:
+        return [location]
+    described = spark.sql(f"SHOW TABLE EXTENDED IN {namespace} LIKE '*'").collect()
+    return [unquote(uri) for table in described for uri in _LOCATION.findall(table.information)]
+
+
 def table_path(spark: SparkSession, folder: str, table: SourceTable) -> str:
     """The file or folder that holds a table: ``<name>.parquet`` or ``<name>``."""
     paths = (join_path(folder, name) for name in (f"{table.name}.parquet", table.name))

@@ -15,10 +15,13 @@ from fareloom.sources.raw import read_source_stream
 from fareloom.sources.schemas import SourceTable
 from fareloom.storage import (
     committed_numbers,
+    exists,
     is_committed,
     join_path,
     numbered_folder,
+    read_json,
     store_table,
+    write_json,
 )
 
 # A row is on time if it is extracted no later than this after the moment it describes.
@@ -42,6 +45,9 @@ _DEFAULT_SETTINGS = {
 }
 _MIN_STATE_PARTITIONS = 8
 
+_WATCH_SECONDS = 30
+_DROPPED_ROWS = "dropped_rows.json"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -108,6 +114,7 @@ class StreamJob:
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
         """Pass each batch and its number to ``handle``. After a stop a batch may come again."""
+        self._refuse_if_incomplete()
         writers = {**self._writers, "main": rows.writeStream.outputMode(mode).foreachBatch(handle)}
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -121,7 +128,7 @@ class StreamJob:
                 for name, writer in writers.items():
                     located = writer.option("checkpointLocation", self._checkpoint(name))
                     queries.append(located.trigger(**trigger).start())
-            _watch(queries)
+            self._watch(queries)
         finally:
             for query in queries:
                 query.stop()
@@ -168,22 +175,37 @@ class StreamJob:
         state = self.spark.read.format("statestore").load(self._checkpoint("main"))
         still_open = store_table(finish(from_state(state)), self.path(f"open_{name}"))
         batches = committed_numbers(self.spark, self.path(name), "batch")
+        if batches and self._was_cut_short(batches[-1]):
+            # Its groups are written but are also still in the state, so they would count twice.
+            batches.pop()
         folders = (numbered_folder(self.path(name), "batch", batch) for batch in batches)
         return self.spark.read.schema(still_open.schema).parquet(*folders).unionByName(still_open)
 
     def _checkpoint(self, name: str) -> str:
         return join_path(self.folder, "checkpoints", name)
 
-
-def _watch(queries: list[StreamingQuery]) -> None:
-    """Wait for the queries to end, and fail rather than let a watermark drop rows unnoticed."""
-    running = list(queries)
-    while running:
-        running = [query for query in running if not query.awaitTermination(5)]
-        for query in queries:
-            states = (state for step in query.recentProgress for state in step.stateOperators)
+    def _was_cut_short(self, batch: int) -> bool:
+        begun, ended = (
+            exists(self.spark, join_path(self._checkpoint("main"), log, str(batch)))
+            for log in ("offsets", "commits")
+        )
+        return begun and not ended
+
+    def _watch(self, queries: list[StreamingQuery]) -> None:
+        """Wait for the queries to end, and fail rather than let a watermark drop rows unnoticed."""
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(_WATCH_SECONDS)]
+            steps = (step for query in queries for step in query.recentProgress)
+            states = (state for step in steps for state in step.stateOperators)
             if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-                raise OutOfOrderError(
-                    f"{dropped} rows arrived after their time had been closed. Start again with a "
-                    "new output folder and without files_per_batch to take the history as a whole."
-                )
+                write_json(self.spark, self.path(_DROPPED_ROWS), dropped)
+                self._refuse_if_incomplete()
+
+    def _refuse_if_incomplete(self) -> None:
+        if dropped := read_json(self.spark, self.path(_DROPPED_ROWS)):
+            raise OutOfOrderError(
+                f"{dropped} rows arrived after their time had been closed. Start again with a new "
+                f"output folder and without files_per_batch, or remove {self.path(_DROPPED_ROWS)} "
+                "to go on without them."
+            )

@@ -12,7 +12,13 @@ from fareloom.plans.intermediate import INTERMEDIATE_SQL
 from fareloom.plans.jobs import store_mart
 from fareloom.plans.relations import LAYER_OF, LAYERS, Relations
 from fareloom.plans.staging import STAGING
-from fareloom.sources.raw import catalog_namespace, read_as_stored, table_path, typed_columns_sql
+from fareloom.sources.raw import (
+    CATALOG_PREFIX,
+    catalog_namespace,
+    read_as_stored,
+    table_path,
+    typed_columns_sql,
+)
 from fareloom.sources.schemas import MESSAGE_ID, RAW_TABLES, SourceTable, message_id_sql
 from fareloom.storage import absolute, join_path
 
@@ -43,6 +49,11 @@ class Warehouse(Relations):
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.table(self.name_of(name))
 
+    def output_folder(self, output: str | None) -> str:
+        """A folder for a job's results that holds neither the raw layer nor the marts."""
+        stored = (CATALOG_PREFIX + self._quoted(layer) for layer in ("raw", "marts"))
+        return Relations(self.spark, *stored).output_folder(output)
+
     def name_of(self, relation: str) -> str:
         """The name under which SQL finds a relation."""
         return f"{self._quoted(LAYER_OF[relation])}.{relation}"
@@ -84,13 +95,12 @@ class Warehouse(Relations):
         partitioned by ``partition_by``. Lifetime totals are summed from the stored fact, so trips
         and payments are deduplicated and joined only once.
         """
-        tables = tables or Relations(self.spark, **{name: self[name] for name in _MART_INPUTS})
-        layouts = {name: partition_by if name == "fct_trips" else () for name in LAYERS["marts"]}
+        tables = tables or self._over_views()
 
         def publish(origin: Relations, name: str) -> None:
-            path = join_path(folder, "marts", name)
-            stored = store_mart(origin[name], path, layouts[name])
-            self._register(self.name_of(name), path, stored.schema, layouts[name])
+            path, layout = _mart_storage(folder, name, partition_by)
+            stored = store_mart(origin[name], path, layout)
+            self._register(self.name_of(name), path, stored.schema, layout)
 
         for_each(self.spark, ["fct_trips", "dim_city", "dim_date"], partial(publish, tables))
         accounts = {name: tables[name] for name in ("stg_drivers", "stg_riders")}
@@ -99,12 +109,14 @@ class Warehouse(Relations):
 
     def attach_marts(self, folder: str, partition_by: Sequence[str] = ()) -> None:
         """Publish the marts that an earlier :meth:`publish_marts` stored under ``folder``."""
-        plans = Relations(self.spark, **{name: self[name] for name in _MART_INPUTS})
+        plans = self._over_views()
         for name in LAYERS["marts"]:
-            layout = partition_by if name == "fct_trips" else ()
-            path = join_path(folder, "marts", name)
+            path, layout = _mart_storage(folder, name, partition_by)
             self._register(self.name_of(name), path, plans[name].schema, layout)
 
+    def _over_views(self) -> Relations:
+        return Relations(self.spark, **{name: self[name] for name in _MART_INPUTS})
+
     def _quoted(self, layer: str) -> str:
         parts = self.namespaces[layer].replace("`", "``").split(".")
         return ".".join(f"`{part}`" for part in parts)
@@ -141,3 +153,8 @@ class Warehouse(Relations):
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {home}")
         if partition_by:
             catalog.recoverPartitions(name)
+
+
+def _mart_storage(folder: str, name: str, partition_by: Sequence[str]) -> tuple[str, Sequence[str]]:
+    """A mart's path and partition columns. Only the fact is ever partitioned."""
+    return join_path(folder, "marts", name), partition_by if name == "fct_trips" else ()

@@ -112,6 +112,19 @@ def test_corrections_take_lifetime_totals_back(spark, corrections, output, monke
     ]
 
 
+def test_a_later_run_catches_up_with_the_raw_layer(spark, output):
+    def run(**rows):
+        fact = fct_trips_incremental(spark, in_memory(spark, **rows), output, boundaries=[])
+        return values(fact, "trip_id", "net_revenue", "last_changed_load")
+
+    trips, payments = [trip(1), trip(2, THIRD_LOAD)], [payment(10, 1)]
+    assert run(trips_raw=trips, payments_raw=payments) == [(1, 19, 1), (2, 0, 1)]
+
+    # The payments table was behind, so its new row is older than the newest trip.
+    payments.append(payment(20, 2, SECOND_LOAD))
+    assert run(trips_raw=trips, payments_raw=payments) == [(1, 19, 1), (2, 19, 2)]
+
+
 def test_the_later_message_wins_a_tie_whichever_load_brings_it(spark, output):
     def landed(row, table, message_id):
         raw = in_memory(spark, **{table.raw.name: [row]})[table.raw.name]

@@ -152,5 +152,6 @@ def test_late_rows_are_set_aside_and_disorder_is_never_silent(spark, tmp_path, o
     assert values(spark.read.parquet(f"{output}/city_demand/set_aside"), "trip_id") == [(2,), (3,)]
 
     add_file(raw, "trips_raw", [request(4, "2024-06-01T10:00")])
-    with pytest.raises(OutOfOrderError):
-        stream_city_demand(spark, raw, output)
+    for _ in range(2):
+        with pytest.raises(OutOfOrderError):
+            stream_city_demand(spark, raw, output)

@@ -48,6 +48,13 @@ def test_views_follow_the_raw_layer_while_marts_wait_for_a_build(spark, tmp_path
     assert values(spark.sql("SELECT * FROM live_marts.fct_trips"), "net_revenue") == [(19,)]
 
 
+def test_a_job_cannot_write_over_the_published_tables_that_it_reads(spark, tmp_path, output):
+    raw = write_tables(tmp_path / "data lake" / "compact")
+    warehouse = define_views(spark, [raw], output, namespaces("guarded"))
+    with pytest.raises(ValueError, match="holds the input"):
+        compact_raw(spark, warehouse, str(tmp_path / "data lake"))
+
+
 def test_a_partitioned_fact_is_pruned_by_date(spark, tmp_path, output):
     trips = [trip(1), trip(2, requested_at="2024-06-02T00:00"), trip(3, requested_at=None)]
     raw = write_tables(tmp_path / "raw", trips_raw=trips)
