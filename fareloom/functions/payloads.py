@@ -1,7 +1,7 @@
 """Strict reading of JSON objects with ``from_json``.
 
-Left to itself, ``from_json`` ignores whatever follows the first value and passes bare decimal
-numbers through a double. Neither is acceptable for records that carry money.
+Left to itself, ``from_json`` ignores whatever follows the first value, reads on past a broken field
+and passes bare decimals through a double. None of that will do for records that carry money.
 """
 
 from collections.abc import Iterable
@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from fareloom.functions import ColumnOrName
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_FIELD = "_end_of_payload"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 # Steps over whole strings and other text up to the next field value that is a bare number with a
 # fraction or an exponent. Every quantifier is possessive, so long payloads take linear time.
@@ -29,12 +33,17 @@ def _single_object(payload: ColumnOrName, object_type: str) -> Column:
     the payload's own hash, so a payload cannot bring one along.
     """
     marker = F.xxhash64(payload).cast("string")
-    framed = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_FIELD}":"'), marker, F.lit('"}]'))
-    elements = F.from_json(framed, f"array<{object_type}>", _STANDARD_JSON)
-    return F.transform(
-        F.array(elements),
-        lambda parsed: F.when(F.get(parsed, 1)[_END_FIELD] == marker, F.get(parsed, 0)),
-    )[0]
+    framed = F.concat(
+        F.lit('{"items":['), payload, F.lit(f',{{"{_END_FIELD}":"'), marker, F.lit('"}]}')
+    )
+    parsed = F.from_json(framed, f"items array<{object_type}>, damaged string", _STRICT)
+
+    def sole_item(frame: Column) -> Column:
+        intact = frame["damaged"].isNull() & (F.get(frame["items"], 1)[_END_FIELD] == marker)
+        return F.when(intact, F.get(frame["items"], 0))
+
+    # Going through a one-element array makes sure that the text is parsed only once.
+    return F.transform(F.array(parsed), sole_item)[0]
 
 
 def quote_fractional_numbers(payload: ColumnOrName) -> Column:

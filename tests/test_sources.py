@@ -1,5 +1,7 @@
 """Reading the raw layer and getting records into it. The broken payloads are made up."""
 
+import json
+import random
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -132,6 +134,35 @@ def test_unreadable_messages_are_rejected(spark, table, payloads, outcome):
     assert found == [(payload, outcome, None) for payload in payloads]
 
 
+def test_randomly_damaged_payloads_are_read_as_a_strict_parser_reads_them(spark):
+    def reject(constant):
+        raise ValueError(constant)
+
+    def parsed(payload):
+        try:
+            record = json.loads(payload, parse_float=str, parse_constant=reject)
+        except ValueError:
+            return None
+        return record if isinstance(record, dict) else None
+
+    intact = r'{"a": [1, {"b": -2.5e3}], "vehicle_id": 10.50, "c": null, "status": "x\": 1.0 \\"}'
+    dice, payloads = random.Random(4), []
+    for _ in range(5000):
+        text = intact
+        for _ in range(dice.randint(1, 2)):
+            place = dice.randint(0, len(text))
+            inserted = dice.choice(["", "\t", *'{}[]",:\\ .e-01/'])
+            text = text[:place] + inserted + text[place + dice.randint(0, 2) :]
+        payloads.append(text)
+
+    for row in decode(spark, payloads):
+        record = parsed(row["payload"])
+        assert (row["outcome"] == "malformed") == (record is None), row["payload"]
+        for name, value in (record or {}).items():
+            if name in ("vehicle_id", "status") and isinstance(value, str):
+                assert row[name] == value, row["payload"]
+
+
 def test_each_message_lands_once_across_stops_and_reruns(spark, output, monkeypatch):
     first = [message(1, "cities_raw", {"city_id": 1}), message(2, "cities_raw", "{")]
     second = first * 2 + [message(3, "cities_raw", {"city_name": " B "}, "2025-04-03T00:00")]
