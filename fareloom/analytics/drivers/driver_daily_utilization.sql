@@ -1,8 +1,9 @@
 WITH online AS (
     SELECT driver_id, day, greatest(since, day * 86400000000) AS since,
            least(until, (day + 1) * 86400000000) AS until
-    FROM online_periods,
-         unnest(range(floor(since / 864e8)::BIGINT, ceil(until / 864e8)::BIGINT)) days(day)
+    FROM online_periods p,
+         unnest(generate_series(since // 86400000000 - 1, until // 86400000000)) days(day)
+    WHERE p.since < (day + 1) * 86400000000 AND day * 86400000000 < p.until
 ), busy AS (
     -- The part of each ride that no earlier ride of the driver covers.
     SELECT driver_id, until,

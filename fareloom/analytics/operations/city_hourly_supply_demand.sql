@@ -3,7 +3,8 @@ WITH supply AS (
            sum(least(until, (hour + 1) * 3600000000) - greatest(since, hour * 3600000000)) / 1e6
                AS seconds
     FROM online_periods JOIN stg_drivers USING (driver_id),
-         unnest(range(floor(since / 36e8)::BIGINT, ceil(until / 36e8)::BIGINT)) hours(hour)
+         unnest(generate_series(since // 3600000000 - 1, until // 3600000000)) hours(hour)
+    WHERE since < (hour + 1) * 3600000000 AND hour * 3600000000 < until
     GROUP BY ALL
 ), demand AS (
     SELECT city_id,

@@ -1,7 +1,8 @@
 WITH pieces AS (
     SELECT city_id, day, trip_id, greatest(since, day * 86400000000) AS since, until
-    FROM ride_periods,
-         unnest(range(floor(since / 864e8)::BIGINT, ceil(until / 864e8)::BIGINT)) days(day)
+    FROM ride_periods p,
+         unnest(generate_series(since // 86400000000 - 1, until // 86400000000)) days(day)
+    WHERE p.since < (day + 1) * 86400000000 AND day * 86400000000 < p.until
 ), crowds AS (
     SELECT a.city_id, a.day, a.trip_id, a.since, count(*) AS under_way
     FROM pieces a JOIN pieces b

@@ -10,7 +10,7 @@ from fareloom.functions.money import or_zero, subtract
 from fareloom.functions.times import instant
 from fareloom.incremental.merges import MergedTable
 from fareloom.operators.joins import KeyFilter
-from fareloom.operators.rows import changed_columns
+from fareloom.operators.rows import changed_columns, union_all
 from fareloom.plans.marts import FACT_COLUMNS
 from fareloom.plans.relations import Relations, Source, relations
 from fareloom.storage import join_path, materialize
@@ -25,7 +25,7 @@ def fct_trips_changes(
 
     ``net_revenue_change`` adds up to the difference between the two facts' totals.
     """
-    tables = relations(spark, source)
+    tables = _touched_since(relations(spark, source), close)
     new = tables["fct_trips"].alias("new")
     old = tables.extracted(before=close)["fct_trips"].alias("old")
     is_update, differing = F.isnotnull("old.trip_id"), changed_columns("old", "new", FACT_COLUMNS)
@@ -83,6 +83,16 @@ def _current_rows(tables: Relations, stored: DataFrame, in_range: Column) -> Dat
     )
 
 
+def _touched_since(tables: Relations, close: datetime) -> Relations:
+    """At least the raw rows of every trip that has had news since ``close``."""
+    news = tables.extracted(since=close)
+    payments = KeyFilter(news["payments_raw"].select("payment_id"))
+    if not payments.is_small:
+        return tables
+    touched = (news["trips_raw"], payments(tables["payments_raw"]))
+    return _narrowed(tables, KeyFilter(union_all(rows.select("trip_id") for rows in touched)))
+
+
 def _narrowed(tables: Relations, trips: KeyFilter) -> Relations:
     """Only the raw rows that can bear on some trips, if they can be picked out without a shuffle.
 

@@ -9,7 +9,8 @@ WITH versions AS (
     FROM driver_status_events_raw
 ), lags AS (
     SELECT table_name, (min(stamp) AT TIME ZONE 'UTC')::DATE AS arrival_date,
-           floor((epoch_us(min(stamp)) - epoch_us(changed_at)) / 1e6)::BIGINT AS lag
+           epoch_us(min(stamp)) - epoch_us(changed_at) AS micros,
+           micros // 1000000 - (micros % 1000000 < 0)::INTEGER AS lag
     FROM versions
     WHERE id IS NOT NULL AND changed_at IS NOT NULL
     GROUP BY table_name, id, changed_at
