@@ -33,7 +33,7 @@ def results(request, spark, awkward_spark, realistic, hostile, empty):
         for item in request.session.items
         if item.function is test_job_matches_its_definition
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

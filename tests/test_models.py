@@ -40,7 +40,7 @@ def run_all(spark, sources, output=None):
         result = MODELS[name](spark, sources[name], output).toArrow().to_pandas()
         return result.sort_values(PREDICTIONS[name][:-1], ignore_index=True)
 
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(8) as pool:
         return dict(zip(sources, pool.map(run, sources)))
 
 

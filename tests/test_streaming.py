@@ -68,7 +68,7 @@ def interrupted_runs(spark, tmp_path_factory):
         deliver(raw, tables, 2)
         return raw, JOBS[name](spark, raw, output).toArrow()
 
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(8) as pool:
         patch.setattr(StreamJob, "run", run_and_crash_once)
         return {name: pool.submit(scenario, name) for name in IN_ANY_ORDER + IN_EXTRACTION_ORDER}
 
