@@ -110,6 +110,12 @@ class StreamJob:
         """Have :meth:`run` append a side output to the table ``name``, exactly once."""
         self._writers[name] = rows.writeStream.format("parquet").option("path", self.path(name))
 
+    def append_once(self, name: str, batch: int, rows: DataFrame) -> None:
+        """Add a batch's rows to the table ``name``, unless an earlier try already has."""
+        folder = numbered_folder(self.path(name), "batch", batch)
+        if not is_committed(self.spark, folder):
+            store_table(rows, folder)
+
     def run(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
@@ -166,9 +172,8 @@ class StreamJob:
         """
 
         def write(closed: DataFrame, batch: int) -> None:
-            folder = numbered_folder(self.path(name), "batch", batch)
-            if not is_committed(self.spark, folder) and not closed.isEmpty():
-                store_table(finish(closed), folder)
+            if not closed.isEmpty():
+                self.append_once(name, batch, finish(closed))
 
         self.run_stateful(groups, write, "append")
 

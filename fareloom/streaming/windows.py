@@ -5,13 +5,13 @@ withdrawn. The state holds one small row per window and counted id until the wat
 so a busy city or provider is spread over all state partitions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.times import shifted
-from fareloom.incremental.merges import MergedTable
+from fareloom.incremental.merges import SIGN, MergedTable
 from fareloom.plans.relations import Source
 from fareloom.plans.staging import stg_payments
 from fareloom.plans.terms import has, is_failure, is_outage, is_success
@@ -36,12 +36,13 @@ def _count_in_windows(
     length: str,
     counted: Sequence[str],
     maxima: Sequence[str] = (),
+    on_changes: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
     """Keep each ``counted`` column's distinct ids, and some maxima, in windows every quarter hour.
 
     Grouping by the id removes repeats as ``dropDuplicates`` would, but ahead of the shuffle too.
     An id is new to its window if all its rows so far came with the same batch, and the new ids
-    are added to the stored counts.
+    are added to the stored counts. ``on_changes`` then gets the batch's signed changes to them.
     """
     ids = (
         rows.unpivot([key, event_time, *maxima], list(counted), "counter", "id")
@@ -62,11 +63,16 @@ def _count_in_windows(
     totals = MergedTable(job.spark, job.path("windows"), [key, "window_start"])
 
     def add(touched: DataFrame, batch: int) -> None:
+        # Spark runs batches without data to move the watermark. The first must create the table.
+        if batch > 0 and touched.isEmpty():
+            return
         deltas = touched.groupBy(key, "window_start").agg(
             *(F.expr(f"count_if(is_new AND counter = '{name}') AS {name}") for name in counted),
             *(F.max(name).alias(name) for name in maxima),
         )
         totals.accumulate(batch, deltas, maxima)
+        if on_changes:
+            on_changes(totals.changes(batch), batch)
 
     job.run_stateful(members, add, "update")
     return totals.read()
@@ -114,6 +120,7 @@ def stream_provider_alerts(
     """Watch each provider's failures in one-hour windows that start every quarter hour.
 
     A window raises an alert once ``min_failures`` payments, and at least half of all, have failed.
+    Each alert that a batch raises, or that later successes clear, is appended to ``alert_log``.
     """
     job = StreamJob(spark, source, output, "provider_alerts", pace)
     attempts = (
@@ -126,6 +133,17 @@ def stream_provider_alerts(
             F.when(is_failure(), F.col("payment_id")).alias("failures"),
         )
     )
+
+    def log_alerts(changes: DataFrame, batch: int) -> None:
+        switched = (
+            changes.where(is_outage(min_failures))
+            .groupBy("payment_provider", "window_start")
+            .agg(F.sum(SIGN).alias("change"))
+            .where("change != 0")
+            .selectExpr("* EXCEPT (change)", "change > 0 AS alert", f"{batch} AS batch")
+        )
+        job.append_once("alert_log", batch, switched)
+
     windows = _count_in_windows(
         job,
         attempts,
@@ -133,5 +151,6 @@ def stream_provider_alerts(
         event_time="created_at",
         length="1 hour",
         counted=["attempts", "failures"],
+        on_changes=log_alerts,
     )
     return windows.withColumn("alert", is_outage(min_failures))

@@ -13,7 +13,7 @@ from fareloom.sources.schemas import STAMP
 from fareloom.streaming.runner import OutOfOrderError, Pace, StreamJob
 from fareloom.streaming.sessions import stream_rider_sessions
 from fareloom.streaming.unpaid import stream_unpaid_trips
-from fareloom.streaming.windows import stream_city_demand
+from fareloom.streaming.windows import stream_city_demand, stream_provider_alerts
 from tests.samples import add_file, at, hostile_tables, in_memory, payment, trip
 from tests.support import Interrupted, assert_same_rows, defined, values
 
@@ -144,6 +144,17 @@ def test_an_unpaid_trip_waits_for_a_payment_stream_that_is_behind(spark, tmp_pat
     assert values(stream_unpaid_trips(spark, raw, output), "trip_id") == [(2,), (3,)]
 
 
+def test_an_alert_is_logged_when_it_is_raised_and_when_it_clears(spark, tmp_path, output):
+    for status, ids in [("failed", range(3)), ("failed", range(2, 4)), ("success", range(4, 9))]:
+        attempts = [payment(number, 1, payment_status=status) for number in ids]
+        add_file(tmp_path / "raw", "payments_raw", attempts)
+        windows = stream_provider_alerts(spark, tmp_path / "raw", output)
+
+    assert values(windows, "attempts", "failures", "alert") == [(9, 4, False)] * 4
+    log = spark.read.parquet(f"{output}/provider_alerts/alert_log", recursiveFileLookup=True)
+    assert [alert for _, alert in values(log, "batch", "alert")] == [True] * 4 + [False] * 4
+
+
 def test_late_rows_are_set_aside_and_disorder_is_never_silent(spark, tmp_path, output):
     raw = tmp_path / "raw"
     late = request(2, "2024-06-04T09:59", "2024-06-05T10:00")
