@@ -53,7 +53,8 @@ def _loads(
         load = read_json(spark, record)
         if load is None:
             if previous is None or previous["before"] is not None:
-                load = {"since": cuts[number - 1], "before": cuts[number], **extent}
+                # The history keeps the extent that its first load saw, also across a stop.
+                load = {**(previous or extent), "since": cuts[number - 1], "before": cuts[number]}
             elif any(previous[name] != value for name, value in extent.items()):
                 load = {"since": previous["reached"], "before": None, **extent}
             else:

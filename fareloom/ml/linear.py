@@ -1,7 +1,7 @@
 """Linear and logistic models over numeric features and categories of any number of values.
 
 A category such as the rider is replaced by how far its label mean lies from the overall mean,
-shrunk towards zero where it has few rows (Micci-Barreca, 2001). These effects are kept as a table
+shrunk towards zero where it has few rows (Micci-Barreca, 2001). These effects are kept in tables
 and joined, because MLlib's encoders would gather every rider in one process. MLlib then fits the
 handful of remaining weights.
 """

@@ -125,6 +125,14 @@ def test_a_later_run_catches_up_with_the_raw_layer(spark, output):
     assert run(trips_raw=trips, payments_raw=payments) == [(1, 19, 1), (2, 19, 2)]
 
 
+def test_rows_that_arrive_during_a_stop_are_not_missed(spark, output, monkeypatch):
+    interrupt_at(monkeypatch, merges, "store_table", lambda _, p: "changes-00000002" in p)
+    with pytest.raises(Interrupted):
+        fct_trips_incremental(spark, in_memory(spark, trips_raw=[trip(1)]), output)
+    fact = fct_trips_incremental(spark, in_memory(spark, trips_raw=[trip(1), trip(2)]), output)
+    assert values(fact, "trip_id", "last_changed_load") == [(1, 1), (2, 4)]
+
+
 def test_the_later_message_wins_a_tie_whichever_load_brings_it(spark, output):
     def landed(row, table, message_id):
         raw = in_memory(spark, **{table.raw.name: [row]})[table.raw.name]
