@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.operators.joins import look_up
-from fareloom.storage import materialize
+from fareloom.storage import materialize, release, supersede
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -30,9 +30,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         leaders = materialize(_leaders(edges, seed))
         steps.append(leaders)
-        edges = materialize(_contract(edges, leaders))
+        contracted = _contract(edges, leaders)
+        edges = supersede(edges, contracted) if seed else materialize(contracted)
         if edges.isEmpty():
             break
+    release(edges)
 
     components = steps.pop()
     for leaders in reversed(steps):

@@ -6,11 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 _COMMIT_MARKER = "_SUCCESS"
 
+# The folder behind each table that materialize() returned. No other folder is ever removed.
+_SCRATCH_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def join_path(root: str, *parts: str) -> str:
     """Join path segments without disturbing a URI scheme."""
@@ -53,16 +57,21 @@ def committed_numbers(spark: SparkSession, root: str, prefix: str) -> list[int]:
     return sorted(int(name.removeprefix(f"{prefix}-")) for name in names)
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Store a small record as one line of JSON."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(bytearray(json.dumps(value) + "\n", "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Store a small record as one line of JSON."""
+    write_bytes(spark, path, (json.dumps(value) + "\n").encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The record that :func:`write_json` stored, or None if it is absent or was cut off."""
     file_system, location = _locate(spark, path)
@@ -122,15 +131,38 @@ def store_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    path = join_path(shared_folder(spark), "fareloom-scratch", uuid.uuid4().hex)
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return absolute(spark, path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and return the written copy.
+    """Compute ``rows`` once into a :func:`scratch_folder` and return the written copy.
 
-    The copy has no lineage, outlives any executor and shows the planner its true size. Its
-    folder is made here and is removed when the application ends.
+    The copy has no lineage, outlives any executor and shows the planner its true size.
     """
     spark = rows.sparkSession
-    path = join_path(shared_folder(spark), "fareloom-scratch", uuid.uuid4().hex)
-    rows.write.parquet(path)
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = scratch_folder(spark)
+    rows.write.mode("append").parquet(path)
+    copy = spark.read.schema(rows.schema).parquet(path)
+    _SCRATCH_FOLDERS[copy] = path
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove copies that :func:`materialize` returned, once nothing will read them again."""
+    for copy in copies:
+        file_system, location = _locate(copy.sparkSession, _SCRATCH_FOLDERS.pop(copy))
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+def supersede(copy: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize ``rows``, the next round of a loop, and release ``copy``, the round before."""
+    following = materialize(rows)
+    release(copy)
+    return following
