@@ -47,3 +47,21 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
         finally:
             for key in missing:
                 spark.conf.unset(key)
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Within the block, drop a query's shuffle files when it ends, unless the session says not to.
+
+    Spark otherwise keeps them until a garbage collection, so a job of many written rounds would
+    hold the shuffles of all of them on disk.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
