@@ -27,9 +27,9 @@ def pack(rows: DataFrame, **working: Column) -> DataFrame:
 
 
 def unpack(packed: DataFrame, results: Mapping[str, Column]) -> DataFrame:
-    """The columns that :func:`pack` put away, except those that ``results`` replace or follow."""
-    names = packed.schema["row"].dataType.names
-    return packed.select(
-        *(F.col("row")[name].alias(name) for name in names if name.lower() not in results),
-        *(column.alias(name) for name, column in results.items()),
-    )
+    """The columns that :func:`pack` put away, with ``results`` in their place or after them."""
+    columns = {
+        name.lower() if name.lower() in results else name: F.col("row")[name]
+        for name in packed.schema["row"].dataType.names
+    }
+    return packed.select(*(column.alias(name) for name, column in {**columns, **results}.items()))

@@ -6,15 +6,15 @@ so an equality join on all one-wildcard variants finds every link, and a bit cou
 Segments are longer than with the usual ``k + 1`` cuts, so far fewer strangers share a bucket.
 """
 
-from itertools import combinations, pairwise, repeat
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from fareloom.llm.columns import document_key, pack, unpack
+from fareloom.llm.words import shingle_hashes
 from fareloom.llm.workers import add_columns, spread
 from fareloom.operators.graphs import connected_components
 from fareloom.operators.joins import look_up
@@ -22,28 +22,16 @@ from fareloom.operators.rows import top_per_key
 from fareloom.storage import materialize, release
 
 BITS = 64
-SEED = 42
 # The most distinct fingerprints with one segment value that are compared with each other.
 BUCKET_LIMIT = 512
 
-_SHINGLES_PER_STEP = 65_535
-
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
-    """The bits set in over half the XXH64 hashes of a text's shingles, as a signed number.
-
-    Words end at ASCII white space and have A-Z in lower case. Repeated shingles count each time.
-    Fewer words than a shingle are one shingle, and no words give zero.
-    """
-    words = text.lower().split()
-    length = min(shingle_words, len(words))
-    shingles = len(words) - length + 1 if words else 0
-    votes = np.zeros(BITS, np.int64)
-    for first in range(0, shingles, _SHINGLES_PER_STEP):
-        end = min(first + _SHINGLES_PER_STEP, shingles)
-        joined = map(b" ".join, zip(*(words[first + n : end + n] for n in range(length))))
-        hashes = np.fromiter(map(xxh64_intdigest, joined, repeat(SEED)), "<u8", end - first)
+    """The bits set in over half of a text's :func:`shingle_hashes`, as a signed number."""
+    votes, shingles = np.zeros(BITS, np.int64), 0
+    for hashes in shingle_hashes(text, shingle_words):
         votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(0, dtype=np.uint16)
+        shingles += len(hashes)
     return int.from_bytes(np.packbits(2 * votes > shingles), "little", signed=True)
 
 

@@ -1,12 +1,18 @@
-"""Splitting a whole batch of texts into words at once."""
+"""Splitting texts into words and shingles."""
 
+from collections.abc import Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh64_intdigest
 
 from fareloom.llm.arrays import bounds_of, cut_bytes, flat_bytes
 
+SHINGLE_SEED = 42
+_SHINGLES_PER_ARRAY = 65_535
+
 
 class Words(NamedTuple):
     """The words of several texts, end to end."""
@@ -49,3 +55,18 @@ def _wide_punctuation(data: np.ndarray) -> np.ndarray:
     three = np.flatnonzero(data | 1 == 0xE3)
     three = three[data[three + 1] == 0x80]
     return np.concatenate([two, two + 1, three, three + 1, three + 2])
+
+
+def shingle_hashes(text: bytes, shingle_words: int) -> Iterator[np.ndarray]:
+    """The XXH64 of each run of words, joined by spaces, in arrays whose length fits 16 bits.
+
+    Here words end only at ASCII white space, and have A-Z in lower case. Repeats are included.
+    Fewer words than a shingle are one shingle, and no words are none.
+    """
+    words = text.lower().split()
+    length = min(shingle_words, len(words))
+    shingles = len(words) - length + 1 if words else 0
+    for first in range(0, shingles, _SHINGLES_PER_ARRAY):
+        end = min(first + _SHINGLES_PER_ARRAY, shingles)
+        joined = map(b" ".join, zip(*(words[first + n : end + n] for n in range(length))))
+        yield np.fromiter(map(xxh64_intdigest, joined, repeat(SHINGLE_SEED)), "<u8", end - first)
