@@ -16,15 +16,20 @@ from fareloom.llm import warc
 from fareloom.llm.arrays import flat_values
 from fareloom.llm.bpe import encode_texts
 from fareloom.llm.decontamination import find_benchmark_passages
+from fareloom.llm.embedding_dedup import group_similar_vectors
+from fareloom.llm.line_dedup import drop_repeated_lines
 from fareloom.llm.pii import RECOGNIZERS, find_personal_data
 from fareloom.llm.simhash import group_near_duplicates
+from fareloom.llm.substring_dedup import remove_repeated_strings
 from fareloom.llm.token_files import write_token_files
+from fareloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from fareloom.llm.workers import add_columns
 from fareloom.storage import join_path, output_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 END_OF_DOCUMENT = 2
+TOXIC_FROM = 0.7
 # Pages carry no time of capture, so their records get this one unless another is given.
 UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -45,6 +50,35 @@ def _list_digest(values: Column) -> Column:
     return F.sha2(F.array_join(values, ","), 256)
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, source: str) -> ToxicityModel:
+    """The model learned from the labelled documents, except a third that is kept for testing it."""
+    labels = read_table(spark, source, "labels").where(~_is_held_out())
+    return fit_toxicity(read_table(spark, source, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label was kept from the model."""
+    scored = score_toxicity(read_table(spark, source, "documents"), toxicity_model(spark, source))
+    return scored.select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("passages").cast("long").alias("n_passages"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Each document without the runs of lines that occurred earlier, and how much it lost."""
+    return drop_repeated_lines(read_table(spark, source, "documents")).selectExpr(
+        "doc_id", "n_lines", "n_removed", "bigint(size(removed_runs)) AS n_runs", "text"
+    )
+
+
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and of which."""
     docs, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
@@ -58,6 +92,11 @@ def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def embedding_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and the group that they put it in."""
+    return group_similar_vectors(read_table(spark, source, "embeddings"))
+
+
 def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
     """Each document's fingerprint and its group of documents linked within two bits."""
     groups = group_near_duplicates(read_table(spark, source, "documents"))
@@ -118,17 +157,24 @@ def _checksums(id_lists: pa.Array) -> list[list[int]]:
     return [[zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)]]
 
 
-def round_trip_digests() -> list[Column]:
-    """The count and digest of ``token_ids``, and the digest of the bytes ``decoded`` from them."""
-    return [
+def bpe_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every document, and give the digests of both results."""
+    docs = read_table(spark, source, "documents")
+    encoded = encode_texts(docs, tokenizer_path(RANK_FILE, tokenizer_dir), with_decoded=True)
+    return encoded.select(
+        "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _list_digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-    ]
+    )
 
 
-def bpe_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode every document, and give the digests of both results."""
-    docs = read_table(spark, source, "documents")
-    encoded = encode_texts(docs, tokenizer_path(RANK_FILE, tokenizer_dir), with_decoded=True)
-    return encoded.select("doc_id", *round_trip_digests())
+def deduplicated_bytes(spark: SparkSession, source: str) -> DataFrame:
+    """How many bytes of each document lie in repeated 200-byte strings, and a digest of the rest."""
+    return remove_repeated_strings(read_table(spark, source, "documents")).selectExpr(
+        "doc_id",
+        "bigint(nvl(octet_length(text), 0)) AS n_bytes",
+        "aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
