@@ -65,6 +65,13 @@ def expand_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.
     return owners, np.arange(len(owners)) + (starts - bounds_of(sizes)[:-1])[owners]
 
 
+def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of numbers below ``2 ** 31`` once, in ascending order."""
+    pairs = np.sort(left.astype(np.int64) << 32 | right)
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def merge_ranges(
     starts: np.ndarray, ends: np.ndarray, touching: bool = True
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.arrays import cut_values, expand_ranges, merge_ranges
+from fareloom.llm.arrays import cut_values, distinct_pairs, expand_ranges, merge_ranges
 from fareloom.llm.columns import pack, unpack
 from fareloom.llm.words import split_words
 from fareloom.llm.workers import add_columns
@@ -130,14 +130,10 @@ class _ItemIndex:
             item, starts = expand_ranges(words.bounds[chosen], words.bounds[chosen + 1] - length + 1)
             windows = sliding_window_view(symbols, length)[starts]
             patterns, pattern = np.unique(windows, axis=0, return_inverse=True)
-            pattern, item = self._distinct_pairs(pattern, chosen[item])
+            pattern, item = distinct_pairs(pattern, chosen[item])
             bounds = np.searchsorted(pattern, np.arange(len(patterns) + 1))
             self._windows.append(_Windows(WuManber(patterns), item, bounds))
 
-    @staticmethod
-    def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.divmod(np.unique(left.astype(np.int64) << 32 | right), 1 << 32)
-
     def search(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
         """For each text: its number of words, the spans that are hit and the items that occur."""
         words = split_words(pc.ascii_lower(texts))
@@ -147,7 +143,7 @@ class _ItemIndex:
             starts, patterns = matcher.search(symbols)
             rows, ends = words.text_of(starts), starts + matcher.length
             inside = ends <= words.bounds[rows + 1]
-            rows, patterns = self._distinct_pairs(rows[inside], patterns[inside])
+            rows, patterns = distinct_pairs(rows[inside], patterns[inside])
             occurrence, place = expand_ranges(bounds[patterns], bounds[patterns + 1])
             found.append((starts[inside], ends[inside], rows[occurrence], items[place]))
         starts, ends, rows, items = map(np.concatenate, zip(*found))
@@ -155,7 +151,7 @@ class _ItemIndex:
         starts, ends = merge_ranges(starts, ends, touching=False)
         before = words.bounds[words.text_of(starts)]
         spans = pa.StructArray.from_arrays([starts - before, ends - before], ["start", "end"])
-        rows, items = self._distinct_pairs(rows, items)
+        rows, items = distinct_pairs(rows, items)
         return (
             np.diff(words.bounds),
             cut_values(spans, np.searchsorted(starts, words.bounds)),

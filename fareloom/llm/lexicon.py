@@ -1,8 +1,9 @@
 """The log-odds that a word comes from toxic rather than clean text.
 
-Each class's token frequencies get a Dirichlet prior. A word too rare to judge takes the odds of its
-stem, and everything else shares one slightly negative weight, so that a passage's score decays
-over harmless text.
+Each class's token frequencies get a Dirichlet prior. A token counts once in a text, so that the
+topic of one toxic text is not taken for abuse. A word too rare to judge takes the odds of its stem,
+and everything else shares one slightly negative weight, by which a passage's score decays over
+harmless text.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.arrays import bounded_slices
+from fareloom.llm.arrays import bounded_slices, distinct_pairs
 from fareloom.llm.words import Words, split_words
 from fareloom.llm.workers import ship_library
 from fareloom.storage import materialize, release
@@ -69,16 +70,14 @@ class TokenCounts:
     def lexicon(self, without_fold: int | None = None) -> Lexicon:
         """The weights learned from all folds, or from all but one."""
         folds = [fold for fold in range(FOLDS) if fold != without_fold]
-        by_fold, totals = self.counts[:, folds], np.maximum(self.totals[folds].sum(0), 1)
-        counts, shares = by_fold.sum(1), totals / totals.sum()
+        counts, totals = self.counts[:, folds].sum(1), np.maximum(self.totals[folds].sum(0), 1)
+        shares = totals / totals.sum()
         clean, toxic = np.log((counts + PRIOR_COUNT * shares) / totals).T
         log_odds = toxic - clean
 
         expected = np.maximum(counts.sum(1, keepdims=True), 1) * shares
         statistic = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(1)
-        # One document that repeats a word proves nothing, so the word must recur in another fold.
-        recurs = by_fold.any(2).sum(1) > 1
-        kept = (statistic >= MIN_STATISTIC) & (abs(log_odds) >= MIN_LOG_ODDS) & recurs
+        kept = (statistic >= MIN_STATISTIC) & (abs(log_odds) >= MIN_LOG_ODDS)
 
         is_stem = pc.ends_with(self.tokens, "*").to_numpy(zero_copy_only=False)
         rest = totals - counts[kept & ~is_stem].sum(0)
@@ -119,16 +118,18 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for first, texts in bounded_slices(batch["text"]):
             words = lower_case_words(texts)
-            cells = np.repeat(batch["cell"].slice(first, len(texts)), np.diff(words.bounds))
+            cells = batch["cell"].slice(first, len(texts)).to_numpy()
             coded = words.values.dictionary_encode()
-            stems = _stems(coded.dictionary).dictionary_encode()
-            for tokens, entries in (
-                (coded.dictionary, coded.indices.to_numpy()),
-                (stems.dictionary, stems.indices.take(coded.indices).to_numpy()),
-                (pa.array([_TOTAL]), 0),
-            ):
-                size = len(tokens)
-                counts = np.bincount(cells * size + entries, minlength=len(_CELLS) * size)
-                yield pa.record_batch(
-                    [tokens, *counts.reshape(len(_CELLS), size)], ["token", *_CELLS]
-                )
+            stems = _stems(coded.dictionary).dictionary_encode().take(coded.indices)
+            counts = [_texts_holding(tokens, words.bounds, cells) for tokens in (coded, stems)]
+            tokens = pa.concat_arrays([coded.dictionary, stems.dictionary, pa.array([_TOTAL])])
+            columns = np.hstack([*counts, counts[0].sum(1, keepdims=True)])
+            yield pa.record_batch([tokens, *columns], ["token", *_CELLS])
+
+
+def _texts_holding(tokens: pa.DictionaryArray, bounds: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """How many texts of each cell hold each of the distinct tokens."""
+    size, rows = len(tokens.dictionary), np.repeat(np.arange(len(cells)), np.diff(bounds))
+    rows, entries = distinct_pairs(rows, tokens.indices.to_numpy())
+    counts = np.bincount(cells[rows] * size + entries, minlength=len(_CELLS) * size)
+    return counts.reshape(len(_CELLS), size)
