@@ -7,8 +7,10 @@ query for lengths never touches the ids. ``<folder>/shards`` places each shard i
 """
 
 import json
+import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 from typing import Literal
 
@@ -17,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from fareloom.llm.arrays import bounded_slices, cut_values, flat_values
+from fareloom.llm.arrays import bounded_slices, bounds_of, cut_values, flat_bytes, flat_values
 from fareloom.llm.columns import whole_text
 from fareloom.llm.word_cache import WordCache
 from fareloom.llm.workers import PerWorker, ship_library
@@ -157,21 +160,37 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # Spark gives a task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return pa.array(ids, pa.list_(pa.int32()))
+    def encode(texts: list[str]) -> pa.Array:
+        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+
+    vocabulary = tokenizer.get_vocab()
+    if not (_splits_at_spaces(definition) and vocabulary.keys() >= set(ByteLevel.alphabet())):
+        return lambda texts: encode(texts.to_pylist())
+
+    # A byte-level token is spelled with one character for each byte.
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode_words(words: list[str]) -> pa.Array:
-        parts = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            parts.append(cut_values(np.array(encoding.ids, np.int32), bounds))
-        return pa.concat_arrays(parts)
-
-    return WordCache(encode_words).encode if _splits_at_spaces(definition) else encode_texts
+        ids = pa.concat_arrays([encode([text]).values for text in _joined(words)])
+        word_bounds = flat_bytes(pa.array(words))[1]
+        return cut_values(ids, np.searchsorted(bounds_of(token_bytes[ids]), word_bounds))
+
+    return WordCache(encode_words).encode
+
+
+def _joined(words: list[str]) -> Iterator[str]:
+    """The words end to end in few texts, joined only where no token can span the seam."""
+    cuts = [
+        number
+        for number, word in enumerate(words)
+        if number % _WORDS_PER_CALL == 0 or word[0] != " " or not word[1:2].strip()
+    ]
+    return ("".join(words[first:end]) for first, end in pairwise([*cuts, len(words)]))
 
 
 def _splits_at_spaces(definition: str) -> bool:

@@ -8,10 +8,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from fareloom.llm.arrays import cut_bytes, cut_values, flat_bytes, flat_values
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_500_000
 CACHED_BYTES = 64 * 1024 * 1024
 
 
@@ -27,14 +28,12 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
 class WordCache:
     """Encodes texts through ``encode_words``, remembering the ids of a bounded number of words."""
 
-    def __init__(
-        self, encode_words: Callable[[list[str]], pa.Array], capacity: int = CACHED_WORDS
-    ):
+    def __init__(self, encode_words: Callable[[list[str]], pa.Array], capacity: int = CACHED_WORDS):
         self._encode_words = encode_words
         self._capacity = capacity
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
-        self._uses = np.zeros(0, np.int64)
+        self._uses = np.zeros(0, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One list of ids for each text."""
@@ -48,16 +47,21 @@ class WordCache:
         return cut_values(ids, word_bounds[np.searchsorted(cuts, offsets)])
 
     def _enter(self, words: pa.Array) -> np.ndarray:
-        """Each word's entry. Entries are numbered by first appearance, so known ones stay put."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, entries = coded.dictionary, coded.indices[known:].to_numpy()
-        if new_words := self._words[known:].view(pa.string()).to_pylist():
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
-        uses = np.bincount(entries, minlength=len(self._words))
-        uses[:known] += self._uses
-        self._uses = uses
-        return entries
+        """Each word's entry, after adding those that are missing."""
+        coded = words.dictionary_encode()
+        # Arrow hashes the second argument anew on each call, so that is the smaller one.
+        places = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        known, entries = np.flatnonzero(places >= 0), np.full(len(coded.dictionary), -1, np.int32)
+        entries[places[known]] = known
+        self._uses[known] += 1
+        if len(missing := np.flatnonzero(entries < 0)):
+            entries[missing] = len(self._words) + np.arange(len(missing))
+            new_words = coded.dictionary.take(missing)
+            texts = new_words.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
+            self._ids = pa.concat_arrays([self._ids, self._encode_words(texts)])
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._uses = np.append(self._uses, np.ones(len(missing), np.int32))
+        return entries[coded.indices.to_numpy()]
 
     def _evict(self) -> None:
         """While the cache is too large, forget its less used half."""
