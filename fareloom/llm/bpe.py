@@ -1,126 +1,18 @@
-"""Byte-level BPE by dynamic programming over prefixes (van Antwerpen and Neubeck, 2024).
+"""Encoding, decoding and editing columns of text with a byte-level BPE vocabulary.
 
-A token sequence is the BPE encoding of its bytes exactly if every two neighbours, encoded on their
-own, stay those two tokens. So each prefix of a piece has one valid last token: the one that ends
-there and may follow the last token of the prefix before it. One pass fills that table, and the
-encoding is read from it backwards. Appending bytes only adds entries, and the time is linear even
-for a piece of megabytes.
+Each worker encodes a distinct word once, by the prefix tables of :class:`Vocabulary`.
 """
 
-import base64
-import math
-from functools import lru_cache
 from pathlib import Path
 
-import ahocorasick
-import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.arrays import bounds_of, cut_bytes, flat_bytes, flat_values
-from fareloom.llm.word_cache import WordCache, safe_cuts
+from fareloom.llm.prefix_bpe import Vocabulary
+from fareloom.llm.word_cache import WordCache
 from fareloom.llm.workers import PerWorker, add_columns
 
-# The pieces that byte-level vocabularies in the GPT-2 tradition encode separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# The last token of the empty prefix.
-START = -1
-
-_PIECES = regex.compile(SPLIT_PATTERN)
-_CACHED_PAIRS = 1 << 18
-
-
-class Vocabulary:
-    """The tokens of a rank file, whose lines hold a token's bytes in base64 and its id."""
-
-    def __init__(self, rank_file: bytes):
-        lines = (line.split() for line in rank_file.splitlines() if line.strip())
-        self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        if any(bytes([byte]) not in self._ranks for byte in range(256)):
-            raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
-        self._bytes = {rank: token for token, rank in self._ranks.items()} | {START: b""}
-        self._table = pa.array(map(self._bytes.get, range(max(self._bytes) + 1)), pa.binary())
-        self._longest = max(map(len, self._ranks))
-        self._endings = ahocorasick.Automaton()
-        for token, rank in self._ranks.items():
-            self._endings.add_word(token.decode("latin-1"), (rank, len(token)))
-        self._endings.make_automaton()
-        self._may_follow = lru_cache(_CACHED_PAIRS)(self._stay_apart)
-
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, ends in those tokens."""
-        tokens = [token for token in (self._bytes[left], self._bytes[right]) if token]
-        parts = [bytes([byte]) for byte in b"".join(tokens)]
-        while len(parts) > 1:
-            ranks = [self._ranks.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]
-            if (lowest := min(ranks)) == math.inf:
-                break
-            at = ranks.index(lowest)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == tokens
-
-    def extend(self, last_tokens: list[int], piece: bytes) -> list[int]:
-        """Complete the table whose entry ``n`` is the last token of ``piece[:n]``, in place.
-
-        Start from ``[START]``, or from the table of any prefix of the piece.
-        """
-        may_follow, filled = self._may_follow, len(last_tokens) - 1
-        endings = self._endings.iter(piece.decode("latin-1"), max(filled - self._longest, 0))
-        for last_byte, (token, size) in endings:
-            if last_byte == filled and may_follow(last_tokens[-size], token):
-                last_tokens.append(token)
-                filled += 1
-        return last_tokens
-
-    def read_back(self, last_tokens: list[int]) -> list[int]:
-        """The encoding of the longest prefix in a table that :meth:`extend` filled."""
-        ids, end = [], len(last_tokens) - 1
-        while end:
-            ids.append(token := last_tokens[end])
-            end -= len(self._bytes[token])
-        return ids[::-1]
-
-    def encode(self, text: str) -> list[int]:
-        """The ids of one text. A piece that is a token itself is taken as it is."""
-        ids = []
-        for piece in map(str.encode, _PIECES.findall(text)):
-            if piece in self._ranks:
-                ids.append(self._ranks[piece])
-            else:
-                ids += self.read_back(self.extend([START], piece))
-        return ids
-
-    def encode_all(self, texts: list[str]) -> pa.Array:
-        """One list of ids for each text."""
-        return pa.array(map(self.encode, texts), pa.list_(pa.int32()), size=len(texts))
-
-    def decode_all(self, id_lists: pa.Array) -> pa.Array:
-        """The bytes that each list of ids stands for."""
-        ids, bounds = flat_values(id_lists)
-        tokens = self._table.take(ids)
-        if tokens.null_count > ids.null_count:
-            raise IndexError("A token id is not in the vocabulary.")
-        data, offsets = flat_bytes(tokens)
-        return cut_bytes(data, offsets[bounds])
-
-    def edit(self, ids: list[int], start: int | None, end: int | None, new: str) -> list[int]:
-        """The ids after replacing some characters; only the words around them are encoded again."""
-        tokens = [self._bytes[token] for token in ids]
-        old = b"".join(tokens)
-        text = old.decode()
-        start = len(text) if start is None else max(start, 0)
-        first, last = (len(text[:at].encode()) for at in (start, max(start, end or 0)))
-
-        # A cut stays safe if the edit leaves the space and both its neighbours alone.
-        cuts = np.flatnonzero(safe_cuts(np.frombuffer(old, np.uint8)))
-        left, right = cuts[cuts < first - 1].max(initial=0), cuts[cuts > last].min(initial=len(old))
-        before, after = np.searchsorted(bounds_of([len(token) for token in tokens]), [left, right])
-        changed = old[left:first].decode() + new + old[last:right].decode()
-        return ids[:before] + self.encode(changed) + ids[after:]
-
 
 def encode_texts(docs: DataFrame, rank_file: str, with_decoded: bool = False) -> DataFrame:
     """Add ``token_ids``, and on request the bytes ``decoded`` from them.

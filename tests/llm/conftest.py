@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 import tiktoken
 
-from fareloom.llm.bpe import SPLIT_PATTERN
+from fareloom.llm.prefix_bpe import SPLIT_PATTERN
 from fareloom.llm.queries import RANK_FILE, tokenizer_path
 
 
@@ -29,5 +29,7 @@ def rank_file():
 def expected_ids(rank_file):
     lines = map(bytes.split, Path(rank_file).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "expected", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")

@@ -3,12 +3,14 @@
 import random
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fareloom.llm.bpe import START, Vocabulary, apply_edits, decode_tokens, encode_texts
+from fareloom.llm.bpe import apply_edits, decode_tokens, encode_texts
+from fareloom.llm.prefix_bpe import START, Vocabulary
 from fareloom.llm.word_cache import WordCache
 from tests.llm.corpus import collected, documents, in_order, prose, with_odd_rows
 
@@ -23,8 +25,8 @@ def vocabulary(rank_file):
 def test_documents_are_encoded_exactly_and_decode_to_themselves(session, rank_file, expected_ids):
     long_texts = [prose(random.Random(1), 900_000), "a" * 5_001, "=" * 3_000 + " " * 999 + "x"]
     rows = with_odd_rows(long_texts)
-    encoded = encode_texts(documents(session, rows), rank_file)
-    assert collected(decode_tokens(encoded, rank_file), "doc_id", "token_ids", "decoded") == in_order(
+    decoded = decode_tokens(encode_texts(documents(session, rows), rank_file), rank_file)
+    assert collected(decoded, "doc_id", "token_ids", "decoded") == in_order(
         (doc_id, expected_ids(text), (text or "").encode()) for doc_id, text in rows
     )
 
@@ -42,7 +44,8 @@ def test_appending_only_extends_the_table(vocabulary, expected_ids):
     for end in range(1, len(piece) + 1):
         before = list(table)
         assert vocabulary.extend(table, piece[:end])[:-1] == before
-        assert vocabulary.read_back(table) == expected_ids(piece[:end].decode())
+        ends = vocabulary.read_back(np.array(table[1:]), np.array([0, end]))
+        assert [table[at + 1] for at in ends] == expected_ids(piece[:end].decode())
 
 
 @settings(deadline=None, max_examples=500)
