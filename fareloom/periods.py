@@ -12,6 +12,13 @@ PERIOD_END = datetime(2025, 4, 1, tzinfo=UTC)
 # The previous monthly close. Audits and restatements start from what had been extracted by then.
 PREVIOUS_CLOSE = datetime(2025, 3, 1, tzinfo=UTC)
 
+# The first instants of the year and of the quarter before it.
+YEAR_START = datetime(2025, 1, 1, tzinfo=UTC)
+PREVIOUS_QUARTER_START = datetime(2024, 10, 1, tzinfo=UTC)
+
+# Riders who were last active before this day are past the retention limit.
+RETAINED_FROM = date(2024, 4, 1)
+
 # The extraction times at which the history is cut into loads for incremental processing.
 LOAD_BOUNDARIES = (PREVIOUS_CLOSE, datetime(2025, 3, 25, tzinfo=UTC))
 

@@ -1,4 +1,4 @@
-"""The declared shape of the six raw tables and of the feed that fills them."""
+"""The declared shape of the six raw tables, of the feed that fills them and of two logs."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -120,4 +120,21 @@ FEED = SourceTable(
         "payload": "string",
     },
 )
-SOURCE_TABLES = {**RAW_TABLES, FEED.name: FEED}
+
+# Logs that have no versions and no stamp. An entry that was logged twice is an exact copy.
+LOST_QUOTES = SourceTable(
+    "lost_quotes",
+    {
+        "quote_id": "bigint",
+        "rider_id": "bigint",
+        "city_id": "bigint",
+        "quoted_fare": MONEY,
+        "surge_multiplier": MONEY,
+        "quoted_at": "timestamp",
+    },
+)
+FRAUD_REVIEWS = SourceTable(
+    "fraud_reviews",
+    {"review_id": "bigint", "trip_id": "bigint", "verdict": "string", "reviewed_at": "timestamp"},
+)
+SOURCE_TABLES = RAW_TABLES | {table.name: table for table in (FEED, LOST_QUOTES, FRAUD_REVIEWS)}

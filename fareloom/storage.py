@@ -4,12 +4,15 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Writer options under which a filter on a sorted column skips all but a few rows of a file.
+SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
+
 _COMMIT_MARKER = "_SUCCESS"
 
 # The folder behind each table that materialize() returned. No other folder is ever removed.
@@ -33,22 +36,46 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and all its parent folders."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` ran to its end."""
     return exists(spark, join_path(path, _COMMIT_MARKER))
 
 
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Declare a folder of several tables complete, in one atomic step."""
+    write_bytes(spark, join_path(path, _COMMIT_MARKER), b"")
+
+
 def numbered_folder(root: str, prefix: str, number: int) -> str:
     """The folder of one numbered load, batch or version under ``root``."""
     return join_path(root, f"{prefix}-{number:08d}")
 
 
+def folder_numbers(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """The numbers of all :func:`numbered_folder` folders, ascending."""
+    file_system, pattern = _locate(spark, join_path(root, f"{prefix}-*"))
+    names = (folder.getPath().getName() for folder in file_system.globStatus(pattern) or [])
+    return sorted(int(name.removeprefix(f"{prefix}-")) for name in names)
+
+
 def committed_numbers(spark: SparkSession, root: str, prefix: str) -> list[int]:
     """The numbers of the completely written :func:`numbered_folder` folders, ascending."""
     file_system, pattern = _locate(spark, join_path(root, f"{prefix}-*", _COMMIT_MARKER))
@@ -119,10 +146,16 @@ def output_folder(spark: SparkSession, output: str | None, inputs: Sequence[str]
     return folder
 
 
-def store_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str | int] | None = None,
+) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path`` and return the stored copy."""
     (
         rows.write.mode("overwrite")
+        .options(**(options or {}))
         .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .parquet(path, partitionBy=list(partition_by) or None)

@@ -48,6 +48,8 @@ def awkward_spark(spark):
 @pytest.fixture(scope="session")
 def realistic():
     """The folder of a small but realistic set of raw tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the tables in sf0.01.", False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

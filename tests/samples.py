@@ -291,7 +291,20 @@ def hostile_tables(seed: int, trips: int = 1200) -> dict[str, list[dict]]:
         "trips_raw": _versions(dice, "trips_raw", trips, make_trip),
         "payments_raw": _versions(dice, "payments_raw", trips, make_payment),
     }
-    return {**tables, "extract_feed": _hostile_feed(dice, tables)}
+    feed = _hostile_feed(dice, tables)
+    return {**tables, "extract_feed": feed, **_hostile_logs(dice, trips, riders, cities)}
+
+
+def _hostile_logs(dice: _Dice, trips: int, riders: int, cities: int) -> dict[str, list[dict]]:
+    quotes, reviews = [], []
+    for number in range(trips // 2):
+        asked = {"rider_id": dice.account(riders), "city_id": dice.account(cities)}
+        quote = dice.sometimes_null({**asked, "quoted_at": dice.moment()})
+        quotes.append({"quote_id": number, **quote})
+        judged = {"trip_id": dice.account(trips), "verdict": dice.code("confirmed", "cleared")}
+        review = dice.sometimes_null({**judged, "reviewed_at": dice.choice(_BOUNDARIES[:3])})
+        reviews.append({"review_id": number, **review})
+    return {"lost_quotes": quotes + quotes[:20], "fraud_reviews": reviews + reviews[:20]}
 
 
 def _hostile_feed(dice: _Dice, tables: dict[str, list[dict]]) -> list[dict]:

@@ -1,6 +1,8 @@
 """Helpers for running SQL definitions in DuckDB and comparing results."""
 
+import json
 import math
+import tempfile
 from pathlib import Path
 
 import duckdb
@@ -83,3 +85,31 @@ def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def work_done(spark, action) -> dict[str, int]:
+    """How many rows Spark ``read`` from files and ``shuffled`` during ``action``, by event log."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf()
+    for setting in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        settings.set(setting, "false")
+    with tempfile.TemporaryDirectory() as folder:
+        home, hadoop = jvm.java.net.URI(Path(folder).as_uri()), context.hadoopConfiguration()
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), home, settings, hadoop
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return {
+        "read": sum(task["Input Metrics"]["Records Read"] for task in tasks),
+        "shuffled": sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+    }
