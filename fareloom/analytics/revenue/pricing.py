@@ -1,9 +1,11 @@
 """How surge pricing and fare quotes work out in each city. A null city is a group of its own."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareloom.functions.money import multiply, ratio, subtract, total
+from fareloom.functions.money import exceeds, ratio, subtract, total
 from fareloom.plans.relations import Source, relations
 from fareloom.plans.terms import has, is_cancelled, is_completed
 
@@ -52,6 +54,7 @@ def fare_estimate_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """
     actual, estimate = F.col("actual_fare_amount"), F.col("estimated_fare_amount")
     error = subtract(actual, estimate)
+    underquoted = exceeds("actual_fare_amount", Fraction(6, 5), "estimated_fare_amount")
     covariance = F.covar_pop(actual, estimate)
     estimates_vary, fares_vary = (F.min(fare) < F.max(fare) for fare in (estimate, actual))
     correlation = ratio(covariance, F.stddev_pop(actual) * F.stddev_pop(estimate))
@@ -63,7 +66,7 @@ def fare_estimate_accuracy(spark: SparkSession, source: Source) -> DataFrame:
             F.count("*").alias("trips"),
             total(error).alias("total_error"),
             F.avg(ratio(F.abs(error), estimate)).alias("mean_relative_error"),
-            F.count_if(multiply(actual, 5) > multiply(estimate, 6)).alias("underquoted_trips"),
+            F.count_if(underquoted).alias("underquoted_trips"),
             F.when(estimates_vary, ratio(covariance, F.var_pop(estimate))).alias("slope"),
             F.when(estimates_vary & fares_vary, correlation).alias("correlation"),
         )

@@ -2,9 +2,13 @@
 
 Spark gives the sum or difference of two ``decimal(38,9)`` values the type ``decimal(38,8)`` and
 silently rounds the last digit away. With one spare integer digit the result keeps all nine
-decimals, so operands are narrowed first; they may have up to 28 integer digits.
+decimals. Amounts that have no digit to spare are added as whole numbers of billionths instead.
 """
 
+import operator
+from collections.abc import Callable
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
@@ -15,9 +19,24 @@ MONEY = "decimal(38,9)"
 _OPERAND = "decimal(37,9)"
 
 
+def _parts_sql(amount: str) -> tuple[str, str]:
+    """An amount's whole part and its fraction."""
+    return f"CAST({amount} - {amount} % 1 AS decimal(29,0))", f"CAST({amount} % 1 AS decimal(9,9))"
+
+
+def difference_sql(left: str, right: str) -> str:
+    """The exact difference of any two amounts; null if either is."""
+    narrow = " - ".join(f"try_cast({term} AS {_OPERAND})" for term in (left, right))
+    billionths = " - ".join(
+        f"({whole} * 1000000000 + int({fraction} * 1000000000))"
+        for whole, fraction in map(_parts_sql, (left, right))
+    )
+    return f"coalesce({narrow}, CAST(concat({billionths}, 'E-9') AS {MONEY}))"
+
+
 def net_revenue_sql(amount: str, fee: str) -> str:
     """What is left of an amount after its fee. Either counts as 0 when null."""
-    return " - ".join(f"CAST(nvl({term}, 0) AS {_OPERAND})" for term in (amount, fee))
+    return difference_sql(f"nvl({amount}, 0)", f"nvl({fee}, 0)")
 
 
 def net_revenue(amount: str, fee: str) -> Column:
@@ -27,21 +46,34 @@ def net_revenue(amount: str, fee: str) -> Column:
 
 def subtract(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The exact difference of two amounts; null if either is."""
-    return as_column(left).cast(_OPERAND) - as_column(right).cast(_OPERAND)
+    return _exactly(operator.sub, as_column(left), as_column(right))
+
+
+def _exactly(combine: Callable[[Column, Column], Column], left: Column, right: Column) -> Column:
+    billionths = combine(_billionths(left), _billionths(right)).cast("string")
+    wide = F.concat(billionths, F.lit("E-9")).cast(MONEY)
+    return F.coalesce(combine(left.try_cast(_OPERAND), right.try_cast(_OPERAND)), wide)
+
+
+def _billionths(amount: Column) -> Column:
+    whole, fraction = (amount - amount % 1).cast("decimal(29,0)"), (amount % 1).cast("decimal(9,9)")
+    return whole * 10**9 + (fraction * 10**9).cast("int")
 
 
 def add(left: Column, right: Column, data_type: DataType) -> Column:
     """The exact sum of two counts or two amounts of ``data_type``. Null counts as 0."""
     if isinstance(data_type, DecimalType):
-        left, right = left.cast(_OPERAND), right.cast(_OPERAND)
+        return _exactly(operator.add, or_zero(left), or_zero(right))
     return or_zero(left) + or_zero(right)
 
 
-def multiply(amount: ColumnOrName, factor: int) -> Column:
-    """The exact product of an amount and a whole number."""
-    digits = len(str(abs(factor)))
-    narrowed = as_column(amount).cast(f"decimal({37 - digits},9)")
-    return narrowed * F.lit(factor).cast(f"decimal({digits},0)")
+def exceeds(amount: str, factor: Fraction, other: str) -> Column:
+    """Whether one named amount is more than ``factor`` times another, exactly."""
+    wholes, fractions = (
+        f"({mine} * {factor.denominator} - {theirs} * {factor.numerator})"
+        for mine, theirs in zip(_parts_sql(amount), _parts_sql(other))
+    )
+    return F.expr(f"{wholes} > floor(-{fractions})")
 
 
 def or_zero(value: ColumnOrName) -> Column:
