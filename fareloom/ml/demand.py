@@ -11,10 +11,13 @@ from fareloom.functions.times import utc_date
 from fareloom.plans.relations import Source, relations
 from fareloom.storage import join_path, materialize, store_table
 
-# Weeks of history that are read, and the number of weeks in which a week's weight halves.
-_HISTORY_WEEKS = 26
+# The number of weeks in which a week's weight halves.
 _HALF_LIFE_WEEKS = 4
 
+# After so long without a request, service is taken to begin anew. The silence that follows a
+# request with a broken clock then does not count as days without demand.
+_SILENT_DAYS = 365
+
 # A city's own weekday pattern counts for half once it rests on this many requests.
 _PRIOR_REQUESTS = 1000
 
@@ -37,7 +40,7 @@ def city_demand_forecast(
     demand = materialize(
         tables["stg_trips"]
         .select("city_id", F.datediff(utc_date("requested_at"), F.lit(origin)).alias("day"))
-        .where(F.col("day").between(-7 * _HISTORY_WEEKS, days - 1))
+        .where(F.col("day") < days)
         .groupBy("city_id", "day", F.expr("pmod(day, 7) AS weekday"))
         .agg(F.count("*").alias("requests"))
     )
@@ -89,9 +92,11 @@ def _typical_week(cities: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _weekly_levels(history: DataFrame) -> DataFrame:
-    """Each city's exponentially weighted requests per week, counted from its first request."""
+    """Each city's exponentially weighted requests per week, over its days of service."""
     decay = 0.5 ** (1 / (7 * _HALF_LIFE_WEEKS))
     # Decimals make the sum independent of the order of the rows.
     weighted = F.sum((F.col("requests") * F.pow(decay, -1 - F.col("day"))).cast("decimal(28,9)"))
-    weighted_days = (1 - F.pow(decay, -F.min("day"))) / (1 - decay)
-    return history.groupBy("city_id").agg((7 * ratio(weighted, weighted_days)).alias("level"))
+    pause = F.col("day") - F.lag("day").over(Window.partitionBy("city_id").orderBy("day"))
+    first_day = F.expr(f"max(if(pause <= {_SILENT_DAYS}, NULL, day))")
+    level = 7 * ratio(weighted, (1 - F.pow(decay, -first_day)) / (1 - decay))
+    return history.withColumn("pause", pause).groupBy("city_id").agg(level.alias("level"))

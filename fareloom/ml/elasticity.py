@@ -29,8 +29,9 @@ def surge_price_elasticity(
     ``ride_elasticity`` is the relative change in completed rides per relative change in price.
     Revenue per ride follows the price, so ``revenue_elasticity`` is 1 more. A city with little
     variation in surge leans on the slope of all cities, and ``standard_error`` shows by how much.
-    Extreme multipliers are fraud indicators rather than prices and do not enter the estimate.
-    The sums that it rests on are stored as ``city_moments``.
+    Missing and extreme multipliers are no prices and do not enter the slope, but their trips count
+    in the totals, where trips without a city have a row of their own. The sums that the estimate
+    rests on are stored as ``city_moments``.
     """
     tables = relations(spark, source)
     moments = join_path(tables.output_folder(output), "surge_elasticity", "city_moments")
@@ -38,7 +39,7 @@ def surge_price_elasticity(
     common_slope = or_zero(cities.select(ratio(F.sum("covariation"), F.sum("variation"))).scalar())
 
     # The posterior of a normal prior around the common slope; completion is a yes-or-no outcome.
-    rate = (F.col("completed_trips") + 1) / (F.col("requests") + 2)
+    rate = (F.col("priced_rides") + 1) / (F.col("priced_requests") + 2)
     noise = rate * (1 - rate)
     precision = F.col("variation") / noise + _CITY_SPREAD**-2
     slope = (F.col("covariation") / noise + common_slope * _CITY_SPREAD**-2) / precision
@@ -66,20 +67,22 @@ def surge_price_elasticity(
 def _city_moments(tables: Relations) -> DataFrame:
     """Per city, the variation of log surge, and its covariation with completion, within strata."""
     surge = F.col("surge_multiplier")
-    log_surge = F.log(surge)
+    priced = (surge > 0) & (surge <= EXTREME_SURGE) & has("requested_at")
+    log_surge = F.when(priced, F.log(surge))
     sums = {
         "requests": F.count("*"),
         "surged_requests": F.count_if(surge > 1),
         "completed_trips": F.count_if(is_completed()),
         "net_revenue": total("net_revenue", where=is_completed()),
+        "priced_requests": F.count_if(priced),
+        "priced_rides": F.count_if(priced & is_completed()),
         "x": F.sum(log_surge),
         "xx": F.sum(log_surge * log_surge),
         "xy": total(log_surge, where=is_completed()),
     }
-    priced = (surge > 0) & (surge <= EXTREME_SURGE)
     hours = (
         tables["fct_trips"]
-        .where((is_completed() | is_cancelled()) & has("city_id", "requested_at") & priced)
+        .where(is_completed() | is_cancelled())
         .groupBy(
             "city_id",
             F.timestamp_micros(period_number("requested_at", HOUR) * HOUR).alias("hour_start"),
@@ -97,6 +100,6 @@ def _city_moments(tables: Relations) -> DataFrame:
     )
     return strata.groupBy("city_id").agg(
         *(F.sum(name).alias(name) for name in sums if not name.startswith("x")),
-        F.expr("round(sum(xx - x * x / requests), 9) AS variation"),
-        F.expr("round(sum(xy - x * completed_trips / requests), 9) AS covariation"),
+        F.expr("round(nvl(sum(xx - x * x / priced_requests), 0), 9) AS variation"),
+        F.expr("round(nvl(sum(xy - x * priced_rides / priced_requests), 0), 9) AS covariation"),
     )

@@ -1,7 +1,7 @@
 """What each rider will do in the next 90 days.
 
 The models must not see past the cutoff. They learn from earlier snapshots instead: how riders
-looked one and two horizons before the cutoff, and what they did in the horizon that followed.
+looked at the start of every horizon in the history, and what they did during it.
 """
 
 from datetime import datetime
@@ -16,10 +16,9 @@ from fareloom.ml.evaluation import store_classification, store_regression
 from fareloom.ml.linear import LinearModel
 from fareloom.plans.relations import Source, relations
 from fareloom.plans.terms import has, is_completed
-from fareloom.storage import join_path, materialize
+from fareloom.storage import join_path, materialize, supersede, write_json
 
 HORIZON_DAYS = 90
-_EARLIER_SNAPSHOTS = 2
 
 _HABITS = {
     "log_recency": "ln(1 + recency_days)",
@@ -39,26 +38,32 @@ _DAYS_OBSERVED = "least(tenure_days, 90) + least(tenure_days, 180) + 60"
 _PACE = f"({HORIZON_DAYS} * (trips_90d + trips_180d + 1) / ({_DAYS_OBSERVED}))"
 
 # Predicting a multiple of the rider's own pace gives a booking desk no more weight than anyone.
-FUTURE_PACE = LinearModel(label=f"least(future_trips / {_PACE}, 10)", features=_HABITS)
+FUTURE_PACE = LinearModel(label=f"ln(1 + future_trips / {_PACE})", features=_HABITS)
+
+# A softplus keeps the multiple positive without making all lapsed riders look alike.
+_MULTIPLE = "expm1(greatest(prediction, 0) + log1p(exp(-16 * abs(prediction))) / 16)"
 
 # A rider's own value per trip counts for half after this many trips.
 _PRIOR_TRIPS = 3
 
 
-def _snapshots(trips: DataFrame, riders: DataFrame, cutoff: datetime) -> DataFrame:
+def rider_snapshots(trips: DataFrame, riders: DataFrame, cutoff: datetime) -> DataFrame:
     """Each known rider's past and next horizon, seen ``horizons_ago`` before the cutoff."""
     days_before_cutoff = floor_div(micros_between("requested_at", instant(cutoff)) - 1, DAY)
     # A trip's age at a snapshot is 0 on the last day before it, and negative from the snapshot on.
     age = F.col("days_before_cutoff") - F.col("horizons_ago") * HORIZON_DAYS
     past, future = age >= 0, age.between(-HORIZON_DAYS, -1)
-    return materialize(
-        trips.where(is_completed() & has("requested_at"))
-        .select(
-            "rider_id",
-            "net_revenue",
-            days_before_cutoff.alias("days_before_cutoff"),
-            F.expr(f"explode(sequence(0, {_EARLIER_SNAPSHOTS})) AS horizons_ago"),
+    rides = materialize(
+        trips.where(is_completed() & has("requested_at")).select(
+            "rider_id", "net_revenue", days_before_cutoff.alias("days_before_cutoff")
         )
+    )
+    # One snapshot for each horizon in which anyone rode, so the calendar bounds their number.
+    horizon = floor_div("days_before_cutoff", HORIZON_DAYS) + 1
+    ridden = rides.where(horizon > 0).select(horizon).distinct().collect()
+    return supersede(
+        rides,
+        rides.withColumn("horizons_ago", F.explode(F.lit([0, *(row[0] for row in ridden)])))
         .groupBy("rider_id", "horizons_ago")
         .agg(
             F.count_if(past).alias("trips"),
@@ -70,7 +75,7 @@ def _snapshots(trips: DataFrame, riders: DataFrame, cutoff: datetime) -> DataFra
             total("net_revenue", where=future).alias("future_value"),
         )
         .where("trips > 0")
-        .join(riders.select("rider_id"), "rider_id")
+        .join(riders.select("rider_id"), "rider_id"),
     )
 
 
@@ -90,7 +95,7 @@ def rider_churn_model(
     folder = join_path(tables.output_folder(output), "rider_churn")
     # Churn needs no money, so payments are not read.
     trips = tables["stg_trips"].withColumn("net_revenue", F.lit(0))
-    active = _snapshots(trips, tables["stg_riders"], cutoff).where("trips_90d > 0")
+    active = rider_snapshots(trips, tables["stg_riders"], cutoff).where("trips_90d > 0")
     scored = _learn_and_score(CHURN, active, folder).selectExpr(
         "rider_id", "future_trips = 0 AS churned", "prediction AS probability"
     )
@@ -110,16 +115,30 @@ def rider_value_forecast(
     """
     tables = relations(spark, source)
     folder = join_path(tables.output_folder(output), "rider_value")
-    snapshots = _snapshots(tables["fct_trips"], tables["stg_riders"], cutoff)
+    snapshots = rider_snapshots(tables["fct_trips"], tables["stg_riders"], cutoff)
 
     at_cutoff = snapshots.where("horizons_ago = 0")
     usual_value = at_cutoff.select(ratio(F.sum("past_value"), F.sum("trips"))).scalar()
     value_per_trip = ratio(
         F.col("past_value") + _PRIOR_TRIPS * usual_value, F.col("trips") + _PRIOR_TRIPS
     )
-    # A softplus keeps the multiple positive without making all lapsed riders look alike.
-    expected_trips = F.expr(f"{_PACE} * ln(1 + exp(8 * least(prediction, 10))) / 8")
-    scored = _learn_and_score(FUTURE_PACE, snapshots, folder).select(
+    scored = _learn_and_score(FUTURE_PACE, snapshots, folder)
+    expected_trips = F.expr(f"{_PACE} * {_MULTIPLE}") * _fit_scale(snapshots, folder)
+    scored = scored.select(
         "rider_id", "future_value", (expected_trips * value_per_trip).alias("predicted_value")
     )
     return store_regression(scored, "future_value", "predicted_value", folder)
+
+
+def _fit_scale(snapshots: DataFrame, folder: str) -> float:
+    """What turns the typical multiple, which a fit to logarithms gives, into the mean one."""
+    model = join_path(folder, "model")
+    # Decimals make the sums independent of the order of the rows.
+    actual, typical = (
+        F.expr(f"sum(CAST({multiple} AS decimal(38,6)))")
+        for multiple in (f"future_trips / {_PACE}", _MULTIPLE)
+    )
+    fitted = FUTURE_PACE.predict(snapshots.where("horizons_ago > 0"), model)
+    (scale,) = fitted.select(F.coalesce(ratio(actual, typical), F.lit(1.0))).first()
+    write_json(snapshots.sparkSession, join_path(model, "scale.json"), scale)
+    return scale

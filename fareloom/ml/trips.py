@@ -1,5 +1,6 @@
 """What can be said about a trip at the moment it is requested."""
 
+import sys
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,9 +45,6 @@ DURATION = LinearModel(
     categories=("city_id", "hour"),
 )
 
-# No prediction exceeds a day, whatever the quote.
-_MAX_MINUTES = 24 * 60
-
 
 def _learn_and_score(
     model: LinearModel, trips: DataFrame, outcome: str, cutoff: datetime, folder: str
@@ -104,6 +102,6 @@ def trip_duration_model(
     scored = _learn_and_score(DURATION, rides, actual, cutoff, folder).selectExpr(
         "trip_id",
         actual,
-        f"least(greatest(expm1(prediction), 0), {_MAX_MINUTES}) AS predicted_minutes",
+        f"least(greatest(expm1(prediction), 0), {sys.float_info.max}D) AS predicted_minutes",
     )
     return store_regression(scored, actual, "predicted_minutes", folder)

@@ -2,6 +2,7 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -13,8 +14,12 @@ from fareloom.definitions import sql_definition
 from fareloom.functions.times import instant
 from fareloom.jobs import JOBS_BY_AREA
 from fareloom.ml.anomalies import trip_anomaly_scores
+from fareloom.ml.demand import city_demand_forecast
 from fareloom.ml.elasticity import surge_price_elasticity
-from tests.samples import at, in_memory, payment, trip
+from fareloom.ml.riders import rider_snapshots
+from fareloom.ml.trips import trip_duration_model
+from fareloom.sources.schemas import STAMP
+from tests.samples import at, city, driver, in_memory, payment, rider, trip
 from tests.support import defined, records, run_sql, values
 
 MODELS = JOBS_BY_AREA["Models"]
@@ -250,3 +255,60 @@ def test_elasticity_separates_price_from_time_of_day(spark):
     assert steady["ride_elasticity"] == pytest.approx(0, abs=0.05)
     assert sensitive["ride_elasticity"] == pytest.approx(-0.2 / 0.69, abs=0.05)
     assert sensitive["completed_trips_change"] < 0
+
+
+def test_elasticity_separates_price_from_scarcity_and_counts_every_trip(spark):
+    """Surge is common on the day with few drivers online, but has no effect on either day."""
+    trips, events = [], []
+    for day, offline, surged, completing in [("01", "11:00", 100, 10), ("02", "10:05", 900, 5)]:
+        for status, time in [("online", "10:00"), ("offline", offline)]:
+            moment = f"2024-06-{day}T{time}"
+            event = {"status": status, "event_timestamp": moment, STAMP: moment}
+            events.append({"event_id": len(events), "driver_id": 1, **event})
+        for number in range(1000):
+            outcome = "completed" if number % 10 < completing else "cancelled"
+            priced = {"surge_multiplier": "3" if number < surged else "1", "status": outcome}
+            trips.append(trip(len(trips), requested_at=f"2024-06-{day}T10:00", **priced))
+    trips += [trip(-1, surge_multiplier=None), trip(-2, surge_multiplier="11")]
+    trips += [trip(-3, requested_at=None), trip(-4, city_id=None, surge_multiplier="0")]
+    tables = in_memory(
+        spark,
+        trips_raw=trips,
+        payments_raw=[payment(number, number) for number in range(-4, 1)],
+        drivers_raw=[driver(1)],
+        driver_status_events_raw=events,
+    )
+    estimates = surge_price_elasticity(spark, tables)
+    assert values(estimates, "city_id", "completed_trips", "net_revenue", "ride_elasticity") == [
+        (1, 1503, 76, pytest.approx(0, abs=1e-6)),
+        (None, 1, 19, pytest.approx(0, abs=1e-6)),
+    ]
+
+
+def test_old_history_shapes_the_week_but_a_stray_request_does_not_age_a_city(spark):
+    def forecast(moments):
+        trips = [trip(number, requested_at=moment) for number, moment in enumerate(moments)]
+        tables = in_memory(spark, trips_raw=trips, cities_raw=[city(1)])
+        rows = records(city_demand_forecast(spark, tables, days=7), "forecast_date")
+        return [row["predicted_requests"] for row in rows]
+
+    last_week = [at("2025-03-03T12:00") - timedelta(day) for day in range(7)] * 10
+    assert sum(forecast([*last_week, "1970-01-01T00:00"])) == pytest.approx(70)
+    tuesday, *other_days = forecast(last_week + ["2024-06-04T12:00"] * 500)
+    assert tuesday > 2 * max(other_days)
+
+
+def test_outcomes_from_long_before_the_cutoff_are_learned_from(spark):
+    """The only rider who ever came back did so a year before the cutoff."""
+    moments = [(1, "2023-12-01T00:00"), (1, "2024-02-01T00:00"), (2, "2024-12-01T00:00")]
+    trips = [trip(n, rider_id=who, requested_at=when) for n, (who, when) in enumerate(moments)]
+    tables = in_memory(spark, trips_raw=trips, riders_raw=[rider(1), rider(2)])
+    snapshots = rider_snapshots(tables["fct_trips"], tables["stg_riders"], periods.TRAINING_CUTOFF)
+    labels = values(snapshots.where("horizons_ago > 0"), "rider_id", "horizons_ago", "future_trips")
+    assert labels == [(1, 1, 0), (1, 4, 1)]
+
+
+def test_a_duration_of_days_can_be_predicted(spark):
+    trips = [trip(1, dropoff_at="2024-06-03T10:05"), trip(2, requested_at="2025-02-01T00:00")]
+    (scored,) = records(trip_duration_model(spark, in_memory(spark, trips_raw=trips)))
+    assert scored["predicted_minutes"] == pytest.approx(2880, rel=1e-4)
