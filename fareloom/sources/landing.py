@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.concurrency import for_each
+from fareloom.operators.rows import union_all
 from fareloom.plans.relations import Source, relations
 from fareloom.sources.feed import LANDED, decode_messages, distinct_messages
 from fareloom.sources.schemas import FEED, MESSAGE_ID, RAW_TABLES, STAMP
@@ -18,6 +19,7 @@ from fareloom.storage import (
     join_path,
     materialize,
     numbered_folder,
+    release,
     store_table,
 )
 
@@ -37,22 +39,25 @@ def land_raw(spark: SparkSession, source: Source, output: str | None = None) ->
 
 
 def land_feed(feed: DataFrame, target: str) -> DataFrame:
-    """Land the messages that ``target`` has no receipt for, and return all of its receipts."""
+    """Land the messages that ``target`` has no receipt for; return the receipts of ``feed``."""
     spark = feed.sparkSession
     loads = committed_numbers(spark, join_path(target, RECEIPTS), _LOAD)
-    waiting = distinct_messages(feed)
+    waiting, receipts = distinct_messages(feed), []
     if loads:
-        # Receipts pile up for ever, but those from before the oldest waiting message are skipped.
-        (oldest,) = feed.selectExpr("nvl(min(message_id), 0)").first()
-        recent = _receipts(spark, target, loads).where(F.col("message_id") >= oldest)
-        waiting = waiting.join(recent, "message_id", "left_anti")
+        # Receipts pile up for ever, but those outside the waiting messages' range are skipped.
+        span = feed.selectExpr("nvl(min(message_id), 0)", "nvl(max(message_id), 0)").first()
+        earlier = _receipts(spark, target, loads).where(F.col("message_id").between(*span))
+        receipts.append(earlier.join(waiting, "message_id", "left_semi"))
+        waiting = waiting.join(earlier, "message_id", "left_anti")
 
     payload_if_rejected = F.when(F.col("outcome") != LANDED, F.col("payload"))
     decoded = materialize(decode_messages(waiting).withColumn("payload", payload_if_rejected))
     if not loads or not decoded.isEmpty():
-        loads.append(max(loads, default=0) + 1)
-        _write_load(decoded, target, loads[-1])
-    return _receipts(spark, target, loads)
+        load = max(loads, default=0) + 1
+        _write_load(decoded, target, load)
+        receipts.append(_receipts(spark, target, [load]))
+    release(decoded)
+    return union_all(receipts)
 
 
 def _load_folder(target: str, table: str, load: int) -> str:

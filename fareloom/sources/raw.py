@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fareloom.operators.rows import union_all
+from fareloom.sources.footers import columns_by_file
 from fareloom.sources.schemas import MESSAGE_ID, SourceTable
 from fareloom.storage import exists, join_path
 
@@ -46,7 +48,57 @@ def read_as_stored(spark: SparkSession, location: str, table: SourceTable) -> Da
     """A table with whatever columns and types it was written with."""
     if namespace := catalog_namespace(location):
         return spark.table(f"{namespace}.{table.name}")
-    return spark.read.parquet(table_path(spark, location, table), recursiveFileLookup=True)
+    return read_files(spark, [table_path(spark, location, table)], table)
+
+
+def read_files(spark: SparkSession, paths: Sequence[str], table: SourceTable) -> DataFrame:
+    """Some files or folders of a table, each file checked for the declared columns.
+
+    The message id is read if any file has it, since extracted and landed files can share a folder.
+    """
+    stored = spark.read.parquet(*paths, recursiveFileLookup=True)
+    files = stored.inputFiles()
+    if len(files) < 2 or MESSAGE_ID not in _checked_columns(spark, files, table):
+        return stored
+    reader = spark.read.schema(with_message_id(stored.schema))
+    return reader.parquet(*paths, recursiveFileLookup=True)
+
+
+def with_message_id(schema: StructType) -> StructType:
+    """A schema that can read landed rows too."""
+    if MESSAGE_ID in schema.names:
+        return schema
+    return StructType(list(schema)).add(MESSAGE_ID, "long")
+
+
+def _checked_columns(spark: SparkSession, files: Sequence[str], table: SourceTable) -> set[str]:
+    """All the columns that occur in ``files``, none of which may lack a declared one."""
+    kinds = columns_by_file(spark, files)
+    for file, names in kinds.items():
+        if missing := [column for column in table.columns if column not in names]:
+            raise SourceError(f"{table.name} lacks the columns {', '.join(missing)} in {file}.")
+    return set().union(*kinds.values())
+
+
+class FileInspector:
+    """Checks the columns of the files that arrive in a folder, each file once."""
+
+    def __init__(self, spark: SparkSession, folder: str, table: SourceTable):
+        self._spark, self._table = spark, table
+        self._pattern = _path_pattern(folder, table)
+        self._checked: set[str] = set()
+
+    def check_new_files(self) -> None:
+        """Raise :class:`SourceError` if a new file lacks a declared column."""
+        reader = self._spark.read.schema(self._table.ddl)
+        files = set(reader.parquet(self._pattern, recursiveFileLookup=True).inputFiles())
+        _checked_columns(self._spark, sorted(files - self._checked), self._table)
+        self._checked = files
+
+
+def _path_pattern(folder: str, table: SourceTable) -> str:
+    """A pattern lets the table be a single file, which a stream cannot be pointed at directly."""
+    return join_path(folder, f"{{{table.name},{table.name}.parquet}}")
 
 
 def _attempt_sql(column: str, found: str, declared: str) -> str:
@@ -106,8 +158,6 @@ def read_source_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if namespace := catalog_namespace(location):
         return conform(reader.table(f"{namespace}.{table.name}"), table)
-    # A pattern lets the table be a single file, which a stream cannot be pointed at directly.
-    pattern = join_path(location, f"{{{table.name},{table.name}.parquet}}")
     # By default Spark skips a new file whose modification time is a week behind the newest one.
     reader = reader.schema(f"{table.ddl}, {MESSAGE_ID} bigint").option("maxFileAge", "36500d")
-    return reader.parquet(pattern, recursiveFileLookup=True)
+    return reader.parquet(_path_pattern(location, table), recursiveFileLookup=True)
