@@ -1,73 +1,38 @@
-"""Work through the raw layer in numbered loads.
+"""Stored tables that are kept current load by load.
 
-The history is cut into loads at given extraction times. Every later run that finds new raw rows
-adds one load for them, so running a job again on the same output brings it up to date.
+Running a job again on the same output brings it up to date with the raw layer.
 """
 
-from collections.abc import Iterator, Sequence
-from datetime import datetime, timedelta
-from itertools import count
+from collections.abc import Sequence
+from datetime import datetime
+from itertools import filterfalse, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom import periods
-from fareloom.functions.times import EPOCH, as_utc, micros
+from fareloom.incremental.deliveries import deliveries
 from fareloom.incremental.merges import SIGN, MergedTable
-from fareloom.incremental.tables import TripFact, fact_deltas
+from fareloom.incremental.tables import DriverHistory, TripFact, fact_deltas
 from fareloom.operators.rows import union_all
 from fareloom.plans.relations import Relations, Source, relations
 from fareloom.plans.staging import ARRIVAL, stg_payments, stg_trips
 from fareloom.plans.terms import is_completed, per_account
-from fareloom.sources.schemas import STAMP
-from fareloom.storage import join_path, numbered_folder, read_json, write_json
+from fareloom.storage import join_path
 
 _ACCOUNT = ("account_type", "account_id")
 
 
-def _extent(tables: Relations) -> dict:
-    """How many raw rows there are, and the extraction time that both tables have reached."""
-    sizes = union_all(
-        tables[name].selectExpr("count(1) AS rows", f"max(unix_micros({STAMP})) AS newest")
-        for name in ("trips_raw", "payments_raw")
-    ).collect()
-    newest = [size.newest for size in sizes]
-    return {
-        "rows": sum(size.rows for size in sizes),
-        "reached": None if None in newest else min(newest),
-    }
-
-
-def _loads(
-    tables: Relations, folder: str, boundaries: Sequence[datetime]
-) -> Iterator[tuple[int, DataFrame, DataFrame]]:
-    """Each load's number, counted from 1, with its versions of trips and payments.
-
-    A load's range of extraction times is recorded before it is applied. A catch-up load starts at
-    the last extraction seen, which may have been incomplete; merging a row again changes nothing.
-    """
-    spark, extent, previous = tables.spark, _extent(tables), None
-    cuts = [None, *(micros(as_utc(boundary) - EPOCH) for boundary in boundaries), None]
-    for number in count(1):
-        record = f"{numbered_folder(join_path(folder, 'loads'), 'load', number)}.json"
-        load = read_json(spark, record)
-        if load is None:
-            if previous is None or previous["before"] is not None:
-                # The history keeps the extent that its first load saw, also across a stop.
-                load = {**(previous or extent), "since": cuts[number - 1], "before": cuts[number]}
-            elif any(previous[name] != value for name, value in extent.items()):
-                load = {"since": previous["reached"], "before": None, **extent}
-            else:
-                return
-            write_json(spark, record, load)
-
-        rows = tables.extracted(_moment(load["since"]), _moment(load["before"]))
-        yield number, stg_trips.clean(rows["trips_raw"]), stg_payments.clean(rows["payments_raw"])
-        previous = load
-
-
-def _moment(epoch_micros: int | None) -> datetime | None:
-    return None if epoch_micros is None else EPOCH + timedelta(microseconds=epoch_micros)
+def _merge_loads(
+    fact: TripFact, tables: Relations, folder: str, boundaries: Sequence[datetime]
+) -> list[int]:
+    """Merge the loads that the fact lacks, and return the numbers of all."""
+    history = list(pairwise([None, *boundaries, None]))
+    for number, rows in deliveries(tables, ["trips_raw", "payments_raw"], folder, history):
+        if not fact.has(number):
+            trips, payments = rows["trips_raw"], rows["payments_raw"]
+            fact.apply(number, stg_trips.clean(trips), stg_payments.clean(payments))
+    return fact.batches()
 
 
 def fct_trips_incremental(
@@ -83,8 +48,7 @@ def fct_trips_incremental(
     tables = relations(spark, source)
     folder = join_path(tables.output_folder(output), "incremental_fact")
     fact = TripFact(spark, folder)
-    for load in _loads(tables, folder, boundaries):
-        fact.apply(*load)
+    _merge_loads(fact, tables, folder, boundaries)
     return fact.read().drop(*ARRIVAL)
 
 
@@ -104,8 +68,7 @@ def lifetime_metrics_incremental(
     fact = TripFact(spark, folder, ["rider_id", "driver_id", "trip_status", "net_revenue"])
     totals = MergedTable(spark, join_path(folder, "totals"), _ACCOUNT)
 
-    for number, trips, payments in _loads(tables, folder, boundaries):
-        fact.apply(number, trips, payments)
+    for number in filterfalse(totals.has, _merge_loads(fact, tables, folder, boundaries)):
         completed = per_account(fact.changes(number).where(is_completed()))
         totals.accumulate(number, fact_deltas(completed, _ACCOUNT).drop("trips"))
 
@@ -115,3 +78,25 @@ def lifetime_metrics_incremental(
         .selectExpr(f"{number} AS load_number", f"* EXCEPT ({SIGN})")
         for number in totals.batches()
     )
+
+
+def driver_history_incremental(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    delayed_from: datetime = periods.PREVIOUS_QUARTER_START,
+    delayed_until: datetime = periods.YEAR_START,
+) -> DataFrame:
+    """Keep the driver history current; return it with each period's ``last_changed_load``.
+
+    The rows extracted from ``delayed_from`` until ``delayed_until`` are the last load of the
+    history. Like any late version, theirs can split, move, remove or renumber stored periods.
+    """
+    tables = relations(spark, source)
+    folder = join_path(tables.output_folder(output), "incremental_driver_history")
+    history = DriverHistory(spark, folder)
+    loads = [(None, delayed_from), (delayed_until, None), (delayed_from, delayed_until)]
+    for number, rows in deliveries(tables, ["drivers_raw"], folder, loads):
+        if not history.has(number):
+            history.apply(number, rows["drivers_raw"])
+    return history.read()

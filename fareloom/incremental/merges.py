@@ -5,6 +5,9 @@ rewritten for every load. Instead, a numbered batch writes only what it changes
 own: the row it withdraws with the sign -1 and the row it adds with the sign +1. Those folders
 double as a change feed for totals further down. A batch whose folder is complete is never applied
 again, and an incomplete folder is invisible, which makes every merge safe to repeat.
+
+Files are sorted by id and have small pages, and a merge pushes its load's ranges of ids into the
+scan. It therefore reads the pages that it touches, however large the table is.
 """
 
 from collections.abc import Sequence
@@ -14,29 +17,59 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.money import add
 from fareloom.operators.joins import KeyFilter, look_up
-from fareloom.operators.rows import latest_per_key, union_all
-from fareloom.storage import committed_numbers, numbered_folder, store_table
+from fareloom.operators.rows import latest_per_key, top_per_key, union_all
+from fareloom.storage import (
+    SMALL_PAGES,
+    committed_numbers,
+    is_committed,
+    numbered_folder,
+    read_json,
+    store_table,
+    stored_bytes,
+    write_json,
+)
 
 SIGN = "_sign"
 _BATCH = "_batch"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
+# A folder of the table: its kind and its batch.
+_Part = tuple[str, int]
+
 
 class MergedTable:
     """A table with one row per key, kept under ``path``. A null key is a key like any other.
 
-    After ``snapshot_every`` batches the current rows are written out in full, so a read never has
-    to combine more batches than that.
+    Rows are sorted by ``sorted_by``, or else the last key. Once a read would combine more than
+    ``snapshot_every`` folders, the recent ones are folded into a snapshot. An older folder is
+    folded in only if it is not much larger than they are, so the bulk is seldom written again.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 48
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        snapshot_every: int = 48,
+        sorted_by: str | None = None,
     ):
         self._spark = spark
         self._path = path
         self.keys = list(keys)
         self._snapshot_every = snapshot_every
+        self._sorted_by = sorted_by or self.keys[-1]
         self._schema = None
+        # The table has one writer, which need not list its folders again after its first merge.
+        self._written_parts: list[_Part] = []
+
+    @property
+    def exists(self) -> bool:
+        """Whether any batch has been applied."""
+        return bool(self._live_parts())
+
+    def has(self, batch: int) -> bool:
+        """Whether a batch has been applied."""
+        return is_committed(self._spark, self._folder(_CHANGES, batch))
 
     def batches(self) -> list[int]:
         """The numbers of the batches that have been applied."""
@@ -44,7 +77,7 @@ class MergedTable:
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that a batch withdrew and added, told apart by the column ``SIGN``."""
-        return self._read([self._folder(_CHANGES, batch)]).drop(_BATCH)
+        return self._read([(_CHANGES, batch)]).drop(_BATCH)
 
     def read(self, only: KeyFilter | None = None) -> DataFrame:
         """The current rows, or ``only`` those that pass a filter.
@@ -52,7 +85,9 @@ class MergedTable:
         The filter may be on any column. It is applied before versions are resolved, which is safe
         because a row that stops passing it is withdrawn by a row that still does.
         """
-        base, *later = self._live_folders()
+        if not (parts := self._live_parts()):
+            raise LookupError(f"No batch has been applied to {self._path}.")
+        base, *later = parts
         if only:
             rows = self._current(only(self._read([base, *later])))
         elif later:
@@ -70,27 +105,37 @@ class MergedTable:
         rows: DataFrame,
         scope: KeyFilter | None = None,
         merged: Column | None = None,
+        current: DataFrame | None = None,
     ) -> None:
         """Insert or replace ``rows``, one per key, and remove the keys in ``scope`` without one.
 
         ``merged`` decides otherwise: it makes a key's row from the structs ``old`` and ``new``,
-        which hold the other columns and are null where there is no row.
+        which hold the other columns and are null where there is no row. A caller that has already
+        read the ``current`` rows in scope passes them instead, so that they are not read twice.
         """
-        applied = self.batches()
-        if batch in applied:
+        if self.has(batch):
             return
-        if not applied:
-            self._write(_CHANGES, batch, rows.withColumn(SIGN, F.lit(1)))
+        if not (parts := self._live_parts()):
+            self.record(batch, rows.withColumn(SIGN, F.lit(1)))
             return
-        if batch < applied[-1]:
-            raise ValueError(f"Batch {batch} cannot follow batch {applied[-1]} in {self._path}.")
-
-        folders = self._live_folders()
-        scope = scope or KeyFilter(rows.select(*self.keys))
+        if current is None:
+            stored = (scope or KeyFilter(rows.select(*self.keys)))(self._read(parts))
+        else:
+            stored = current.withColumns({SIGN: F.lit(1), _BATCH: F.lit(batch)})
         merged = F.col("new") if merged is None else merged
-        self._write(_CHANGES, batch, self._differences(scope(self._read(folders)), rows, merged))
-        if len(folders) >= self._snapshot_every:
-            self._write(_SNAPSHOT, batch, self.read().withColumn(SIGN, F.lit(1)))
+        self.record(batch, self._differences(stored, rows, merged))
+
+    def record(self, batch: int, changes: DataFrame) -> None:
+        """Apply rows that already have their ``SIGN``, such as another table's changes."""
+        if self.has(batch):
+            return
+        parts = self._live_parts()
+        if parts and batch < parts[-1][1]:
+            raise ValueError(f"Batch {batch} cannot follow batch {parts[-1][1]} in {self._path}.")
+        self._write((_CHANGES, batch), changes, is_bulk=not parts)
+        self._written_parts = [*parts, (_CHANGES, batch)]
+        if len(parts) >= self._snapshot_every:
+            self._written_parts = self._fold(self._written_parts, batch)
 
     def accumulate(
         self,
@@ -136,23 +181,45 @@ class MergedTable:
     def _current(self, history: DataFrame) -> DataFrame:
         return latest_per_key(history, self.keys, [_BATCH, SIGN]).where(F.col(SIGN) > 0)
 
-    def _live_folders(self) -> list[str]:
-        """The last complete copy of the table, then the changes made since."""
-        applied = self.batches()
-        if not applied:
-            raise LookupError(f"No batch has been applied to {self._path}.")
-        snapshots = committed_numbers(self._spark, self._path, _SNAPSHOT)
-        kind, base = (_SNAPSHOT, snapshots[-1]) if snapshots else (_CHANGES, applied[0])
-        later = (self._folder(_CHANGES, batch) for batch in applied if batch > base)
-        return [self._folder(kind, base), *later]
+    def _fold(self, parts: list[_Part], batch: int) -> list[_Part]:
+        """Replace the recent ``parts`` with one snapshot of their net effect."""
+        sizes = [stored_bytes(self._spark, self._folder(*part)) for part in parts]
+        kept = len(parts) - 2
+        kept = next((n for n in range(kept) if sizes[n] <= 2 * sum(sizes[n + 1 :])), kept)
+        recent = self._read(parts[kept:])
+        net = self._current(recent)
+        if kept:
+            # A key whose history here opens with a withdrawal still has a row in an older part.
+            openings = top_per_key(recent, self.keys, [_BATCH, SIGN], 1, "_age").drop("_age")
+            net = net.union(openings.where(F.col(SIGN) < 0))
+        write_json(self._spark, self._unfolded_list(batch), parts[:kept])
+        self._write((_SNAPSHOT, batch), net, is_bulk=True)
+        return [*parts[:kept], (_SNAPSHOT, batch)]
+
+    def _live_parts(self) -> list[_Part]:
+        """What the last snapshot left as it was, that snapshot, and the changes made since."""
+        if self._written_parts:
+            return self._written_parts
+        changes = [(_CHANGES, batch) for batch in self.batches()]
+        if not (snapshots := committed_numbers(self._spark, self._path, _SNAPSHOT)):
+            return changes
+        older = read_json(self._spark, self._unfolded_list(snapshots[-1]))
+        later = (part for part in changes if part[1] > snapshots[-1])
+        return [*map(tuple, older or []), (_SNAPSHOT, snapshots[-1]), *later]
 
     def _folder(self, kind: str, batch: int) -> str:
         return numbered_folder(self._path, kind, batch)
 
-    def _write(self, kind: str, batch: int, signed: DataFrame) -> None:
-        numbered = signed.withColumn(_BATCH, F.lit(batch))
-        self._schema = store_table(numbered, self._folder(kind, batch)).schema
+    def _unfolded_list(self, snapshot: int) -> str:
+        return f"{self._folder('unfolded', snapshot)}.json"
+
+    def _write(self, part: _Part, signed: DataFrame, is_bulk: bool) -> None:
+        """Bulk gets a range of ids for each file; the few files of a load are sorted in place."""
+        numbered = signed.withColumn(_BATCH, F.lit(part[1]))
+        ordered = (numbered.sort if is_bulk else numbered.sortWithinPartitions)(self._sorted_by)
+        self._schema = store_table(ordered, self._folder(*part), options=SMALL_PAGES).schema
 
-    def _read(self, folders: list[str]) -> DataFrame:
+    def _read(self, parts: list[_Part]) -> DataFrame:
+        folders = [self._folder(*part) for part in parts]
         self._schema = self._schema or self._spark.read.parquet(folders[0]).schema
         return self._spark.read.schema(self._schema).parquet(*folders)

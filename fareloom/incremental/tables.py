@@ -1,4 +1,4 @@
-"""The staged records, payment totals and trip fact as tables that take one load at a time.
+"""Staged records, payment totals, the trip fact and the driver history, a load at a time.
 
 A load is given as cleaned versions (see :meth:`Staging.clean`), and loads may come in any order.
 Affected rows are recomputed with the plans of the full build, so the two always agree.
@@ -6,22 +6,36 @@ Affected rows are recomputed with the plans of the full build, so the two always
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.money import total
 from fareloom.incremental.merges import SIGN, MergedTable
 from fareloom.operators.joins import KeyFilter
-from fareloom.operators.rows import latest_per_key, union_all
+from fareloom.operators.rows import latest_per_key
 from fareloom.plans.intermediate import int_payments, int_trips
 from fareloom.plans.marts import FACT_COLUMNS, with_date_key
 from fareloom.plans.staging import ARRIVAL, STAGING, stg_trips
 from fareloom.plans.terms import is_completed
-from fareloom.storage import join_path
+from fareloom.storage import join_path, materialize, release
+from fareloom.warehouse.history import driver_periods, driver_versions
 
 LAST_CHANGED = "last_changed_load"
 
 
+def _greater_in(order: Sequence[str]) -> Column:
+    """Of the rows ``old`` and ``new`` of a merge, the one that is greater in ``order``."""
+    new, old = (F.struct(*(f"{side}.{column}" for column in order)) for side in ("new", "old"))
+    return F.when(F.isnull("old") | (new > old), F.col("new")).otherwise(F.col("old"))
+
+
+def _stamped_if_changed(load: int, ignoring: Sequence[str] = ()) -> Column:
+    """The row ``new`` of a merge, with the ``LAST_CHANGED`` of ``old`` if that is no different."""
+    old, new = (F.col(side).dropFields(*ignoring, LAST_CHANGED) for side in ("old", "new"))
+    last_changed = F.when(old.eqNullSafe(new), F.col(f"old.{LAST_CHANGED}")).otherwise(load)
+    return F.col("new").withField(LAST_CHANGED, last_changed)
+
+
 class StagedRecords(MergedTable):
     """A staging relation, stored under its name in ``folder``."""
 
@@ -31,28 +45,48 @@ class StagedRecords(MergedTable):
 
     def apply(self, load: int, versions: DataFrame) -> None:
         """Take the versions that beat the stored ones. Null ranks lowest."""
-        new, old = (F.struct(*(f"{side}.{c}" for c in self._order)) for side in ("new", "old"))
         self.merge(
             load,
             latest_per_key(versions, self.keys, self._order),
             KeyFilter(versions.select(*self.keys)),
-            F.when(F.isnull("old") | (new > old), F.col("new")).otherwise(F.col("old")),
+            _greater_in(self._order),
         )
 
 
+class _TripPayments:
+    """The staged payments, and a narrow second copy in which a trip's payments lie together."""
+
+    _SUMMED = ("payment_id", "trip_id", "payment_status", "payment_amount", "payment_fee")
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._by_id = StagedRecords(spark, folder, "stg_payments")
+        path = join_path(folder, "payments_by_trip")
+        self._by_trip = MergedTable(spark, path, self._by_id.keys, sorted_by="trip_id")
+
+    def apply(self, load: int, payments: DataFrame) -> DataFrame:
+        """Take a load, and return each ``trip_id`` that a payment joins, leaves or changes."""
+        self._by_id.apply(load, payments)
+        changes = self._by_id.changes(load)
+        self._by_trip.record(load, changes.select(*self._SUMMED, SIGN))
+        return changes.select("trip_id")
+
+    def totals(self, trips: KeyFilter | None) -> DataFrame:
+        """``int_payments`` for some trips or all."""
+        return int_payments(self._by_trip.read(only=trips))
+
+
 class PaymentTotals(MergedTable):
     """``int_payments``, stored in ``folder`` beside the payments it is summed from."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, join_path(folder, "int_payments"), ["trip_id"])
-        self._payments = StagedRecords(spark, folder, "stg_payments")
+        self._payments = _TripPayments(spark, folder)
 
     def apply(self, load: int, payments: DataFrame) -> None:
         """Sum again every trip that a payment of this load joins, leaves or changes."""
-        self._payments.apply(load, payments)
-        touched = self._payments.changes(load).select("trip_id")
-        affected = KeyFilter(touched) if self.batches() else None
-        self.merge(load, int_payments(self._payments.read(only=affected)), affected)
+        touched = self._payments.apply(load, payments)
+        affected = KeyFilter(touched) if self.exists else None
+        self.merge(load, self._payments.totals(affected), affected)
 
 
 class TripFact(MergedTable):
@@ -65,7 +99,7 @@ class TripFact(MergedTable):
 
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = FACT_COLUMNS):
         super().__init__(spark, join_path(folder, "fct_trips"), ["trip_id"])
-        self._payments = StagedRecords(spark, folder, "stg_payments")
+        self._payments = _TripPayments(spark, folder)
         self._columns = list(dict.fromkeys([*self.keys, *columns, *stg_trips.version_order]))
 
     def apply(self, load: int, trips: DataFrame, payments: DataFrame) -> None:
@@ -74,28 +108,46 @@ class TripFact(MergedTable):
         A payment that moves touches both its trips, and one that comes before its trip waits in
         the payments table. The fact is written last, so its batches are the finished loads.
         """
-        done = self.batches()
-        if load in done:
+        if self.has(load):
             return
-        self._payments.apply(load, payments)
-        versions, affected = _as_staged(trips), None
-        if done:
-            touched = (trips, self._payments.changes(load))
-            affected = KeyFilter(union_all(rows.select("trip_id") for rows in touched))
-            versions = versions.union(_as_staged(self.read(only=affected)))
-
-        current = latest_per_key(versions, self.keys, stg_trips.version_order)
-        paid = int_payments(self._payments.read(only=affected))
-        rebuilt = with_date_key(int_trips(current, paid))
-
-        old, new = (F.col(side).dropFields(*ARRIVAL, LAST_CHANGED) for side in ("old", "new"))
-        last_changed = F.when(old.eqNullSafe(new), F.col(f"old.{LAST_CHANGED}")).otherwise(load)
+        paid_trips = self._payments.apply(load, payments)
+        versions, affected, stored = _as_staged(trips), None, None
+        if self.exists:
+            affected = KeyFilter(trips.select("trip_id").union(paid_trips))
+            stored = materialize(self.read(only=affected))
+            versions = versions.union(_as_staged(stored))
+
+        newest = latest_per_key(versions, self.keys, stg_trips.version_order)
+        rebuilt = with_date_key(int_trips(newest, self._payments.totals(affected)))
         self.merge(
             load,
             rebuilt.select(*self._columns, F.lit(load).alias(LAST_CHANGED)),
-            affected,
-            F.col("new").withField(LAST_CHANGED, last_changed),
+            merged=_stamped_if_changed(load, ignoring=ARRIVAL),
+            current=stored,
         )
+        if stored:
+            release(stored)
+
+
+class DriverHistory(MergedTable):
+    """``driver_history`` with ``LAST_CHANGED``, stored in ``folder`` beside all driver versions.
+
+    A version that changes nothing is kept too, since a late one before it can make it a change.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        history, versions = (join_path(folder, name) for name in ("history", "versions"))
+        super().__init__(spark, history, ["version_number", "driver_id"])
+        self._versions = MergedTable(spark, versions, ["updated_at", "driver_id"])
+
+    def apply(self, load: int, drivers_raw: DataFrame) -> None:
+        """Derive again the periods of the drivers for whom this load brings a version."""
+        self._versions.merge(load, driver_versions(drivers_raw), merged=_greater_in(ARRIVAL))
+        touched = self._versions.changes(load).select("driver_id")
+        affected = KeyFilter(touched) if self.exists else None
+        rebuilt = driver_periods(self._versions.read(only=affected))
+        stamped = rebuilt.withColumn(LAST_CHANGED, F.lit(load))
+        self.merge(load, stamped, affected, _stamped_if_changed(load))
 
 
 def _as_staged(trips: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # The largest key set that is sent to every executor, and what one key costs in a hash table.
 BROADCAST_BYTES = 128 * 1024 * 1024
 _BYTES_PER_KEY = 64
+# The most ranges of ids that are pushed into a scan.
+_PUSHED_RANGES = 64
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -29,6 +31,8 @@ class KeyFilter:
 
     Ids that are too many to broadcast one by one are packed into 64-bit masks and measured again.
     Most ids of a load are new and consecutive, so this holds up to 64 times as many, still exactly.
+    If the last key is an id, ranges that cover the set also reach the scan, which then skips the
+    other files and pages of a table that is sorted by it.
     """
 
     def __init__(self, keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
@@ -44,12 +48,34 @@ class KeyFilter:
         columns = self._keys.columns
         if not self.is_small:
             return look_up(rows, self._keys.distinct(), columns, "left_semi")
+        rows = rows.where(self._covering_ranges)
         if self._keys_fit:
             return look_up(rows, F.broadcast(self._keys), columns, "left_semi")
         word, bit = _place_in_masks_sql(*columns)
         is_marked = F.expr(f"{word} <=> _word AND (_mask & {bit}) != 0")
         return rows.join(F.broadcast(self._masks), is_marked, "left_semi")
 
+    @cached_property
+    def _covering_ranges(self) -> str:
+        """A condition that leaves out the widest gaps between the ids of a small set."""
+        key, data_type = self._keys.dtypes[-1]
+        if data_type != "bigint":
+            return "true"
+        runs = self._keys.groupBy(F.shiftright(key, 6)).agg(
+            F.min(key).alias("low"), F.max(key).alias("high")
+        )
+        gaps = runs.withColumn("next", F.lead("low").over(Window.orderBy("low")))
+        # The run of nulls and the last run have no width, and must be among those taken.
+        width = F.expr("double(next) - double(high)")
+        widest = gaps.withColumn("lowest", F.min("low").over(Window.orderBy("low"))).orderBy(
+            width.desc_nulls_first()
+        )
+        taken = widest.take(_PUSHED_RANGES)
+        cuts = sorted((run.high, run.next, run.lowest) for run in taken if run.high is not None)
+        starts = [*(lowest for _, _, lowest in cuts[:1]), *(following for _, following, _ in cuts)]
+        ranges = [f"{key} >= {low}L AND {key} <= {cut[0]}L" for low, cut in zip(starts, cuts)]
+        return _any_of_sql([*ranges, f"{key} IS NULL" if len(cuts) < len(taken) else "false"])
+
     @cached_property
     def _keys_fit(self) -> bool:
         return self._fits(self._keys)
@@ -73,3 +99,11 @@ class KeyFilter:
 def _place_in_masks_sql(key: str) -> tuple[str, str]:
     """The number of an id's mask and its bit there. A null id has a null mask to itself."""
     return f"shiftright({key}, 6)", f"shiftleft(1L, int(nvl({key}, 0) & 63))"
+
+
+def _any_of_sql(conditions: Sequence[str]) -> str:
+    """The conditions joined by OR, as a balanced tree that the planner can walk quickly."""
+    if len(conditions) == 1:
+        return conditions[0]
+    half = len(conditions) // 2
+    return f"({_any_of_sql(conditions[:half])}) OR ({_any_of_sql(conditions[half:])})"

@@ -1,18 +1,19 @@
 """Look up any source table or warehouse relation by name, as a lazy DataFrame."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.concurrency import for_each
 from fareloom.functions.times import instant
 from fareloom.plans import intermediate, marts
 from fareloom.plans.staging import STAGING
 from fareloom.sources.raw import folders_of, read_source
 from fareloom.sources.schemas import RAW_TABLES, SOURCE_TABLES, STAMP
-from fareloom.storage import output_folder
+from fareloom.storage import materialize, output_folder
 
 LAYERS = {
     "raw": tuple(RAW_TABLES),
@@ -22,6 +23,9 @@ LAYERS = {
 }
 LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 
+# The two relations that are costly to compute and that nearly all others rest on.
+LARGE_STAGING = ("stg_trips", "stg_payments")
+
 # For each derived relation: the function that builds it and the relations it takes.
 _DERIVATIONS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     **{name: (staging, (staging.raw.name,)) for name, staging in STAGING.items()},
@@ -46,6 +50,7 @@ class Relations:
     def __init__(self, spark: SparkSession, *locations: str | PathLike, **given: DataFrame):
         self.spark = spark
         self.locations = tuple(str(location) for location in locations)
+        self._given = frozenset(given)
         self._known = dict(given)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -61,6 +66,14 @@ class Relations:
         build, inputs = _DERIVATIONS[name]
         return build(*(self[relation] for relation in inputs))
 
+    def is_given(self, name: str) -> bool:
+        """Whether a relation is taken as it is, and not read or derived from ``locations``."""
+        return name in self._given
+
+    def sharing(self, *names: str) -> "Relations":
+        """The same relations, with ``names`` computed once for all that is derived from them."""
+        return _Shared(self, names)
+
     def extracted(
         self, since: datetime | None = None, before: datetime | None = None
     ) -> "Relations":
@@ -90,6 +103,26 @@ class _Excerpt(Relations):
         return self._whole.output_folder(output)
 
 
+class _Shared(Relations):
+    def __init__(self, whole: Relations, names: Sequence[str]):
+        plans = {name: whole[name] for name in names if not whole.is_given(name)}
+        copies = for_each(whole.spark, plans, lambda name: materialize(plans[name]))
+        super().__init__(whole.spark, **copies)
+        self._whole = whole
+
+    def _derive(self, name: str) -> DataFrame:
+        if self._whole.is_given(name) or not self._rests_on_a_copy(name):
+            return self._whole[name]
+        return super()._derive(name)
+
+    def _rests_on_a_copy(self, name: str) -> bool:
+        _, inputs = _DERIVATIONS.get(name, (None, ()))
+        return self.is_given(name) or any(map(self._rests_on_a_copy, inputs))
+
+    def output_folder(self, output: str | None) -> str:
+        return self._whole.output_folder(output)
+
+
 Source = str | PathLike | Relations
 
 

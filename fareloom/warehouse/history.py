@@ -25,8 +25,13 @@ def driver_history(spark: SparkSession, source: Source, output: str | None = Non
     place by its change time.
     """
     tables = relations(spark, source)
-    versions = driver_versions(tables["drivers_raw"])
-    history = collapse_runs(versions, "driver_id", "updated_at", _TRACKED).selectExpr(
+    history = driver_periods(driver_versions(tables["drivers_raw"]))
+    return store_table(history, join_path(tables.output_folder(output), "driver_history"))
+
+
+def driver_periods(versions: DataFrame) -> DataFrame:
+    """The history that the :func:`driver_versions` of some drivers amount to."""
+    return collapse_runs(versions, "driver_id", "updated_at", _TRACKED).selectExpr(
         "driver_id",
         "run AS version_number",
         *_TRACKED,
@@ -34,4 +39,3 @@ def driver_history(spark: SparkSession, source: Source, output: str | None = Non
         "ended_at AS valid_to",
         "ended_at IS NULL AS is_current",
     )
-    return store_table(history, join_path(tables.output_folder(output), "driver_history"))

@@ -9,20 +9,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareloom.incremental import merges
-from fareloom.incremental.loads import fct_trips_incremental, lifetime_metrics_incremental
+from fareloom.incremental.loads import (
+    driver_history_incremental,
+    fct_trips_incremental,
+    lifetime_metrics_incremental,
+)
 from fareloom.incremental.merges import SIGN, MergedTable
-from fareloom.incremental.restatement import fct_trips_backfill
+from fareloom.incremental.restatement import fct_trips_backfill, fct_trips_changes
 from fareloom.incremental.tables import TripFact
 from fareloom.operators.joins import KeyFilter
 from fareloom.plans.staging import stg_payments, stg_trips
-from fareloom.sources.schemas import MESSAGE_ID
-from tests.samples import in_memory, payment, trip
-from tests.support import Interrupted, interrupt_at, values
+from fareloom.sources.schemas import MESSAGE_ID, STAMP
+from tests.samples import add_file, at, driver, in_memory, payment, trip, write_tables
+from tests.support import Interrupted, assert_same_rows, defined, interrupt_at, values, work_done
 
 SECOND_LOAD, THIRD_LOAD = "2025-03-01T00:00", "2025-03-25T00:00"
 PAIRS = "key long, value long"
 
 
+def stop_at(monkeypatch, folder):
+    interrupt_at(monkeypatch, merges, "store_table", lambda _, path, options: folder in path)
+
+
 def test_a_merged_table_behaves_like_a_dictionary_across_snapshots(spark, output):
     dice, expected = random.Random(5), {}
     for batch in range(6):
@@ -80,7 +88,7 @@ def corrections(spark):
 
 
 def test_late_and_moved_payments_count_after_a_stop(spark, corrections, output, monkeypatch):
-    interrupt_at(monkeypatch, merges, "store_table", lambda _, p: "fct_trips/changes-00000002" in p)
+    stop_at(monkeypatch, "fct_trips/changes-00000002")
     with pytest.raises(Interrupted):
         fct_trips_incremental(spark, corrections, output)
     fct_trips_incremental(spark, corrections, output)
@@ -99,7 +107,7 @@ def test_late_and_moved_payments_count_after_a_stop(spark, corrections, output,
 
 
 def test_corrections_take_lifetime_totals_back(spark, corrections, output, monkeypatch):
-    interrupt_at(monkeypatch, merges, "store_table", lambda _, p: "totals/changes-00000002" in p)
+    stop_at(monkeypatch, "totals/changes-00000002")
     with pytest.raises(Interrupted):
         lifetime_metrics_incremental(spark, corrections, output)
     totals = lifetime_metrics_incremental(spark, corrections, output).where("load_number > 1")
@@ -126,7 +134,7 @@ def test_a_later_run_catches_up_with_the_raw_layer(spark, output):
 
 
 def test_rows_that_arrive_during_a_stop_are_not_missed(spark, output, monkeypatch):
-    interrupt_at(monkeypatch, merges, "store_table", lambda _, p: "changes-00000002" in p)
+    stop_at(monkeypatch, "changes-00000002")
     with pytest.raises(Interrupted):
         fct_trips_incremental(spark, in_memory(spark, trips_raw=[trip(1)]), output)
     fact = fct_trips_incremental(spark, in_memory(spark, trips_raw=[trip(1), trip(2)]), output)
@@ -167,3 +175,107 @@ def test_a_backfill_follows_trips_across_the_bounds(spark, output, monkeypatch,
             (2, 20240630, 19, True),
             (3, 20240701, 0, False),
         ]
+
+
+@pytest.mark.parametrize("news_is_small", [True, False])
+def test_changes_since_the_close(spark, corrections, monkeypatch, news_is_small):
+    monkeypatch.setattr(KeyFilter, "is_small", news_is_small)
+    changes = fct_trips_changes(spark, corrections)
+    money = "net_revenue,successful_payment_amount,successful_payment_fee"
+    assert values(changes, *changes.columns) == [
+        (1, "updated", money, 20240601, 20240601, 19),
+        (2, "updated", money, 20240601, 20240601, -19),
+        (3, "updated", money, 20240601, 20240601, 19),
+        (4, "inserted", None, None, 20240601, 19),
+        (6, "updated", "driver_id,trip_status", 20240601, 20240601, 0),
+    ]
+
+
+def test_files_that_arrive_with_old_stamps_are_merged(spark, tmp_path, output):
+    raw = write_tables(
+        tmp_path / "raw lake",
+        trips_raw=[trip(1, THIRD_LOAD)],
+        payments_raw=[payment(1, 1, THIRD_LOAD)],
+    )
+    for _ in range(2):
+        fact = fct_trips_incremental(spark, raw, output, boundaries=[])
+        totals = lifetime_metrics_incremental(spark, raw, output, boundaries=[])
+        assert_same_rows(fact.drop("last_changed_load"), defined("fct_trips", raw))
+        add_file(raw, "trips_raw", [trip(2)])
+        add_file(raw, "payments_raw", [payment(2, 2)])
+    riders = totals.where("account_type = 'rider'")
+    assert values(riders, "load_number", "net_revenue") == [(1, 19), (2, 38)]
+
+
+def test_a_small_load_reads_as_much_of_a_large_table_as_of_a_small_one(spark, tmp_path):
+    sample = in_memory(spark, trips_raw=[trip(0)], payments_raw=[payment(0, 0)])
+
+    def load(ids, stamp):
+        def copies(name):
+            rows = sample[name].withColumn("trip_id", F.expr(f"explode({ids})"))
+            return rows.withColumn(STAMP, F.lit(at(stamp)))
+
+        # Payment ids say nothing about their trips, so both kinds of lookup have to be pruned.
+        payments = copies("payments_raw").withColumn("payment_id", F.xxhash64("trip_id"))
+        return stg_trips.clean(copies("trips_raw")), stg_payments.clean(payments)
+
+    def rows_read(size):
+        fact = TripFact(spark, str(tmp_path / str(size)))
+        fact.apply(1, *load(f"sequence(1L, {size})", SECOND_LOAD))
+        news = load(f"array(7L, {size // 2}, {size + 1})", THIRD_LOAD)
+        return work_done(spark, lambda: fact.apply(2, *news))["read"]
+
+    assert 0 < rows_read(200_000) <= 1.25 * rows_read(20_000) < 10_000
+
+
+def test_a_snapshot_leaves_a_large_base_alone(spark, output):
+    def merge(batch, rows, scope):
+        keys = KeyFilter(spark.createDataFrame([(key,) for key in scope], "key long"))
+        writer = MergedTable(spark, output, ["key"], snapshot_every=2)
+        writer.merge(batch, spark.createDataFrame(rows, PAIRS), keys)
+
+    table = MergedTable(spark, output, ["key"])
+    base = spark.range(50_000).selectExpr("id AS key", "id AS value")
+    MergedTable(spark, output, ["key"]).merge(1, base)
+    merge(2, [(1, -1), (-5, -5)], [1, 2])
+    merge(3, [(1, -2)], [1, -5])
+    merge(4, [(3, -3)], [3])
+
+    assert spark.read.parquet(f"{output}/snapshot-00000004").count() == 5
+    assert values(table.read().where("key < 5"), "value") == [(-3,), (-2,), (0,), (4,)]
+    old_values = KeyFilter(spark.range(-1, 4).toDF("value"))
+    assert values(table.read(only=old_values), "key") == [(0,)]
+
+
+def test_a_late_version_splits_moves_and_removes_periods(spark, output, monkeypatch):
+    first, second, delayed = "2024-09-30T23:59", "2025-01-01T00:00", "2024-10-01T00:00"
+
+    def version(driver_id, stamp, month, city_id):
+        return driver(driver_id, stamp, updated_at=f"2024-{month:02}-01T00:00", city_id=city_id)
+
+    drivers = [
+        *(version(1, first, 1, 7), version(1, second, 3, 7), version(1, delayed, 2, 8)),
+        *(version(2, first, 2, 7), version(2, delayed, 1, 7)),
+        *(version(3, first, 1, 7), version(3, second, 2, 8), version(3, delayed, 1, 8)),
+        *(version(4, second, 1, None), version(4, delayed, 1, 8)),
+        version(5, first, 1, 7),
+    ]
+    stop_at(monkeypatch, "/history/changes-00000003")
+    with pytest.raises(Interrupted):
+        driver_history_incremental(spark, in_memory(spark, drivers_raw=drivers), output)
+    history = driver_history_incremental(spark, in_memory(spark, drivers_raw=drivers), output)
+    dated = history.selectExpr("*", "month(valid_from) AS since", "month(valid_to) AS until")
+    assert values(dated, "driver_id", "since", "until", "city_id", "last_changed_load") == [
+        (1, 1, 2, 7, 3),
+        (1, 2, 3, 8, 3),
+        (1, 3, None, 7, 3),
+        (2, 1, None, 7, 3),
+        (3, 1, None, 8, 3),
+        (4, 1, None, None, 2),
+        (5, 1, None, 7, 1),
+    ]
+
+
+def test_the_incremental_driver_history_ends_as_the_full_one(awkward_spark, hostile):
+    history = driver_history_incremental(awkward_spark, hostile).drop("last_changed_load")
+    assert_same_rows(history, defined("driver_history", hostile))
