@@ -98,6 +98,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.annotation is Pace:
         command.add_argument("--interval", help="keep running, with a batch this often: '1 minute'")
         command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--rows-per-step", type=int, default=Pace.rows_per_step)
         return
 
     kind, origin = parameter.annotation, typing.get_origin(parameter.annotation)
@@ -122,7 +123,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
     given = {**vars(options), "namespaces": dict(pair.split("=", 1) for pair in options.namespace)}
     if "interval" in given:
-        given["pace"] = Pace(options.interval, options.files_per_batch)
+        given["pace"] = Pace(options.interval, options.files_per_batch, options.rows_per_step)
     if options.source == [PUBLISHED]:
         source = Warehouse(spark, given["namespaces"])
     else:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import filterfalse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,7 +12,7 @@ from fareloom.functions.times import DAY, HOUR, SECOND, micros_between, shifted
 from fareloom.operators.rows import union_all
 from fareloom.plans.relations import Source, relations
 from fareloom.session import default_settings
-from fareloom.sources.raw import read_source_stream
+from fareloom.sources.raw import FileInspector, catalog_namespace, read_source_stream
 from fareloom.sources.schemas import SourceTable
 from fareloom.storage import (
     committed_numbers,
@@ -54,11 +55,13 @@ class Pace:
     """How a job takes its input.
 
     With an ``interval`` such as ``"1 minute"`` it runs until stopped; without, it stops once it
-    has caught up. ``files_per_batch`` bounds a batch and takes files oldest first.
+    has caught up. ``files_per_batch`` bounds a batch and takes files oldest first. Jobs with a
+    watermark cannot go by the age of files; ``rows_per_step`` bounds their batches instead.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    rows_per_step: int = 20_000_000
 
 
 class OutOfOrderError(RuntimeError):
@@ -92,6 +95,7 @@ class StreamJob:
         self.folder = join_path(self.tables.output_folder(output), name)
         self._pace = pace
         self._writers: dict[str, DataStreamWriter] = {}
+        self._inspectors: dict[tuple[str, str], FileInspector] = {}
 
     def path(self, name: str) -> str:
         """Where the job keeps one of its tables."""
@@ -101,6 +105,8 @@ class StreamJob:
         """A raw table as a stream with its declared schema."""
         if not self.tables.locations:
             raise ValueError("Streams need raw tables that are stored in a folder or a catalog.")
+        for folder in filterfalse(catalog_namespace, self.tables.locations):
+            self._inspectors[folder, table.name] = FileInspector(self.spark, folder, table)
         return union_all(
             read_source_stream(self.spark, location, table, self._pace.files_per_batch)
             for location in self.tables.locations
@@ -120,9 +126,27 @@ class StreamJob:
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
         """Pass each batch and its number to ``handle``. After a stop a batch may come again."""
+        self._follow_sources("main", rows.writeStream.outputMode(mode), handle)
+
+    def _follow_sources(
+        self, name: str, writer: DataStreamWriter, handle: Callable[[DataFrame, int], None]
+    ) -> None:
+        """Run the queries that read the raw tables, checking the files before each batch."""
+
+        def check_and_handle(rows: DataFrame, batch: int) -> None:
+            self._check_new_files()
+            handle(rows, batch)
+
         self._refuse_if_incomplete()
-        writers = {**self._writers, "main": rows.writeStream.outputMode(mode).foreachBatch(handle)}
-        interval = self._pace.interval
+        self._check_new_files()
+        writers = {**self._writers, name: writer.foreachBatch(check_and_handle)}
+        self._run_queries(writers, self._pace.interval)
+
+    def _check_new_files(self) -> None:
+        for inspector in self._inspectors.values():
+            inspector.check_new_files()
+
+    def _run_queries(self, writers: dict[str, DataStreamWriter], interval: str | None) -> None:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         # Each state partition is a store that every batch must commit, so the usual 200 suit few
         # clusters. The number is fixed when a checkpoint is created.
@@ -211,6 +235,5 @@ class StreamJob:
         if dropped := read_json(self.spark, self.path(_DROPPED_ROWS)):
             raise OutOfOrderError(
                 f"{dropped} rows arrived after their time had been closed. Start again with a new "
-                f"output folder and without files_per_batch, or remove {self.path(_DROPPED_ROWS)} "
-                "to go on without them."
+                f"output folder, or remove {self.path(_DROPPED_ROWS)} to go on without them."
             )

@@ -3,20 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.functions.times import DAY, MINUTE, SECOND, period_number, shifted
-from fareloom.operators.joins import look_up
-from fareloom.plans.relations import Relations, Source
+from fareloom.functions.times import DAY, MINUTE, SECOND, period_number
+from fareloom.operators.joins import KeyFilter, look_up
+from fareloom.plans.relations import Source
 from fareloom.plans.staging import stg_trips
 from fareloom.plans.terms import has, is_cancelled, is_completed
 from fareloom.sources.schemas import TRIPS
-from fareloom.streaming.runner import (
-    ALLOWED_LATENESS,
-    STREAM_TIME,
-    Pace,
-    StreamJob,
-    is_on_time,
-    with_watermark,
-)
+from fareloom.streaming.backlog import OrderedJob
+from fareloom.streaming.runner import STREAM_TIME, Pace, is_on_time, with_watermark
 
 # A longer pause between two requests starts a new session.
 SESSION_GAP = 30 * MINUTE
@@ -27,29 +21,25 @@ def stream_rider_sessions(
 ) -> DataFrame:
     """Group each rider's requests into sessions, to show repeated tries after cancellations.
 
-    Files must arrive in extraction order. A session is written once, when no on-time request can
+    Loads must arrive in extraction order. A session is written once, when no on-time request can
     still extend it; the result also lists the sessions that are open so far.
 
     A booking desk's session may never end, so the state keeps only each session's bounds. Its
-    distinct trips are counted from the raw rows within those bounds when it is written.
+    distinct trips are counted when it is written, from the requests that the job has stored.
     """
-    job = StreamJob(spark, source, output, "rider_sessions", pace)
+    job = OrderedJob(spark, source, output, "rider_sessions", pace)
+    requests = job.in_extraction_order(_requests(job.read(TRIPS)), sorted_by=["rider_id"])
     sessions = (
-        with_watermark(_requests(job.read(TRIPS)), "requested_at")
+        with_watermark(requests, "requested_at")
         .groupBy("rider_id", F.session_window(STREAM_TIME, f"{SESSION_GAP // SECOND} seconds"))
         .agg(
             F.min("requested_at").alias("session_start"), F.max("requested_at").alias("session_end")
         )
     )
-
-    def count_trips(bounds: DataFrame) -> DataFrame:
-        arrived_so_far = Relations(spark, *job.tables.locations)[TRIPS.name]
-        return _with_trip_counts(bounds.drop("session_window"), _requests(arrived_so_far))
-
     return job.run_until_final(
         "sessions",
         sessions,
-        finish=count_trips,
+        finish=lambda bounds: _with_trip_counts(bounds.drop("session_window"), job),
         from_state=lambda state: state.select("value.*").toDF(*sessions.columns),
     )
 
@@ -62,24 +52,39 @@ def _requests(trips_raw: DataFrame) -> DataFrame:
     )
 
 
-def _with_trip_counts(sessions: DataFrame, requests: DataFrame) -> DataFrame:
+def _covered_requests(sessions: DataFrame, job: OrderedJob) -> DataFrame:
+    """At least the stored requests that lie in ``sessions``.
+
+    Sessions that close together end close together. Only the few that began over a day earlier
+    reach further back, and there only their riders' pages are read.
+    """
+    bounds = ("min(session_start)", "min(session_end)", "max(session_end)")
+    span = sessions.selectExpr(*(f"nvl(unix_micros({bound}), 0)" for bound in bounds))
+    first, ending, last = span.first()
+    recent = max(first, ending - DAY)
+
+    def requested(start: int, end: int) -> DataFrame:
+        return job.taken_since(start).where(F.unix_micros("requested_at").between(start, end))
+
+    if first == recent:
+        return requested(recent, last)
+    lasting = KeyFilter(sessions.where(F.unix_micros("session_start") < recent).select("rider_id"))
+    return requested(recent, last).union(lasting(requested(first, recent - 1)))
+
+
+def _with_trip_counts(sessions: DataFrame, job: OrderedJob) -> DataFrame:
     """Count the trips of each session.
 
-    Only the span of time that the sessions cover is read. Requests meet sessions by rider and
-    day; a day has room for fewer than fifty of a rider's sessions, which bounds the comparisons.
+    Requests meet sessions by rider and day; a day has room for fewer than fifty of a rider's
+    sessions, which bounds the comparisons.
     """
-    span = sessions.selectExpr("min(unix_micros(session_start))", "max(unix_micros(session_end))")
-    first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in span.first())
-    requested_at = F.col("requested_at")
-    # The second condition follows from the first, but it is the one by which files are skipped.
-    extracted_then = F.col("ingested_at").between(first, shifted(last, ALLOWED_LATENESS))
-    covered = requests.where(requested_at.between(first, last) & extracted_then)
+    covered = _covered_requests(sessions, job)
     days = F.sequence(period_number("session_start", DAY), period_number("session_end", DAY))
 
     session = ["rider_id", "session_start", "session_end"]
     return (
         look_up(
-            covered.withColumn("day", period_number(requested_at, DAY)),
+            covered.withColumn("day", period_number("requested_at", DAY)),
             sessions.withColumn("day", F.explode(days)),
             ["rider_id", "day"],
             "inner",

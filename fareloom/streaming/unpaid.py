@@ -9,7 +9,8 @@ from fareloom.plans.relations import Source
 from fareloom.plans.staging import stg_payments, stg_trips
 from fareloom.plans.terms import has, is_completed, is_success
 from fareloom.sources.schemas import PAYMENTS, TRIPS
-from fareloom.streaming.runner import STREAM_TIME, Pace, StreamJob, is_on_time, with_watermark
+from fareloom.streaming.backlog import OrderedJob
+from fareloom.streaming.runner import STREAM_TIME, Pace, is_on_time, with_watermark
 
 # A successful payment settles the drop-offs within this time before or after it.
 GRACE = HOUR
@@ -20,7 +21,7 @@ def stream_unpaid_trips(
 ) -> DataFrame:
     """Alert on each drop-off of a card or wallet trip with no success within an hour of it.
 
-    Files must arrive in extraction order. An alert is written once, when no on-time payment can
+    Loads must arrive in extraction order. An alert is written once, when no on-time payment can
     still come; the result also lists the drop-offs that are unpaid so far.
 
     A payment covers a span of two hours, so it covers the end of one two-hour window and the
@@ -28,22 +29,27 @@ def stream_unpaid_trips(
     and the latest span end. Unlike a join of the two streams, that is a small, fixed state, and it
     is aggregated before the shuffle however many payments a trip has.
     """
-    job = StreamJob(spark, source, output, "unpaid_trips", pace)
+    job = OrderedJob(spark, source, output, "unpaid_trips", pace)
     drop_offs = (
         stg_trips.clean(job.read(TRIPS))
         .where(is_on_time("dropped_off_at") & is_completed())
         .where("payment_method IN ('card', 'wallet')")
-        .select("trip_id", "dropped_off_at")
+        .select("trip_id", "dropped_off_at", "ingested_at")
     )
-    span_ends = (
+    successes = (
         stg_payments.clean(job.read(PAYMENTS))
         .where(is_on_time("created_at") & is_success() & has("trip_id"))
+        .select("trip_id", "created_at", "ingested_at")
+    )
+    arrivals = job.in_extraction_order(union_all([drop_offs, successes]))
+    span_ends = (
+        arrivals.where(has("created_at"))
         .withColumns({"early": shifted("created_at", -GRACE), "late": shifted("created_at", GRACE)})
         .selectExpr("trip_id", "stack(2, early, NULL, NULL, late) AS (paid_from, paid_until)")
     )
     # Each stream has its own watermark, so a window waits for whichever of the two is behind.
     events = [
-        with_watermark(drop_offs, "dropped_off_at"),
+        with_watermark(arrivals.where(has("dropped_off_at")), "dropped_off_at"),
         with_watermark(span_ends, F.coalesce("paid_from", "paid_until"), slack=2 * GRACE),
     ]
     two_hours = F.window(STREAM_TIME, f"{2 * GRACE // SECOND} seconds")

@@ -1,6 +1,6 @@
 """Exact distinct counts in event-time windows, updated with every batch.
 
-Files must arrive in extraction order. Every on-time version of a record counts and none is
+Loads must arrive in extraction order. Every on-time version of a record counts and none is
 withdrawn. The state holds one small row per window and counted id until the watermark passes it,
 so a busy city or provider is spread over all state partitions.
 """
@@ -16,11 +16,11 @@ from fareloom.plans.relations import Source
 from fareloom.plans.staging import stg_payments
 from fareloom.plans.terms import has, is_failure, is_outage, is_success
 from fareloom.sources.schemas import PAYMENTS, STAMP, TRIPS
+from fareloom.streaming.backlog import OrderedJob
 from fareloom.streaming.runner import (
     STREAM_TIME,
     STREAM_TIME_LEAD,
     Pace,
-    StreamJob,
     is_on_time,
     with_watermark,
 )
@@ -29,7 +29,7 @@ _QUARTER_HOUR = "15 minutes"
 
 
 def _count_in_windows(
-    job: StreamJob,
+    job: OrderedJob,
     rows: DataFrame,
     key: str,
     event_time: str,
@@ -45,7 +45,8 @@ def _count_in_windows(
     are added to the stored counts. ``on_changes`` then gets the batch's signed changes to them.
     """
     ids = (
-        rows.unpivot([key, event_time, *maxima], list(counted), "counter", "id")
+        job.in_extraction_order(rows)
+        .unpivot([key, event_time, *maxima], list(counted), "counter", "id")
         .where(has("id"))
         # In a stream this is the batch's own time, which stays the same if the batch is redone.
         .withColumn("batch_time", F.current_timestamp())
@@ -85,7 +86,7 @@ def stream_city_demand(
 
     Rows that are late or lack a trip or city go to the table ``set_aside`` unchanged.
     """
-    job = StreamJob(spark, source, output, "city_demand", pace)
+    job = OrderedJob(spark, source, output, "city_demand", pace)
     usable = is_on_time("requested_at", STAMP) & has("trip_id", "city_id", "requested_at")
     job.also_append("set_aside", job.read(TRIPS).where(~usable))
     requests = (
@@ -97,6 +98,7 @@ def stream_city_demand(
             "trip_id AS requests",
             "rider_id AS riders",
             "surge_multiplier AS max_surge",
+            f"{STAMP} AS ingested_at",
         )
     )
     return _count_in_windows(
@@ -122,13 +124,14 @@ def stream_provider_alerts(
     A window raises an alert once ``min_failures`` payments, and at least half of all, have failed.
     Each alert that a batch raises, or that later successes clear, is appended to ``alert_log``.
     """
-    job = StreamJob(spark, source, output, "provider_alerts", pace)
+    job = OrderedJob(spark, source, output, "provider_alerts", pace)
     attempts = (
         stg_payments.clean(job.read(PAYMENTS))
         .where(is_on_time("created_at") & has("payment_provider") & (is_success() | is_failure()))
         .select(
             "payment_provider",
             "created_at",
+            "ingested_at",
             F.col("payment_id").alias("attempts"),
             F.when(is_failure(), F.col("payment_id")).alias("failures"),
         )

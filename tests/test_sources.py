@@ -6,6 +6,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,8 @@ from fareloom.sources.landing import land_raw
 from fareloom.sources.raw import SourceError, conform
 from fareloom.sources.schemas import CITIES, STAMP
 from fareloom.storage import output_folder
-from tests.samples import at, city, in_memory, message
+from fareloom.streaming.current import stream_stg_trips
+from tests.samples import add_file, arrow_table, at, city, in_memory, message, trip
 from tests.support import Interrupted, interrupt_at, records, values
 
 
@@ -59,6 +61,29 @@ def test_a_missing_column_or_table_is_named(spark, tmp_path):
         Relations(spark, tmp_path)["stg_cities"]
 
 
+def test_a_later_file_without_a_column_is_named(spark, tmp_path, output):
+    raw = tmp_path / "raw lake"
+    add_file(raw, "trips_raw", [trip(1)])
+    stream_stg_trips(spark, raw, output)
+    incomplete = arrow_table("trips_raw", [trip(2)]).drop_columns("status")
+    pq.write_table(incomplete, raw / "trips_raw" / "part-001.parquet")
+
+    complaint = "trips_raw lacks the columns status in .*part-001"
+    with pytest.raises(SourceError, match=complaint):
+        Relations(spark, raw)["trips_raw"]
+    with pytest.raises(SourceError, match=complaint):
+        stream_stg_trips(spark, raw, output)
+
+
+def test_landed_rows_win_a_tie_in_a_folder_shared_with_extracted_ones(spark, output):
+    stamp = "2025-04-02T00:00"
+    Path(output, "cities_raw").mkdir(parents=True)
+    pq.write_table(arrow_table("cities_raw", [city(1, stamp)]), f"{output}/cities_raw/a.parquet")
+    feed = [message(n, "cities_raw", {"city_id": 1, "city_name": f"v{n}"}, stamp) for n in (2, 1)]
+    land_raw(spark, in_memory(spark, extract_feed=feed), output)
+    assert values(Relations(spark, output)["stg_cities"], "city_name") == [("v2",)]
+
+
 def test_raw_tables_can_come_from_a_catalog(spark):
     spark.sql("CREATE NAMESPACE extracts")
     in_memory(spark, cities_raw=[city(4)])["cities_raw"].write.saveAsTable("extracts.cities_raw")
@@ -183,6 +208,10 @@ def test_each_message_lands_once_across_stops_and_reruns(spark, output, monkeypa
     quarantine = spark.read.parquet(f"{output}/quarantine", recursiveFileLookup=True)
     assert values(quarantine, "message_id", "payload", "reason") == [(2, "{", "malformed")]
 
+    third = [first[0], message(4, "cities_raw", {"city_id": 4})]
+    receipts = land_raw(spark, in_memory(spark, extract_feed=third), output)
+    assert values(receipts, "message_id") == [(1,), (4,)]
+
 
 CITY_IDS = [-(2**63), -3, 0, 1, *range(5_000_000_000, 5_000_000_090), 2**63 - 1, None]
 

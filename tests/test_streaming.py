@@ -3,6 +3,7 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from fareloom.jobs import JOBS
 from fareloom.sources.schemas import STAMP
+from fareloom.streaming.backlog import OrderedJob
 from fareloom.streaming.runner import OutOfOrderError, Pace, StreamJob
 from fareloom.streaming.sessions import stream_rider_sessions
 from fareloom.streaming.unpaid import stream_unpaid_trips
@@ -31,6 +33,7 @@ IN_EXTRACTION_ORDER = (
     "stream_rider_sessions",
 )
 FILES = 3
+SMALL_BATCHES = Pace(files_per_batch=1, rows_per_step=300)
 
 
 def deliver(folder, tables, part):
@@ -46,16 +49,19 @@ def interrupted_runs(spark, tmp_path_factory):
     """Each job's input folder and result. Its second batch is written but fails to commit."""
     shuffled = hostile_tables(seed=11, trips=600)
     ordered = {name: sorted(shuffled[name], key=lambda row: row[STAMP]) for name in STREAMED}
-    root, run, crashed = tmp_path_factory.mktemp("streams"), StreamJob.run, set()
+    root, crashed = tmp_path_factory.mktemp("streams"), set()
 
-    def run_and_crash_once(job, rows, handle, *mode):
-        def handle_then_crash(batch_rows, batch):
-            handle(batch_rows, batch)
-            if batch == 1 and job.folder not in crashed:
-                crashed.add(job.folder)
-                raise Interrupted
+    def crashing_once(run):
+        def run_and_crash(job, rows, handle, *mode):
+            def handle_then_crash(batch_rows, batch):
+                handle(batch_rows, batch)
+                if batch == 1 and job.folder not in crashed:
+                    crashed.add(job.folder)
+                    raise Interrupted
 
-        run(job, rows, handle_then_crash, *mode)
+            run(job, rows, handle_then_crash, *mode)
+
+        return run_and_crash
 
     def scenario(name):
         tables = shuffled if name in IN_ANY_ORDER else ordered
@@ -63,13 +69,14 @@ def interrupted_runs(spark, tmp_path_factory):
         deliver(raw, tables, 0)
         deliver(raw, tables, 1)
         with pytest.raises(StreamingQueryException, match="Interrupted"):
-            JOBS[name](spark, raw, output, Pace(files_per_batch=1))
-        JOBS[name](spark, raw, output, Pace(files_per_batch=1))
+            JOBS[name](spark, raw, output, SMALL_BATCHES)
+        JOBS[name](spark, raw, output, SMALL_BATCHES)
         deliver(raw, tables, 2)
         return raw, JOBS[name](spark, raw, output).toArrow()
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(8) as pool:
-        patch.setattr(StreamJob, "run", run_and_crash_once)
+        for kind in (StreamJob, OrderedJob):
+            patch.setattr(kind, "run", crashing_once(kind.run))
         return {name: pool.submit(scenario, name) for name in IN_ANY_ORDER + IN_EXTRACTION_ORDER}
 
 
@@ -166,3 +173,28 @@ def test_late_rows_are_set_aside_and_disorder_is_never_silent(spark, tmp_path, o
     for _ in range(2):
         with pytest.raises(OutOfOrderError):
             stream_city_demand(spark, raw, output)
+
+
+@pytest.mark.parametrize("name", ["stream_city_demand", "stream_rider_sessions"])
+def test_a_backlog_copied_in_reverse_keeps_the_state_bounded(spark, tmp_path, output, name):
+    raw, days, daily = tmp_path / "raw", (1, 8, 15), 50
+    for number, day in enumerate(days):
+        ids = range(day * daily, (day + 1) * daily)
+        add_file(raw, "trips_raw", [request(n, f"2024-06-{day:02}T10:00", rider_id=n) for n in ids])
+        os.utime(raw / "trips_raw" / f"part-{number:03d}.parquet", (100 - day, 100 - day))
+    result = JOBS[name](spark, raw, output, Pace(files_per_batch=1, rows_per_step=daily))
+    assert_same_rows(result, defined(name, raw))
+
+    (checkpoint,) = Path(output).glob("*/checkpoints/main")
+    batches = [path.name for path in checkpoint.glob("commits/[0-9]*")]
+    sizes = [spark.read.load(str(checkpoint), "statestore", batchId=n).count() for n in batches]
+    assert len(batches) >= len(days) and max(sizes) < min(sizes) * len(days)
+
+
+def test_a_session_of_many_days_is_counted_whole(spark, tmp_path, output):
+    start, pause = at("2024-06-01T00:00"), timedelta(minutes=30)
+    desk = [request(number, start + number * pause) for number in range(200)]
+    others = [request(-n, start + n * 150 * pause, rider_id=2) for n in (1, 3)]
+    add_file(tmp_path / "raw", "trips_raw", desk + others)
+    sessions = stream_rider_sessions(spark, tmp_path / "raw", output, Pace(rows_per_step=120))
+    assert values(sessions, "rider_id", "requests") == [(1, 200), (2, 1), (2, 1)]
