@@ -1,7 +1,6 @@
 """Publish the warehouse's relations under catalog names, one namespace for each layer."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,7 +8,6 @@ from pyspark.sql.types import StructType
 from fareloom.concurrency import for_each
 from fareloom.functions.text import literal_sql
 from fareloom.plans.intermediate import INTERMEDIATE_SQL
-from fareloom.plans.jobs import store_mart
 from fareloom.plans.relations import LAYER_OF, LAYERS, Relations
 from fareloom.plans.staging import STAGING
 from fareloom.sources.raw import (
@@ -18,9 +16,11 @@ from fareloom.sources.raw import (
     read_as_stored,
     table_path,
     typed_columns_sql,
+    with_message_id,
 )
 from fareloom.sources.schemas import MESSAGE_ID, RAW_TABLES, SourceTable, message_id_sql
 from fareloom.storage import absolute, join_path
+from fareloom.warehouse.releases import Release
 
 Namespaces = Mapping[str, str | None]
 
@@ -49,6 +49,10 @@ class Warehouse(Relations):
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.table(self.name_of(name))
 
+    def is_given(self, name: str) -> bool:
+        """Raw tables and marts are read as published; a view can be derived like any relation."""
+        return name not in VIEWS
+
     def output_folder(self, output: str | None) -> str:
         """A folder for a job's results that holds neither the raw layer nor the marts."""
         stored = (CATALOG_PREFIX + self._quoted(layer) for layer in ("raw", "marts"))
@@ -88,31 +92,26 @@ class Warehouse(Relations):
 
     def publish_marts(
         self, folder: str, tables: Relations | None = None, partition_by: Sequence[str] = ()
-    ) -> None:
-        """Store the five marts under ``folder``, replacing each in full.
+    ) -> Release:
+        """Store a new :class:`Release` under ``folder``, and only then point the catalog at it.
 
-        They are built from ``tables``, or else from the published views, and the fact is
-        partitioned by ``partition_by``. Lifetime totals are summed from the stored fact, so trips
-        and payments are deduplicated and joined only once.
+        It is built from ``tables``, or else from the published views.
         """
-        tables = tables or self._over_views()
-
-        def publish(origin: Relations, name: str) -> None:
-            path, layout = _mart_storage(folder, name, partition_by)
-            stored = store_mart(origin[name], path, layout)
-            self._register(self.name_of(name), path, stored.schema, layout)
-
-        for_each(self.spark, ["fct_trips", "dim_city", "dim_date"], partial(publish, tables))
-        accounts = {name: tables[name] for name in ("stg_drivers", "stg_riders")}
-        from_fact = Relations(self.spark, int_trips=self["fct_trips"], **accounts)
-        for_each(self.spark, ["dim_driver", "dim_rider"], partial(publish, from_fact))
-
-    def attach_marts(self, folder: str, partition_by: Sequence[str] = ()) -> None:
-        """Publish the marts that an earlier :meth:`publish_marts` stored under ``folder``."""
-        plans = self._over_views()
+        release = Release.upcoming(self.spark, folder)
+        release.store(tables or self._over_views(), partition_by)
+        release.publish()
+        self.attach_marts(folder)
+        return release
+
+    def attach_marts(self, folder: str) -> None:
+        """Point the catalog at the live release under ``folder``. No rows are read or written."""
+        release = Release.live(self.spark, folder)
+        if release is None:
+            raise LookupError(f"No marts have been published under {folder}.")
         for name in LAYERS["marts"]:
-            path, layout = _mart_storage(folder, name, partition_by)
-            self._register(self.name_of(name), path, plans[name].schema, layout)
+            self._refuse_unless_external(self.name_of(name))
+        for name, (schema, partition_by) in release.shapes().items():
+            self._register(self.name_of(name), release.path(name), schema, partition_by)
 
     def _over_views(self) -> Relations:
         return Relations(self.spark, **{name: self[name] for name in _MART_INPUTS})
@@ -127,34 +126,42 @@ class Warehouse(Relations):
     def _attach(self, table: SourceTable, number: int, location: str) -> str:
         """A query for the part of a raw table that one location holds."""
         stored = read_as_stored(self.spark, location, table)
+        schema = stored.schema
         if namespace := catalog_namespace(location):
             name = f"{namespace}.{table.name}"
         else:
             name = f"{self.name_of(table.name)}_files_{number}"
-            self._register(name, table_path(self.spark, location, table), stored.schema)
-        columns = [*typed_columns_sql(stored, table), message_id_sql(stored.columns)]
+            schema = with_message_id(schema)
+            self._register(name, table_path(self.spark, location, table), schema)
+        columns = [*typed_columns_sql(stored, table), message_id_sql(schema.names)]
         return f"SELECT {', '.join(columns)} FROM {name}"
 
+    def _refuse_unless_external(self, name: str) -> None:
+        catalog = self.spark.catalog
+        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is no external table; it is left as it is.")
+
     def _register(
         self, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> None:
-        """Point an external table at ``path``. Only the catalog entry is ever dropped."""
-        catalog = self.spark.catalog
+        """Point an external table at ``path``. Only the catalog entry is ever dropped.
+
+        A table is moved in one step, unless its columns change or it has partitions to register.
+        """
+        self._refuse_unless_external(name)
+        catalog, home = self.spark.catalog, literal_sql(absolute(self.spark, path))
         if catalog.tableExists(name):
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and is no external table; it is left as it is.")
+            present = [(c.name, c.dataType, c.isPartition) for c in catalog.listColumns(name)]
+            wanted = [(field.name, field.dataType.simpleString(), False) for field in schema]
+            if present == wanted and not partition_by:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {home}")
+                return
             self.spark.sql(f"DROP TABLE {name}")
 
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
         layout = "OPTIONS (recursiveFileLookup true)"
         if partition_by:
             layout = f"PARTITIONED BY ({', '.join(partition_by)})"
-        home = literal_sql(absolute(self.spark, path))
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {home}")
         if partition_by:
             catalog.recoverPartitions(name)
-
-
-def _mart_storage(folder: str, name: str, partition_by: Sequence[str]) -> tuple[str, Sequence[str]]:
-    """A mart's path and partition columns. Only the fact is ever partitioned."""
-    return join_path(folder, "marts", name), partition_by if name == "fct_trips" else ()

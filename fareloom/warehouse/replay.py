@@ -4,6 +4,7 @@ The results show what has arrived since the close and how much of each mart it r
 have namespaces of their own by default, so that they leave the live warehouse alone.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ def publish_view(
 
     for_each(spark, RAW_TABLES, lambda name: store_table(known[name], join_path(raw, name)))
     warehouse = define_views(spark, (raw,), folder, {**_REPLAY_NAMESPACES, **(namespaces or {})})
-    before = materialize(_row_counts(warehouse, "rows_before"))
+    before = materialize(row_counts(warehouse, VIEWS, "rows_before"))
 
     for_each(
         spark,
@@ -48,12 +49,13 @@ def publish_view(
         lambda name: arrived_since[name].write.parquet(join_path(raw, name), mode="append"),
     )
     warehouse.refresh_raw()
-    return before.join(_row_counts(warehouse, "rows_after"), "relation")
+    return before.join(row_counts(warehouse, VIEWS, "rows_after"), "relation")
 
 
-def _row_counts(tables: Relations, column: str) -> DataFrame:
+def row_counts(tables: Relations, names: Sequence[str], column: str) -> DataFrame:
+    """Each named ``relation`` with its number of rows in ``column``."""
     return union_all(
-        tables[name].selectExpr(f"'{name}' AS relation", f"count(1) AS {column}") for name in VIEWS
+        tables[name].selectExpr(f"'{name}' AS relation", f"count(1) AS {column}") for name in names
     )
 
 
@@ -70,10 +72,9 @@ def publish_table(
     warehouse = Warehouse(spark, {**_REPLAY_NAMESPACES, **(namespaces or {})})
     warehouse.create_namespaces(folder)
 
-    warehouse.publish_marts(folder, tables.extracted(before=close))
-    before = for_each(spark, LAYERS["marts"], lambda name: materialize(warehouse[name]))
+    before = warehouse.publish_marts(folder, tables.extracted(before=close)).marts()
     warehouse.publish_marts(folder, tables)
-    return union_all(_compare(name, before[name], warehouse[name]) for name in before)
+    return union_all(_compare(name, before[name], warehouse[name]) for name in LAYERS["marts"])
 
 
 def _compare(name: str, before: DataFrame, after: DataFrame) -> DataFrame:

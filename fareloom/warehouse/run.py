@@ -16,6 +16,7 @@ from fareloom.sources.schemas import FEED
 from fareloom.storage import join_path, numbered_folder, read_json, store_table, write_json
 from fareloom.warehouse.build import define_views
 from fareloom.warehouse.catalog import Namespaces, Warehouse
+from fareloom.warehouse.releases import Release
 
 STAGES = ("land", "freshness", "build", "test")
 
@@ -80,8 +81,8 @@ def warehouse_run(
     log.perform("land", lambda: _tally(land_feed(tables[FEED.name], landed), "outcome"))
     # A resumed run may have a new catalog, and definitions are cheap, so they are always made.
     warehouse = define_views(spark, (*tables.locations, landed), folder, namespaces)
-    if log.succeeded("build"):
-        warehouse.attach_marts(folder, partition_by)
+    if Release.live(spark, folder):
+        warehouse.attach_marts(folder)
 
     log.perform("freshness", lambda: _check_freshness(warehouse, reports, as_of))
     log.perform("build", lambda: _build(warehouse, folder, partition_by))
