@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.plans.relations import LAYER_OF, Relations, Source, relations
+from fareloom.plans.relations import LARGE_STAGING, LAYER_OF, Relations, Source, relations
 from fareloom.quality import suite
 from fareloom.quality.checks import evaluate
 from fareloom.storage import join_path, store_table
@@ -26,7 +26,8 @@ class QualityResult:
 def assess_quality(tables: Relations, folder: str) -> QualityResult:
     """Evaluate all assertions and store the results as ``quality_report`` under ``folder``."""
     layers = ", ".join(f"'{name}', '{layer}'" for name, layer in LAYER_OF.items())
-    results = evaluate(tables, suite.ALL_CHECKS).selectExpr(f"map({layers})[relation] layer", "*")
+    staged = tables.sharing(*LARGE_STAGING)
+    results = evaluate(staged, suite.ALL_CHECKS).selectExpr(f"map({layers})[relation] layer", "*")
     report = store_table(results, join_path(folder, "quality_report"))
     return QualityResult(report, report.where("status = 'fail'").count())
 
@@ -44,7 +45,7 @@ def quality_staging(spark: SparkSession, source: Source) -> DataFrame:
 
 def quality_intermediate(spark: SparkSession, source: Source) -> DataFrame:
     """Test the business-logic layer: its keys, its links to staging and its required measures."""
-    return evaluate(relations(spark, source), suite.INTERMEDIATE_CHECKS)
+    return evaluate(relations(spark, source).sharing(*LARGE_STAGING), suite.INTERMEDIATE_CHECKS)
 
 
 def quality_marts(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.functions.money import MONEY
 from fareloom.operators.rows import union_all
-from fareloom.plans.relations import LAYER_OF, LAYERS, Source, relations
+from fareloom.plans.relations import LARGE_STAGING, LAYER_OF, LAYERS, Source, relations
 from fareloom.warehouse.catalog import VIEWS, Namespaces, Warehouse
 
 # The measure whose sum must survive each step from payments to dimensions.
@@ -31,7 +31,8 @@ def build_warehouse(
     """Publish all fifteen relations and return their row counts and control totals.
 
     Everything is derived from the raw layer alone, so building again, also after a stop, is safe.
-    A large fact should be given ``partition_by=["date_key"]``.
+    Readers keep the previous marts until all five new ones are stored. A large fact should be
+    given ``partition_by=["date_key"]``.
     """
     tables = relations(spark, source)
     folder = tables.output_folder(output)
@@ -54,12 +55,16 @@ def define_views(
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
-    """One row per published relation, counted and summed through its catalog name."""
+    """One row per published relation, counted and summed from what readers see.
+
+    The two large staging views are read once, and the views on top of them share those rows.
+    """
+    published = warehouse.sharing(*LARGE_STAGING)
 
     def describe(name: str) -> DataFrame:
         measure = _CONTROL_MEASURES.get(name)
         control_total = f"nvl(sum({measure}), 0)" if measure else "NULL"
-        return warehouse[name].selectExpr(
+        return published[name].selectExpr(
             f"'{name}' AS relation",
             f"'{LAYER_OF[name]}' AS layer",
             f"'{'view' if name in VIEWS else 'table'}' AS materialization",

@@ -31,7 +31,10 @@ def export_trips_wide(spark: SparkSession, source: Source, output: str | None =
     A null or unknown key leaves that dimension's columns null. A trip without a request time goes
     to the month ``unknown``. A rerun replaces the whole export.
     """
+    # The fact and both lifetime totals come from one pass over trips and payments.
     tables = relations(spark, source)
+    if not tables.is_given("fct_trips"):
+        tables = tables.sharing("int_trips")
     trips = tables["fct_trips"].select("trip_id", *_FACT_COLUMNS, "date_key", "requested_at")
     for key, columns in _DIMENSION_COLUMNS.items():
         trips = look_up(trips, tables[FACT_DIMENSIONS[key]].select(key, *columns), [key])
