@@ -8,7 +8,7 @@ from fareloom.operators.rows import explode_range, latest_per_key, union_all
 from fareloom.plans.relations import Source, relations
 from fareloom.plans.staging import STAGING, Staging
 from fareloom.plans.terms import has
-from fareloom.storage import join_path, store_table
+from fareloom.storage import join_path, materialize, release, store_table
 
 _FATES = ("keyless", "copy", "superseded", "kept")
 
@@ -29,9 +29,16 @@ def compact_raw(spark: SparkSession, source: Source, output: str | None = None)
 
 def _compact(raw: DataFrame, staging: Staging, folder: str) -> DataFrame:
     name, key = staging.raw.name, staging.raw.key
-    winners = latest_per_key(raw.where(has(key)), [key], staging.raw_order(raw.columns))
+    versions = materialize(_versions(raw.where(has(key)), key, staging.raw_order(raw.columns)))
+    winners = versions.where("wins").select("row.*")
     kept = store_table(winners, join_path(folder, "compact", name))
-    archive = store_table(_remainder(raw, kept, key), join_path(folder, "archive", name))
+
+    # Copies are multiplied out again in bounded chunks, all but the one that was kept.
+    others = explode_range(versions, F.expr("if(wins, 2L, 1L)"), F.col("copies"), "occurrence")
+    removed = others.selectExpr("row.*", "if(occurrence > 1, 'copy', 'superseded') archive_reason")
+    keyless = raw.where(~has(key)).selectExpr("*", "'keyless'")
+    archive = store_table(removed.union(keyless), join_path(folder, "archive", name))
+    release(versions)
 
     fates = kept.selectExpr("'kept' AS fate").union(archive.select("archive_reason"))
     return fates.selectExpr(
@@ -41,20 +48,22 @@ def _compact(raw: DataFrame, staging: Staging, folder: str) -> DataFrame:
     )
 
 
-def _remainder(raw: DataFrame, kept: DataFrame, key: str) -> DataFrame:
-    """``raw`` less one occurrence of each kept row.
+def _versions(raw: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Each distinct ``row`` with its number of ``copies`` and whether it ``wins`` its record.
 
-    Copies cross the shuffle as a count and are multiplied out again in bounded chunks.
+    Whole rows are shuffled once, and by version, so a record with very many is spread out. The
+    winners are found from the ranking columns alone and join that shuffle as narrow markers.
     """
-    signed = union_all([raw.withColumn("_sign", F.lit(1)), kept.withColumn("_sign", F.lit(-1))])
-    leftovers = signed.groupBy(*raw.columns).agg(
-        F.expr("sum(_sign) AS _occurrences"), F.expr("min(_sign) < 0 AS _is_kept")
+    markers = latest_per_key(raw.select(key, *order), [key], order)
+    rows = raw.select(key, *order, F.struct("*").alias("row"), F.xxhash64("*").alias("hash"))
+    complaint = f"concat('One extraction holds different rows for {key} ', {key})"
+    return (
+        union_all([rows, markers])
+        .groupBy(key, *order)
+        .agg(
+            F.first("row", ignorenulls=True).alias("row"),
+            F.expr(f"if(min(hash) = max(hash), count(row), raise_error({complaint})) AS copies"),
+            F.expr("bool_or(row IS NULL) AS wins"),
+        )
+        .select("row", "copies", "wins")
     )
-    reason = f"""
-        CASE WHEN {key} IS NULL THEN 'keyless'
-             WHEN _is_kept OR _occurrence > 1 THEN 'copy'
-             ELSE 'superseded'
-        END AS archive_reason
-    """
-    repeated = explode_range(leftovers, F.lit(1), F.col("_occurrences"), "_occurrence")
-    return repeated.selectExpr(*raw.columns, reason)
