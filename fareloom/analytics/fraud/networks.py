@@ -16,7 +16,7 @@ from fareloom.operators.joins import look_up
 from fareloom.plans.relations import Source, relations
 from fareloom.plans.staging import stg_drivers
 from fareloom.plans.terms import has, is_completed, is_flagged
-from fareloom.storage import materialize
+from fareloom.storage import materialize, supersede
 
 _ACCOUNT_OF_NODE = (
     "substring_index(node, ':', 1) AS account_type",
@@ -106,6 +106,9 @@ def suspended_driver_links(spark: SparkSession, source: Source) -> DataFrame:
         .selectExpr(f"{_node_sql('driver')} AS a", f"{_node_sql('vehicle')} AS b")
         .distinct()
     )
+    # A vehicle that only one driver held links nobody, and would make a junction of that driver.
+    shared = held.groupBy("b").count().where("count > 1")
+    held = supersede(held, look_up(held, shared, ["b"], "left_semi"))
     drivers = materialize(tables["stg_drivers"].select("driver_id", "driver_status"))
     reached = nearest_sources(held, _suspended(drivers).withColumnRenamed("driver_id", "source"))
     return (

@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.operators.joins import look_up
+from fareloom.operators.rows import union_all
 from fareloom.storage import materialize, release, supersede
 
+# The steps of a search are combined into one table whenever a plan would read more than these.
+_STEPS_PER_PLAN = 16
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each undirected edge between ``a`` and ``b`` as two rows of ``node`` and ``neighbour``."""
@@ -73,24 +77,29 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     and ``source`` label per source. Of equally near sources the smallest label wins.
 
     A breadth-first search would take one Spark job per edge along a chain. Chains are therefore
-    bridged first, so that each step of the search gets from one junction to the next.
+    bridged first, so that each step of the search gets from one junction to the next. A step writes
+    only the nodes that it improves.
     """
     routes = _routes_to_junctions(edges, sources)
-    reached = materialize(sources.selectExpr("node", "0L AS distance", "source", "true AS fresh"))
-    while not reached.where("fresh").isEmpty():
-        frontier = reached.where("fresh").selectExpr("node AS target", "distance", "source")
+    steps = [materialize(sources.selectExpr("node", "struct(0L AS distance, source) AS way"))]
+    while not steps[-1].isEmpty():
+        frontier = steps[-1].withColumnRenamed("node", "target")
         offers = look_up(routes, frontier, ["target"], "inner").selectExpr(
-            "node", "distance + length AS distance", "source", "true AS fresh"
-        )
-        # False sorts first, so an offer stays fresh only if it beats what the node already has.
-        reached = materialize(
-            reached.withColumn("fresh", F.lit(False))
-            .unionByName(offers)
-            .groupBy("node")
-            .agg(F.min(F.struct("distance", "source", "fresh")).alias("best"))
-            .select("node", "best.*")
+            "node", "struct(way.distance + length AS distance, way.source) AS way"
         )
-    return reached.drop("fresh")
+        known = union_all(steps).toDF("known_node", "known_way")
+        no_better = F.expr("node = known_node AND known_way <= way")
+        improved = materialize(_shortest(offers).join(known, no_better, "left_anti"))
+        if len(steps) == _STEPS_PER_PLAN:
+            earlier, steps = steps, [materialize(_shortest(union_all(steps)))]
+            release(*earlier)
+        steps.append(improved)
+    release(routes)
+    return _shortest(union_all(steps)).select("node", "way.*")
+
+
+def _shortest(ways: DataFrame) -> DataFrame:
+    return ways.groupBy("node").agg(F.min("way").alias("way"))
 
 
 def _routes_to_junctions(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -124,8 +133,9 @@ def _routes_to_junctions(edges: DataFrame, sources: DataFrame) -> DataFrame:
     # Routes on a ring made only of waypoints never end, and no source can reach them.
     open_before = None
     while (open_now := routes.where("is_open").count()) not in (0, open_before):
-        routes, open_before = materialize(_extend(routes)), open_now
-    return routes.select("node", "target", "length")
+        routes, open_before = supersede(routes, _extend(routes)), open_now
+    release(waypoints)
+    return routes
 
 
 def _extend(routes: DataFrame) -> DataFrame:
