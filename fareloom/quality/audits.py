@@ -1,10 +1,13 @@
 """Faults that pass every assertion: loads of the wrong size, and edits to closed trips."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareloom import periods
 from fareloom.functions.money import or_zero, subtract
-from fareloom.functions.times import utc_date
+from fareloom.functions.times import EPOCH, utc_date
 from fareloom.operators.rows import changed_columns, fill_gaps, latest_per_key, union_all
 from fareloom.operators.sequences import Previous, in_sequence
 from fareloom.plans.relations import Source, relations
@@ -19,18 +22,25 @@ _COMPARED_WEEKS = 5
 _AUDITED = ("rider_id", "driver_id", "city_id", "trip_status", "actual_fare_amount", "requested_at")
 
 
-def load_volume_anomalies(spark: SparkSession, source: Source, factor: float = 2.0) -> DataFrame:
+def load_volume_anomalies(
+    spark: SparkSession, source: Source, factor: float = 2.0, as_of: date = periods.REPORTING_DATE
+) -> DataFrame:
     """The days on which a raw table received far fewer or far more rows than usual.
 
     A loader that delivers half a day's changes, or reads a table again, still looks fresh. A day
-    is reported if it is off by more than ``factor``, and by more than chance would explain.
+    is reported if it is off by more than ``factor``, and by more than chance would explain. Days
+    without rows count up to the one before ``as_of``, so a loader that is still down shows too.
     """
     tables = relations(spark, source)
     stamps = union_all(
         tables[name].selectExpr(f"'{name}' AS table_name", STAMP) for name in RAW_TABLES
     )
-    loaded = stamps.groupBy("table_name", F.unix_date(utc_date(STAMP)).alias("day")).agg(
-        F.count("*").alias("loaded_rows")
+    counted = stamps.groupBy("table_name", F.unix_date(utc_date(STAMP)).alias("day")).count()
+    last_day = (as_of - EPOCH.date()).days - 1
+    loaded = (
+        counted.selectExpr("table_name", f"stack(2, day, count, {last_day}, 0L) AS (day, count)")
+        .groupBy("table_name", "day")
+        .agg(F.sum("count").alias("loaded_rows"))
     )
     weekday = Window.partitionBy("table_name", F.expr("pmod(day, 7)")).orderBy("day")
     earlier = F.collect_list("loaded_rows").over(weekday.rowsBetween(-_COMPARED_WEEKS, -1))

@@ -3,7 +3,11 @@ WITH loaded AS (
     FROM raw_records GROUP BY ALL
 ), days AS (
     SELECT table_name,
-           unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE load_date
+           unnest(generate_series(
+               least(min(load_date), DATE '2025-03-31'),
+               greatest(max(load_date), DATE '2025-03-31'),
+               INTERVAL 1 DAY
+           ))::DATE AS load_date
     FROM loaded GROUP BY table_name
 ), compared AS (
     SELECT table_name, load_date, ifnull(row_count, 0) AS loaded_rows,
