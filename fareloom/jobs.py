@@ -7,32 +7,32 @@ from pyspark.sql import DataFrame
 
 from fareloom.analytics.drivers import availability, careers
 from fareloom.analytics.estimates import extremes, reach
-from fareloom.analytics.fraud import accounts, networks, timing, vehicles
+from fareloom.analytics.fraud import accounts, backtest, networks, timing, vehicles
 from fareloom.analytics.operations import capacity
 from fareloom.analytics.payments import outages, retries, settlement
 from fareloom.analytics.revenue import pricing, subtotals, trends
-from fareloom.analytics.riders import retention, value
+from fareloom.analytics.riders import funnel, retention, value
 from fareloom.incremental import loads, restatement
 from fareloom.ml import anomalies, demand, elasticity, payments, riders, segments, trips
 from fareloom.plans import jobs as single_relations
 from fareloom.quality import audits, freshness, profiles, reconciliation, reports, violations
 from fareloom.sources import landing
 from fareloom.streaming import current, sessions, unpaid, windows
-from fareloom.warehouse import build, compaction, export, history, replay, run
+from fareloom.warehouse import auditing, build, compaction, erasure, export, history, replay, run
 
 Job = Callable[..., DataFrame]
 
 _MODULES = {
-    "Warehouse": (run, landing, build, replay, export, history, compaction),
+    "Warehouse": (run, landing, build, auditing, replay, export, history, compaction, erasure),
     "Single relations": (single_relations,),
     "Quality": (reports, violations, freshness, profiles, reconciliation, audits),
     "Incremental": (loads, restatement),
     "Streaming": (current, windows, unpaid, sessions),
     "Revenue": (trends, subtotals, pricing),
     "Payments": (settlement, retries, outages),
-    "Riders": (retention, value),
+    "Riders": (retention, value, funnel),
     "Drivers and operations": (availability, careers, capacity),
-    "Fraud": (accounts, timing, vehicles, networks),
+    "Fraud": (accounts, timing, vehicles, networks, backtest),
     "Estimates": (reach, extremes),
     "Models": (trips, payments, riders, demand, segments, anomalies, elasticity),
 }

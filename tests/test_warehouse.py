@@ -2,6 +2,7 @@
 
 import json
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -10,14 +11,36 @@ from fareloom import Relations
 from fareloom.analytics.revenue.pricing import surge_impact
 from fareloom.plans.relations import LAYERS
 from fareloom.plans.staging import STAGING
-from fareloom.warehouse import run
-from fareloom.warehouse.build import build_warehouse, define_views
+from fareloom.quality.reports import quality_report
+from fareloom.warehouse import auditing, releases, run
+from fareloom.warehouse.auditing import audited_release
+from fareloom.warehouse.build import build_warehouse, define_views, inventory
 from fareloom.warehouse.catalog import Warehouse
 from fareloom.warehouse.compaction import compact_raw
+from fareloom.warehouse.erasure import erase_dormant_riders
 from fareloom.warehouse.export import export_trips_wide
+from fareloom.warehouse.releases import Release
 from fareloom.warehouse.run import STAGES, warehouse_run
-from tests.samples import add_file, in_memory, message, payment, trip, write_tables
-from tests.support import Interrupted, assert_same_rows, defined, final_plan, interrupt_at, values
+from tests.samples import (
+    add_file,
+    city,
+    driver,
+    in_memory,
+    message,
+    payment,
+    rider,
+    trip,
+    write_tables,
+)
+from tests.support import (
+    Interrupted,
+    assert_same_rows,
+    defined,
+    final_plan,
+    interrupt_at,
+    values,
+    work_done,
+)
 
 EMITTED = "2025-04-11T00:30"
 
@@ -142,3 +165,104 @@ def test_compaction_loses_no_row_and_changes_no_staged_one(spark, hostile, outpu
     for name, staging in STAGING.items():
         assert_same_rows(split[staging.raw.name], whole[staging.raw.name])
         assert_same_rows(Relations(spark, f"{output}/compact")[name], defined(name, hostile))
+
+
+def test_compaction_shuffles_each_row_once_beside_its_markers(spark, tmp_path, output):
+    versions = [trip(n, f"2024-06-{day:02}T00:00") for n in range(100) for day in range(1, 21)]
+    raw = write_tables(tmp_path / "raw", trips_raw=versions)
+    assert work_done(spark, lambda: compact_raw(spark, raw, output))["shuffled"] <= 2_000 + 200
+
+
+def test_a_failed_build_leaves_all_five_marts_as_they_were(spark, tmp_path, output, monkeypatch):
+    def records_of(number):
+        rows = {"trips": trip, "cities": city, "drivers": driver, "riders": rider}
+        return {f"{name}_raw": [make(number)] for name, make in rows.items()}
+
+    def sizes():
+        return [spark.table(f"safe_marts.{name}").count() for name in LAYERS["marts"]]
+
+    raw = write_tables(tmp_path / "raw", **records_of(1))
+    warehouse = define_views(spark, [raw], output, namespaces("safe"))
+    warehouse.publish_marts(output)
+    write_tables(raw, **records_of(2))
+    warehouse.refresh_raw()
+    for mart in ("fct_trips", "dim_rider"):
+        interrupt_at(monkeypatch, releases, "store_mart", lambda _, path, __, m=mart: m in path)
+        with pytest.raises(Interrupted):
+            warehouse.publish_marts(output)
+        assert sizes() == [1, 1, 1, 3652, 1]
+    warehouse.publish_marts(output)
+    assert sizes() == [2, 2, 2, 3652, 2]
+
+
+def test_reports_and_exports_stage_trips_and_payments_once(spark, tmp_path, output):
+    """The copies collapse in staging, so nearly all rows read are scans of the raw tables."""
+    copies = 20_000
+    raw = write_tables(
+        tmp_path / "raw", trips_raw=[trip(1)] * copies, payments_raw=[payment(1, 1)] * copies
+    )
+
+    def scans(job):
+        return work_done(spark, lambda: job().collect())["read"] // copies
+
+    warehouse = define_views(spark, [raw], output, namespaces("once"))
+    warehouse.publish_marts(output)
+    assert scans(lambda: inventory(warehouse)) == 2
+    assert scans(lambda: export_trips_wide(spark, raw, output)) == 2
+    # The assertions on the raw ids take one more scan of each table.
+    assert scans(lambda: quality_report(spark, raw, output)) == 4
+    assert scans(lambda: quality_report(spark, warehouse, str(tmp_path / "report"))) == 4
+
+
+def test_a_release_is_blocked_only_above_the_tolerance_and_decided_once(spark, output, monkeypatch):
+    """One trip of the first hundred has an unknown rider, and one more rider comes in February."""
+    february = "2025-02-01T00:00"
+    trips = [trip(number, rider_id=1 if number else 9) for number in range(100)]
+    trips.append(trip(100, february, rider_id=2))
+    tables = in_memory(
+        spark,
+        trips_raw=trips,
+        riders_raw=[rider(1), rider(2, february)],
+        drivers_raw=[driver(1)],
+        cities_raw=[city(1)],
+    )
+    interrupt_at(monkeypatch, auditing, "store_table", lambda _, path: path.endswith("3/audit"))
+    with pytest.raises(Interrupted):
+        audited_release(spark, tables, output)
+    assert Release.live(spark, output).marts()["fct_trips"].count() == 100
+
+    # A tolerance that would now pass the second release does not reopen it.
+    decisions = audited_release(spark, tables, output, tolerance=1)
+    shown = decisions.where("relation IN ('fct_trips', 'dim_rider')")
+    assert values(shown, *decisions.columns) == [
+        (1, "dim_rider", 1, 0, True, 1, 1),
+        (1, "fct_trips", 100, 0, True, 1, 100),
+        (2, "dim_rider", 1, 0, False, 1, 1),
+        (2, "fct_trips", 101, 1, False, 1, 100),
+        (3, "dim_rider", 2, 0, True, 3, 2),
+        (3, "fct_trips", 101, 0, True, 3, 101),
+    ]
+    assert spark.read.parquet(Release(spark, output, 2).path("audit")).count() == 18
+
+
+def test_erasure_unlinks_dormant_riders_and_keeps_their_revenue(spark, output):
+    before, limit = "2024-03-31T23:59:59.999999", "2024-04-01T00:00"
+    trips = [
+        *[trip(1, requested_at=before)] * 2,
+        trip(None, requested_at=None),
+        trip(2, rider_id=2, requested_at=limit),
+        trip(2, EMITTED, rider_id=2, requested_at=before),
+        trip(3, rider_id=9, requested_at=before),
+    ]
+    riders = [rider(1), rider(1, EMITTED), rider(2), rider(3, signup_date=None), rider(None)]
+    tables = in_memory(spark, trips_raw=trips, riders_raw=riders, payments_raw=[payment(1, 1)])
+    erased = erase_dormant_riders(spark, tables, output)
+    assert values(erased, *erased.columns) == [(1, date(2024, 3, 31), 2, 3, 19)]
+
+    def stored(name, *columns):
+        return values(spark.read.parquet(f"{output}/erased/{name}"), "rider_id", *columns)
+
+    assert stored("riders_raw") == [(2,), (3,), (None,)]
+    assert stored("trips_raw") == [(2,), (2,), (9,), (None,), (None,), (None,)]
+    assert stored("dim_rider") == [(2,), (3,)]
+    assert stored("fct_trips", "net_revenue") == [(2, 0), (9, 0), (None, 19)]
