@@ -127,7 +127,8 @@ class _ItemIndex:
         self._windows = []
         for length in np.unique(lengths[lengths > 0]):
             chosen = np.flatnonzero(lengths == length)
-            item, starts = expand_ranges(words.bounds[chosen], words.bounds[chosen + 1] - length + 1)
+            firsts, ends = words.bounds[chosen], words.bounds[chosen + 1]
+            item, starts = expand_ranges(firsts, ends - length + 1)
             windows = sliding_window_view(symbols, length)[starts]
             patterns, pattern = np.unique(windows, axis=0, return_inverse=True)
             pattern, item = distinct_pairs(pattern, chosen[item])

@@ -98,8 +98,8 @@ def _index_shard(shard: pa.Table) -> pa.Table:
     layers = Graph.build(_unit(_matrix(shard))).layers[::-1]
     owners = np.concatenate([np.arange(len(links)) for links in layers])
     links = np.concatenate(layers)[np.argsort(owners, kind="stable")].ravel()
-    shard = shard.append_column("slot", pa.array(np.arange(len(shard))))
-    return shard.append_column("links", cut_values(links, bounds_of(np.bincount(owners)) * MAX_LINKS))
+    by_node = cut_values(links, bounds_of(np.bincount(owners)) * MAX_LINKS)
+    return shard.append_column("slot", [np.arange(len(shard))]).append_column("links", by_node)
 
 
 def _load_graph(shard: pa.Table, vectors: np.ndarray) -> Graph:

@@ -170,7 +170,7 @@ def bpe_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None =
 
 
 def deduplicated_bytes(spark: SparkSession, source: str) -> DataFrame:
-    """How many bytes of each document lie in repeated 200-byte strings, and a digest of the rest."""
+    """How much of each document lies in repeated 200-byte strings, and a digest of the rest."""
     return remove_repeated_strings(read_table(spark, source, "documents")).selectExpr(
         "doc_id",
         "bigint(nvl(octet_length(text), 0)) AS n_bytes",

@@ -28,7 +28,8 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
     totals = np.concatenate([[0.0], np.cumsum(scores)])
     rises = np.flatnonzero(scores > 0)
     found: list[_Candidate] = []
-    for at, before, through in zip(*(a.tolist() for a in (rises, totals[rises], totals[rises + 1]))):
+    for at in rises.tolist():
+        before, through = totals.item(at), totals.item(at + 1)
         start, lower = at, len(found) - 1
         while True:
             while lower >= 0 and found[lower].total_before >= before:

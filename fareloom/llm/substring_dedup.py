@@ -57,9 +57,9 @@ def remove_repeated_strings(
     """Remove each byte that lies in a string of ``window`` bytes which also starts elsewhere.
 
     Every occurrence goes, the first too. It may be in the same document and may overlap, but never
-    crosses documents. Adds ``removed_spans``, the maximal ranges of UTF-8 bytes, and ``kept_bytes``,
-    which is binary because a cut can fall inside a character. A null text has no bytes. Every row
-    is a document whatever its ``doc_id``, so repeated rows remove each other.
+    crosses documents. Adds ``removed_spans``, the maximal ranges of UTF-8 bytes, and the
+    ``kept_bytes``, which are binary because a cut can fall inside a character. A null text has no
+    bytes. Every row is a document whatever its ``doc_id``, so repeated rows remove each other.
     """
     if window < 1:
         raise ValueError("A window needs at least one byte.")
@@ -88,7 +88,7 @@ class _Search:
     work_folder: str
 
     def repeated_spans(self, strings: DataFrame, anchor_sizes: list[int]) -> DataFrame:
-        """For rows of ``key, content, copies``: ``start`` and ``end`` of repeats, not yet merged."""
+        """For rows of ``key, content, copies``: ``start`` and ``end`` of repeats, unmerged."""
         fragments = self._shared_fragments(strings, anchor_sizes[0])
         places = materialize(fragments.selectExpr(f"{_DIGEST} AS digest", "key", "start AS offset"))
         distinct = supersede(
@@ -140,11 +140,12 @@ class _Search:
             .groupBy("key")
             .agg(F.collect_set(F.struct("start", "length", "anchor")).alias("sites")),
         )
+        columns = f"{key}, copies long, start long, anchor long, content binary"
         return supersede(
             wanted,
             look_up(strings, wanted, ["key"], "inner")
             .withColumn("sites", F.sort_array("sites"))
-            .mapInArrow(_copy_sites, f"{key}, copies long, start long, anchor long, content binary"),
+            .mapInArrow(_copy_sites, columns),
         )
 
     def _search_collections(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +261,7 @@ def _remove_spans(rows: pa.StructArray) -> tuple[pa.Array, pa.Array]:
     bounds = np.searchsorted(starts, spaced)
     owners = np.repeat(np.arange(len(rows)), np.diff(bounds))
 
-    edges = np.concatenate([[0], np.stack([starts - owners, ends - owners], 1).ravel(), [len(data)]])
+    edges = np.r_[0, np.stack([starts - owners, ends - owners], 1).ravel(), len(data)]
     is_kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     merged = [starts - spaced[owners], ends - spaced[owners]]
     return (

@@ -119,7 +119,7 @@ def _record_id(page_id: str, uri: str) -> Column:
 def archive_records(records: DataFrame, folder: str) -> None:
     """Store existing records, given as ``header`` and ``payload``, in the new ``folder``.
 
-    Null is stored as no bytes, a repeated record comes back repeated, and other columns are ignored.
+    Null is stored as no bytes and a repeated record comes back repeated. Other columns are ignored.
     """
     header, payload = (F.coalesce(name, F.lit(b"")).alias(name) for name in ("header", "payload"))
     addressed = materialize(
@@ -130,7 +130,7 @@ def archive_records(records: DataFrame, folder: str) -> None:
 
 
 def _store(headers: DataFrame, payloads: DataFrame, folder: str) -> None:
-    """Copies of a payload are compared byte by byte and collapse in each task before the shuffle."""
+    """Copies of a payload are compared byte by byte, and collapse before the shuffle."""
     payloads.select("address", "payload").distinct().write.parquet(join_path(folder, "payloads"))
     stored = payloads.sparkSession.read.parquet(join_path(folder, "payloads"))
     if clash := stored.groupBy("address").count().where("count > 1").first():

@@ -32,7 +32,8 @@ def brute_force(text, items):
 @pytest.mark.parametrize("length", [1, 2, 3, 10])
 def test_every_occurrence_is_found(length):
     dice = np.random.default_rng(length)
-    patterns, text = np.unique(dice.integers(0, 2, (30, length)), axis=0), dice.integers(-1, 2, 30_000)
+    patterns = np.unique(dice.integers(0, 2, (30, length)), axis=0)
+    text = dice.integers(-1, 2, 30_000)
     rows = {tuple(pattern): row for row, pattern in enumerate(patterns)}
     windows = (tuple(text[n : n + length]) for n in range(len(text)))
     expected = [(n, rows[window]) for n, window in enumerate(windows) if window in rows]

@@ -44,7 +44,7 @@ def test_links_and_groups_over_several_shards_match_brute_force(session):
     groups = smallest_reachable(ids, lambda a, b: linked[a, b])
 
     assert grouped(session, list(zip(ids, vectors.tolist())), shard_rows=450) == in_order(
-        (n, int(links) - 1, group, n == group) for n, links, group in zip(ids, linked.sum(1), groups)
+        (n, int(row.sum()) - 1, group, n == group) for n, row, group in zip(ids, linked, groups)
     )
 
 
@@ -52,7 +52,8 @@ def test_odd_vectors(session):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     rows = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.0]), *[(22, [2.0])] * 2]
     rows += [(23, [1.0, 1.0, 0.0]), (24, [-2.0]), *enumerate(unusable)]
-    expected = [(20, 2, 20, True), (21, 2, 20, False), (None, 2, 20, False), *[(22, 1, 22, True)] * 2]
+    expected = [(20, 2, 20, True), (21, 2, 20, False), (None, 2, 20, False)]
+    expected += [(22, 1, 22, True)] * 2
     expected += [(n, 0, n, True) for n in (23, 24, *range(len(unusable)))]
     assert grouped(session, rows) == in_order(expected)
 

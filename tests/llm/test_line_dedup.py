@@ -32,7 +32,8 @@ def brute_force(texts, min_lines, min_chars):
     for lines in (text.split("\n") for text in texts):
         removed = set()
         for start in range(len(lines)):
-            run = max((commonprefix([lines[start:], seen]) for seen in earlier), key=len, default=[])
+            runs = (commonprefix([lines[start:], seen]) for seen in earlier)
+            run = max(runs, key=len, default=[])
             if len(run) >= min_lines and sum(map(len, run)) >= min_chars:
                 removed.update(range(start, start + len(run)))
             earlier.append(lines[start:])
@@ -43,8 +44,8 @@ def test_later_copies_of_long_enough_runs_go(session):
     dice = random.Random(12)
     choices = ["", "}", "menu", "a longer line"]
     texts = [
-        "\n".join(["start", *dice.choices([*choices, f"once {dice.random()}"], k=dice.randint(0, 12))])
-        for _ in range(40)
+        "\n".join(["start", *dice.choices([*choices, f"text {n}"], k=dice.randint(0, 12))])
+        for n in range(40)
     ]
     texts += ["echo\n" * 12, texts[3]]
     edited = drop_repeated_lines(documents(session, enumerate(texts)), min_lines=3, min_chars=10)

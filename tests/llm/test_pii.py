@@ -12,7 +12,8 @@ CARD = "4111 1111 1111 1111"
 
 
 def luhn(digits):
-    return sum(int("0246813579"[int(d)] if n % 2 else d) for n, d in enumerate(digits[::-1])) % 10 == 0
+    weighed = ("0246813579"[int(d)] if n % 2 else d for n, d in enumerate(digits[::-1]))
+    return sum(map(int, weighed)) % 10 == 0
 
 
 def plain_base_spans(text):

@@ -1,8 +1,8 @@
 """The whole-table jobs against direct computations on a realistic corpus."""
 
 import base64
-import hashlib
 import zlib
+from hashlib import sha1, sha256
 from itertools import accumulate
 
 import numpy as np
@@ -23,7 +23,7 @@ def table(folder, name, *columns):
 
 
 def digest(parts):
-    return hashlib.sha256(",".join(map(str, parts)).encode()).hexdigest()
+    return sha256(",".join(map(str, parts)).encode()).hexdigest()
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +37,8 @@ def run(session, realistic):
 
 
 def test_toxicity_is_accurate_on_held_out_labels(run, realistic, docs):
-    labels, scored = dict(table(realistic, "labels", "doc_id", "toxic")), run(queries.toxicity_scores)
+    labels = dict(table(realistic, "labels", "doc_id", "toxic"))
+    scored = run(queries.toxicity_scores)
     assert [row[:2] for row in scored] == [(n, zlib.crc32(b"%d" % n) % 3 == 1) for n, _ in docs]
     truth, guess = np.array([(labels[r[0]], r[3]) for r in scored if r[1] and r[0] in labels]).T
     assert 2 * (truth & guess).sum() / (truth.sum() + guess.sum()) >= 0.8
@@ -61,7 +62,7 @@ def test_simhash_groups(run, docs):
 def test_personal_data_spans(run, docs):
     for (doc_id, text), row in zip(docs, run(queries.personal_data_spans), strict=True):
         spans = [":".join(map(str, span)) for span in plain_base_spans(text)]
-        counts = (sum(s.startswith(kind) for s in spans) for kind in ("email", "ip", "card", "phone"))
+        counts = map("".join(spans).count, ("email", "ip", "card", "phone"))
         assert row[:-1] == (doc_id, *counts, digest(spans))
         assert set(spans) <= set(row[-1].split(","))
 
@@ -69,9 +70,9 @@ def test_personal_data_spans(run, docs):
 def test_archived_pages(run, realistic):
     firsts, expected = {}, []
     for page_id, html in table(realistic, "pages", "page_id", "html"):
-        sha1 = base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
+        name = base64.b32encode(sha1(html.encode()).digest()).decode()
         kind = "revisit" if html in firsts else "response"
-        expected.append((page_id, len(html.encode()), sha1, kind, firsts.get(html)))
+        expected.append((page_id, len(html.encode()), name, kind, firsts.get(html)))
         firsts.setdefault(html, page_id)
     assert run(queries.archived_pages) == expected
 
@@ -86,13 +87,13 @@ def test_stored_tokens(run, docs):
 
 def test_bpe_round_trip(run, docs, expected_ids):
     assert run(queries.bpe_round_trip) == [
-        (doc_id, len(ids := expected_ids(text)), digest(ids), digest([text])) for doc_id, text in docs
+        (n, len(ids := expected_ids(text)), digest(ids), digest([text])) for n, text in docs
     ]
 
 
 def test_deduplicated_bytes(run, docs):
     expected = test_substring_dedup.brute_force(docs, 200)
     assert run(queries.deduplicated_bytes) == [
-        (n, size := len(text.encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (n, size := len(text.encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
         for (_, text), (n, spans, kept) in zip(docs, expected)
     ]

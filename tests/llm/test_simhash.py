@@ -34,9 +34,9 @@ def test_no_link_is_lost(session, max_distance, bucket_limit):
         prints.add(dice.choice(sorted(prints)) ^ flips)
     signed = sorted(value - UNSIGNED * (value >> 63) for value in prints)
     distinct = session.createDataFrame([(value,) for value in signed], "fingerprint long")
-    assert sorted(close_fingerprints(distinct.coalesce(2), max_distance, bucket_limit).collect()) == [
-        (a, b) for a, b in combinations(signed, 2) if ((a ^ b) % UNSIGNED).bit_count() <= max_distance
-    ]
+    links = close_fingerprints(distinct.coalesce(2), max_distance, bucket_limit)
+    distances = {(a, b): ((a ^ b) % UNSIGNED).bit_count() for a, b in combinations(signed, 2)}
+    assert sorted(links.collect()) == [pair for pair, n in distances.items() if n <= max_distance]
 
 
 def test_groups_match_brute_force(session):
@@ -57,7 +57,8 @@ def test_groups_match_brute_force(session):
 
 
 def test_exactly_one_row_of_each_group_stays(session):
-    rows = [(4, "a b c"), (2, "A  b c"), (2, "A  b c"), (None, "a b c"), (None, "z"), (6, None), (7, "")]
+    rows = [(4, "a b c"), (2, "A  b c"), (2, "A  b c"), (None, "a b c")]
+    rows += [(None, "z"), (6, None), (7, "")]
     kept = drop_near_duplicates(documents(session, rows))
     assert collected(kept, "doc_id", "text") == [(2, "A  b c"), (6, None), (None, "z")]
 

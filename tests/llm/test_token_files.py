@@ -55,9 +55,8 @@ def test_the_layout_is_the_one_asked_for(session, output, encoding, stored_as):
     files = write_token_files(docs, tokenizer_path(TOKENIZER_FILE), END, output, layout)
 
     footer = pq.read_metadata(min(Path(output, "tokens").glob("*.parquet")))
-    columns = {column["path_in_schema"]: column for column in footer.row_group(0).to_dict()["columns"]}
     assert footer.num_row_groups > 1
-    assert stored_as in columns["token_ids.list.element"]["encodings"]
+    assert stored_as in footer.row_group(0).column(3).encodings
     assert footer.row_group(0).column(0).has_column_index
     assert footer.row_group(0).column(3).has_offset_index
 

@@ -21,7 +21,8 @@ def by_recursion(scores, first, end):
     a, b = max(ranges, key=lambda r: (sum(scores[r[0] : r[1]]), r[0] - r[1]), default=(0, 0))
     if sum(scores[a:b]) <= 0:
         return []
-    return [*by_recursion(scores, first, a), (a, b, sum(scores[a:b])), *by_recursion(scores, b, end)]
+    best = a, b, sum(scores[a:b])
+    return [*by_recursion(scores, first, a), best, *by_recursion(scores, b, end)]
 
 
 @settings(deadline=None, max_examples=500)
@@ -61,10 +62,12 @@ def test_passages_are_found_in_a_long_text_and_clean_texts_are_left_alone(sessio
 def test_a_passage_is_less_surprising_in_a_longer_text(session, model):
     docs = documents(session, [(words, "zorfel grubnik" + " ka" * words) for words in (8, 998)])
     short, long = score_toxicity(docs, model).orderBy("doc_id").collect()
-    assert short.passages[0].surprise - long.passages[0].surprise == pytest.approx(np.log(100), 0.01)
+    difference = short.passages[0].surprise - long.passages[0].surprise
+    assert difference == pytest.approx(np.log(100), 0.01)
 
 
 def test_without_labels_nothing_is_toxic(session):
     blank = fit_toxicity(documents(session, []), session.createDataFrame([], LABELS))
-    assert collected(score_toxicity(documents(session, [(1, "zorfel")]), blank), "score") == [(0.5,)]
+    scored = score_toxicity(documents(session, [(1, "zorfel")]), blank)
+    assert collected(scored, "score") == [(0.5,)]
     assert score_toxicity(documents(session, []), blank).collect() == []

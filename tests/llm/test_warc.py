@@ -48,7 +48,8 @@ def test_records_are_well_formed_and_copies_refer_to_the_first(session, folder):
         assert fields["WARC-Date"] == "2025-01-02T03:04:05Z"
         ids[fields["WARC-Record-ID"]] = fields["Page-ID"]
         body = rest[:-4].partition(b"\r\n\r\n")[2].decode()
-        found.append((fields["Page-ID"], *fields.get_all("WARC-Type"), fields["WARC-Refers-To"], body))
+        (kind,) = fields.get_all("WARC-Type")
+        found.append((fields["Page-ID"], kind, fields["WARC-Refers-To"], body))
     assert in_order((n, kind, ids.get(to), body) for n, kind, to, body in found) == in_order(
         [
             ("3", "response", None, TRICKY),
