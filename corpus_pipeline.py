@@ -51,7 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens`` and ``round_trip``, which is whether they decode to the text."""
+    """Add ``token_ids``, ``n_tokens`` and ``round_trip``: whether they decode to the text."""
     encoded = encode_texts(_shielded(docs), tokenizer_path(RANK_FILE), with_decoded=True)
     return unpack(
         encoded,
