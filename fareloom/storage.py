@@ -194,8 +194,9 @@ def release(*copies: DataFrame) -> None:
         file_system.cancelDeleteOnExit(location)
 
 
-def supersede(copy: DataFrame, rows: DataFrame) -> DataFrame:
-    """Materialize ``rows``, the next round of a loop, and release ``copy``, the round before."""
+def supersede(copy: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Materialize ``rows``, the next round of a loop, and release any ``copy`` of the last."""
     following = materialize(rows)
-    release(copy)
+    if copy is not None:
+        release(copy)
     return following
