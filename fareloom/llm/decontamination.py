@@ -59,7 +59,7 @@ def find_benchmark_passages(
     stored = None
     for number, items in enumerate(_item_blocks(benchmark, block_bytes)):
         if number:
-            found = stored = supersede(stored, found) if stored else materialize(found)
+            found = stored = supersede(stored, found)
         found = _search_block(found, _ItemIndex(items, window))
     return unpack(
         found,
