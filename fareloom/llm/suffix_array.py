@@ -7,7 +7,6 @@ through joins that Spark can split, so a symbol may fill any share of the input.
 """
 
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +14,11 @@ from pyspark.sql import functions as F
 from fareloom.operators.joins import look_up
 from fareloom.storage import materialize, release, supersede
 
-# The rank of nothing, which sorts before every symbol.
+# A prefix is doubled by putting two lists of ranks end to end, which needs no shuffle. After this
+# many doublings a global sort turns the lists into single ranks again.
+DOUBLINGS_PER_SORT = 4
+
+# Stands where a suffix has ended.
 _NOTHING = -1
 
 
@@ -23,89 +26,75 @@ _NOTHING = -1
 class SuffixArray:
     """``suffixes`` gives each ``position`` a ``rank`` that sorts like its suffix.
 
-    Equal suffixes share a rank, and ranks have gaps. ``levels[k]`` tells which two prefixes of
-    ``2 ** k`` symbols, ``rank`` and ``next_rank``, make up each ``doubled_rank``.
+    Equal suffixes share a rank, and ranks have gaps. ``levels[k]`` spells out each ``rank`` of one
+    sort as up to ``width`` ``parts``, which are ranks of prefixes of ``width ** k`` symbols.
     """
 
     suffixes: DataFrame
     levels: list[DataFrame]
-
-    def release(self) -> None:
-        """Remove the stored tables."""
-        release(self.suffixes, *self.levels)
+    width: int
 
 
-def build_suffix_array(sequences: DataFrame) -> SuffixArray:
+def build_suffix_array(
+    sequences: DataFrame, doublings_per_sort: int = DOUBLINGS_PER_SORT
+) -> SuffixArray:
     """Sort all suffixes by prefix doubling (Manber and Myers, 1993).
 
-    A round that tells no more suffixes apart is the last, so long exact copies add no rounds.
+    A sort that tells no more suffixes apart is the last, so long exact copies add no rounds.
     """
-    along = Window.partitionBy("end").orderBy("position")
+    along, width = Window.partitionBy("end").orderBy("position"), 2**doublings_per_sort
     ranked = sequences.selectExpr("position", "end", "bigint(symbol) AS rank")
-    distinct, levels, pairs = ranked.select("rank").distinct().count(), [], None
-    for level in count():
-        paired = ranked.withColumn("next_rank", F.lead("rank", 2**level, _NOTHING).over(along))
-        pairs = supersede(pairs, paired) if level else materialize(paired)
-        doubled = materialize(
-            pairs.select("rank", "next_rank")
-            .distinct()
-            .sort("rank", "next_rank")
-            .withColumn("doubled_rank", F.monotonically_increasing_id())
-        )
-        before, distinct = distinct, doubled.count()
+    sizes = ranked.selectExpr("count(DISTINCT rank)", "nvl(max(end - position), 0)")
+    (distinct, longest), length, levels, prefixes = sizes.first(), 1, [], None
+    while length < longest:
+        doubled = ranked.withColumn("parts", F.array("rank"))
+        for _ in range(doublings_per_sort):
+            following = F.coalesce(F.lead("parts", length).over(along), F.array())
+            doubled, length = doubled.withColumn("parts", F.concat("parts", following)), 2 * length
+        prefixes = supersede(prefixes, doubled)
+        in_order = prefixes.select("parts").distinct().sort("parts")
+        ranks = materialize(in_order.withColumn("rank", F.monotonically_increasing_id()))
+        before, distinct = distinct, ranks.count()
         if distinct == before:
-            release(doubled)
-            return SuffixArray(pairs, levels)
-        levels.append(doubled)
-        ranked = look_up(pairs, doubled, ["rank", "next_rank"]).selectExpr(
-            "position", "end", "doubled_rank AS rank"
-        )
+            release(ranks)
+            return SuffixArray(prefixes, levels, width)
+        levels.append(ranks)
+        ranked = look_up(prefixes.drop("rank"), ranks, ["parts"]).drop("parts")
+    return SuffixArray(supersede(prefixes, ranked), levels, width)
 
 
 def lcp_intervals(array: SuffixArray) -> DataFrame:
     """The tree of rank intervals whose suffixes share a prefix, as one row for each branch.
 
-    An interval is named by its lowest rank, ``interval``, and the length ``lcp`` of that prefix.
-    A branch holds the ranks from ``low`` to ``high``, which also agree on the next symbol, and
-    ``first`` is its smallest position.
+    An interval is named by its lowest rank, ``interval``, and the length ``lcp`` of that prefix,
+    which first occurs at the position ``original``. A branch holds the ranks from ``low`` to
+    ``high``, which also agree on the next symbol, and ``first`` is its smallest position.
 
-    The levels are undone from the longest prefixes down (Apostolico and others, 1988). Branches
-    of an interval that begin with the same half move into a deeper interval, where their second
-    halves are compared, and leave one branch behind that stands for them all.
+    The levels are undone from the longest prefixes down (Apostolico and others, 1988). Each branch
+    is spelled out in its parts, branches that begin alike are merged, and only forks are kept.
     """
-    branches = (
-        array.suffixes.groupBy("rank")
-        .agg(F.min("position").alias("first"))
-        .selectExpr(
-            "0L AS interval", "0L AS lcp", "rank AS low", "rank AS high", "first", "rank AS prefix"
-        )
-    )
-    halves = None
-    for level, doubled in reversed(list(enumerate(array.levels))):
-        split = look_up(branches, doubled.withColumnRenamed("doubled_rank", "prefix"), ["prefix"])
-        split = split.drop("prefix").fillna(_NOTHING, ["rank", "next_rank"])
-        halves = supersede(halves, split) if halves else materialize(split)
-        keys = ["interval", "lcp", "rank"]
-        groups = halves.groupBy(*keys).agg(
-            F.min("low").alias("group_low"),
-            F.max("high").alias("group_high"),
-            F.min("first").alias("group_first"),
-        )
-        branches = (
-            look_up(halves, groups, keys)
-            .selectExpr(
-                f"""stack(
-                    2,
-                    low = group_low, `interval`, lcp, low, group_high, group_first, rank,
-                    low > group_low OR high < group_high,
-                    group_low, lcp + {2**level}, low, high, first, next_rank
-                ) AS (is_needed, `interval`, lcp, low, high, first, prefix)"""
+    root = ["CAST(array() AS array<long>) AS path", "0L AS lcp", "0L AS interval", "0L AS original"]
+    leaves = array.suffixes.groupBy("rank").agg(F.min("position").alias("first"))
+    branches, merged = leaves.selectExpr("*", "rank AS low", "rank AS high", *root), None
+    ended = f"slice(array_append(nvl(parts, array()), {_NOTHING}L), 1, {array.width})"
+    for level, ranks in reversed(list(enumerate(array.levels))):
+        merged = supersede(
+            merged,
+            look_up(branches, ranks, ["rank"])
+            .selectExpr("*", f"posexplode({ended}) AS (before, part)")
+            .groupBy(
+                F.expr("concat(path, slice(nvl(parts, array()), 1, before)) AS path"),
+                F.expr(f"lcp + before * {array.width**level}L AS lcp"),
+                F.expr("part AS rank"),
             )
-            .where("is_needed")
-            .drop("is_needed")
+            .agg(*map(F.expr, ("min(low) AS low", "max(high) AS high", "min(first) AS first"))),
+        )
+        intervals = merged.groupBy("path", "lcp").agg(
+            *map(F.expr, ("count(1) > 1 AS forks", "min(low) AS interval", "min(first) original"))
         )
-    branches = branches.where("lcp > 0").drop("prefix")
-    return supersede(halves, branches) if halves else materialize(branches)
+        branches = look_up(merged, intervals.where("forks"), ["path", "lcp"], "inner")
+    shared = branches.where("lcp > 0").select("interval", "lcp", "original", "low", "high", "first")
+    return supersede(merged, shared)
 
 
 def later_copies(sequences: DataFrame) -> DataFrame:
@@ -116,17 +105,13 @@ def later_copies(sequences: DataFrame) -> DataFrame:
     """
     array = build_suffix_array(sequences)
     branches = lcp_intervals(array)
-    keys = ["interval", "lcp"]
-    originals = branches.groupBy(*keys).agg(F.min("first").alias("original"))
-    partial = look_up(branches, originals, keys).where("first > original")
     originals = array.suffixes.groupBy("rank").agg(F.min("position").alias("original"))
     whole = look_up(array.suffixes, originals, ["rank"]).where("position > original")
     runs = materialize(
         whole.select("position", "end")
-        .union(partial.selectExpr("first", "first + lcp"))
+        .union(branches.where("first > original").selectExpr("first", "first + lcp"))
         .groupBy("end")
         .agg(F.min("position").alias("start"))
     )
-    release(branches)
-    array.release()
+    release(branches, array.suffixes, *array.levels)
     return runs

@@ -17,7 +17,7 @@ def test_ranks_sort_the_suffixes_and_intervals_give_their_common_prefixes(sessio
         rows += [(first + n, first + len(symbols), symbol) for n, symbol in enumerate(symbols)]
         suffixes += [tuple(symbols[n:]) for n in range(len(symbols))]
     sequences = session.createDataFrame(rows, "position long, end long, symbol long")
-    array = build_suffix_array(sequences.coalesce(2))
+    array = build_suffix_array(sequences.coalesce(2), doublings_per_sort=1)
 
     ranked = sorted({(row.rank, suffixes[row.position]) for row in array.suffixes.collect()})
     assert [suffix for _, suffix in ranked] == sorted(set(suffixes))
@@ -47,7 +47,7 @@ def test_later_copies_of_long_enough_runs_go(session):
         "\n".join(["start", *dice.choices([*choices, f"text {n}"], k=dice.randint(0, 12))])
         for n in range(40)
     ]
-    texts += ["echo\n" * 12, texts[3]]
+    texts += ["echo\n" * 40, "menu\n" + "echo\n" * 32 + "}", texts[3]]
     edited = drop_repeated_lines(documents(session, enumerate(texts)), min_lines=3, min_chars=10)
     assert collected(edited, "doc_id", "text", "n_removed") == in_order(
         (number, *result) for number, result in enumerate(brute_force(texts, 3, 10))
