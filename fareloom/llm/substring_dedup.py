@@ -8,8 +8,9 @@ anchors, and a collection is all the fragments of some anchors. No repeat is los
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from io import BytesIO
 from typing import BinaryIO
 from urllib.parse import urlparse
@@ -46,9 +47,14 @@ ANCHOR_LIMIT = 1024
 # share, and at the last one an anchor stands for a single window.
 _ANCHOR_SHARES = (0.16, 0.64, 0.92, 1.0)
 _SYMBOL_BYTES = 8
+# Fragments overlap, so they are copied out of less text at a time than is usual.
+_BYTES_PER_CUT = 512 * 1024
 
 _SPANS = "array<struct<start: long, end: long>>"
 _DIGEST = "unhex(left(sha2(content, 256), 32))"
+_FRAGMENT_COLUMNS = ["key", "start", "anchor", "content"]
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def remove_repeated_strings(
@@ -66,14 +72,15 @@ def remove_repeated_strings(
     spark = docs.sparkSession
     ship_library(spark)
     packed = pack(docs, key=document_key(), content=whole_text().cast("binary"))
-    sizes = sorted({max(round(window * share), 1) for share in _ANCHOR_SHARES})
-    search = _Search(window, anchor_limit, scratch_folder(spark))
+    shortest, *longer = sorted({max(round(window * share), 1) for share in _ANCHOR_SHARES})
     with prompt_shuffle_cleanup(spark):
-        spans = search.repeated_spans(packed.selectExpr("key", "content", "1L AS copies"), sizes)
+        shared = _shared_fragments(packed.drop("row"), window, shortest)
+        fragments, stored = _split_crowds(shared, window, longer, anchor_limit)
+        spans = _Search(window, scratch_folder(spark)).repeated_spans(fragments)
+    release(*stored)
 
-    by_document = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     edited = add_columns(
-        look_up(packed, by_document, ["key"]),
+        packed.join(spans, "key", "left"),
         _remove_spans,
         f"removed_spans {_SPANS}, kept_bytes binary",
         F.struct("content", "spans"),
@@ -81,82 +88,76 @@ def remove_repeated_strings(
     return unpack(edited, {name: F.col(name) for name in ("removed_spans", "kept_bytes")})
 
 
+def _shared_fragments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+    """The fragments whose anchor occurs twice. The others' bytes are never copied."""
+    sites = materialize(
+        texts.mapInArrow(
+            lambda batches: _find_sites(batches, window, anchor_bytes),
+            f"{_key_column(texts)}, start long, length long, anchor long, recurs boolean",
+        )
+    )
+    shared = sites.groupBy("anchor").agg(F.expr("count(1) > 1 OR bool_or(recurs) AS is_shared"))
+    wanted = supersede(
+        sites,
+        look_up(sites, shared.where("is_shared"), ["anchor"], "left_semi")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set(F.struct("start", "length", "anchor"))).alias("sites")),
+    )
+    return supersede(wanted, _as_fragments(texts.join(wanted, "key"), _copy_sites))
+
+
+def _split_crowds(
+    fragments: DataFrame, window: int, anchor_sizes: list[int], limit: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Fragments of the same windows with no anchor over the limit, and the tables behind them."""
+    settled, stored = [], [fragments]
+    for anchor_bytes in anchor_sizes:
+        sizes = fragments.groupBy("anchor").agg(F.count_distinct("digest").alias("size"))
+        stored.append(crowded := materialize(sizes.where(F.col("size") > limit)))
+        if crowded.isEmpty():
+            break
+        settled.append(look_up(fragments, crowded, ["anchor"], "left_anti"))
+        cut = partial(_cut_again, window=window, anchor_bytes=anchor_bytes)
+        finer = _as_fragments(look_up(fragments, crowded, ["anchor"], "left_semi"), cut)
+        stored.append(fragments := materialize(finer))
+    return union_all([*settled, fragments]), stored
+
+
+def _key_column(rows: DataFrame) -> str:
+    return f"key {rows.schema['key'].dataType.simpleString()}"
+
+
+def _as_fragments(rows: DataFrame, cut: Callable[[Batches], Batches]) -> DataFrame:
+    columns = f"{_key_column(rows)}, start long, anchor long, content binary"
+    return rows.mapInArrow(cut, columns).withColumn("digest", F.expr(_DIGEST))
+
+
 @dataclass(frozen=True)
 class _Search:
     window: int
-    anchor_limit: int
     work_folder: str
 
-    def repeated_spans(self, strings: DataFrame, anchor_sizes: list[int]) -> DataFrame:
-        """For rows of ``key, content, copies``: ``start`` and ``end`` of repeats, unmerged."""
-        fragments = self._shared_fragments(strings, anchor_sizes[0])
-        places = materialize(fragments.selectExpr(f"{_DIGEST} AS digest", "key", "start AS offset"))
-        distinct = supersede(
-            fragments,
-            fragments.groupBy("anchor", "content")
-            .agg(F.sum("copies").alias("copies"))
-            .withColumn("key", F.expr(_DIGEST)),
+    def repeated_spans(self, fragments: DataFrame) -> DataFrame:
+        """For each document's ``key``, the ``spans`` of its repeats, which may overlap."""
+        distinct = fragments.groupBy("anchor", "digest", "content").count()
+        found = materialize(
+            spread(distinct, "anchor")
+            .sortWithinPartitions("anchor")
+            .mapInArrow(self._search_collections, "digest binary, first long, end long")
         )
+        span = F.expr("struct(start + first AS start, start + end AS end)")
+        placed = fragments.join(found, "digest").groupBy("key")
+        return supersede(found, placed.agg(F.collect_set(span).alias("spans")))
 
-        sizes = distinct.groupBy("anchor").count()
-        can_split = F.lit(len(anchor_sizes) > 1)
-        crowded = materialize(sizes.where((F.col("count") > self.anchor_limit) & can_split))
-        found = [
-            materialize(
-                spread(look_up(distinct, crowded, ["anchor"], "left_anti"), "anchor")
-                .sortWithinPartitions("anchor")
-                .mapInArrow(self._search_collections, "key binary, start long, end long")
-            )
-        ]
-        if not crowded.isEmpty():
-            to_split = look_up(distinct, crowded, ["anchor"], "left_semi")
-            found.append(self.repeated_spans(to_split.drop("anchor"), anchor_sizes[1:]))
-
-        in_fragments = union_all(found).withColumnRenamed("key", "digest")
-        by_fragment = in_fragments.groupBy("digest").agg(
-            F.collect_list(F.struct("start", "end")).alias("spans")
-        )
-        spans = materialize(
-            look_up(places, by_fragment, ["digest"], "inner")
-            .selectExpr("key", "offset", "inline(spans)")
-            .selectExpr("key", "offset + start AS start", "offset + end AS end")
-        )
-        release(places, distinct, crowded, *found)
-        return spans
-
-    def _shared_fragments(self, strings: DataFrame, anchor_bytes: int) -> DataFrame:
-        """The fragments whose anchor occurs twice. The others' bytes are never copied or moved."""
-        key = f"key {strings.schema['key'].dataType.simpleString()}"
-        sites = materialize(
-            strings.mapInArrow(
-                lambda batches: _find_sites(batches, self.window, anchor_bytes),
-                f"{key}, start long, length long, anchor long, uses long",
-            )
-        )
-        shared = sites.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1")
-        wanted = supersede(
-            sites,
-            look_up(sites, shared.drop("uses"), ["anchor"], "left_semi")
-            .groupBy("key")
-            .agg(F.collect_set(F.struct("start", "length", "anchor")).alias("sites")),
-        )
-        columns = f"{key}, copies long, start long, anchor long, content binary"
-        return supersede(
-            wanted,
-            look_up(strings, wanted, ["key"], "inner")
-            .withColumn("sites", F.sort_array("sites"))
-            .mapInArrow(_copy_sites, columns),
-        )
-
-    def _search_collections(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _search_collections(self, batches: Batches) -> Batches:
         for collection in _collections(batches):
             data, offsets = flat_bytes(collection["content"])
-            starts = self._repeated_windows(data, offsets, collection["copies"].to_numpy())
+            starts = self._repeated_windows(data, offsets, collection["count"].to_numpy())
             starts, ends = merge_ranges(starts, starts + self.window, touching=False)
             rows = np.searchsorted(offsets, starts, "right") - 1
             yield pa.record_batch(
-                [collection["key"].take(rows), starts - offsets[rows], ends - offsets[rows]],
-                ["key", "start", "end"],
+                [collection["digest"].take(rows), starts - offsets[rows], ends - offsets[rows]],
+                ["digest", "first", "end"],
             )
 
     def _repeated_windows(
@@ -201,37 +202,40 @@ def _symbols_at(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     return coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary)))
 
 
-def _find_sites(
-    batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int
-) -> Iterator[pa.RecordBatch]:
+def _find_sites(batches: Batches, window: int, anchor_bytes: int) -> Batches:
     for batch in batches:
-        for first, strings in bounded_slices(batch["content"]):
-            found = cut_fragments(strings, window, anchor_bytes)
-            owners = batch.drop_columns("content").take(first + found.rows)
-            uses = owners["copies"].to_numpy() + found.recurs
-            yield pa.record_batch(
-                [owners["key"], found.starts, found.lengths, found.anchors, uses],
-                ["key", "start", "length", "anchor", "uses"],
-            )
+        for first, texts in bounded_slices(batch["content"]):
+            rows, *sites = cut_fragments(texts, window, anchor_bytes)
+            names = ["key", "start", "length", "anchor", "recurs"]
+            yield pa.record_batch([batch["key"].take(first + rows), *sites], names)
 
 
-def _copy_sites(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _copy_sites(batches: Batches) -> Batches:
     for batch in batches:
-        for first, strings in bounded_slices(batch["content"]):
-            data, offsets = flat_bytes(strings)
-            sites, bounds = flat_values(batch["sites"].slice(first, len(strings)))
+        for first, texts in bounded_slices(batch["content"], _BYTES_PER_CUT):
+            sites, bounds = flat_values(batch["sites"].slice(first, len(texts)))
             starts, lengths, anchors = (field.to_numpy() for field in sites.flatten())
-            rows = np.repeat(np.arange(len(strings)), np.diff(bounds))
-            owners, content = batch.select(["key", "copies"]).take(first + rows), data.tobytes()
-            places = zip((offsets[rows] + starts).tolist(), lengths.tolist())
-            parts = pa.array([content[at : at + length] for at, length in places], pa.binary())
-            yield pa.record_batch(
-                [*owners.columns, starts, anchors, parts],
-                ["key", "copies", "start", "anchor", "content"],
-            )
+            rows = np.repeat(np.arange(len(texts)), np.diff(bounds))
+            keys, parts = batch["key"].take(first + rows), _parts(texts, rows, starts, lengths)
+            yield pa.record_batch([keys, starts, anchors, parts], _FRAGMENT_COLUMNS)
+
+
+def _cut_again(batches: Batches, window: int, anchor_bytes: int) -> Batches:
+    for batch in batches:
+        for first, texts in bounded_slices(batch["content"], _BYTES_PER_CUT):
+            rows, starts, lengths, anchors, _ = cut_fragments(texts, window, anchor_bytes)
+            keys, parts = batch["key"].take(first + rows), _parts(texts, rows, starts, lengths)
+            origins = batch["start"].take(first + rows).to_numpy()
+            yield pa.record_batch([keys, origins + starts, anchors, parts], _FRAGMENT_COLUMNS)
+
+
+def _parts(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    data, offsets = flat_bytes(texts)
+    content, places = data.tobytes(), zip((offsets[rows] + starts).tolist(), lengths.tolist())
+    return pa.array([content[at : at + length] for at, length in places], pa.binary())
 
 
-def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collections(batches: Batches) -> Batches:
     """Regroup fragments that arrive sorted by anchor, without parting any anchor's."""
     rest = None
     for batch in batches:
