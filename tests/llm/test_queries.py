@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fareloom.llm import queries
+from fareloom.llm.__main__ import main
 from tests.llm import test_decontamination, test_substring_dedup
 from tests.llm.corpus import smallest_reachable
 from tests.llm.test_pii import plain_base_spans
@@ -97,3 +98,8 @@ def test_deduplicated_bytes(run, docs):
         (n, size := len(text.encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
         for (_, text), (n, spans, kept) in zip(docs, expected)
     ]
+
+
+def test_the_command_line_writes_a_result(session, realistic, docs, output):
+    main(["personal_data_spans", realistic, output], session)
+    assert pq.read_table(output).num_rows == len(docs)
