@@ -38,10 +38,20 @@ _DAYS_OBSERVED = "least(tenure_days, 90) + least(tenure_days, 180) + 60"
 _PACE = f"({HORIZON_DAYS} * (trips_90d + trips_180d + 1) / ({_DAYS_OBSERVED}))"
 
 # Predicting a multiple of the rider's own pace gives a booking desk no more weight than anyone.
-FUTURE_PACE = LinearModel(label=f"ln(1 + future_trips / {_PACE})", features=_HABITS)
+# Trips enter as ratios, because the exponential would magnify any extrapolation to a desk's counts.
+FUTURE_PACE = LinearModel(
+    label=f"ln(1 + future_trips / {_PACE})",
+    features={
+        **{name: _HABITS[name] for name in ("log_recency", "log_tenure", "log_missed_trips")},
+        "few_trips": "1 / sqrt(trips)",
+        "last_month_share": "(trips_30d + 0.5) / (trips_90d + 1.5)",
+        "last_quarter_share": "(trips_90d + 0.5) / (trips_180d + 1)",
+    },
+)
 
 # A softplus keeps the multiple positive without making all lapsed riders look alike.
-_MULTIPLE = "expm1(greatest(prediction, 0) + log1p(exp(-16 * abs(prediction))) / 16)"
+_SOFTPLUS = "greatest(prediction, 0) + log1p(exp(-16 * abs(prediction))) / 16"
+_TYPICAL_TRIPS = f"{_PACE} * expm1({_SOFTPLUS})"
 
 # A rider's own value per trip counts for half after this many trips.
 _PRIOR_TRIPS = 3
@@ -123,7 +133,7 @@ def rider_value_forecast(
         F.col("past_value") + _PRIOR_TRIPS * usual_value, F.col("trips") + _PRIOR_TRIPS
     )
     scored = _learn_and_score(FUTURE_PACE, snapshots, folder)
-    expected_trips = F.expr(f"{_PACE} * {_MULTIPLE}") * _fit_scale(snapshots, folder)
+    expected_trips = F.expr(_TYPICAL_TRIPS) * _fit_scale(snapshots, folder)
     scored = scored.select(
         "rider_id", "future_value", (expected_trips * value_per_trip).alias("predicted_value")
     )
@@ -131,12 +141,12 @@ def rider_value_forecast(
 
 
 def _fit_scale(snapshots: DataFrame, folder: str) -> float:
-    """What turns the typical multiple, which a fit to logarithms gives, into the mean one."""
+    """What turns the typical trips, which a fit to logarithms gives, into the expected ones."""
     model = join_path(folder, "model")
     # Decimals make the sums independent of the order of the rows.
     actual, typical = (
-        F.expr(f"sum(CAST({multiple} AS decimal(38,6)))")
-        for multiple in (f"future_trips / {_PACE}", _MULTIPLE)
+        F.expr(f"sum(CAST({trips} AS decimal(38,6)))")
+        for trips in ("future_trips", _TYPICAL_TRIPS)
     )
     fitted = FUTURE_PACE.predict(snapshots.where("horizons_ago > 0"), model)
     (scale,) = fitted.select(F.coalesce(ratio(actual, typical), F.lit(1.0))).first()
