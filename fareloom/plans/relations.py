@@ -13,7 +13,7 @@ from fareloom.plans import intermediate, marts
 from fareloom.plans.staging import STAGING
 from fareloom.sources.raw import folders_of, read_source
 from fareloom.sources.schemas import RAW_TABLES, SOURCE_TABLES, STAMP
-from fareloom.storage import materialize, output_folder
+from fareloom.storage import materialize, output_folder, release
 
 LAYERS = {
     "raw": tuple(RAW_TABLES),
@@ -70,9 +70,9 @@ class Relations:
         """Whether a relation is taken as it is, and not read or derived from ``locations``."""
         return name in self._given
 
-    def sharing(self, *names: str) -> "Relations":
+    def sharing(self, *names: str) -> "SharedRelations":
         """The same relations, with ``names`` computed once for all that is derived from them."""
-        return _Shared(self, names)
+        return SharedRelations(self, names)
 
     def extracted(
         self, since: datetime | None = None, before: datetime | None = None
@@ -103,13 +103,21 @@ class _Excerpt(Relations):
         return self._whole.output_folder(output)
 
 
-class _Shared(Relations):
+class SharedRelations(Relations):
+    """What :meth:`Relations.sharing` returns. A ``with`` block removes the copies at its end."""
+
     def __init__(self, whole: Relations, names: Sequence[str]):
         plans = {name: whole[name] for name in names if not whole.is_given(name)}
         copies = for_each(whole.spark, plans, lambda name: materialize(plans[name]))
         super().__init__(whole.spark, **copies)
         self._whole = whole
 
+    def __enter__(self) -> "SharedRelations":
+        return self
+
+    def __exit__(self, *error) -> None:
+        release(*(self[name] for name in self._given))
+
     def _derive(self, name: str) -> DataFrame:
         if self._whole.is_given(name) or not self._rests_on_a_copy(name):
             return self._whole[name]

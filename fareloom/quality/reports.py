@@ -26,9 +26,10 @@ class QualityResult:
 def assess_quality(tables: Relations, folder: str) -> QualityResult:
     """Evaluate all assertions and store the results as ``quality_report`` under ``folder``."""
     layers = ", ".join(f"'{name}', '{layer}'" for name, layer in LAYER_OF.items())
-    staged = tables.sharing(*LARGE_STAGING)
-    results = evaluate(staged, suite.ALL_CHECKS).selectExpr(f"map({layers})[relation] layer", "*")
-    report = store_table(results, join_path(folder, "quality_report"))
+    with tables.sharing(*LARGE_STAGING) as staged:
+        results = evaluate(staged, suite.ALL_CHECKS)
+        layered = results.selectExpr(f"map({layers})[relation] AS layer", "*")
+        report = store_table(layered, join_path(folder, "quality_report"))
     return QualityResult(report, report.where("status = 'fail'").count())
 
 
