@@ -292,6 +292,10 @@ def hostile_tables(seed: int, trips: int = 1200) -> dict[str, list[dict]]:
         "payments_raw": _versions(dice, "payments_raw", trips, make_payment),
     }
     feed = _hostile_feed(dice, tables)
+    # Every generated rider has some recent trip, so one who has long been away is added.
+    away = {"rider_id": -9, STAMP: _BOUNDARIES[2]}
+    tables["riders_raw"] += [away] * 2
+    tables["trips_raw"].append({**away, "trip_id": -9, "requested_at": at("2024-03-31T23:59")})
     return {**tables, "extract_feed": feed, **_hostile_logs(dice, trips, riders, cities)}
 
 
