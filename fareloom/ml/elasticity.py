@@ -3,7 +3,7 @@
 Surge rises when drivers are scarce, and scarcity itself makes riders cancel. Trips are therefore
 only compared with trips of the same city, time of day, customer type and pressure on supply: a
 regression with fixed effects, computed from sums. It measures the response of riders who made a
-request; those who saw the price and made none leave no trace in the data.
+request; those who saw the price and made none are counted by the booking funnel instead.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
