@@ -2,7 +2,7 @@
 
 Repeats are read from a Burrows-Wheeler transform with common prefixes: rows that share a whole
 window with their neighbour are its occurrences. The column-wise construction takes a pass over the
-collection for each byte of its longest string, so it is given many small collections of short
+collection for each symbol of its longest string, so it is given many small collections of short
 strings and not one of whole texts. Texts are cut into fragments so that equal windows have equal
 anchors, and a collection is all the fragments of some anchors. No repeat is lost that way.
 """
