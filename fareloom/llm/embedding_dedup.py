@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fareloom.llm.arrays import bounds_of, cut_values, flat_values
 from fareloom.llm.hnsw import MAX_LINKS, QUERY_BLOCK, Graph, layer_sizes, pair_products
-from fareloom.llm.workers import ship_library, spread
+from fareloom.llm.workers import prepare_workers, spread
 from fareloom.operators.graphs import connected_components
 from fareloom.operators.joins import look_up
 from fareloom.storage import materialize, release, supersede
@@ -50,7 +50,7 @@ def group_similar_vectors(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    ship_library(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     distinct = materialize(
         rows.where(_USABLE)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fareloom.llm.arrays import bounded_slices, distinct_pairs
 from fareloom.llm.words import Words, split_words
-from fareloom.llm.workers import ship_library
+from fareloom.llm.workers import prepare_workers
 from fareloom.storage import materialize, release
 
 FOLDS = 5
@@ -88,7 +88,7 @@ class TokenCounts:
 
 def count_tokens(examples: DataFrame, max_tokens: int) -> TokenCounts:
     """Count the words and stems in rows of ``text, fold, toxic`` and keep the most telling."""
-    ship_library(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     counts = materialize(
         examples.selectExpr("text", "2 * fold + toxic AS cell")
         .mapInArrow(_count_batches, ", ".join(["token string", *(f"{c} long" for c in _CELLS)]))

@@ -33,7 +33,7 @@ from fareloom.llm.arrays import (
 from fareloom.llm.bwt import build_transform, suffix_positions
 from fareloom.llm.columns import document_key, pack, unpack, whole_text
 from fareloom.llm.fragments import cut_fragments
-from fareloom.llm.workers import add_columns, ship_library, spread
+from fareloom.llm.workers import add_columns, prepare_workers, spread
 from fareloom.operators.joins import look_up
 from fareloom.operators.rows import union_all
 from fareloom.session import prompt_shuffle_cleanup
@@ -70,7 +70,7 @@ def remove_repeated_strings(
     if window < 1:
         raise ValueError("A window needs at least one byte.")
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     packed = pack(docs, key=document_key(), content=whole_text().cast("binary"))
     shortest, *longer = sorted({max(round(window * share), 1) for share in _ANCHOR_SHARES})
     with prompt_shuffle_cleanup(spark):

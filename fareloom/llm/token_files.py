@@ -24,7 +24,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from fareloom.llm.arrays import bounded_slices, bounds_of, cut_values, flat_bytes, flat_values
 from fareloom.llm.columns import whole_text
 from fareloom.llm.word_cache import WordCache
-from fareloom.llm.workers import PerWorker, ship_library
+from fareloom.llm.workers import PerWorker, prepare_workers
 from fareloom.storage import join_path
 
 _WORDS_PER_CALL = 512
@@ -107,7 +107,7 @@ def write_token_files(
     ordered by a hash of their text. Other columns are ignored. No rows give readable, empty files.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = PerWorker(lambda: _text_encoder(definition))
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.llm.arrays import SLICE_SIZE
-from fareloom.llm.workers import ship_library
+from fareloom.llm.workers import prepare_workers
 from fareloom.operators.joins import look_up
 from fareloom.storage import join_path, materialize, release
 
@@ -170,7 +170,7 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
 
     A task holds one file at a time as it is stored. A damaged record raises an error.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     files = spark.read.format("binaryFile").load(path).select("content")
     return files.mapInArrow(_parse_files, "header binary, payload binary")
 

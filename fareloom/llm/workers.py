@@ -1,12 +1,13 @@
 """Running Python on the executors, over Arrow arrays of bounded size."""
 
+import gc
 import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 from threading import Lock
-from typing import Any, Generic, TypeVar
+from typing import Any, ClassVar, Generic, TypeVar
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from fareloom.llm.arrays import bounded_slices
+from fareloom.llm.arrays import SLICE_SIZE, bounded_slices
 from fareloom.llm.columns import pack, unpack, whole_text
 from fareloom.storage import join_path, scratch_folder, write_bytes
 
@@ -24,10 +25,20 @@ State = TypeVar("State")
 _PACKAGE = Path(__file__).resolve().parents[1]
 _SUPPLIED_CONTEXTS: WeakSet = WeakSet()
 _SUPPLY_LOCK = Lock()
-_WORKER_STATE: dict[str, Any] = {}
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the executors, and keep Arrow batches small unless the session says not.
+
+    Both the JVM and Python hold a few batches for each task, and Spark's default is 64 MB each.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_SIZE * 7 // 8)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application."""
     with _SUPPLY_LOCK:
         if spark.sparkContext in _SUPPLIED_CONTEXTS or not _PACKAGE.is_dir():
@@ -43,18 +54,32 @@ def ship_library(spark: SparkSession) -> None:
 
 
 class PerWorker(Generic[State]):
-    """A costly object that each Python worker builds once and keeps until another job needs one."""
+    """A costly object that each Python worker builds once and keeps while its tasks use it."""
+
+    _held: ClassVar[dict[str, Any]] = {}
+    _was_used: ClassVar[bool] = False
 
     def __init__(self, build: Callable[[], State]):
         self._build = build
         self._job = uuid.uuid4().hex
 
     def get(self) -> State:
-        """This worker's copy."""
-        if self._job not in _WORKER_STATE:
-            _WORKER_STATE.clear()
-            _WORKER_STATE[self._job] = self._build()
-        return _WORKER_STATE[self._job]
+        """This worker's copy, which displaces that of any other job."""
+        if self._job not in self._held:
+            self._held.clear()
+            gc.collect()
+            self._held[self._job] = self._build()
+        PerWorker._was_used = True
+        return self._held[self._job]
+
+    @classmethod
+    def end_task(cls) -> None:
+        """Give back the memory that a finished task had no use for, since workers are reused."""
+        if cls._held and not cls._was_used:
+            cls._held.clear()
+            gc.collect()
+        cls._was_used = False
+        pa.default_memory_pool().release_unused()
 
 
 def add_columns(
@@ -67,7 +92,7 @@ def add_columns(
 
     ``compute`` gets a few megabytes of whole values at a time and returns one array per column.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
@@ -76,6 +101,7 @@ def add_columns(
             for _, values in bounded_slices(batch):
                 columns = [pa.array(c, field.type) for c, field in zip(compute(values), fields)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+        PerWorker.end_task()
 
     # Spark would evaluate a deterministic function a second time for any filter on its result.
     function = F.arrow_udf(compute_columns, result_type).asNondeterministic()
