@@ -34,8 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         leaders = materialize(_leaders(edges, seed))
         steps.append(leaders)
-        contracted = _contract(edges, leaders)
-        edges = supersede(edges, contracted) if seed else materialize(contracted)
+        edges = supersede(edges if seed else None, _contract(edges, leaders))
         if edges.isEmpty():
             break
     release(edges)

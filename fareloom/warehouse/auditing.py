@@ -15,8 +15,11 @@ from fareloom.storage import is_committed, store_table
 from fareloom.warehouse.releases import Release
 from fareloom.warehouse.replay import row_counts
 
+# The share of a mart's rows on which an assertion may fail without blocking the release.
 TOLERANCE = Fraction(1, 100)
 
+_MARTS = LAYERS["marts"]
+
 
 def audited_release(
     spark: SparkSession,
@@ -69,7 +72,7 @@ def release_if_sound(
             F.lit(live and live.number).cast("int").alias("live_release"),
         )
         if live:
-            decision = decision.join(_row_counts(live.marts(), "live_rows"), "relation")
+            decision = decision.join(row_counts(live.marts(), _MARTS, "live_rows"), "relation")
         else:
             decision = decision.withColumn("live_rows", F.lit(None).cast("bigint"))
         ordered = decision.selectExpr("release_number", "* EXCEPT (release_number)")
@@ -78,10 +81,7 @@ def release_if_sound(
 
 
 def _audit(marts: Relations, tolerance: Fraction) -> DataFrame:
-    results = evaluate(marts, MART_CHECKS).join(_row_counts(marts, "candidate_rows"), "relation")
+    sizes = row_counts(marts, _MARTS, "candidate_rows")
+    results = evaluate(marts, MART_CHECKS).join(sizes, "relation")
     allowed = F.col("candidate_rows") * tolerance.numerator
     return results.withColumn("blocks", F.col("failures") * tolerance.denominator > allowed)
-
-
-def _row_counts(marts: Relations, column: str) -> DataFrame:
-    return row_counts(marts, LAYERS["marts"], column)
