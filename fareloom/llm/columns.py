@@ -19,6 +19,20 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def covered_length(ranges: str) -> Column:
+    """How many numbers lie in a column of half-open ranges that are sorted and may overlap."""
+    return F.expr(f"""
+        aggregate(
+            {ranges},
+            struct(0L AS total, 0L AS reach),
+            (so_far, span) -> struct(
+                so_far.total + greatest(span.end - greatest(span.start, so_far.reach), 0) AS total,
+                greatest(so_far.reach, span.end) AS reach
+            )
+        ).total
+    """)
+
+
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
     """Put all columns into the struct ``row``, where they cannot clash with ``working`` ones."""
     return rows.select(

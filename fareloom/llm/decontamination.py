@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.llm.arrays import cut_values, distinct_pairs, expand_ranges, merge_ranges
-from fareloom.llm.columns import pack, unpack
+from fareloom.llm.columns import covered_length, pack, unpack
 from fareloom.llm.words import split_words
 from fareloom.llm.workers import add_columns
 from fareloom.llm.wu_manber import WuManber
@@ -27,16 +27,6 @@ from fareloom.storage import materialize, supersede
 BLOCK_BYTES = 4 * 1024 * 1024
 
 _SPANS = "array<struct<start: long, end: long>>"
-_COVERED_WORDS = """
-    aggregate(
-        hit_spans,
-        struct(0L AS total, 0L AS reach),
-        (so_far, span) -> struct(
-            so_far.total + greatest(span.end - greatest(span.start, so_far.reach), 0) AS total,
-            greatest(so_far.reach, span.end) AS reach
-        )
-    ).total
-"""
 
 
 def find_benchmark_passages(
@@ -65,7 +55,7 @@ def find_benchmark_passages(
         found,
         {
             "n_words": F.col("n_words"),
-            "n_hit": F.expr(_COVERED_WORDS),
+            "n_hit": covered_length("hit_spans"),
             "hit_spans": F.col("hit_spans"),
             "item_ids": F.sort_array("item_ids"),
             "contaminated": F.size("hit_spans") > 0,

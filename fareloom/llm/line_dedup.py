@@ -8,20 +8,23 @@ runs. Texts are shuffled once, at the end, to meet the runs that they lose.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareloom.llm.columns import document_key, pack, unpack, whole_text
+from fareloom.llm.columns import covered_length, document_key, pack, unpack, whole_text
 from fareloom.llm.suffix_array import later_copies
 from fareloom.operators.joins import look_up
 from fareloom.session import prompt_shuffle_cleanup
 from fareloom.storage import materialize, release
 
 # The lines between each run and the next. Maximal runs end in the order in which they start.
-_KEPT_LINES = """
-    flatten(zip_with(
+# The outer function binds the lines once: Spark copies a column's definition into a filter on it,
+# and would then split the whole text again for every line that stays.
+_KEPT_TEXT = r"""
+    transform(array(split(row.text, '\n')), lines -> array_join(flatten(zip_with(
         array_prepend(runs.end, 0),
         array_append(runs.start, size(lines)),
         (start, end) -> if(start < end, transform(sequence(start, end - 1), n -> lines[n]), array())
-    ))
+    )), '\n'))[0]
 """
+_LINE_FEEDS = r"octet_length(row.text) - octet_length(replace(row.text, '\n', ''))"
 
 
 def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 20) -> DataFrame:
@@ -39,19 +42,17 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 20
     """
     with prompt_shuffle_cleanup(docs.sparkSession):
         removals = _removals(docs, min_lines, min_chars)
-    lines = F.when(F.col("row.text") != "", F.split("row.text", "\n")).otherwise(F.array())
     joined = (
         pack(docs, doc=document_key())
         .join(removals, "doc", "left")
-        .withColumns({"lines": lines, "runs": F.coalesce("runs", F.array())})
-        .withColumn("kept", F.expr(f"if(size(runs) = 0, lines, {_KEPT_LINES})"))
+        .withColumn("runs", F.coalesce("runs", F.array()))
     )
     return unpack(
         joined,
         {
-            "text": F.expr("if(size(runs) = 0, row.text, array_join(kept, '\\n'))"),
-            "n_lines": F.expr("bigint(size(lines))"),
-            "n_removed": F.expr("bigint(size(lines) - size(kept))"),
+            "text": F.expr(f"if(size(runs) = 0, row.text, {_KEPT_TEXT})"),
+            "n_lines": F.expr(f"if(row.text != '', {_LINE_FEEDS} + 1L, 0L)"),
+            "n_removed": covered_length("runs"),
             "removed_runs": F.col("runs"),
         },
     )

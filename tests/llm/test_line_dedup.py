@@ -1,6 +1,7 @@
 """The suffix array, its intervals and the deleted runs against brute force."""
 
 import random
+import re
 from itertools import pairwise
 from os.path import commonprefix
 
@@ -73,5 +74,14 @@ def test_odd_rows_and_long_copies_need_no_python(session):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_a_filter_on_the_result_does_not_split_the_text_for_every_line(session):
+    notice, book = "All rights are reserved.", "\n".join(f"verse {n}" for n in range(5_000))
+    edited = drop_repeated_lines(documents(session, [(1, notice), (2, f"{notice}\n{book}")]))
+    shortened = edited.where("n_removed > 0 AND text != ''")
+    assert collected(shortened, "doc_id", "text") == [(2, book)]
+    indexed = re.findall(r"(\S+)\[lambda ", final_plan(shortened))
+    assert indexed and all(re.fullmatch(r"lines#\d+", array) for array in indexed)
+
+
 def test_no_documents(session):
     assert drop_repeated_lines(documents(session, [])).collect() == []
