@@ -25,6 +25,8 @@ BITS = 64
 # The most distinct fingerprints with one segment value that are compared with each other.
 BUCKET_LIMIT = 512
 
+_FIRST_DOC = "min_by(doc, struct(doc.doc_id IS NULL, doc))"
+
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     """The bits set in over half of a text's :func:`shingle_hashes`, as a signed number."""
@@ -45,8 +47,9 @@ def group_near_duplicates(
     a result. A row without an id joins a group but never names one that has an id in it.
     Other columns are ignored.
     """
-    prints, groups = _groups(docs, shingle_words, max_distance)
-    return look_up(prints, groups.drop("doc"), ["fingerprint"]).select(
+    prints, members = _groups(docs, shingle_words, max_distance)
+    groups = look_up(members.drop("doc"), _keepers(members), ["component"])
+    return look_up(prints, groups, ["fingerprint"]).select(
         "doc.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id")
     )
 
@@ -54,15 +57,26 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """Exactly one whole row of each group of :func:`group_near_duplicates`, the smallest id's."""
-    _, groups = _groups(docs, shingle_words, max_distance)
-    keepers = groups.where("doc = keeper").select("doc")
-    rows = top_per_key(pack(docs, doc=document_key()), ["doc"], ["doc"], 1, "copy")
-    return unpack(rows.join(keepers, "doc", "left_semi"), {})
+    """Exactly one whole row of each group of :func:`group_near_duplicates`, the smallest id's.
+
+    A hash of the text breaks ties between ids, and a repeated row stays once. All columns pass
+    through whatever their names, and the texts are shuffled once.
+    """
+    prints, members = _groups(docs, shingle_words, max_distance)
+    keepers = materialize(_keepers(members).selectExpr("keeper AS doc"))
+    release(prints, members)
+    # Stored keys have nullable fields. Left to the join, this cast would cost a second shuffle.
+    keyed = pack(docs, doc=document_key().cast(keepers.schema["doc"].dataType))
+    return unpack(top_per_key(keyed, ["doc"], ["doc"], 1, "copy").join(keepers, "doc"), {})
+
+
+def _keepers(members: DataFrame) -> DataFrame:
+    """The first document of each ``component``, as its ``keeper``."""
+    return members.groupBy("component").agg(F.expr(_FIRST_DOC).alias("keeper"))
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Each document's fingerprint, and each fingerprint's first ``doc`` and group ``keeper``."""
+    """Each document's fingerprint, and each fingerprint's first ``doc`` and its ``component``."""
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word.")
 
@@ -71,8 +85,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Dat
 
     keyed = docs.select(document_key().alias("doc"), "text")
     prints = materialize(add_columns(keyed, fingerprints, "fingerprint long").drop("text"))
-    first = F.expr("min_by(doc, struct(doc.doc_id IS NULL, doc))")
-    distinct = materialize(prints.groupBy("fingerprint").agg(first.alias("doc")))
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.expr(_FIRST_DOC).alias("doc")))
     links = materialize(close_fingerprints(distinct, max_distance))
     components = connected_components(links).toDF("fingerprint", "component")
     members = materialize(
@@ -81,8 +94,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Dat
         )
     )
     release(distinct, links)
-    keepers = members.groupBy("component").agg(first.alias("keeper"))
-    return prints, look_up(members, keepers, ["component"]).drop("component")
+    return prints, members
 
 
 def close_fingerprints(

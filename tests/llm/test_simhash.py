@@ -15,6 +15,7 @@ from tests.llm.corpus import (
     smallest_reachable,
     with_odd_rows,
 )
+from tests.support import final_plan
 
 UNSIGNED = 2**64
 
@@ -61,6 +62,8 @@ def test_exactly_one_row_of_each_group_stays(session):
     rows += [(None, "z"), (6, None), (7, "")]
     kept = drop_near_duplicates(documents(session, rows))
     assert collected(kept, "doc_id", "text") == [(2, "A  b c"), (6, None), (None, "z")]
+    # One shuffle for the texts and one for the keys that stay.
+    assert final_plan(kept).count("Exchange") == 2
 
 
 def test_no_documents(session):
