@@ -1,6 +1,7 @@
 """The whole-table jobs against direct computations on a realistic corpus."""
 
 import base64
+import math
 import zlib
 from hashlib import sha1, sha256
 from itertools import accumulate
@@ -12,7 +13,7 @@ import pytest
 from fareloom.llm import queries
 from fareloom.llm.__main__ import main
 from tests.llm import test_decontamination, test_substring_dedup
-from tests.llm.corpus import smallest_reachable
+from tests.llm.corpus import documents, in_order, smallest_reachable
 from tests.llm.test_pii import plain_base_spans
 from tests.llm.test_simhash import plain_fingerprint
 from tests.llm.test_token_files import library_ids
@@ -100,6 +101,39 @@ def test_deduplicated_bytes(run, docs):
     ]
 
 
+def test_deduplicated_lines_with_odd_rows(session, output):
+    footer = "Terms of use\nPrivacy policy"
+    rows = [(1, f"first\n{footer}"), *[(2, f"{footer}\nsecond\n{footer}\n")] * 2]
+    rows += [(3, "Terms of use"), (None, "no id"), (4, None), (5, "")]
+    documents(session, rows).write.parquet(f"{output}/documents.parquet")
+    assert in_order(queries.deduplicated_lines(session, output).collect()) == in_order(
+        [
+            (1, 3, 0, 0, f"first\n{footer}"),
+            *[(2, 6, 4, 2, "second\n")] * 2,
+            (3, 1, 0, 0, "Terms of use"),
+            (None, 1, 0, 0, "no id"),
+            (4, 0, 0, 0, None),
+            (5, 0, 0, 0, ""),
+        ]
+    )
+
+
+def test_embedding_groups_follow_a_chain_across_labels(session, output):
+    # Neighbours lie 0.4 radians apart, a cosine of 0.92, and the last step of 0.5 is 0.88.
+    angles = [0.0, 0.4, 0.8, 1.3]
+    rows = [(n, [math.cos(angle), math.sin(angle)], n) for n, angle in enumerate(angles)]
+    rows += [(4, None, 0), (5, [0.0, 0.0], None)]
+    vectors = session.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    vectors.coalesce(2).write.parquet(f"{output}/embeddings.parquet")
+    groups = queries.embedding_groups(session, output).drop("audited_recall")
+    assert in_order(groups.collect()) == [
+        (0, 1, 0, True),
+        (1, 2, 0, False),
+        (2, 1, 0, False),
+        *((n, 0, n, True) for n in (3, 4, 5)),
+    ]
+
+
 def test_the_command_line_writes_a_result(session, realistic, docs, output):
     main(["personal_data_spans", realistic, output], session)
     assert pq.read_table(output).num_rows == len(docs)
