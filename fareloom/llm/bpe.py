@@ -19,6 +19,7 @@ def encode_texts(docs: DataFrame, rank_file: str, with_decoded: bool = False) ->
 
     ``rank_file`` is read where the application starts. There are no special tokens. A null or
     empty text has no ids, and every row, repeated or not, is encoded on its own without a shuffle.
+    Texts and words may have any length. Other columns pass through, and no rows give no rows.
     """
     ranks = Path(rank_file).read_bytes()
 

@@ -42,6 +42,8 @@ def find_benchmark_passages(
     Adds ``n_words``, ``n_hit``, ``hit_spans`` (sorted ranges of word numbers, which can overlap if
     there were several passes), the sorted ``item_ids`` that occur, and ``contaminated``. A null
     text has no words. Each row is searched on its own, so ids and repeats play no part.
+    A long text is searched to its end, and an empty benchmark hits nothing. Other columns pass
+    through, and no documents give no rows.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")

@@ -39,6 +39,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 20
     Earlier means a smaller ``doc_id``, then a smaller line number. A null id is the earliest, and
     texts that share an id are ordered by a hash. Rows equal in id and text are one document, and
     each gets its result. A null text has no lines and stays null; an empty one has no lines either.
+    Texts and runs may have any length. Other columns pass through, and no rows give no rows.
     """
     with prompt_shuffle_cleanup(docs.sparkSession):
         removals = _removals(docs, min_lines, min_chars)

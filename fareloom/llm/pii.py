@@ -162,6 +162,7 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     base spans: they always count and may overlap each other. Any other span counts from
     ``min_score`` on, unless it lies inside one already found. A null text has no spans and an
     empty redaction. Each row is scanned on its own, so ids and repeats play no part.
+    A long text is scanned to its end. Other columns pass through, and no rows give no rows.
     """
 
     def scan(texts: pa.Array) -> tuple[list, list]:

@@ -45,7 +45,7 @@ def group_near_duplicates(
     Fingerprints link if at most ``max_distance`` bits differ, and copies are linked as one.
     Null and blank texts have the fingerprint zero and link like any other. Repeated rows each get
     a result. A row without an id joins a group but never names one that has an id in it.
-    Other columns are ignored.
+    Every shingle of a long text votes. Other columns are ignored, and no rows give no rows.
     """
     prints, members = _groups(docs, shingle_words, max_distance)
     groups = look_up(members.drop("doc"), _keepers(members), ["component"])

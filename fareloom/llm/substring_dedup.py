@@ -66,6 +66,8 @@ def remove_repeated_strings(
     crosses documents. Adds ``removed_spans``, the maximal ranges of UTF-8 bytes, and the
     ``kept_bytes``, which are binary because a cut can fall inside a character. A null text has no
     bytes. Every row is a document whatever its ``doc_id``, so repeated rows remove each other.
+    A text shorter than the window stays whole, and a long one is searched to its end. Other columns
+    pass through, and no rows give no rows.
     """
     if window < 1:
         raise ValueError("A window needs at least one byte.")

@@ -73,6 +73,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A passage has a ``start`` and ``end`` in code points, its ``log_odds`` and its ``surprise``.
     A null or empty text has no passage and the score of any text without one toxic word.
     Each row is scored on its text alone, without a shuffle, so ids and repeats play no part.
+    A long text is scanned to its end. Other columns pass through, and no rows give no rows.
     """
     lexicon = docs.sparkSession.sparkContext.broadcast(model.lexicon)
     scanned = add_columns(
