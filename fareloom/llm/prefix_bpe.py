@@ -37,7 +37,9 @@ class _Memo:
     """A function of two ids that remembers a bounded number of results, also for arrays."""
 
     def __init__(self, function: Callable[[int, int], int]):
-        self.one = lru_cache(1 << 17)(function)
+        self._function = function
+        # A result kept here takes some 250 bytes, and one in a slot only 8.
+        self.one = lru_cache(1 << 14)(function)
         # Each slot holds both arguments and the result.
         self._slots = np.zeros(1 << _SLOT_BITS, np.int64)
 
@@ -46,8 +48,9 @@ class _Memo:
         places = keys * 0x61C8864680B583EB >> 64 - _SLOT_BITS
         entries = self._slots[places]
         if len(missed := np.flatnonzero(entries >> _ID_BITS != keys)):
-            results = map(self.one, first[missed].tolist(), second[missed].tolist())
-            entries[missed] = keys[missed] << _ID_BITS | np.fromiter(results, np.int64)
+            new, at, copies = np.unique(keys[missed], return_index=True, return_inverse=True)
+            results = map(self._function, first[missed[at]].tolist(), second[missed[at]].tolist())
+            entries[missed] = (new << _ID_BITS | np.fromiter(results, np.int64))[copies]
             self._slots[places[missed]] = entries[missed]
         return entries & (1 << _ID_BITS) - 1
 

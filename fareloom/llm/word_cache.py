@@ -4,16 +4,19 @@ The split pattern of byte-level BPE never lets a piece run across the start of a
 next to a visible character. A text can therefore be cut there, and its ids are those of its parts.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fareloom.llm.arrays import cut_bytes, cut_values, flat_bytes, flat_values
+from fareloom.llm.arrays import bounded_slices, cut_bytes, cut_values, flat_bytes, flat_values
 
 CACHED_WORDS = 1_500_000
 CACHED_BYTES = 64 * 1024 * 1024
+TEXT_BYTES_PER_STEP = 2 * 1024 * 1024
+# New words are encoded as Python objects, which take many times the bytes of their text.
+NEW_BYTES_PER_CALL = 128 * 1024
 
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
@@ -37,6 +40,14 @@ class WordCache:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One list of ids for each text."""
+        parts = [pa.array([], self._ids.type)]
+        for _, some in bounded_slices(texts, TEXT_BYTES_PER_STEP):
+            parts.append(self._encode_step(some))
+            # Each step outgrows the cache's arrays, and Arrow would hold on to the old ones.
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(parts)
+
+    def _encode_step(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
         cuts = safe_cuts(data)
         cuts[offsets] = True
@@ -57,12 +68,15 @@ class WordCache:
         if len(missing := np.flatnonzero(entries < 0)):
             entries[missing] = len(self._words) + np.arange(len(missing))
             new_words = coded.dictionary.take(missing)
-            texts = new_words.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(texts)])
+            self._ids = pa.concat_arrays([self._ids, *self._encode_new(new_words)])
             self._words = pa.concat_arrays([self._words, new_words])
             self._uses = np.append(self._uses, np.ones(len(missing), np.int32))
         return entries[coded.indices.to_numpy()]
 
+    def _encode_new(self, words: pa.Array) -> Iterator[pa.Array]:
+        for _, some in bounded_slices(words.view(pa.string()), NEW_BYTES_PER_CALL):
+            yield self._encode_words(some.to_numpy(zero_copy_only=False).tolist())
+
     def _evict(self) -> None:
         """While the cache is too large, forget its less used half."""
         while (

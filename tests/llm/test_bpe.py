@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from fareloom.llm.bpe import apply_edits, decode_tokens, encode_texts
 from fareloom.llm.prefix_bpe import START, Vocabulary
-from fareloom.llm.word_cache import WordCache
+from fareloom.llm.word_cache import NEW_BYTES_PER_CALL, WordCache
 from tests.llm.corpus import collected, documents, in_order, prose, with_odd_rows
 
 TEXTS = st.text(st.sampled_from([*"   \n\t'sthe1.é乗🚕\0", "\N{NO-BREAK SPACE}"]), max_size=30)
@@ -39,6 +39,19 @@ def test_any_mix_of_spaces_survives_the_word_cache(vocabulary, expected_ids, tex
         assert cache.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
+def test_many_new_words_are_encoded_a_few_at_a_time(vocabulary, expected_ids):
+    texts = [" ".join(f"w{n}" for n in range(first, 60_000, 3)) for first in range(3)]
+    sizes = []
+
+    def encode_words(words):
+        sizes.append(sum(map(len, words)))
+        return vocabulary.encode_all(words)
+
+    ids = WordCache(encode_words).encode(pa.array(texts))
+    assert ids.to_pylist() == list(map(expected_ids, texts))
+    assert max(sizes) <= NEW_BYTES_PER_CALL < sum(sizes)
+
+
 def test_appending_only_extends_the_table(vocabulary, expected_ids):
     piece, table = b"internationalizationsaaaaaaaaathethe" * 4, [START]
     for end in range(1, len(piece) + 1):
