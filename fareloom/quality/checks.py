@@ -1,15 +1,16 @@
 """The four kinds of data assertion, and their evaluation in a single pass.
 
 ``violations`` lists what is wrong, for someone who has to fix it. :func:`evaluate` only counts,
-and does so for any number of assertions with one scan of each relation and one shuffle.
+and does so for any number of assertions with one scan of each relation and no join.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
@@ -17,6 +18,12 @@ from fareloom.functions.text import literal_sql
 from fareloom.operators.joins import look_up
 from fareloom.operators.rows import union_all
 from fareloom.plans.relations import Relations
+from fareloom.storage import input_bytes
+
+# One task compares the distinct values that come from about this much stored input.
+INPUT_BYTES_PER_TASK = 32 * 1024 * 1024
+
+_VALUE = ("tested", "number", "text")
 
 
 @dataclass(frozen=True)
@@ -126,12 +133,19 @@ class _Tally:
         self._tested = {column: number for number, column in enumerate(self._holders)}
 
     def count(self, tables: Relations) -> DataFrame:
-        relations = dict.fromkeys(name for names in self._holders.values() for name in names)
+        relations = {name: tables[name] for name in dict.fromkeys(chain(*self._holders.values()))}
         slots = range(max(map(len, self._holders.values())))
+        partitions = _partitions(tables.spark, relations.values())
+        # Spark divides its tasks among the branches of a union by compressed size, which leaves a
+        # relation of bare ids to a single task. Each is therefore shuffled ahead of the union.
+        counts = (
+            self._cells(name, rows).groupBy(*_VALUE, "slot").count()
+            for name, rows in relations.items()
+        )
         return (
-            union_all(self._cells(name, tables[name]) for name in relations)
-            .groupBy("tested", "number", "text")
-            .agg(*(F.expr(f"count_if(slot = {slot}) AS rows_{slot}") for slot in slots))
+            union_all(counted.repartition(partitions, *_VALUE) for counted in counts)
+            .groupBy(*_VALUE)
+            .agg(*(F.expr(f"sum(if(slot = {slot}, count, 0)) AS rows_{slot}") for slot in slots))
             .selectExpr("*", "number IS NULL AND text IS NULL AS is_null")
         )
 
@@ -160,6 +174,17 @@ class _Tally:
         return f"{tested}, {self._holders[column].index(relation)}, {number}, {text}"
 
 
+def _partitions(spark: SparkSession, relations: Iterable[DataFrame]) -> int:
+    """How many tasks compare the values, so that more input means more tasks and not larger ones.
+
+    A value takes many times more room in a hash table than in a shuffle, so the shuffle's size is
+    no guide. The session's setting stands in where there are no files to measure.
+    """
+    if size := input_bytes(spark, relations):
+        return max(spark.sparkContext.defaultParallelism, size // INPUT_BYTES_PER_TASK + 1)
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def evaluate(tables: Relations, checks: Sequence[Check]) -> DataFrame:
     """One row per assertion with its number of ``failures`` and a ``status`` of pass or fail.
 

@@ -4,8 +4,9 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
+from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,17 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def input_bytes(spark: SparkSession, tables: Iterable[DataFrame]) -> int:
+    """The size of the files that ``tables`` are computed from, each file once. None is opened."""
+    files = {unquote(file) for table in tables for file in table.inputFiles()}
+    if not files:
+        return 0
+    # A reader takes its paths as patterns.
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("nvl(sum(length), 0)").first()[0]
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` ran to its end."""
     return exists(spark, join_path(path, _COMMIT_MARKER))

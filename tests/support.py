@@ -3,6 +3,7 @@
 import json
 import math
 import tempfile
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -88,7 +89,10 @@ def final_plan(rows: DataFrame) -> str:
 
 
 def work_done(spark, action) -> dict[str, int]:
-    """How many rows Spark ``read`` from files and ``shuffled`` during ``action``, by event log."""
+    """How many rows Spark ``read`` from files and ``shuffled`` during ``action``, by event log.
+
+    Also the ``most_shuffled`` by any one task, and the ``most_tasks`` that any one stage had.
+    """
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf()
     for setting in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
@@ -108,8 +112,12 @@ def work_done(spark, action) -> dict[str, int]:
             context.removeSparkListener(log)
             log.stop()
         events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    ended = [event for event in events if "Task Metrics" in event]
+    tasks = [event["Task Metrics"] for event in ended]
+    shuffled = [task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks]
     return {
         "read": sum(task["Input Metrics"]["Records Read"] for task in tasks),
-        "shuffled": sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        "shuffled": sum(shuffled),
+        "most_shuffled": max(shuffled, default=0),
+        "most_tasks": max(Counter(event["Stage ID"] for event in ended).values(), default=0),
     }

@@ -14,7 +14,7 @@ from fareloom.quality.reports import assess_quality
 from fareloom.quality.suite import ALL_CHECKS
 from fareloom.quality.violations import quarantine_trips
 from tests.samples import at, city, driver, in_memory, message, payment, rider, trip
-from tests.support import values
+from tests.support import values, work_done
 
 SOUND = {
     "cities_raw": [city(1)],
@@ -51,6 +51,18 @@ def test_counted_failures_equal_listed_violations(spark, data_type):
     ]
 
 
+def test_no_relation_is_left_to_a_single_task(spark):
+    session, ids = spark.newSession(), 20_000
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionNum", "4")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    numbers = session.range(ids, numPartitions=8)
+    given = {f"ids_{n}": numbers.selectExpr(f"id * {n} AS id").distinct() for n in range(2, 6)}
+    report = evaluate(Relations(session, **given), [Unique(name, "id") for name in given])
+
+    assert work_done(session, report.collect)["most_shuffled"] <= ids // 2
+    assert values(report, "failures") == [(0,)] * len(given)
+
+
 def test_the_verdict_is_a_pass_only_if_every_assertion_holds(spark, output):
     assert assess_quality(in_memory(spark, **SOUND), output).passed
 
