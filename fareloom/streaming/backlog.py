@@ -4,6 +4,9 @@ A watermark moves only between batches, so a backlog taken as one batch would be
 whole. Spark can cut batches only by the modification times of files, which a bulk copy shuffles.
 An intake query therefore takes whatever has arrived and stores it in steps of ascending stamps.
 The stateful query catches up after each step, so its state holds one step and the lateness.
+
+A task keeps all the groups that it gets from a batch in memory, wherever the state is stored. A
+step is therefore no larger than the state partitions can share, however long the backlog is.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -30,6 +33,9 @@ from fareloom.storage import (
 )
 from fareloom.streaming.runner import Pace, StreamJob
 
+# The most groups that a step brings to each state partition, unless a single hour has more.
+GROUPS_PER_TASK = 1_000_000
+
 
 class OrderedJob(StreamJob):
     """A job whose query reads :meth:`in_extraction_order` and not the raw tables themselves."""
@@ -40,10 +46,16 @@ class OrderedJob(StreamJob):
         super().__init__(spark, source, output, name, replace(pace, files_per_batch=None))
         self._arrivals: DataFrame | None = None
         self._sorted_by: Sequence[str] = ()
+        self._groups_per_row = 1
+
+    def in_extraction_order(
+        self, arrivals: DataFrame, sorted_by: Sequence[str] = (), groups_per_row: int = 1
+    ) -> DataFrame:
+        """The stream ``arrivals``, which has ``ingested_at``, as it comes out of the steps.
 
-    def in_extraction_order(self, arrivals: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
-        """The stream ``arrivals``, which has ``ingested_at``, as it comes out of the steps."""
-        self._arrivals, self._sorted_by = arrivals, sorted_by
+        ``groups_per_row`` is the most groups of the query's state that one row can belong to.
+        """
+        self._arrivals, self._sorted_by, self._groups_per_row = arrivals, sorted_by, groups_per_row
         make_folder(self.spark, self.path("steps"))
         reader = self.spark.readStream.schema(arrivals.schema)
         return reader.parquet(self.path("steps"), recursiveFileLookup=True)
@@ -80,8 +92,10 @@ class OrderedJob(StreamJob):
     def _store_steps(self, arrived: DataFrame, batch: int) -> Iterator[str]:
         """Store one step at a time. After a stop, go on with the last one that was begun."""
         plan = f"{numbered_folder(self.path('plans'), 'intake', batch)}.json"
+        tasks = self._state_partitions()
         if (hours := read_json(self.spark, plan)) is None:
-            write_json(self.spark, plan, hours := _cut_hours(arrived, self._pace.rows_per_step))
+            size = min(self._pace.rows_per_step, tasks * GROUPS_PER_TASK // self._groups_per_row)
+            write_json(self.spark, plan, hours := _cut_hours(arrived, size))
         days = (numbered_folder(self.path("steps"), "day", _day_number(h * HOUR)) for _, h in hours)
         folders = [join_path(day, f"step-{batch}-{number}") for number, day in enumerate(days)]
         resume = max((n for n, path in enumerate(folders) if exists(self.spark, path)), default=0)
@@ -89,10 +103,14 @@ class OrderedJob(StreamJob):
         rows = arrived.withColumn("_hour", period_number("ingested_at", HOUR))
         if len(hours) > 1:
             # In a sorted copy, each step finds its rows without reading those of the others.
-            rows = materialize(rows.sort("ingested_at"))
+            ranges = rows.repartitionByRange(tasks * len(hours), "ingested_at")
+            rows = materialize(ranges.sortWithinPartitions("ingested_at"))
         for (first, last), folder in zip(hours[resume:], folders[resume:]):
             if not is_committed(self.spark, folder):
                 step = rows.where(f"_hour BETWEEN {first} AND {last}").drop("_hour")
+                if len(hours) > 1:
+                    # Few tasks find rows of this step, and each file goes to one task of the query.
+                    step = step.repartition(tasks)
                 if self._sorted_by:
                     step = step.sortWithinPartitions(*self._sorted_by)
                 store_table(step, folder, options=SMALL_PAGES)

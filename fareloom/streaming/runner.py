@@ -56,7 +56,8 @@ class Pace:
 
     With an ``interval`` such as ``"1 minute"`` it runs until stopped; without, it stops once it
     has caught up. ``files_per_batch`` bounds a batch and takes files oldest first. Jobs with a
-    watermark cannot go by the age of files; ``rows_per_step`` bounds their batches instead.
+    watermark cannot go by the age of files; ``rows_per_step`` bounds their batches instead, and
+    they take fewer rows if that many would crowd their state partitions.
     """
 
     interval: str | None = None
@@ -146,15 +147,26 @@ class StreamJob:
         for inspector in self._inspectors.values():
             inspector.check_new_files()
 
-    def _run_queries(self, writers: dict[str, DataStreamWriter], interval: str | None) -> None:
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    def _settings(self) -> dict[str, str]:
         # Each state partition is a store that every batch must commit, so the usual 200 suit few
         # clusters. The number is fixed when a checkpoint is created.
         cores = max(self.spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
-        settings = {**_DEFAULT_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+        return {**_DEFAULT_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+
+    def _state_partitions(self) -> int:
+        """How many tasks share the main query's state, or will once it has started."""
+        checkpoint = self._checkpoint("main")
+        if exists(self.spark, join_path(checkpoint, "state")):
+            if operator := self.spark.read.load(checkpoint, "state-metadata").first():
+                return operator.numPartitions
+        with default_settings(self.spark, self._settings()):
+            return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _run_queries(self, writers: dict[str, DataStreamWriter], interval: str | None) -> None:
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
         queries = []
         try:
-            with default_settings(self.spark, settings):
+            with default_settings(self.spark, self._settings()):
                 for name, writer in writers.items():
                     located = writer.option("checkpointLocation", self._checkpoint(name))
                     queries.append(located.trigger(**trigger).start())

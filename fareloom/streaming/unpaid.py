@@ -41,7 +41,7 @@ def stream_unpaid_trips(
         .where(is_on_time("created_at") & is_success() & has("trip_id"))
         .select("trip_id", "created_at", "ingested_at")
     )
-    arrivals = job.in_extraction_order(union_all([drop_offs, successes]))
+    arrivals = job.in_extraction_order(union_all([drop_offs, successes]), groups_per_row=2)
     span_ends = (
         arrivals.where(has("created_at"))
         .withColumns({"early": shifted("created_at", -GRACE), "late": shifted("created_at", GRACE)})

@@ -5,6 +5,7 @@ withdrawn. The state holds one small row per window and counted id until the wat
 so a busy city or provider is spread over all state partitions.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from fareloom.streaming.runner import (
     with_watermark,
 )
 
-_QUARTER_HOUR = "15 minutes"
+_QUARTER_HOUR_MINUTES = 15
 
 
 def _count_in_windows(
@@ -33,7 +34,7 @@ def _count_in_windows(
     rows: DataFrame,
     key: str,
     event_time: str,
-    length: str,
+    minutes: int,
     counted: Sequence[str],
     maxima: Sequence[str] = (),
     on_changes: Callable[[DataFrame, int], None] | None = None,
@@ -44,8 +45,10 @@ def _count_in_windows(
     An id is new to its window if all its rows so far came with the same batch, and the new ids
     are added to the stored counts. ``on_changes`` then gets the batch's signed changes to them.
     """
+    window = F.window(STREAM_TIME, f"{minutes} minutes", f"{_QUARTER_HOUR_MINUTES} minutes")
+    windows_per_row = math.ceil(minutes / _QUARTER_HOUR_MINUTES)
     ids = (
-        job.in_extraction_order(rows)
+        job.in_extraction_order(rows, groups_per_row=windows_per_row * len(counted))
         .unpivot([key, event_time, *maxima], list(counted), "counter", "id")
         .where(has("id"))
         # In a stream this is the batch's own time, which stays the same if the batch is redone.
@@ -53,7 +56,7 @@ def _count_in_windows(
     )
     members = (
         with_watermark(ids, event_time)
-        .groupBy(F.window(STREAM_TIME, length, _QUARTER_HOUR), key, "counter", "id")
+        .groupBy(window, key, "counter", "id")
         .agg(
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
             *(F.max(name).alias(name) for name in maxima),
@@ -106,7 +109,7 @@ def stream_city_demand(
         requests,
         key="city_id",
         event_time="requested_at",
-        length=_QUARTER_HOUR,
+        minutes=_QUARTER_HOUR_MINUTES,
         counted=["requests", "riders"],
         maxima=["max_surge"],
     )
@@ -152,7 +155,7 @@ def stream_provider_alerts(
         attempts,
         key="payment_provider",
         event_time="created_at",
-        length="1 hour",
+        minutes=60,
         counted=["attempts", "failures"],
         on_changes=log_alerts,
     )

@@ -191,6 +191,24 @@ def test_a_backlog_copied_in_reverse_keeps_the_state_bounded(spark, tmp_path, ou
     assert len(batches) >= len(days) and max(sizes) < min(sizes) * len(days)
 
 
+def most_groups_in_state(spark, output):
+    (checkpoint,) = Path(output).glob("*/checkpoints/main")
+    batches = [path.name for path in checkpoint.glob("commits/[0-9]*")]
+    return max(spark.read.load(str(checkpoint), "statestore", batchId=n).count() for n in batches)
+
+
+def test_steps_allow_for_every_window_and_counter_of_a_row(spark, tmp_path, output, monkeypatch):
+    """A day's ten failures are 80 groups, which fill the eight state partitions."""
+    monkeypatch.setattr("fareloom.streaming.backlog.GROUPS_PER_TASK", 10)
+    raw, times = tmp_path / "raw", [f"2024-06-{day:02}T10:00" for day in (1, 8, 15)] * 10
+    failed = [payment(n, 1, t, created_at=t, payment_status="failed") for n, t in enumerate(times)]
+    add_file(raw, "payments_raw", failed)
+
+    result = stream_provider_alerts(spark, raw, output)
+    assert_same_rows(result, defined("stream_provider_alerts", raw))
+    assert most_groups_in_state(spark, output) == 2 * 80
+
+
 def test_a_session_of_many_days_is_counted_whole(spark, tmp_path, output):
     start, pause = at("2024-06-01T00:00"), timedelta(minutes=30)
     desk = [request(number, start + number * pause) for number in range(200)]
