@@ -63,6 +63,18 @@ def test_no_relation_is_left_to_a_single_task(spark):
     assert values(report, "failures") == [(0,)] * len(given)
 
 
+def test_more_input_is_compared_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fareloom.quality.checks.INPUT_BYTES_PER_TASK", 2_000)
+    folder = tmp_path / "load [1] {a,b} 100%"
+    spark.range(20_000).selectExpr("id % 19000 AS id").write.parquet(str(folder))
+    size = sum(file.stat().st_size for file in folder.glob("*.parquet"))
+    tables = Relations(spark, ids=spark.read.parquet(str(tmp_path), recursiveFileLookup=True))
+    report = evaluate(tables, [Unique("ids", "id")])
+
+    assert work_done(spark, report.collect)["most_tasks"] >= size / 2_000
+    assert values(report, "failures") == [(1_000,)]
+
+
 def test_the_verdict_is_a_pass_only_if_every_assertion_holds(spark, output):
     assert assess_quality(in_memory(spark, **SOUND), output).passed
 
