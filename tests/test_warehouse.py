@@ -214,6 +214,19 @@ def test_reports_and_exports_stage_trips_and_payments_once(spark, tmp_path, outp
     assert scans(lambda: quality_report(spark, warehouse, str(tmp_path / "report"))) == 4
 
 
+def test_a_run_sizes_its_assertions_by_the_files_behind_its_views(
+    spark, tmp_path, output, monkeypatch
+):
+    raw = write_tables(tmp_path / "raw", trips_raw=[trip(number) for number in range(20_000)])
+    share = (tmp_path / "raw" / "trips_raw" / "part-000.parquet").stat().st_size // 16
+    monkeypatch.setattr("fareloom.quality.checks.INPUT_BYTES_PER_TASK", share)
+
+    def run():
+        assert warehouse_run(spark, raw, output, namespaces=namespaces("sized")).count() == 20_000
+
+    assert work_done(spark, run)["most_tasks"] > 32
+
+
 def test_a_release_is_blocked_only_above_the_tolerance_and_decided_once(spark, output, monkeypatch):
     """One trip of the first hundred has an unknown rider, and one more rider comes in February."""
     february = "2025-02-01T00:00"
