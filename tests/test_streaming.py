@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fareloom.incremental.merges import MergedTable
 from fareloom.jobs import JOBS
 from fareloom.sources.schemas import STAMP
 from fareloom.streaming.backlog import OrderedJob
@@ -17,7 +18,7 @@ from fareloom.streaming.sessions import stream_rider_sessions
 from fareloom.streaming.unpaid import stream_unpaid_trips
 from fareloom.streaming.windows import stream_city_demand, stream_provider_alerts
 from tests.samples import add_file, at, hostile_tables, in_memory, payment, trip
-from tests.support import Interrupted, assert_same_rows, defined, values
+from tests.support import Interrupted, assert_same_rows, defined, interrupt_at, values
 
 STREAMED = ("trips_raw", "payments_raw", "driver_status_events_raw")
 IN_ANY_ORDER = (
@@ -209,6 +210,22 @@ def test_steps_allow_for_every_window_and_counter_of_a_row(spark, tmp_path, outp
     assert most_groups_in_state(spark, output) == 2 * 80
 
 
+def test_steps_fit_the_state_partitions_of_the_checkpoint(spark, tmp_path, output, monkeypatch):
+    """A day's ten requests are 20 groups, which fill the two partitions of the first start."""
+    monkeypatch.setattr("fareloom.streaming.backlog.GROUPS_PER_TASK", 10)
+    raw, times = tmp_path / "raw", [f"2024-06-{day:02}T10:00" for day in (1, 8, 15)] * 10
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.shuffle.partitions", "2")
+    add_file(raw, "trips_raw", [request(-1, "2024-05-01T10:00")])
+    interrupt_at(monkeypatch, MergedTable, "accumulate", lambda *_: True)
+    with pytest.raises(StreamingQueryException, match="Interrupted"):
+        stream_city_demand(narrow, raw, output)
+
+    add_file(raw, "trips_raw", [request(n, time, rider_id=n) for n, time in enumerate(times)])
+    assert_same_rows(stream_city_demand(spark, raw, output), defined("stream_city_demand", raw))
+    assert most_groups_in_state(spark, output) == 2 * 20
+
+
 def test_a_session_of_many_days_is_counted_whole(spark, tmp_path, output):
     start, pause = at("2024-06-01T00:00"), timedelta(minutes=30)
     desk = [request(number, start + number * pause) for number in range(200)]
