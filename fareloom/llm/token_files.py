@@ -188,7 +188,7 @@ def _joined(words: list[str]) -> Iterator[str]:
     cuts = [
         number
         for number, word in enumerate(words)
-        if number % _WORDS_PER_CALL == 0 or word[0] != " " or not word[1:2].strip()
+        if number % _WORDS_PER_CALL == 0 or word[0] not in " \n" or not word[1:2].strip()
     ]
     return ("".join(words[first:end]) for first, end in pairwise([*cuts, len(words)]))
 

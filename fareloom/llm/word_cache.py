@@ -1,7 +1,8 @@
 """Tokenizing each distinct word once.
 
 The split pattern of byte-level BPE never lets a piece run across the start of a space that stands
-next to a visible character. A text can therefore be cut there, and its ids are those of its parts.
+next to a visible character, nor from a letter or digit into punctuation or a line break. A text can
+therefore be cut there, and its ids are those of its parts.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,6 +19,9 @@ TEXT_BYTES_PER_STEP = 2 * 1024 * 1024
 # New words are encoded as Python objects, which take many times the bytes of their text.
 NEW_BYTES_PER_CALL = 128 * 1024
 
+_HASH_WEIGHTS = np.random.default_rng(0).integers(2**64, size=256, dtype=np.uint64)
+_ENTRY_BITS = np.uint64(2**32 - 1)
+
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
     """Which of the positions from 0 to ``len(data)`` no token can span."""
@@ -28,51 +32,107 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
+def _word_cuts(data: np.ndarray) -> np.ndarray:
+    """The :func:`safe_cuts`, and those that part a word from the punctuation or line after it."""
+    letter = ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10)
+    other = (data < 0x80) & ~letter
+    # U+00C0-027F are letters, except for the signs of multiplication and division.
+    latin = np.flatnonzero(data[:-1] - 0xC3 < 7) + 1
+    letter[latin] = (data[latin - 1] > 0xC3) | (data[latin] | 0x20 != 0xB7)
+    cuts = safe_cuts(data)
+    cuts[1:-1] |= letter[:-1] & other[1:]
+    cuts[1:-1] |= (data[:-1] - 0x21 < 0x5E) & (data[1:] == 0x0A)
+    return cuts
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A hash of each word in the upper half of 64 bits, which leaves the lower for an entry."""
+    data, bounds = flat_bytes(words)
+    places = np.arange(len(data), dtype=np.int32).astype(np.uint8)
+    places -= np.repeat(bounds[:-1].astype(np.uint8), np.diff(bounds))
+    terms = _HASH_WEIGHTS[places]
+    terms *= data
+    return np.add.reduceat(terms, bounds[:-1]) & ~_ENTRY_BITS
+
+
+class _Strings:
+    """Numbered byte strings, to which more can be added without copying those before."""
+
+    def __init__(self):
+        self._data, self._bounds = bytearray(), bytearray(4)
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._bounds)
+
+    def extend(self, data: np.ndarray, bounds: np.ndarray) -> None:
+        self._bounds += (len(self._data) + bounds[1:] * data.itemsize).astype(np.int32).tobytes()
+        self._data += data.tobytes()
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self._bounds) // 4 - 1, buffers).take(entries)
+
+
 class WordCache:
     """Encodes texts through ``encode_words``, remembering the ids of a bounded number of words."""
 
     def __init__(self, encode_words: Callable[[list[str]], pa.Array], capacity: int = CACHED_WORDS):
         self._encode_words = encode_words
         self._capacity = capacity
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._words, self._ids = _Strings(), _Strings()
         self._uses = np.zeros(0, np.int32)
+        # Each word's hash together with its entry, in ascending order.
+        self._index = np.zeros(0, np.uint64)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One list of ids for each text."""
-        parts = [pa.array([], self._ids.type)]
+        parts = [pa.array([], pa.list_(pa.int32()))]
         for _, some in bounded_slices(texts, TEXT_BYTES_PER_STEP):
             parts.append(self._encode_step(some))
-            # Each step outgrows the cache's arrays, and Arrow would hold on to the old ones.
-            pa.default_memory_pool().release_unused()
+        # Arrow would hold on to the working arrays of the steps.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     def _encode_step(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
-        cuts = safe_cuts(data)
+        cuts = _word_cuts(data)
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
         entries = self._enter(cut_bytes(data, cuts))
-        ids, word_bounds = flat_values(self._ids.take(entries))
+        packed, word_bounds = flat_bytes(self._ids.take(entries))
         self._evict()
-        return cut_values(ids, word_bounds[np.searchsorted(cuts, offsets)])
+        ids = packed.view(np.int32)
+        return cut_values(ids, word_bounds[np.searchsorted(cuts, offsets)] // ids.itemsize)
 
     def _enter(self, words: pa.Array) -> np.ndarray:
         """Each word's entry, after adding those that are missing."""
         coded = words.dictionary_encode()
-        # Arrow hashes the second argument anew on each call, so that is the smaller one.
-        places = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
-        known, entries = np.flatnonzero(places >= 0), np.full(len(coded.dictionary), -1, np.int32)
-        entries[places[known]] = known
-        self._uses[known] += 1
+        hashes = _hashes(coded.dictionary)
+        entries = self._find(coded.dictionary, hashes)
+        self._uses[entries[entries >= 0]] += 1
         if len(missing := np.flatnonzero(entries < 0)):
-            entries[missing] = len(self._words) + np.arange(len(missing))
+            entries[missing] = len(self._uses) + np.arange(len(missing))
             new_words = coded.dictionary.take(missing)
-            self._ids = pa.concat_arrays([self._ids, *self._encode_new(new_words)])
-            self._words = pa.concat_arrays([self._words, new_words])
+            ids, bounds = flat_values(pa.concat_arrays(list(self._encode_new(new_words))))
+            self._ids.extend(ids.to_numpy().astype(np.int32, copy=False), bounds)
+            self._words.extend(*flat_bytes(new_words))
             self._uses = np.append(self._uses, np.ones(len(missing), np.int32))
+            keys = np.sort(hashes[missing] | entries[missing].astype(np.uint64))
+            self._index = np.insert(self._index, np.searchsorted(self._index, keys), keys)
         return entries[coded.indices.to_numpy()]
 
+    def _find(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Each word's entry, or -1. A word whose hash leads to another one is encoded again."""
+        entries = np.full(len(words), -1, np.int32)
+        if len(self._index):
+            order = np.argsort(hashes)
+            places = np.searchsorted(self._index, hashes[order])
+            entries[order] = self._index.take(places, mode="clip") & _ENTRY_BITS
+            differs = pc.not_equal(self._words.take(entries), words)
+            entries[differs.to_numpy(zero_copy_only=False)] = -1
+        return entries
+
     def _encode_new(self, words: pa.Array) -> Iterator[pa.Array]:
         for _, some in bounded_slices(words.view(pa.string()), NEW_BYTES_PER_CALL):
             yield self._encode_words(some.to_numpy(zero_copy_only=False).tolist())
@@ -80,9 +140,14 @@ class WordCache:
     def _evict(self) -> None:
         """While the cache is too large, forget its less used half."""
         while (
-            len(self._words) > self._capacity
-            or self._words.nbytes + self._ids.nbytes > CACHED_BYTES
+            len(self._uses) > self._capacity or self._words.nbytes + self._ids.nbytes > CACHED_BYTES
         ):
-            kept = np.argsort(-self._uses, kind="stable")[: len(self._words) // 2]
-            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+            kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
+            words, ids = self._words.take(kept), self._ids.take(kept)
+            self._words, self._ids = _Strings(), _Strings()
+            self._words.extend(*flat_bytes(words))
+            self._ids.extend(*flat_bytes(ids))
             self._uses = self._uses[kept]
+            hashes = np.empty_like(self._index)
+            hashes[self._index & _ENTRY_BITS] = self._index & ~_ENTRY_BITS
+            self._index = np.sort(hashes[kept] | np.arange(len(kept), dtype=np.uint64))

@@ -52,6 +52,27 @@ def test_many_new_words_are_encoded_a_few_at_a_time(vocabulary, expected_ids):
     assert max(sizes) <= NEW_BYTES_PER_CALL < sum(sizes)
 
 
+def test_a_word_is_encoded_once_whatever_follows_it(vocabulary, expected_ids):
+    endings = ["", ".", ",", "'s", "\nNext", ".\nThen"]
+    encoded = []
+
+    def encode_words(words):
+        encoded.extend(words)
+        return vocabulary.encode_all(words)
+
+    cache = WordCache(encode_words)
+    for text in (f"a ride{ending} café{ending}" for ending in endings):
+        assert cache.encode(pa.array([text])).to_pylist() == [expected_ids(text)]
+    assert [word for word in encoded if "ride" in word or "café" in word] == [" ride", " café"]
+
+
+def test_words_with_one_hash_keep_their_own_ids(vocabulary, expected_ids, monkeypatch):
+    monkeypatch.setattr("fareloom.llm.word_cache._hashes", lambda w: np.zeros(len(w), np.uint64))
+    cache = WordCache(vocabulary.encode_all, capacity=5)
+    for text in ["one two three", "three two one", "", "one four two"] * 2:
+        assert cache.encode(pa.array([text])).to_pylist() == [expected_ids(text)]
+
+
 def test_appending_only_extends_the_table(vocabulary, expected_ids):
     piece, table = b"internationalizationsaaaaaaaaathethe" * 4, [START]
     for end in range(1, len(piece) + 1):

@@ -64,6 +64,17 @@ def test_the_layout_is_the_one_asked_for(session, output, encoding, stored_as):
     assert "EqualTo(doc_id,5)" in plan and "token_ids" not in plan
 
 
+def test_signs_and_line_breaks_beside_letters_keep_the_library_ids(session, output):
+    dice = random.Random(4)
+    parts = [*" \n\n\r\t\0.,'-_1é×÷ŗɿ—", "'s", "'ll", "the", "...", "\N{NO-BREAK SPACE}"]
+    texts = ["".join(dice.choices(parts, k=dice.randrange(30))) for _ in range(5_000)]
+    docs = documents(session, list(enumerate(texts)))
+    files = write_token_files(docs, tokenizer_path(TOKENIZER_FILE), END, output)
+
+    stored = files.documents().orderBy("doc_id").collect()
+    assert [row.token_ids for row in stored] == library_ids(TOKENIZER_FILE, texts)
+
+
 def test_no_documents(session, output):
     files = write_token_files(documents(session, []), tokenizer_path(TOKENIZER_FILE), END, output)
     assert files.documents().collect() == []
