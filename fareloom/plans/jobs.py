@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.plans.relations import Source, relations
+from fareloom.session import bounded_tasks
 from fareloom.storage import join_path, store_table
 
 
@@ -105,4 +106,6 @@ def _build_mart(
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
     tables = relations(spark, source)
-    return store_mart(tables[name], join_path(tables.output_folder(output), name), partition_by)
+    rows = tables[name]
+    with bounded_tasks(rows.sparkSession, [rows]):
+        return store_mart(rows, join_path(tables.output_folder(output), name), partition_by)

@@ -11,6 +11,7 @@ from fareloom.concurrency import for_each
 from fareloom.functions.times import instant
 from fareloom.plans import intermediate, marts
 from fareloom.plans.staging import STAGING
+from fareloom.session import bounded_tasks
 from fareloom.sources.raw import folders_of, read_source
 from fareloom.sources.schemas import RAW_TABLES, SOURCE_TABLES, STAMP
 from fareloom.storage import materialize, output_folder, release
@@ -108,7 +109,8 @@ class SharedRelations(Relations):
 
     def __init__(self, whole: Relations, names: Sequence[str]):
         plans = {name: whole[name] for name in names if not whole.is_given(name)}
-        copies = for_each(whole.spark, plans, lambda name: materialize(plans[name]))
+        with bounded_tasks(whole.spark, plans.values()):
+            copies = for_each(whole.spark, plans, lambda name: materialize(plans[name]))
         super().__init__(whole.spark, **copies)
         self._whole = whole
 

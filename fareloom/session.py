@@ -1,10 +1,12 @@
 """A Spark session tuned for these jobs. Results do not depend on any of the settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from threading import RLock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from fareloom.storage import input_bytes
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +26,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# One task sorts or joins about this much stored input, which takes ten times the room in memory.
+STORED_BYTES_PER_TASK = 16 * 1024 * 1024
+
 _SETTINGS_LOCK = RLock()
 
 
@@ -49,6 +54,34 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, tables: Iterable[DataFrame]) -> Iterator[None]:
+    """Within the block, let more input behind ``tables`` mean more tasks and not larger ones.
+
+    Adaptive execution merges shuffle partitions but never adds any, so their number is raised to
+    fit the files. Scans and merged partitions are kept as small, unless the session sizes them.
+    """
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": STORED_BYTES_PER_TASK,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": STORED_BYTES_PER_TASK // 2,
+    }
+    settings = {key: size for key, size in sizes.items() if spark.conf.get(key, None) is None}
+    partitions = input_bytes(spark, tables) // STORED_BYTES_PER_TASK + 1
+    if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        settings["spark.sql.shuffle.partitions"] = partitions
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Within the block, drop a query's shuffle files when it ends, unless the session says not to.

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from fareloom.concurrency import for_each
 from fareloom.plans.jobs import store_mart
 from fareloom.plans.relations import LAYERS, Relations
+from fareloom.session import bounded_tasks
 from fareloom.storage import (
     committed_numbers,
     join_path,
@@ -57,9 +58,11 @@ class Release:
         layouts = {name: partition_by if name == "fct_trips" else () for name in LAYERS["marts"]}
 
         def store_from(origin: Relations, *names: str) -> dict[str, DataFrame]:
-            return for_each(
-                self._spark, names, lambda n: store_mart(origin[n], self.path(n), layouts[n])
-            )
+            marts = {name: origin[name] for name in names}
+            with bounded_tasks(self._spark, marts.values()):
+                return for_each(
+                    self._spark, names, lambda n: store_mart(marts[n], self.path(n), layouts[n])
+                )
 
         stored = store_from(tables, "fct_trips", "dim_city", "dim_date")
         accounts = {name: tables[name] for name in ("stg_drivers", "stg_riders")}

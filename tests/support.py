@@ -82,6 +82,14 @@ def interrupt_at(monkeypatch, module, function: str, when) -> None:
     monkeypatch.setattr(module, function, interruptible)
 
 
+def with_one_partition(spark):
+    """A session of one shuffle partition, in which a few kilobytes are worth a task."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    return session
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended up with."""
     rows.collect()
@@ -91,7 +99,8 @@ def final_plan(rows: DataFrame) -> str:
 def work_done(spark, action) -> dict[str, int]:
     """How many rows Spark ``read`` from files and ``shuffled`` during ``action``, by event log.
 
-    Also the ``most_shuffled`` by any one task, and the ``most_tasks`` that any one stage had.
+    Also the ``most_shuffled`` by any one task, the ``most_memory`` in bytes that any one task took,
+    and the ``most_tasks`` that any one stage had.
     """
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf()
@@ -119,5 +128,6 @@ def work_done(spark, action) -> dict[str, int]:
         "read": sum(task["Input Metrics"]["Records Read"] for task in tasks),
         "shuffled": sum(shuffled),
         "most_shuffled": max(shuffled, default=0),
+        "most_memory": max((task["Peak Execution Memory"] for task in tasks), default=0),
         "most_tasks": max(Counter(event["Stage ID"] for event in ended).values(), default=0),
     }

@@ -39,6 +39,7 @@ from tests.support import (
     final_plan,
     interrupt_at,
     values,
+    with_one_partition,
     work_done,
 )
 
@@ -227,6 +228,21 @@ def test_a_run_sizes_its_assertions_by_the_files_behind_its_views(
     assert work_done(spark, run)["most_tasks"] > 32
 
 
+def test_more_trips_are_built_by_more_tasks(spark, tmp_path, output, monkeypatch):
+    raw = write_tables(tmp_path / "raw", trips_raw=[trip(number) for number in range(5_000)])
+    share = (tmp_path / "raw" / "trips_raw" / "part-000.parquet").stat().st_size // 8
+    monkeypatch.setattr("fareloom.session.STORED_BYTES_PER_TASK", share)
+    narrow = with_one_partition(spark)
+    settings = narrow.conf.getAll
+
+    release = Release.upcoming(narrow, output)
+    release.store(Relations(narrow, raw))
+
+    fact = release.marts()["fct_trips"]
+    assert fact.count() == 5_000 and len(fact.inputFiles()) >= 8
+    assert narrow.conf.getAll == settings
+
+
 def test_a_release_is_blocked_only_above_the_tolerance_and_decided_once(spark, output, monkeypatch):
     """One trip of the first hundred has an unknown rider, and one more rider comes in February."""
     february = "2025-02-01T00:00"
