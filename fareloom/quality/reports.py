@@ -1,13 +1,16 @@
 """Run the assertions of one layer, or of the whole warehouse, and count their failures."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.plans.relations import LARGE_STAGING, LAYER_OF, Relations, Source, relations
 from fareloom.quality import suite
-from fareloom.quality.checks import evaluate
-from fareloom.storage import join_path, store_table
+from fareloom.quality.checks import Check, evaluate
+from fareloom.session import bounded_tasks
+from fareloom.storage import join_path, materialize, store_table
 
 
 @dataclass(frozen=True)
@@ -23,10 +26,19 @@ class QualityResult:
         return self.failed_checks == 0
 
 
+@contextmanager
+def _staged(tables: Relations, checks: Sequence[Check]) -> Iterator[Relations]:
+    """Stage trips and payments once, and size the block's tasks by what ``checks`` read."""
+    tested = {name for check in checks for name in check.relations_read}
+    with tables.sharing(*LARGE_STAGING) as staged:
+        with bounded_tasks(tables.spark, (staged[name] for name in tested)):
+            yield staged
+
+
 def assess_quality(tables: Relations, folder: str) -> QualityResult:
     """Evaluate all assertions and store the results as ``quality_report`` under ``folder``."""
     layers = ", ".join(f"'{name}', '{layer}'" for name, layer in LAYER_OF.items())
-    with tables.sharing(*LARGE_STAGING) as staged:
+    with _staged(tables, suite.ALL_CHECKS) as staged:
         results = evaluate(staged, suite.ALL_CHECKS)
         layered = results.selectExpr(f"map({layers})[relation] AS layer", "*")
         report = store_table(layered, join_path(folder, "quality_report"))
@@ -46,7 +58,8 @@ def quality_staging(spark: SparkSession, source: Source) -> DataFrame:
 
 def quality_intermediate(spark: SparkSession, source: Source) -> DataFrame:
     """Test the business-logic layer: its keys, its links to staging and its required measures."""
-    return evaluate(relations(spark, source).sharing(*LARGE_STAGING), suite.INTERMEDIATE_CHECKS)
+    with _staged(relations(spark, source), suite.INTERMEDIATE_CHECKS) as staged:
+        return materialize(evaluate(staged, suite.INTERMEDIATE_CHECKS))
 
 
 def quality_marts(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,8 +13,19 @@ from fareloom.quality.reconciliation import revenue_reconciliation
 from fareloom.quality.reports import assess_quality
 from fareloom.quality.suite import ALL_CHECKS
 from fareloom.quality.violations import quarantine_trips
-from tests.samples import at, city, driver, in_memory, message, payment, rider, trip
-from tests.support import values, work_done
+from tests.samples import (
+    add_file,
+    at,
+    city,
+    driver,
+    in_memory,
+    message,
+    payment,
+    rider,
+    trip,
+    write_tables,
+)
+from tests.support import values, with_one_partition, work_done
 
 SOUND = {
     "cities_raw": [city(1)],
@@ -85,6 +96,20 @@ def test_the_verdict_is_a_pass_only_if_every_assertion_holds(spark, output):
     assert values(failed, "relation", "column_name", "failures") == [("fct_trips", "date_key", 1)]
 
 
+def test_more_trips_are_staged_and_joined_by_more_tasks(spark, tmp_path, output, monkeypatch):
+    raw, trips = write_tables(tmp_path / "raw", **SOUND), 10_000
+    for first in range(2, 7):
+        add_file(raw, "trips_raw", [trip(number) for number in range(first, trips, 5)])
+    size = sum(file.stat().st_size for file in tmp_path.glob("raw/trips_raw/*.parquet"))
+    monkeypatch.setattr("fareloom.session.STORED_BYTES_PER_TASK", size // 5)
+    narrow = with_one_partition(spark)
+
+    def assess():
+        assert assess_quality(Relations(narrow, raw), output).passed
+
+    assert work_done(narrow, assess)["most_shuffled"] <= trips // 2
+
+
 def test_an_age_exactly_at_a_threshold_does_not_cross_it(awkward_spark):
     tables = in_memory(
         awkward_spark,
