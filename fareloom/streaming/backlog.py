@@ -6,7 +6,8 @@ An intake query therefore takes whatever has arrived and stores it in steps of a
 The stateful query catches up after each step, so its state holds one step and the lateness.
 
 A task keeps all the groups that it gets from a batch in memory, wherever the state is stored. A
-step is therefore no larger than the state partitions can share, however long the backlog is.
+step is therefore no larger than the state partitions can share, however long the backlog is, and
+its rows are dealt to that many tasks before they are first grouped.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -58,7 +59,9 @@ class OrderedJob(StreamJob):
         self._arrivals, self._sorted_by, self._groups_per_row = arrivals, sorted_by, groups_per_row
         make_folder(self.spark, self.path("steps"))
         reader = self.spark.readStream.schema(arrivals.schema)
-        return reader.parquet(self.path("steps"), recursiveFileLookup=True)
+        rows = reader.parquet(self.path("steps"), recursiveFileLookup=True)
+        # Spark reads a step in as few tasks as its bytes allow, and would group the rows in those.
+        return rows.repartition(self._state_partitions(), *rows.columns)
 
     def taken_since(self, epoch_micros: int) -> DataFrame:
         """The stored steps that can hold rows extracted from a given time on."""

@@ -18,7 +18,7 @@ from fareloom.streaming.sessions import stream_rider_sessions
 from fareloom.streaming.unpaid import stream_unpaid_trips
 from fareloom.streaming.windows import stream_city_demand, stream_provider_alerts
 from tests.samples import add_file, at, hostile_tables, in_memory, payment, trip
-from tests.support import Interrupted, assert_same_rows, defined, interrupt_at, values
+from tests.support import Interrupted, assert_same_rows, defined, interrupt_at, values, work_done
 
 STREAMED = ("trips_raw", "payments_raw", "driver_status_events_raw")
 IN_ANY_ORDER = (
@@ -226,6 +226,18 @@ def test_steps_fit_the_state_partitions_of_the_checkpoint(spark, tmp_path, outpu
     assert most_groups_in_state(spark, output) == 2 * 20
 
 
+def test_a_step_in_one_file_is_grouped_by_many_tasks(spark, tmp_path, output):
+    """A single task would take 10 MB for these 60,000 groups."""
+    raw, requests = tmp_path / "raw", 30_000
+    add_file(raw, "trips_raw", [trip(number, rider_id=number) for number in range(requests)])
+
+    def count():
+        demand = stream_city_demand(spark, raw, output)
+        assert values(demand, "requests", "riders") == [(requests, requests)]
+
+    assert work_done(spark, count)["most_memory"] < 8_000_000
+
+
 def test_a_session_of_many_days_is_counted_whole(spark, tmp_path, output):
     start, pause = at("2024-06-01T00:00"), timedelta(minutes=30)
     desk = [request(number, start + number * pause) for number in range(200)]
