@@ -1,5 +1,6 @@
 """A Spark session tuned for these jobs. Results do not depend on any of the settings."""
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from threading import RLock
@@ -31,6 +32,10 @@ STORED_BYTES_PER_TASK = 16 * 1024 * 1024
 
 _SETTINGS_LOCK = RLock()
 
+# How many bounded_tasks() blocks each session has open, and its own values of what they changed.
+_OPEN_BLOCKS: Counter[SparkSession] = Counter()
+_OWN_SETTINGS: dict[SparkSession, dict[str, str | None]] = {}
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -60,26 +65,35 @@ def bounded_tasks(spark: SparkSession, tables: Iterable[DataFrame]) -> Iterator[
 
     Adaptive execution merges shuffle partitions but never adds any, so their number is raised to
     fit the files. Scans and merged partitions are kept as small, unless the session sizes them.
+    Blocks that overlap in a session share the largest number, and the last to end restores all.
     """
     sizes = {
         "spark.sql.files.maxPartitionBytes": STORED_BYTES_PER_TASK,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": STORED_BYTES_PER_TASK // 2,
     }
-    settings = {key: size for key, size in sizes.items() if spark.conf.get(key, None) is None}
     partitions = input_bytes(spark, tables) // STORED_BYTES_PER_TASK + 1
-    if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
-        settings["spark.sql.shuffle.partitions"] = partitions
-    before = {key: spark.conf.get(key, None) for key in settings}
+    with _SETTINGS_LOCK:
+        _OPEN_BLOCKS[spark] += 1
+        before = _OWN_SETTINGS.setdefault(spark, {})
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        with _SETTINGS_LOCK:
+            settings = {key: sizes[key] for key in sizes if spark.conf.get(key, None) is None}
+            if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+                settings["spark.sql.shuffle.partitions"] = partitions
+            for key, value in settings.items():
+                before.setdefault(key, spark.conf.get(key, None))
+                spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _SETTINGS_LOCK:
+            _OPEN_BLOCKS[spark] -= 1
+            if not _OPEN_BLOCKS[spark]:
+                del _OPEN_BLOCKS[spark], _OWN_SETTINGS[spark]
+                for key, value in before.items():
+                    if value is None:
+                        spark.conf.unset(key)
+                    else:
+                        spark.conf.set(key, value)
 
 
 @contextmanager
