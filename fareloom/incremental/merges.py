Compute a backfill's ids and closed fact once (fct_trips_backfill)

Symptom: Restating one quarter with fct_trips_backfill read 21.9 million rows from 2.3 million raw ones.
Evidence: The lazy sets of trip and payment ids were derived again for every size check, range search and broadcast, so raw trips were scanned seven times and payments five. Sorting the closed fact ran its join twice and shuffled it again (106 MB).
Fix: Write both sets of ids once, and store the closed fact in the id order that its join leaves, through a new ranged_files option of MergedTable. Other tables keep their layout. fct_trips_changes shares the stored payment ids.
Effect: at 1 GB of input CPU 2007 -> 1836 s, shuffle 4.74 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 3.84 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 11021 -> 7048 s, shuffle 28.57 -> 22.53 GB, spill 0.00 -> 0.00 GB, read 32.98 -> 25.64 GB, longest task 60 -> 61 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2456 -> 1758 s, shuffle 4.73 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 3.82 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -43,6 +43,10 @@ class MergedTable:
     Rows are sorted by ``sorted_by``, or else the last key. Once a read would combine more than
     ``snapshot_every`` folders, the recent ones are folded into a snapshot. An older folder is
     folded in only if it is not much larger than they are, so the bulk is seldom written again.
+
+    The first batch gets a range of ids for each file, for which Spark computes it twice and
+    shuffles it. Without ``ranged_files`` it is sorted in place instead. A range of ids then lies
+    in all files, which suits a table that is merged in bulk and not a few rows at a time.
     """
 
     def __init__(
@@ -52,12 +56,14 @@ class MergedTable:
         keys: Sequence[str],
         snapshot_every: int = 48,
         sorted_by: str | None = None,
+        ranged_files: bool = True,
     ):
         self._spark = spark
         self._path = path
         self.keys = list(keys)
         self._snapshot_every = snapshot_every
         self._sorted_by = sorted_by or self.keys[-1]
+        self._ranged_files = ranged_files
         self._schema = None
         # The table has one writer, which need not list its folders again after its first merge.
         self._written_parts: list[_Part] = []
@@ -132,7 +138,7 @@ class MergedTable:
         parts = self._live_parts()
         if parts and batch < parts[-1][1]:
             raise ValueError(f"Batch {batch} cannot follow batch {parts[-1][1]} in {self._path}.")
-        self._write((_CHANGES, batch), changes, is_bulk=not parts)
+        self._write((_CHANGES, batch), changes, is_bulk=self._ranged_files and not parts)
         self._written_parts = [*parts, (_CHANGES, batch)]
         if len(parts) >= self._snapshot_every:
             self._written_parts = self._fold(self._written_parts, batch)

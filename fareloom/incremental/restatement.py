@@ -58,7 +58,8 @@ def fct_trips_backfill(
     a bound is neither lost nor doubled. Such rows have ``restated`` set.
     """
     tables = relations(spark, source)
-    fact = MergedTable(spark, join_path(tables.output_folder(output), "closed_trips"), ["trip_id"])
+    path = join_path(tables.output_folder(output), "closed_trips")
+    fact = MergedTable(spark, path, ["trip_id"], ranged_files=False)
     closed = tables.extracted(before=close)["fct_trips"]
     fact.merge(_AS_CLOSED, closed.withColumn("restated", F.lit(False)))
 
@@ -73,11 +74,17 @@ def fct_trips_backfill(
 
 def _current_rows(tables: Relations, stored: DataFrame, in_range: Column) -> DataFrame:
     """Today's fact rows for the trips that lie in the range now or in the stored fact."""
-    was_in_range = stored.where(in_range).select("trip_id")
-    ever_in_range = tables["trips_raw"].where(in_range).select("trip_id")
-    current = _narrowed(tables, KeyFilter(was_in_range.union(ever_in_range)))["fct_trips"]
+    was_in_range = stored.where(in_range).selectExpr("trip_id", "true AS was_in_range")
+    ever_in_range = tables["trips_raw"].where(in_range).selectExpr("trip_id", "false")
+    # A filter reads its keys to measure them, to find their ranges and again for each use.
+    candidates = materialize(
+        was_in_range.union(ever_in_range)
+        .groupBy("trip_id")
+        .agg(F.bool_or("was_in_range").alias("was_in_range"))
+    )
+    current = _narrowed(tables, KeyFilter(candidates.select("trip_id")))["fct_trips"]
     return (
-        current.join(was_in_range.withColumn("was_in_range", F.lit(True)), "trip_id", "left")
+        current.join(candidates.where("was_in_range"), "trip_id", "left")
         .where(in_range | F.col("was_in_range"))
         .drop("was_in_range")
     )
@@ -100,7 +107,7 @@ def _narrowed(tables: Relations, trips: KeyFilter) -> Relations:
     """
     if not trips.is_small:
         return tables
-    payments = KeyFilter(trips(tables["payments_raw"]).select("payment_id"))
+    payments = KeyFilter(materialize(trips(tables["payments_raw"]).select("payment_id")))
     return Relations(
         tables.spark,
         trips_raw=trips(tables["trips_raw"]),

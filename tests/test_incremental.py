@@ -177,6 +177,46 @@ def test_a_backfill_follows_trips_across_the_bounds(spark, output, monkeypatch,
         ]
 
 
+@pytest.fixture
+def odd_rows(tmp_path):
+    """Made-up rows with null ids, dates and texts in every load, each delivered twice."""
+    autumn = "2024-11-01T00:00"
+    trips = [
+        *(trip(None, stamp, requested_at=autumn) for stamp in (autumn, SECOND_LOAD, THIRD_LOAD)),
+        *(trip(1, requested_at=autumn), trip(1, SECOND_LOAD, requested_at=None, status=None)),
+        *(trip(2, requested_at=None), trip(2, THIRD_LOAD, requested_at=autumn, vehicle_id="")),
+        *(trip(3, requested_at=autumn, updated_at=None), trip(3, autumn)),
+        trip(4, SECOND_LOAD, requested_at=autumn),
+    ]
+    payments = [
+        *(payment(None, 1), payment(None, 2, SECOND_LOAD)),
+        *(payment(10, 1), payment(10, None, SECOND_LOAD)),
+        *(payment(20, None), payment(20, 2, THIRD_LOAD)),
+        *(payment(30, 3, SECOND_LOAD), payment(40, 4, THIRD_LOAD, payment_status=None)),
+    ]
+    return write_tables(tmp_path / "odd", trips_raw=trips * 2, payments_raw=payments * 2)
+
+
+@pytest.mark.parametrize("range_is_small", [True, False])
+def test_a_backfill_takes_nulls_and_copies(spark, odd_rows, monkeypatch, range_is_small):
+    monkeypatch.setattr(KeyFilter, "is_small", range_is_small)
+    assert_same_rows(fct_trips_backfill(spark, odd_rows), defined("fct_trips_backfill", odd_rows))
+
+
+def test_a_backfill_finds_its_ids_and_joins_the_closed_fact_once(spark, tmp_path):
+    """The copies collapse in staging, so nearly all rows read are scans of the raw tables."""
+    copies = 20_000
+    raw = write_tables(
+        tmp_path / "raw",
+        trips_raw=[trip(1)] * copies + [trip(2, requested_at="2024-11-01T00:00")],
+        payments_raw=[payment(1, 1)] * copies + [payment(2, 2)],
+    )
+    work = work_done(spark, lambda: fct_trips_backfill(spark, raw))
+    # Each table is scanned for the closed fact, for the ids in the range and for their rows.
+    assert work["read"] // copies <= 6
+    assert work["fetched"] <= work["shuffled"]
+
+
 @pytest.mark.parametrize("news_is_small", [True, False])
 def test_changes_since_the_close(spark, corrections, monkeypatch, news_is_small):
     monkeypatch.setattr(KeyFilter, "is_small", news_is_small)
