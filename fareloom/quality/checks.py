Let a run's assertions reuse what it has built (warehouse_run)

Symptom: warehouse_run read 2.26 million rows from 0.33 million raw ones.
Evidence: After the build, the assertions staged payments again, wrote a full copy of the trips, joined the two again and counted the same rows as both int_trips and fct_trips. Repointing a catalog table ran one job per column.
Fix: Stage payments once for build and test, and check int_trips in the same pass over the stored fact. A run resumed after its build still tests the views. Catalog columns now come from DESCRIBE, which runs no job.
Effect: at 1 GB of input CPU 2404 -> 1862 s, shuffle 5.89 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 3.17 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 9060 -> 6369 s, shuffle 39.77 -> 27.84 GB, spill 0.00 -> 0.00 GB, read 23.44 -> 18.13 GB, longest task 49 -> 49 s, peak JVM execution memory of a task 285 -> 336 MB; with hot keys, at 1 GB of input CPU 2339 -> 1811 s, shuffle 5.80 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 3.18 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -120,16 +120,21 @@ class _Tally:
     """Counts, for each tested column name and value, the rows of each relation that hold it.
 
     Column names and the relations that share one travel as small numbers, ``tested`` and ``slot``.
+    Relations that are given as one and the same frame are counted once, under the first name.
     """
 
-    def __init__(self, checks: Sequence[Check]):
+    def __init__(self, tables: Relations, checks: Sequence[Check]):
+        names = dict.fromkeys(name for check in checks for name in check.relations_read)
+        first_names: dict[DataFrame, str] = {}
+        self._counted_as = {name: first_names.setdefault(tables[name], name) for name in names}
         self._holders: dict[str, list[str]] = {}
         self._valued: set[tuple[str, str]] = set()
         for check in checks:
+            counted = dict.fromkeys(self._counted_as[name] for name in check.relations_read)
             holders = self._holders.setdefault(check.column, [])
-            holders += [relation for relation in check.relations_read if relation not in holders]
+            holders += [relation for relation in counted if relation not in holders]
             if not isinstance(check, NotNull):
-                self._valued |= {(relation, check.column) for relation in check.relations_read}
+                self._valued |= {(relation, check.column) for relation in counted}
         self._tested = {column: number for number, column in enumerate(self._holders)}
 
     def count(self, tables: Relations) -> DataFrame:
@@ -151,7 +156,10 @@ class _Tally:
 
     def failures_sql(self, check: Check) -> str:
         """Aggregate over :meth:`count`: the failures of one assertion."""
-        rows_in = {name: f"rows_{slot}" for slot, name in enumerate(self._holders[check.column])}
+        holders = self._holders[check.column]
+        rows_in = {
+            name: f"rows_{holders.index(self._counted_as[name])}" for name in check.relations_read
+        }
         concerned = f"tested = {self._tested[check.column]}"
         return f"nvl(sum(if({concerned}, {check.failures_sql(rows_in)}, 0)), 0)"
 
@@ -192,7 +200,7 @@ def evaluate(tables: Relations, checks: Sequence[Check]) -> DataFrame:
     and a parent's rows together without a join, and a value held by a large share of the rows is
     reduced to one count in each task before the shuffle.
     """
-    tally = _Tally(checks)
+    tally = _Tally(tables, checks)
     results = ", ".join(
         f"'{check.relation}', '{check.column}', '{check.name}', {tally.failures_sql(check)}"
         for check in checks

@@ -91,14 +91,19 @@ class Warehouse(Relations):
             self._create_view(name, query.format(**names))
 
     def publish_marts(
-        self, folder: str, tables: Relations | None = None, partition_by: Sequence[str] = ()
+        self,
+        folder: str,
+        tables: Relations | None = None,
+        partition_by: Sequence[str] = (),
+        views: Relations | None = None,
     ) -> Release:
         """Store a new :class:`Release` under ``folder``, and only then point the catalog at it.
 
-        It is built from ``tables``, or else from the published views.
+        It is built from ``tables``, or else from the published views. A caller that has computed
+        some of those with :meth:`sharing` passes the result as ``views``.
         """
         release = Release.upcoming(self.spark, folder)
-        release.store(tables or self._over_views(), partition_by)
+        release.store(tables or self._over_views(views or self), partition_by)
         release.publish()
         self.attach_marts(folder)
         return release
@@ -113,8 +118,8 @@ class Warehouse(Relations):
         for name, (schema, partition_by) in release.shapes().items():
             self._register(self.name_of(name), release.path(name), schema, partition_by)
 
-    def _over_views(self) -> Relations:
-        return Relations(self.spark, **{name: self[name] for name in _MART_INPUTS})
+    def _over_views(self, views: Relations) -> Relations:
+        return Relations(self.spark, **{name: views[name] for name in _MART_INPUTS})
 
     def _quoted(self, layer: str) -> str:
         parts = self.namespaces[layer].replace("`", "``").split(".")
@@ -151,8 +156,10 @@ class Warehouse(Relations):
         self._refuse_unless_external(name)
         catalog, home = self.spark.catalog, literal_sql(absolute(self.spark, path))
         if catalog.tableExists(name):
-            present = [(c.name, c.dataType, c.isPartition) for c in catalog.listColumns(name)]
-            wanted = [(field.name, field.dataType.simpleString(), False) for field in schema]
+            # Unlike listColumns(), this runs no job per column. Partition columns appear twice.
+            described = self.spark.sql(f"DESCRIBE TABLE {name}").collect()
+            present = [(column.col_name, column.data_type) for column in described]
+            wanted = [(field.name, field.dataType.simpleString()) for field in schema]
             if present == wanted and not partition_by:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {home}")
                 return

@@ -1,6 +1,7 @@
 """The scheduled run: land the feed, check freshness, rebuild the warehouse and test it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareloom import periods
 from fareloom.functions.times import as_utc
-from fareloom.plans.relations import Source, relations
+from fareloom.plans.relations import LAYERS, Relations, Source, relations
 from fareloom.quality.freshness import source_freshness
 from fareloom.quality.reports import assess_quality
 from fareloom.sources.landing import land_feed
@@ -45,12 +46,18 @@ class RunLog:
         """Run a stage unless it is done, and record its findings or its error."""
         if self.succeeded(stage):
             return
-        try:
+        with self.attempting(stage):
             findings = action()
+        self._record(stage, outcome="succeeded", findings=findings)
+
+    @contextmanager
+    def attempting(self, stage: str) -> Iterator[None]:
+        """Record an error within the block as the stage's failure."""
+        try:
+            yield
         except Exception as error:
             self._record(stage, outcome="failed", error=str(error))
             raise
-        self._record(stage, outcome="succeeded", findings=findings)
 
     def _path(self, stage: str) -> str:
         return join_path(self._folder, f"{stage}.json")
@@ -85,8 +92,16 @@ def warehouse_run(
         warehouse.attach_marts(folder)
 
     log.perform("freshness", lambda: _check_freshness(warehouse, reports, as_of))
-    log.perform("build", lambda: _build(warehouse, folder, partition_by))
-    log.perform("test", lambda: _test(warehouse, reports))
+    if log.succeeded("build"):
+        # The raw layer may have grown during the stop, so the fact cannot stand in for a view.
+        log.perform("test", lambda: _test(warehouse, reports))
+    else:
+        # A copy of the trips would lose the partitioning that their join needs.
+        with log.attempting("build"):
+            staged = warehouse.sharing("stg_payments")
+        with staged:
+            log.perform("build", lambda: _build(warehouse, staged, folder, partition_by))
+            log.perform("test", lambda: _test(_as_built(staged), reports))
     return warehouse["fct_trips"]
 
 
@@ -100,11 +115,19 @@ def _check_freshness(warehouse: Warehouse, reports: str, as_of: datetime) -> dic
     return _tally(store_table(freshness, join_path(reports, "source_freshness")), "status")
 
 
-def _build(warehouse: Warehouse, folder: str, partition_by: Sequence[str]) -> dict:
-    warehouse.publish_marts(folder, partition_by=partition_by)
+def _build(
+    warehouse: Warehouse, staged: Relations, folder: str, partition_by: Sequence[str]
+) -> dict:
+    warehouse.publish_marts(folder, partition_by=partition_by, views=staged)
     return {"trips": warehouse["fct_trips"].count()}
 
 
-def _test(warehouse: Warehouse, reports: str) -> dict:
-    result = assess_quality(warehouse, reports)
+def _as_built(staged: Relations) -> Relations:
+    """The warehouse right after a build, when the stored fact holds the rows of ``int_trips``."""
+    given = {name: staged[name] for layer in ("raw", "staging", "marts") for name in LAYERS[layer]}
+    return Relations(staged.spark, int_trips=given["fct_trips"], **given)
+
+
+def _test(tables: Relations, reports: str) -> dict:
+    result = assess_quality(tables, reports)
     return {"passed": result.passed, "failed_checks": result.failed_checks}

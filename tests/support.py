@@ -100,7 +100,8 @@ def work_done(spark, action) -> dict[str, int]:
     """How many rows Spark ``read`` from files and ``shuffled`` during ``action``, by event log.
 
     Also the ``most_shuffled`` by any one task, the ``most_memory`` in bytes that any one task took,
-    the ``most_tasks`` that any one stage had, and the rows ``fetched`` from shuffles.
+    the ``most_tasks`` that any one stage had, the rows ``fetched`` from shuffles and the number
+    of ``tasks``.
     """
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf()
@@ -128,6 +129,7 @@ def work_done(spark, action) -> dict[str, int]:
         "read": sum(task["Input Metrics"]["Records Read"] for task in tasks),
         "shuffled": sum(shuffled),
         "fetched": sum(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+        "tasks": len(tasks),
         "most_shuffled": max(shuffled, default=0),
         "most_memory": max((task["Peak Execution Memory"] for task in tasks), default=0),
         "most_tasks": max(Counter(event["Stage ID"] for event in ended).values(), default=0),

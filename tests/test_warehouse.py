@@ -149,6 +149,52 @@ def test_a_run_can_stop_and_resume_at_every_stage(spark, waiting, output, monkey
     assert {path: path.read_bytes() for path in Path(waiting).rglob("*.parquet")} == inputs
 
 
+def test_a_run_tests_what_it_built_without_deriving_it_again(spark, tmp_path, output):
+    size = 5_000
+    raw = write_tables(
+        tmp_path / "raw",
+        trips_raw=[trip(number) for number in range(size)],
+        payments_raw=[payment(number, number) for number in range(size)],
+    )
+    work = work_done(spark, lambda: warehouse_run(spark, raw, output, namespaces=namespaces("few")))
+    # Two passes over the calendar, eight over trips and six over payments, in whatever layer.
+    assert (work["read"] - 2 * spark.table("few_marts.dim_date").count()) // size <= 14
+
+
+def test_a_run_reports_the_failures_of_its_views_on_nulls_and_copies(spark, hostile, tmp_path):
+    output, spaces = str(tmp_path / "run"), namespaces("odd")
+    warehouse_run(spark, hostile, output, namespaces=spaces)
+    report = spark.read.parquet(f"{output}/reports/quality_report")
+    assert not report.where("relation = 'int_trips' AND status = 'fail'").isEmpty()
+    assert_same_rows(report, quality_report(spark, Warehouse(spark, spaces)))
+
+
+def test_a_run_resumed_after_its_build_tests_the_views_as_they_are(
+    spark, waiting, output, monkeypatch
+):
+    interrupt_at(monkeypatch, run, "_test", lambda *_: True)
+    with pytest.raises(Interrupted):
+        warehouse_run(spark, waiting, output, namespaces=namespaces("grown"))
+    add_file(waiting, "trips_raw", [trip(7, rider_id=None)])
+    warehouse_run(spark, waiting, output, namespaces=namespaces("grown"))
+
+    report = spark.read.parquet(f"{output}/reports/quality_report")
+    riderless = report.where("column_name = 'rider_id' AND check_name = 'not_null'")
+    assert values(riderless.where("failures > 0"), "relation", "failures") == [
+        ("fct_trips", 2),
+        ("int_trips", 3),
+        ("stg_trips", 3),
+    ]
+
+
+def test_marts_are_repointed_without_a_task_whatever_their_layout(spark, waiting, output):
+    warehouse = define_views(spark, [waiting], output, namespaces("moved"))
+    warehouse.publish_marts(output, partition_by=["date_key"])
+    warehouse.publish_marts(output)
+    assert work_done(spark, lambda: warehouse.attach_marts(output))["tasks"] == 0
+    assert values(warehouse["fct_trips"], "trip_id", "date_key") == [(1, 20240601), (2, 20240601)]
+
+
 def test_an_export_has_one_folder_per_month_and_no_stale_ones(spark, output):
     def months(*trips):
         export_trips_wide(spark, in_memory(spark, trips_raw=trips), output)
