@@ -110,6 +110,9 @@ class TripFact(MergedTable):
         """
         if self.has(load):
             return
+        if self.exists:
+            # A merge reads its load several times, and each read could scan the whole raw layer.
+            trips, payments = materialize(trips), materialize(payments)
         paid_trips = self._payments.apply(load, payments)
         versions, affected, stored = _as_staged(trips), None, None
         if self.exists:
@@ -126,7 +129,7 @@ class TripFact(MergedTable):
             current=stored,
         )
         if stored:
-            release(stored)
+            release(stored, trips, payments)
 
 
 class DriverHistory(MergedTable):

@@ -20,6 +20,7 @@ from fareloom.incremental.tables import TripFact
 from fareloom.operators.joins import KeyFilter
 from fareloom.plans.staging import stg_payments, stg_trips
 from fareloom.sources.schemas import MESSAGE_ID, STAMP
+from fareloom.storage import shared_folder
 from tests.samples import add_file, at, driver, in_memory, payment, trip, write_tables
 from tests.support import Interrupted, assert_same_rows, defined, interrupt_at, values, work_done
 
@@ -268,6 +269,27 @@ def test_a_small_load_reads_as_much_of_a_large_table_as_of_a_small_one(spark, tm
     assert 0 < rows_read(200_000) <= 1.25 * rows_read(20_000) < 10_000
 
 
+def test_each_load_scans_each_raw_table_once(spark, tmp_path):
+    """All loads share a page, and the first one's copies make up nearly all rows read."""
+    copies = 10_000
+    raw = write_tables(
+        tmp_path / "raw",
+        trips_raw=[trip(2, SECOND_LOAD), trip(3, THIRD_LOAD)] + [trip(1)] * copies,
+        payments_raw=[payment(2, 1, SECOND_LOAD), payment(3, 2, THIRD_LOAD)]
+        + [payment(1, 1)] * copies,
+    )
+    scratch = Path(shared_folder(spark).removeprefix("file:"), "fareloom-scratch")
+    earlier_copies = set(scratch.glob("*"))
+
+    assert work_done(spark, lambda: fct_trips_incremental(spark, raw))["read"] // copies <= 6
+    assert set(scratch.iterdir()) == earlier_copies
+
+
+def test_loads_take_nulls_and_copies(spark, odd_rows):
+    fact = fct_trips_incremental(spark, odd_rows)
+    assert_same_rows(fact, defined("fct_trips_incremental", odd_rows))
+
+
 def test_a_snapshot_leaves_a_large_base_alone(spark, output):
     def merge(batch, rows, scope):
         keys = KeyFilter(spark.createDataFrame([(key,) for key in scope], "key long"))
